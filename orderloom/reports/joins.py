@@ -1,0 +1,36 @@
+"""Facts with the columns of the dimension rows they point at."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from orderloom.model import DELIVERIES, FACTS, PAYMENTS, PRODUCTS
+from orderloom.operators.lookup import lookup
+from orderloom.sources.tables import Tables
+from orderloom.sources.warehouse import Snapshot
+
+
+def facts_with(
+    star: Tables | Snapshot,
+    *,
+    delivery: Sequence[Column | str] = (),
+    product: Sequence[Column | str] = (),
+    payment: Sequence[Column | str] = (),
+    how: str = "inner",
+    facts: DataFrame | None = None,
+) -> DataFrame:
+    """Add the given columns of each dimension to the fact table, or to `facts` made from it.
+
+    Expressions are worked out once per dimension row. With how='inner' a fact whose row is missing
+    is left out; with 'left' it gets nulls. The narrowest dimension is joined first, so that wide
+    address text is carried through no further shuffle.
+    """
+    facts = star.read(FACTS) if facts is None else facts
+    joined = facts
+    for dimension, columns in [(PAYMENTS, payment), (PRODUCTS, product), (DELIVERIES, delivery)]:
+        if columns:
+            rows = star.read(dimension).select(dimension.id_column, *columns)
+            joined = lookup(joined, rows, [dimension.id_column], how, skew_like=facts)
+    return joined

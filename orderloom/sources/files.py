@@ -1,0 +1,62 @@
+"""Small metadata files and folders, on whichever Hadoop file system a path names."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        location = self._path(str(path))
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made: list[str] = []
+        self.uri: str = self._files.makeQualified(location).toString()
+
+    def _child(self, name: str):
+        return self._path(f"{self.uri}/{name}")
+
+    def names(self, subfolder: str = ".") -> list[str]:
+        """What a subfolder holds, sorted; nothing if it is missing."""
+        folder = self._child(subfolder)
+        if not self._files.exists(folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole, by renaming a draft. False if the name is taken."""
+        draft, final = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        published = not self._files.exists(final) and self._files.rename(draft, final)
+        if not published:
+            self._files.delete(draft, False)
+        return published
+
+    def new_subfolder(self, prefix: str) -> str:
+        """Pick the name of a subfolder that nothing else uses."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.append(name)
+        return name
+
+    def discard_new_subfolders(self) -> None:
+        """Remove the subfolders that this object picked. Nothing else is ever removed."""
+        while self._made:
+            self._files.delete(self._child(self._made.pop()), True)

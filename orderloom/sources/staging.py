@@ -1,0 +1,70 @@
+"""Intermediate tables in the folder that every executor can reach.
+
+Writing a step down cuts its lineage, survives the loss of any executor, and tells the planner the
+step's true size when it decides what may be broadcast.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may fall back to its own."""
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
+    return context.getCheckpointDir()
+
+
+def new_location(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for output that the caller gave no place for."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def keep(rows: DataFrame, label: str) -> DataFrame:
+    """Write down rows that a returned DataFrame will still need; they stay like a checkpoint."""
+    return write_and_read(rows, new_location(rows.sparkSession, label))
+
+
+class Staging:
+    """Tables that last for one `with` block and are removed after it, also after a failure."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, shared_folder(spark))
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._folder.discard_new_subfolders()
+
+    def write(self, rows: DataFrame, label: str) -> DataFrame:
+        name = self._folder.new_subfolder(f"staging-{label}")
+        return write_and_read(rows, f"{self._folder.uri}/{name}")
+
+    def write_and_count(
+        self, rows: DataFrame, label: str, where: str = "true"
+    ) -> tuple[DataFrame, int]:
+        """Also count the rows, or those that meet a condition, while they are being written."""
+        seen = Observation()
+        counted = rows.observe(seen, F.expr(f"count_if({where}) AS matching"))
+        return self.write(counted, label), seen.get["matching"]

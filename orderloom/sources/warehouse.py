@@ -1,0 +1,206 @@
+"""Parquet tables that change together.
+
+Plain Parquet has no commit, and overwriting a folder while reading it loses the data. So a run
+writes new folders only, and then publishes one small JSON file, `_commits/<version>.json`, that
+lists the folders of every table. Readers start from the newest such file and therefore see all of a
+run or none of it. Earlier versions stay readable. One writer at a time is assumed.
+
+A run may cover several batches. Its rows then say which batch wrote them (`loaded_on`, null for
+rows carried over) and which batch superseded them (`replaced_on`), and the run publishes one
+version per batch over the same folders.
+"""
+
+from __future__ import annotations
+
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date
+from functools import reduce
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.model import Table
+from orderloom.sources.files import Folder
+from orderloom.sources.staging import write_and_read
+
+LOADED_ON = "loaded_on"
+REPLACED_ON = "replaced_on"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another run published the version that this one was about to publish."""
+
+
+class Part(NamedTuple):
+    """A folder of a table, and the last of its batches that counts (None for all of them)."""
+
+    path: str
+    as_of: str | None = None
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """All tables of a warehouse at one version. Version 0 is the warehouse before any commit."""
+
+    spark: SparkSession
+    root: str
+    version: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
+    parts: dict[str, list[Part]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def __contains__(self, table: Table) -> bool:
+        return table.name in self.tables
+
+    def locate(self, table: Table) -> list[Part]:
+        """The table's parts with full paths. Own ones are stored relative, so the root can move."""
+        return [
+            part if ":/" in part.path else part._replace(path=f"{self.root}/{part.path}")
+            for part in self.parts[table.name]
+        ]
+
+    def read(self, table: Table, *, dated: bool = False) -> DataFrame:
+        """The table's rows; with `dated`, also the `loaded_on` of each."""
+        paths = defaultdict(list)
+        for part in self.locate(table):
+            paths[part.as_of].append(part.path)
+        schema = f"{table.ddl}, {LOADED_ON} date, {REPLACED_ON} date"
+        scans = [
+            self.spark.read.schema(schema).parquet(*paths[as_of]).where(_visible(as_of))
+            for as_of in list(paths) or [None]
+        ]
+        hidden = [REPLACED_ON] if dated else [LOADED_ON, REPLACED_ON]
+        return reduce(DataFrame.union, scans).drop(*hidden)
+
+
+def _visible(as_of: str | None) -> str:
+    if as_of is None:
+        return f"{REPLACED_ON} IS NULL"
+    return (
+        f"({LOADED_ON} IS NULL OR {LOADED_ON} <= DATE '{as_of}') "
+        f"AND ({REPLACED_ON} IS NULL OR {REPLACED_ON} > DATE '{as_of}')"
+    )
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+class Warehouse:
+    """A location holding versioned tables. The first commit creates it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self._folder = Folder(spark, location)
+        self.root = self._folder.uri
+
+    def latest_version(self) -> int:
+        names = [name for name in self._folder.names("_commits") if name.endswith(".json")]
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest version, or an earlier one."""
+        version = self.latest_version() if version is None else version
+        if version == 0:
+            return Snapshot(self.spark, self.root)
+        if not self._folder.has(_commit_file(version)):
+            raise ValueError(f"{self.root} has no version {version}")
+        commit = json.loads(self._folder.read_text(_commit_file(version)))
+        tables = {table["name"]: Table(**table) for table in commit["tables"]}
+        parts = {name: [Part(**part) for part in commit["parts"][name]] for name in tables}
+        return Snapshot(self.spark, self.root, version, tables, parts, commit["notes"])
+
+    def read(self, table: Table) -> DataFrame:
+        return self.snapshot().read(table)
+
+    def begin(self) -> Run:
+        return Run(self.snapshot())
+
+    def create_tables(
+        self, tables: Sequence[Table], starting_parts: Mapping[str, list[Part]] | None = None
+    ) -> None:
+        """Create those that are missing and leave the others alone.
+
+        A new table is empty, or starts from files that lie elsewhere. Such files are listed, not
+        copied, and never changed.
+        """
+        with self.begin() as run:
+            missing = [table for table in tables if table not in run.before]
+            for table in missing:
+                run.declare(table, (starting_parts or {}).get(table.name, []))
+            if missing:
+                run.commit()
+
+
+class Run:
+    """Writes that nobody sees before `commit`. A `with` block left without one discards them."""
+
+    def __init__(self, before: Snapshot):
+        self.before = before
+        self._folder = Folder(before.spark, before.root)
+        self._version = before.version
+        self._tables = dict(before.tables)
+        self._kept = dict(before.parts)
+        self._written: dict[str, list[str]] = defaultdict(list)
+        self._notes = dict(before.notes)
+
+    def __enter__(self) -> Run:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        if self._version == self.before.version:
+            self._folder.discard_new_subfolders()
+
+    def declare(self, table: Table, parts: Sequence[Part] = ()) -> None:
+        """Let the table consist of exactly these existing parts."""
+        self._tables[table.name] = table
+        self._kept[table.name] = list(parts)
+        self._written[table.name] = []
+
+    def new_part(self, table: Table) -> str:
+        """Add a folder to the table and return its path, for the caller to write."""
+        if table.name not in self._tables:
+            self.declare(table)
+        name = self._folder.new_subfolder(f"{table.name}/v{self.before.version + 1}")
+        self._written[table.name].append(name)
+        return f"{self._folder.uri}/{name}"
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to the table, and return them as written."""
+        written_types = dict(rows.dtypes)
+        wrong = [name for name, kind in table.columns.items() if written_types.get(name) != kind]
+        if wrong:
+            raise ValueError(f"Rows for {table.name} lack or mistype: {', '.join(wrong)}")
+        return write_and_read(rows, self.new_part(table))
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Let the table consist of these rows, and return them as written."""
+        self.declare(table)
+        return self.append(table, rows)
+
+    def commit(self, notes: Mapping[str, Any] | None = None, *, as_of: date | None = None) -> None:
+        """Publish the next version. Notes are published with it and carry over to later ones."""
+        self._notes.update(notes or {})
+        day = as_of and as_of.isoformat()
+        parts = {
+            name: [*self._kept[name], *(Part(path, day) for path in self._written[name])]
+            for name in self._tables
+        }
+        commit = {
+            "tables": [asdict(table) for table in self._tables.values()],
+            "parts": {name: [part._asdict() for part in own] for name, own in parts.items()},
+            "notes": self._notes,
+        }
+        # Counted first: after an error of unknown outcome the folders may be in use and must stay.
+        self._version += 1
+        if not self._folder.publish_text(_commit_file(self._version), json.dumps(commit, indent=1)):
+            self._version -= 1
+            raise ConcurrentWriteError(f"{self._folder.uri} changed while this run was writing")
+
+    def commit_each(self, batches: Mapping[date, Mapping[str, Any]]) -> None:
+        """Publish one version per batch, oldest first, each with that batch's notes."""
+        for day in sorted(batches):
+            self.commit(batches[day], as_of=day if day < max(batches) else None)
