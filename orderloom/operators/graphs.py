@@ -23,12 +23,12 @@ def follow_pointers(pointers: DataFrame, staging: Staging) -> DataFrame:
     target had got in the pass before.
     """
     start = pointers.selectExpr("node", "target", "1L AS hops", "false AS arrived")
-    state, under_way = staging.write_and_count(start, "pointers")
+    state = staging.write(start, "pointers")
     for _ in range(_MAX_PASSES):
-        if not under_way:
+        moving = state.where("NOT arrived")
+        if moving.isEmpty():
             return state.drop("arrived")
         onward = state.toDF("target", "next_target", "next_hops", "next_arrived")
-        moving = state.where("NOT arrived")
         for _ in range(_JUMPS_IF_SMALL if fits_broadcast(onward) else 1):
             moving = lookup(moving, onward, ["target"]).selectExpr(
                 "node",
@@ -36,8 +36,7 @@ def follow_pointers(pointers: DataFrame, staging: Staging) -> DataFrame:
                 "hops + coalesce(next_hops, 0) AS hops",
                 "coalesce(next_arrived, true) AS arrived",
             )
-        moved = moving.union(state.where("arrived"))
-        state, under_way = staging.write_and_count(moved, "pointers", "NOT arrived")
+        state = staging.write(moving.union(state.where("arrived")), "pointers")
     raise ValueError("The pointers form a cycle")
 
 
@@ -55,8 +54,8 @@ def connected_components(edges: DataFrame, staging: Staging) -> DataFrame:
         ordered = edges.where("high != low").selectExpr(
             "greatest(high, low) AS high", "least(high, low) AS low"
         )
-        remaining, count = staging.write_and_count(ordered.distinct(), "edges")
-        if not count:
+        remaining = staging.write(ordered.distinct(), "edges")
+        if remaining.isEmpty():
             break
         hooks = remaining.groupBy("high").agg(F.min("low")).toDF("node", "target")
         roots = follow_pointers(hooks, staging).drop("hops")

@@ -40,8 +40,8 @@ def near_pairs(
     settled = []
     while True:
         sizes = entries.where(F.col("is_anchor") & can_be_cut).groupBy("bucket").count()
-        crowds, found = staging.write_and_count(sizes.where(F.col("count") > crowd_size), "crowds")
-        if not found:
+        crowds = staging.write(sizes.where(F.col("count") > crowd_size), "crowds")
+        if crowds.isEmpty():
             break
         sized = lookup(entries, crowds, ["bucket"])
         is_crowded = F.isnotnull("count") & can_be_cut

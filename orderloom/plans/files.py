@@ -40,9 +40,7 @@ def load_workbooks(
     with Staging(warehouse.spark) as staging:
         rows = staging.write(order_rows(workbooks, headers), "sheets")
         failed = judge_workbooks(rows).where("status != 'passed'")
-        rejected, rejected_count = staging.write_and_count(
-            failed.select(*REJECTED_WORKBOOKS.columns), "rejected"
-        )
+        rejected = staging.write(failed.select(*REJECTED_WORKBOOKS.columns), "rejected")
         sent = rows.where(IS_DATA_ROW).selectExpr(
             "workbook_id", "load_date", "struct(workbook_id, sheet_row) AS line_id", *ORDER_COLUMNS
         )
@@ -50,7 +48,7 @@ def load_workbooks(
         lines = judged.where("status IS NULL")
         batches = list_batches(rows, is_line=IS_DATA_ROW)
         load_batches(lines, batches, warehouse, options, (REJECTED_WORKBOOKS, rejected))
-    return rejected_count
+        return rejected.count()
 
 
 def load_csv_exports(
@@ -66,11 +64,11 @@ def load_csv_exports(
     parsed = parse_records(delivered_once(export_lines.where(is_record())))
     batch = as_one_batch(parsed.withColumn("line_id", parsed.record_id), batch_date)
     with Staging(warehouse.spark) as staging:
-        records, refused_count = staging.write_and_count(batch, "records", "reason IS NOT NULL")
+        records = staging.write(batch, "records")
         refused = records.where("reason IS NOT NULL").select(*CSV_QUARANTINE.columns)
         lines = records.where("reason IS NULL")
         load_batches(lines, list_batches(records), warehouse, options, (CSV_QUARANTINE, refused))
-    return refused_count
+        return refused.count()
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
