@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import key
-from orderloom.model import DELIVERIES, DIMENSIONS, FACTS, Table
+from orderloom.model import DELIVERIES, DIMENSIONS, FACTS, STAR_TABLES, Table
 from orderloom.operators.lookup import lookup
 from orderloom.plans.facts import MATCHED_ON
+from orderloom.quality.checks import not_null, report, unique
 from orderloom.sources.tables import Tables
 
 # Each problem of a delivery row's dates and flag, and when a row has it.
@@ -43,19 +44,34 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(check, DIMENSIONS))
 
 
+def table_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every unique and not-null constraint of the four tables, as after edits by hand."""
+    tables = Tables(spark, data_dir)
+
+    def check(table: Table) -> DataFrame:
+        constraints = [*map(unique, table.unique), *map(not_null, table.required)]
+        results = report(tables.read(table), constraints).drop("severity")
+        return results.select(F.lit(table.name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, map(check, STAR_TABLES))
+
+
+def shadowed_rows(dimension: Table, rows: DataFrame) -> DataFrame:
+    """Each `row_id` that no load will pick, because the `lowest` id has the same matching key."""
+    keys = MATCHED_ON[dimension.name]
+    keyed = rows.select(F.col(dimension.id_column).alias("row_id"), *map(key, keys))
+    shared = keyed.groupBy(*keys).agg(F.min("row_id").alias("lowest"), F.count("*").alias("rows"))
+    sharing = lookup(keyed, shared.where("rows > 1"), keys, "inner")
+    return sharing.where("row_id > lowest").select("row_id", "lowest")
+
+
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension rows that share their key with a lower id, or whose dates and flag disagree."""
     tables = Tables(spark, data_dir)
 
     def shared_keys(dimension: Table) -> DataFrame:
-        keys = MATCHED_ON[dimension.name]
-        row_id = F.col(dimension.id_column).alias("row_id")
-        rows = tables.read(dimension).select(row_id, *map(key, keys))
-        shared = rows.groupBy(*keys).agg(F.min("row_id").alias("lowest"), F.count("*").alias("n"))
-        return (
-            lookup(rows, shared.where("n > 1"), keys, "inner")
-            .where("row_id > lowest")
-            .selectExpr(f"'{dimension.name}' AS table_name", "row_id", "'shared_key' AS problem")
+        return shadowed_rows(dimension, tables.read(dimension)).selectExpr(
+            f"'{dimension.name}' AS table_name", "row_id", "'shared_key' AS problem"
         )
 
     problems = F.array([F.when(F.expr(test), name) for name, test in VALIDITY_PROBLEMS.items()])

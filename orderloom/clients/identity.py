@@ -10,8 +10,8 @@ from orderloom.model import DELIVERIES, FACTS
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.lookup import lookup
 from orderloom.reports.revenue import revenue_by
-from orderloom.sources.staging import Staging, keep
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import Staging, keep
 
 
 def identity_groups(deliveries: DataFrame) -> DataFrame:

@@ -1,21 +1,56 @@
-"""Misspelt client names, which exact key matching would take for renames."""
+"""Spellings that exact key matching keeps apart: misspelt clients and shortened countries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.keys import compact_postcode, match_key
+from orderloom.functions.keys import compact_postcode, key, match_key
 from orderloom.model import DELIVERIES, ORDER_LINES
+from orderloom.operators.lookup import lookup
+from orderloom.operators.picking import first_per_key
 from orderloom.operators.similarity import near_pairs
-from orderloom.sources.staging import Staging, keep
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import Staging, keep
 
 
 def similar_client_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Every pair of client names at one postcode, stored or incoming, one or two edits apart."""
+    """Every pair of client names at one postcode, stored or incoming, one or two edits apart.
+
+    The load would take such a pair for a rename.
+    """
     tables = Tables(spark, data_dir)
     columns = [compact_postcode("delivery_postcode"), match_key("client_name")]
     names = tables.read(ORDER_LINES).select(columns).union(tables.read(DELIVERIES).select(columns))
     with Staging(spark) as staging:
-        pairs = keep(near_pairs(names.toDF("block", "text"), max_edits, staging), "similar-names")
+        texts = staging.write(names.toDF("block", "text").distinct().dropna(), "names")
+        pairs = keep(near_pairs(texts, max_edits, staging), "similar-names")
     return pairs.toDF("postcode_key", "client_a", "client_b", "edit_distance")
+
+
+def country_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short forms of countries with the names they stand for, so that reports can join them up.
+
+    Each site that uses a name votes for the name that most sites of its postcode use, the longest
+    on a tie. A name is an alias if over half of its sites, its `agreement`, vote for a longer one.
+    """
+    tables = Tables(spark, data_dir)
+    postcode = compact_postcode("delivery_postcode").alias("postcode")
+    columns = [postcode, key("address_key"), key("country_key")]
+    sites = tables.read(ORDER_LINES).select(columns).union(tables.read(DELIVERIES).select(columns))
+    named = sites.distinct().dropna().where("country_key != ''")
+    usage = keep(named.groupBy("postcode", "country_key").count(), "country-usage")
+
+    commonest_first = [F.desc("count"), F.length("country_key").desc(), "country_key"]
+    usual = first_per_key(usage, ["postcode"], commonest_first)
+    votes = (
+        lookup(usage, usual.selectExpr("postcode", "country_key AS usual"), ["postcode"], "inner")
+        .groupBy("country_key", "usual")
+        .agg(F.sum("count").alias("sites"))
+    )
+    elected = votes.groupBy("country_key").agg(
+        F.max_by("usual", "sites").alias("full_country_key"),
+        F.sum("sites").alias("site_count"),
+        (F.max("sites") / F.sum("sites")).alias("agreement"),
+    )
+    return elected.where("agreement > 0.5 AND length(full_country_key) > length(country_key)")

@@ -10,9 +10,9 @@ from orderloom.model import DELIVERIES, FACTS
 from orderloom.operators.graphs import follow_pointers
 from orderloom.operators.lookup import lookup
 from orderloom.operators.successors import next_unlike
-from orderloom.reports.joins import facts_with
-from orderloom.sources.staging import Staging, keep
+from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import Staging, keep
 
 
 def successors(deliveries: DataFrame) -> DataFrame:

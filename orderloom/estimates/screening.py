@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.model import FACTS, ORDER_LINES, Table
 from orderloom.operators.bloom import WORDS, BloomFilter
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Warehouse
+from orderloom.storage.warehouse import Warehouse
 
 ORDER_SUMMARY = Table("order_number_summary", dict.fromkeys(["block", *WORDS], "bigint"))
 _BLOCK_COUNT = "order_number_summary blocks"

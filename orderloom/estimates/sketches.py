@@ -25,8 +25,8 @@ COUNTED_KEYS = {
 HLL_PRECISION = 14
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 2000
+# With a KLL sketch of this size, a quantile's rank is off by under 0.1% of its group.
+QUANTILE_SKETCH_SIZE = 4096
 
 WATCHED_COLUMNS = ["client_name", "delivery_postcode", "product_name"]
 # With this many counters an estimate is off by under 0.2% of the lines, so reporting from 0.75%
@@ -79,16 +79,26 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and upper quantiles of line totals per type and currency, for plausibility limits."""
-    quantiles = F.percentile_approx("total_price", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
+    ]
     return (
         Tables(spark, data_dir)
         .read(ORDER_LINES)
         .dropna(subset=["total_price"])
-        .groupBy("currency", key("type_key"))
+        .select("currency", key("type_key"), _merge_group(), "total_price")
+        .groupBy("currency", "type_key", "merge_group")
+        .agg(
+            F.count("*").alias("lines"),
+            F.kll_sketch_agg_double("total_price", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .groupBy("currency", "type_key")
         .agg(
-            F.count("*").alias("line_count"),
-            *[quantiles[index].alias(name) for index, name in enumerate(QUANTILES)],
+            F.sum("lines").alias("line_count"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .select("currency", "type_key", "line_count", *quantiles)
     )
 
 

@@ -1 +1 @@
-"""Column expressions: matching keys and strict conversion of text."""
+"""Column expressions: matching keys, rules about lines, and strict conversion of text."""

@@ -1,8 +1,8 @@
-"""What makes a single order line incomplete or wrong."""
+"""What makes an order line incomplete or wrong, and what makes two sets of lines the same."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +32,8 @@ def has_wrong_total() -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose conditions hold, comma-separated in the given order."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
+
+
+def digest_of(columns: Sequence[str]) -> Column:
+    """An aggregate that changes if any of a set of distinct rows does, but not with their order."""
+    return F.bit_xor(F.xxhash64(*columns)).alias("digest")

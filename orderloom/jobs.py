@@ -28,10 +28,11 @@ from orderloom.plans import (
     revenue_summary,
     star,
 )
-from orderloom.quality import checks, findings, gate, profiles, workbook_checks
+from orderloom.quality import checks, findings, gate, profiles, recovery, resends, workbook_checks
 from orderloom.reports import adhoc, baskets, exports, rankings, revenue
 from orderloom.sources import csv_exports, workbooks
 from orderloom.streaming import loads, totals
+from orderloom.upkeep import housekeeping, references
 
 type Job = Callable[..., DataFrame]
 
@@ -67,7 +68,11 @@ _ALL = [
     profiles.key_spelling_variants,
     profiles.batch_arrival_trend,
     findings.unit_price_outliers,
+    recovery.recover_incomplete_lines,
+    resends.respelled_order_numbers,
+    resends.workbook_resends,
     integrity.foreign_key_orphans,
+    integrity.table_constraint_report,
     integrity.warehouse_integrity_audit,
     previews.star_key_lookup,
     losses.payment_code_conflicts,
@@ -77,6 +82,9 @@ _ALL = [
     losses.delivery_detail_drift,
     losses.product_price_history,
     previews.load_reconciliation,
+    references.adopt_orphan_facts,
+    references.repoint_shadowed_facts,
+    housekeeping.compact_warehouse,
     revenue.revenue_by_delivery,
     adhoc.adhoc_star_sql,
     exports.current_delivery_export,
@@ -92,6 +100,7 @@ _ALL = [
     baskets.products_bought_together,
     versions.delivery_as_of_lookup,
     spellings.similar_client_names,
+    spellings.country_aliases,
     identity.client_identity_groups,
     versions.delivery_succession_chains,
     identity.revenue_by_client_identity,

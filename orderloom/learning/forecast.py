@@ -1,22 +1,27 @@
-"""Monthly demand per product type: a yearly pattern on top of steady growth."""
+"""Monthly demand per product type: a yearly pattern on top of steady growth.
+
+Facts are summed to one row per type and month first, and every window below sees one such series.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import key
-from orderloom.reports.joins import facts_with
 from orderloom.reports.revenue import payment_month
-from orderloom.sources.staging import keep
+from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import keep
 
-# A type with this many facts trusts its own pattern as much as that of the whole business.
-FACTS_FOR_HALF_TRUST = 20_000
+# A type on this many bills trusts its own pattern as much as that of the whole business.
+BILLS_FOR_HALF_TRUST = 15_000
 # Growth is believed only up to this factor a year, either way.
 MAX_GROWTH = 2.0
+# A month is believed only up to this much above its series' ninth decile; the rest is a one-off.
+MAX_EXCESS = 0.5
 
 
 def demand_forecast(
@@ -28,59 +33,84 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast the months after the training span, beside what was sold and the training mean.
 
-    A small type's months are mostly noise, so each type's own projection is blended with its share
-    of the projection for all types. Facts after the training span never affect the forecast.
+    A small type's months are mostly noise, so its own projection is blended with the pattern in
+    which all types are billed. Facts after the training span never affect the forecast.
     """
     month = F.months_between(payment_month(), F.lit(first_month)).cast("int").alias("month")
+    last_month, is_training = training_months + horizon - 1, F.col("month") < training_months
     sold = (
         facts_with(Tables(spark, data_dir), product=[key("type_key")], payment=[month])
-        .where(F.isnotnull("type_key") & F.col("month").between(0, training_months + horizon - 1))
+        .where(F.isnotnull("type_key") & F.col("month").between(0, last_month))
         .groupBy("type_key", "month")
-        .agg(F.sum("product_quantity").alias("quantity"), F.count("*").alias("facts"))
+        .agg(F.sum("product_quantity").alias("sold"), F.count_distinct("payment_id").alias("bills"))
     )
     sold = keep(sold, "monthly-demand")
     months = (
-        sold.where(F.col("month") < training_months)
+        sold.where(is_training)
         .groupBy("type_key")
-        .agg((F.sum("facts") / (F.sum("facts") + FACTS_FOR_HALF_TRUST)).alias("trust"))
-        .selectExpr("*", f"explode(sequence(0, {training_months + horizon - 1})) AS month")
+        .agg(
+            (F.sum("bills") / (F.sum("bills") + BILLS_FOR_HALF_TRUST)).alias("trust"),
+            (F.sum("sold") / training_months).alias("baseline"),
+        )
+        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(last_month))))
         .join(sold, ["type_key", "month"], "left")
-        .fillna(0, ["quantity"])
-        .withColumn("learned", F.when(F.col("month") < training_months, F.col("quantity")))
+        .fillna(0, ["sold", "bills"])
     )
-    all_types = _project(months.groupBy("month").agg(F.sum("learned").alias("learned")))
-    pattern = all_types.selectExpr("month", "if(mean > 0, projected / mean, 1) AS pattern")
+    # The whole business is one more series, the one without a type.
+    business = months.groupBy("month").agg(F.sum("bills").alias("sold"))
+    series = months.unionByName(business, allowMissingColumns=True)
+    ahead = _project(series, F.when(is_training, F.col("sold"))).where(~is_training)
+    ahead = keep(ahead, "projections")
+    pattern = ahead.where("type_key IS NULL").selectExpr("month", "projected / mean AS pattern")
     blend = F.expr("trust * projected + (1 - trust) * mean * pattern")
     return (
-        _project(months, "type_key")
+        ahead.dropna(subset=["type_key"])
         .join(pattern, "month")
-        .where(F.col("month") >= training_months)
         .select(
             "type_key",
             F.add_months(F.lit(first_month), "month").alias("month_start"),
-            F.col("quantity").alias("actual_quantity"),
-            F.col("mean").alias("baseline"),
+            F.col("sold").alias("actual_quantity"),
+            "baseline",
             F.round(F.greatest(blend, F.lit(0.0)), 3).alias("forecast"),
         )
     )
 
 
-def _project(months: DataFrame, *by: str) -> DataFrame:
-    """Add each series' training `mean` and what it has `projected` for every month.
+def _project(series: DataFrame, known: Column) -> DataFrame:
+    """Add the `mean` of each series' known months, and what it has `projected` for every month.
 
-    Growth compares each training month with the same month a year earlier. A month's projection is
-    the average of its calendar month with that growth taken out, and then put back in. A series
-    has one row per month.
+    Growth compares each month with the same month a year earlier. With growth taken out, a calendar
+    month's distance from the usual level counts as far as it stands out from the noise, which is
+    how much a month differs from itself a year earlier.
     """
-    series = Window.partitionBy(*by)
-    season = Window.partitionBy(*by, F.col("month") % 12)
-    comparable = F.isnotnull("learned") & F.isnotnull("year_before")
-    later, earlier = (F.sum(F.when(comparable, F.col(n))) for n in ("learned", "year_before"))
-    ratio = F.coalesce(F.try_divide(later.over(series), earlier.over(series)), F.lit(1.0))
+    whole = Window.partitionBy("type_key")
+    season = Window.partitionBy("type_key", F.col("month") % 12)
+
+    def year_before(column: str) -> Column:
+        return F.lag(column, 12).over(whole.orderBy("month"))
+
+    high = F.percentile(known, 0.9).over(whole)
+    believed = F.when(known.isNotNull(), F.least(known, high + MAX_EXCESS * F.abs(high)))
+
+    comparable = F.isnotnull("value") & F.isnotnull("earlier")
+    later, earlier = (F.sum(F.when(comparable, F.col(n))).over(whole) for n in ("value", "earlier"))
+    ratio = F.coalesce(F.try_divide(later, earlier), F.lit(1.0))
     growth = F.greatest(F.least(ratio, F.lit(MAX_GROWTH)), F.lit(1 / MAX_GROWTH))
+
+    noise = F.avg(F.col("yearly_change") ** 2).over(whole) / 2
+    signal = F.greatest(F.var_samp("steady").over(whole) - noise, F.lit(0.0))
+    weight = F.try_divide(signal, signal + F.try_divide(noise, F.count("steady").over(season)))
+    level = F.avg("steady").over(whole)
+    seasonal = F.coalesce(weight * (F.avg("steady").over(season) - level), F.lit(0.0))
     return (
-        months.withColumn("year_before", F.lag("learned", 12).over(series.orderBy("month")))
+        series.withColumn("value", believed)
+        .withColumn("earlier", year_before("value"))
         .withColumn("trend", growth ** (F.col("month") / 12))
-        .withColumn("mean", F.avg("learned").over(series))
-        .withColumn("projected", F.expr("avg(learned / trend)").over(season) * F.col("trend"))
+        .withColumn("steady", F.col("value") / F.col("trend"))
+        .withColumn("yearly_change", F.col("steady") - year_before("steady"))
+        .select(
+            *series.columns,
+            F.avg("value").over(whole).alias("mean"),
+            ((level + seasonal) * F.col("trend")).alias("projected"),
+        )
     )

@@ -1,37 +1,87 @@
 """Which delivery records are one real client, and which record should speak for it.
 
-Records with the same name, punctuation aside, are one client, as the loads assume. Different names
-are linked if something brings them together (a postcode, a building or a phone) and they are alike
-enough. A shared building alone never links.
-
-How alike is enough is learned, with examples that the data labels itself: names that share both a
-postcode and a phone are one client, and neighbours with another building and phone are two.
+Records with the same name, punctuation aside, are one client, as the loads assume. Two different
+names may be linked if they are tied (by an address, a postcode or a phone) and also alike (one is a
+misspelling of the other, or the other with words added). A shared building alone never links.
+
+What such a pair is worth is learned from the data, without labels (after Fellegi and Sunter, 1969).
+Names paired at random show how often strangers are alike. That gives the number of alike pairs to
+expect among tied names by chance, and only an excess over it is evidence. So likeness counts for
+little in a crowded postcode, and for nothing where all names resemble each other.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import DELIVERY_KEYS, with_keys
-from orderloom.model import DELIVERIES, DELIVERY_TEXT, ORDER_LINES
+from orderloom.model import DELIVERIES, DELIVERY_TEXT, ORDER_LINES, Table
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.lookup import lookup
 from orderloom.operators.similarity import near_pairs
-from orderloom.sources.staging import Staging, keep
+from orderloom.session import concurrently
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import Staging
 
 MAX_TYPING_ERRORS = 2
+MAX_ADDED_WORDS = 2
 MIN_PHONE_DIGITS = 6
-# With fewer examples of either kind nothing is learned, and this share of edits is allowed instead.
-MIN_EXAMPLES = 10
-UNTRAINED_EDIT_SHARE = 0.15
+MIN_PROBABILITY = 0.8
+
+TIES = ["address", "postcode", "phone"]
+MISSPELT, EXTENDED = "misspelt", "extended"
+# Names are shuffled into decks of about this many, and each is paired with the next in its deck.
+_DECK_SIZE = 1000
+
+# A pair's case: its tie, how many names share that (as a power of two), and its likeness.
+_CASE = {"tie": "string", "crowd": "int", "likeness": "string"}
+LINK_MODEL = Table(
+    "client_link_model",
+    {**_CASE, "pairs": "bigint", "pairs_by_chance": "double", "probability": "double"},
+)
+LINKED_RECORDS = Table(
+    "linked_records",
+    {
+        **dict.fromkeys([*DELIVERY_KEYS, *DELIVERY_TEXT, "client_group"], "string"),
+        "delivery_id": "bigint",
+        "line_count": "bigint",
+    },
+)
+
+
+def delivery_record_linkage(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Assign every delivery record, stored or incoming, to a real client with one master record.
+
+    One row per delivery key: its lowest stored id if any, its incoming lines, its `client_group`,
+    that group's number of records, and the master's text. The master is the record with the most
+    incoming lines, then the one stored last. A record without a name is a group of its own. The
+    records and the learned model are stored for review.
+    """
+    tables = Tables(spark, data_dir)
+    with Staging(spark) as staging, tables.warehouse(target).begin() as run:
+        mentions = staging.write(_mentions(tables), "mentions")
+        tied = staging.write(_tied_names(mentions), "tied-names")
+        pairs, chance = concurrently(
+            spark, lambda: _alike_pairs(tied, staging), lambda: _chance_of_likeness(tied)
+        )
+        model = run.replace(LINK_MODEL, _learn(tied, pairs, chance))
+        # The model has a row per case: three ties, two likenesses and at most 63 crowd sizes.
+        convincing = F.broadcast(model.where(F.col("probability") >= MIN_PROBABILITY))
+        links = pairs.join(convincing, list(_CASE)).select("name", "other")
+        groups = connected_components(links, staging).toDF("name", "client_group")
+        group = F.coalesce("client_group", "name", F.to_json(F.array(*DELIVERY_KEYS)))
+        grouped = lookup(_records(mentions), groups, ["name"], skew_like=mentions)
+        records = run.replace(LINKED_RECORDS, grouped.withColumn("client_group", group))
+        run.commit()
+    return _with_masters(records)
 
 
 def _words_only(text: str, between: str) -> Column:
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", between))
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", between)
+    return F.nullif(F.trim(words), F.lit(""))
 
 
 def _mentions(tables: Tables) -> DataFrame:
@@ -40,92 +90,96 @@ def _mentions(tables: Tables) -> DataFrame:
     stored = tables.read(DELIVERIES).selectExpr(*DELIVERY_TEXT, "0L AS lines", "delivery_id")
     digits = F.regexp_replace("delivery_contact_number", "[^0-9]", "")
     cleaned = {
-        "name": F.nullif(_words_only("client_name", " "), F.lit("")),
-        "building": _words_only("delivery_address", " "),
-        "postcode": F.nullif(_words_only("delivery_postcode", ""), F.lit("")),
+        "name": _words_only("client_name", " "),
+        "address": _words_only("delivery_address", " "),
+        "postcode": _words_only("delivery_postcode", ""),
         "phone": F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits),
     }
     mentions = with_keys(sent.unionByName(stored, allowMissingColumns=True), *DELIVERY_KEYS)
     return mentions.dropna(subset=DELIVERY_KEYS).withColumns(cleaned)
 
 
-def _sharing(mentions: DataFrame, *block: str) -> DataFrame:
-    """Each mention beside the `other`, least one of its block: one pair per row, not per two."""
-    rows = mentions.dropna(subset=["name", *block])
-    least = rows.groupBy(*block).agg(F.min(F.struct("name", "building", "phone")).alias("other"))
-    return lookup(rows, least, block, "inner").where("name != other.name")
+def _tied_names(mentions: DataFrame) -> DataFrame:
+    """Each `name` once for every `block` that it is in, such as 'postcode:zz11zz'."""
+    ties = mentions.unpivot("name", TIES, "tie", "shared").dropna()
+    return ties.select(F.concat_ws(":", "tie", "shared").alias("block"), "name").distinct()
 
 
-def _compared(pairs: DataFrame) -> DataFrame:
-    """The edits between two names as shares: of all, and of those that no added text explains."""
-    edits = F.levenshtein("name", "other_name")
-    shorter = F.least(F.length("name"), F.length("other_name"))
-    longer = F.greatest(F.length("name"), F.length("other_name"))
-    shares = F.array(edits / longer, (edits - (longer - shorter)) / shorter)
-    return pairs.withColumn("edit_shares", shares)
+def _blocks(tied: DataFrame) -> DataFrame:
+    """The blocks with several names, and how many pairs those could form."""
+    sizes = tied.groupBy("block").count().where("count > 1")
+    return sizes.selectExpr(
+        "block",
+        "substring_index(block, ':', 1) AS tie",
+        "int(log2(count)) AS crowd",
+        "count / 2 * (count - 1) AS possible_pairs",
+    )
 
 
-def _name_pairs(mentions: DataFrame, staging: Staging) -> DataFrame:
-    """Pairs of names, each in a `role`: an example of 'same' or 'distinct', or a 'candidate'."""
-    places = mentions.select("name", "building", "postcode", "phone")
-    words = places.selectExpr("*", "explode(array_distinct(split(name, ' '))) AS word")
-    misspelt = near_pairs(
-        places.selectExpr("postcode AS block", "name AS text"), MAX_TYPING_ERRORS, staging
+def _shortened(name: str) -> Column:
+    """What remains of a name without its last word, and so on."""
+    words = F.size(F.split(name, " "))
+    counts = [words - dropped for dropped in range(1, MAX_ADDED_WORDS + 1)]
+    kept = [F.when(n > 0, F.array_join(F.slice(F.split(name, " "), 1, n), " ")) for n in counts]
+    return F.array_compact(F.array(kept))
+
+
+def _likeness() -> Column:
+    """How `name` is like the `other`, which sorts after it; null if it is not."""
+    is_near = F.levenshtein("name", "other", MAX_TYPING_ERRORS) >= 0
+    is_extended = F.array_contains(_shortened("other"), F.col("name"))
+    return F.when(is_near, MISSPELT).when(is_extended, EXTENDED).alias("likeness")
+
+
+def _alike_pairs(tied: DataFrame, staging: Staging) -> DataFrame:
+    """Every alike pair in every block with its case, found without comparing all pairs."""
+    near = near_pairs(tied.toDF("block", "text"), MAX_TYPING_ERRORS, staging)
+    stems = tied.select("block", F.explode(_shortened("name")), "name")
+    extended = lookup(stems.toDF("block", "name", "other"), tied, ["block", "name"], "inner")
+    pairs = extended.union(near.select("block", "text_a", "text_b")).distinct()
+    placed = lookup(pairs, _blocks(tied), ["block"], "inner", skew_like=tied)
+    return staging.write(placed.select("name", "other", "tie", "crowd", _likeness()), "pairs")
+
+
+def _chance_of_likeness(tied: DataFrame) -> dict[str, float]:
+    """How often two unrelated names are alike in each way. What is never seen gets half a pair."""
+    names = tied.select(F.col("name").alias("card")).distinct()
+    draw = F.xxhash64("card")
+    deck = Window.partitionBy(F.pmod(draw, names.count() // _DECK_SIZE + 1)).orderBy(draw, "card")
+    strangers = names.withColumn("next", F.lead("card").over(deck)).dropna()
+    pairs = strangers.selectExpr("least(card, next) AS name", "greatest(card, next) AS other")
+    counts = dict(pairs.groupBy(_likeness()).count().collect())
+    drawn = sum(counts.values())
+    return {kind: (counts.get(kind, 0) + 0.5) / (drawn + 1) for kind in (MISSPELT, EXTENDED)}
+
+
+def _learn(tied: DataFrame, pairs: DataFrame, chance: dict[str, float]) -> DataFrame:
+    """Per case, the `probability` that a pair is one client: the share that chance leaves over."""
+    possible = _blocks(tied).groupBy("tie", "crowd").agg(F.sum("possible_pairs").alias("possible"))
+    rate = F.when(F.col("likeness") == MISSPELT, chance[MISSPELT]).otherwise(chance[EXTENDED])
+    unexplained = 1 - F.col("pairs_by_chance") / F.col("pairs")
+    return (
+        pairs.groupBy(*_CASE)
+        .agg(F.count("*").alias("pairs"))
+        .join(possible, ["tie", "crowd"])
+        .withColumn("pairs_by_chance", F.col("possible") * rate)
+        .withColumn("probability", F.greatest(unexplained, F.lit(0.0)))
+        .drop("possible")
     )
-    apart = "building != other.building AND phone != other.phone"
-    pairs = misspelt.selectExpr("text_a AS name", "text_b AS other_name", "'candidate' AS role")
-    for role, found in [
-        ("same", _sharing(places, "postcode", "phone")),
-        ("distinct", _sharing(words, "postcode", "word").where(apart)),
-        ("candidate", _sharing(words, "building", "postcode", "word")),
-        ("candidate", _sharing(places, "phone")),
-    ]:
-        pairs = pairs.union(found.select("name", "other.name", F.lit(role)))
-    return staging.write(_compared(pairs.distinct()), "name-pairs")
-
-
-def _links(pairs: DataFrame) -> DataFrame:
-    """The candidates that look more like the examples of one client than like those of two."""
-    counts = dict(pairs.groupBy("role").count().collect())
-    same, distinct = counts.get("same", 0), counts.get("distinct", 0)
-    pairs = pairs.withColumn("features", array_to_vector(F.col("edit_shares")))
-    candidates = pairs.where("role = 'candidate'")
-    if min(same, distinct) < MIN_EXAMPLES:
-        return candidates.where(F.col("edit_shares")[0] <= UNTRAINED_EDIT_SHARE)
-
-    is_same = F.col("role") == "same"
-    examples = pairs.where("role != 'candidate'").withColumns(
-        {"label": is_same.cast("double"), "weight": F.when(is_same, distinct).otherwise(same)}
-    )
-    model = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-3).fit(examples)
-    return model.transform(candidates).where("prediction = 1")
 
 
 def _records(mentions: DataFrame) -> DataFrame:
     """One row per delivery key, with the most used non-null value of each text column."""
-    usual = "max(struct(lines, {0})) FILTER (WHERE {0} IS NOT NULL).{0} AS {0}"
+    usual = [
+        F.max(F.when(F.isnotnull(column), F.struct("lines", column)))[column].alias(column)
+        for column in DELIVERY_TEXT
+    ]
     return mentions.groupBy(*DELIVERY_KEYS, "name").agg(
-        F.min("delivery_id").alias("delivery_id"),
-        F.sum("lines").alias("line_count"),
-        *[F.expr(usual.format(column)) for column in DELIVERY_TEXT],
+        F.min("delivery_id").alias("delivery_id"), F.sum("lines").alias("line_count"), *usual
     )
 
 
-def delivery_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every delivery record, stored or incoming, to a real client with one master record.
-
-    One row per delivery key: its lowest stored id if any, its incoming lines, its `client_group`,
-    that group's number of records, and the master's text. The master is the record with the most
-    incoming lines, then the one stored last. A record without a name is a group of its own.
-    """
-    with Staging(spark) as staging:
-        mentions = staging.write(_mentions(Tables(spark, data_dir)), "mentions")
-        links = _links(_name_pairs(mentions, staging)).select("name", "other_name")
-        groups = connected_components(links, staging).toDF("name", "client_group")
-        group = F.coalesce("client_group", "name", F.to_json(F.array(*DELIVERY_KEYS)))
-        grouped = lookup(_records(mentions), groups, ["name"], skew_like=mentions)
-        records = keep(grouped.withColumn("client_group", group), "linked-records")
-
+def _with_masters(records: DataFrame) -> DataFrame:
     merit = F.struct("line_count", "delivery_id", *DELIVERY_KEYS, *DELIVERY_TEXT)
     clients = records.groupBy("client_group").agg(
         F.count("*").alias("record_count"), F.max(merit).alias("master")

@@ -13,8 +13,8 @@ from orderloom.functions.keys import key
 from orderloom.model import ORDER_LINES, PRODUCTS, Table
 from orderloom.operators.lookup import lookup
 from orderloom.operators.picking import first_per_key
-from orderloom.sources.staging import keep
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import keep
 
 SMOOTHING = 0.1
 

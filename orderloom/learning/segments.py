@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import key
-from orderloom.reports.joins import facts_with
-from orderloom.sources.staging import keep
+from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import keep
 
 MEASURES = ["payment_count", "pieces", "idle_days"]
 MIN_TASKS = 8

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.lookup import lookup
 from orderloom.operators.picking import top_per_key
-from orderloom.sources.staging import keep
+from orderloom.operators.sizes import shuffle_partitions
+from orderloom.storage.staging import keep
 
 TILE_SIZE = 256
 _PAIR = ["item_a", "item_b"]
@@ -60,9 +61,8 @@ def _tiles(items: DataFrame, tile_size: int) -> DataFrame:
     """Cut each basket into strips, and deal the pairs of strips out over all tasks."""
     strip = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)).alias("strip")
     strips = items.groupBy("basket", strip).agg(F.collect_list("item").alias("items"))
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = strips.join(strips.toDF("basket", "other_strip", "others"), "basket")
-    return tiles.repartition(tasks, "basket", "strip", "other_strip")
+    return tiles.repartition(shuffle_partitions(items), "basket", "strip", "other_strip")
 
 
 def _add_held_back(counts: DataFrame, held_back: DataFrame, in_large: DataFrame) -> DataFrame:

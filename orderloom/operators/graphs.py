@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.lookup import fits_broadcast, lookup
-from orderloom.sources.staging import Staging
+from orderloom.storage.staging import Staging
 
 # Each pass at least doubles the distance covered, so only a cycle can outlast this many.
 _MAX_PASSES = 64

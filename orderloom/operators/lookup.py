@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.tables import small_table
+from orderloom.operators.sizes import fits_broadcast, reads_little, shuffle_partitions
+from orderloom.session import small_table
 
 SAMPLE_FRACTION = 0.01
 
@@ -34,42 +35,34 @@ def lookup(
     """
     keys = list(keys)
     sampled = rows if skew_like is None else skew_like
-    small = _scanned_bytes(sampled) <= _broadcast_threshold(rows) or fits_broadcast(table)
-    hot = {} if small else _salts_by_key_hash(sampled, keys)
+    is_small = reads_little(sampled) or fits_broadcast(table)
+    hot = {} if is_small else _salts_by_key_hash(sampled, keys)
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hash bigint, _salts int"))
+    hot_keys = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hash bigint, _salts int"))
     is_hot = F.xxhash64(*keys) == F.col("_hash")
-    count = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(salts, is_hot, "left").select(
-        *rows.columns, F.pmod(F.hash(*rows.columns), count).alias("_salt")
+    salts = F.coalesce("_salts", F.lit(1))
+    # The task that holds a row picks its salt. That parts exact copies too, keeps no column from
+    # being pruned, and, unlike a random number, comes out the same when a lost task is run again.
+    dealt = rows.join(hot_keys, is_hot, "left").select(
+        *rows.columns, (F.spark_partition_id() % salts).alias("_salt")
     )
-    repeated = table.join(salts, is_hot, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt")
+    repeated = table.join(hot_keys, is_hot, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_threshold(rows)
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _scanned_bytes(rows: DataFrame) -> int:
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-
-
 def _salts_by_key_hash(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """How many salts bring each hot key down to half a partition; at most two keys a partition."""
-    slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("h"))
-    counts = dict(hashes.rollup("h").count().orderBy(F.desc("count"), "h").take(slots + 1))
+    """How many salts bring each hot key down to half a partition.
+
+    A key is hot if it fills more than that, so there are at most two hot keys for each partition.
+    """
+    halves = 2 * shuffle_partitions(rows)
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    with_total = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    counts = dict(with_total.orderBy(F.desc("count"), "hash").take(halves + 1))
     total = counts.pop(None, 0)
-    return {h: math.ceil(n * slots / total) for h, n in counts.items() if n * slots > total}
+    salts = {key_hash: math.ceil(count * halves / total) for key_hash, count in counts.items()}
+    return {key_hash: needed for key_hash, needed in salts.items() if needed > 1}

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.staging import Staging
+from orderloom.storage.staging import Staging
 
 # monotonically_increasing_id holds the partition above these bits and the position within them.
 _POSITION_BITS = 33

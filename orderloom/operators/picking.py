@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.sizes import fits_broadcast
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -25,10 +27,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def first_unseen(
-    offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    offered: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    keys_within: DataFrame | None = None,
 ) -> DataFrame:
     """Insert-or-ignore: the first offered row of each key that is not stored yet.
 
-    `stored` should have each key once. Both steps share one shuffle of the offered rows.
+    `stored` should have each key once. Both steps share one shuffle of the offered rows. If their
+    keys are few enough to broadcast, a large stored table is only scanned for them, not shuffled.
+    `keys_within` is a frame that has at least those keys and is easier to size.
     """
-    return first_per_key(offered, keys, order).join(stored.select(*keys), list(keys), "left_anti")
+    keys = list(keys)
+    known = stored.select(keys)
+    asked = (offered if keys_within is None else keys_within).select(keys)
+    if not fits_broadcast(known) and fits_broadcast(asked):
+        known = known.join(F.broadcast(asked), keys, "left_semi")
+    return first_per_key(offered, keys, order).join(known, keys, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.lookup import lookup
-from orderloom.sources.staging import Staging
+from orderloom.storage.staging import Staging
 
 CROWD_SIZE = 64
 
@@ -23,14 +23,13 @@ def near_pairs(
 ) -> DataFrame:
     """Every `block`, `text_a` < `text_b` with an `edit_distance` of at most `max_edits`.
 
-    `texts` has the columns `block` and `text`. A bucket is refined while it has more than
-    `crowd_size` anchors; that affects the work, never the result.
+    `texts` has one row per `block` and `text`, without nulls, and is read more than once. A bucket
+    is refined while it has more than `crowd_size` anchors; that affects the work, never the result.
 
     An anchor is a text that is cut at its own positions. A text is also entered as a possible
     partner of anchors that are `extra` characters shorter, and is then cut at theirs.
     """
-    distinct = staging.write(texts.select("block", "text").dropna().distinct(), "texts")
-    entries = distinct.selectExpr("*", f"explode(sequence(0, {max_edits})) AS extra").selectExpr(
+    entries = texts.selectExpr("*", f"explode(sequence(0, {max_edits})) AS extra").selectExpr(
         "*",
         "extra = 0 AS is_anchor",
         "text AS rest",

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import PAYMENTS, PRODUCTS, STAR_TABLES
-from orderloom.sources.tables import Tables, small_table
-from orderloom.sources.warehouse import Snapshot
+from orderloom.session import small_table
+from orderloom.sources.tables import Tables
+from orderloom.storage.warehouse import Snapshot
 
 _DESCRIPTION = (
     "table_name string, column_name string, column_index int, data_type string, "

@@ -14,7 +14,7 @@ from orderloom.plans.products import write_products
 from orderloom.plans.star import complete_lines
 from orderloom.session import concurrently
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Snapshot
+from orderloom.storage.warehouse import Snapshot
 
 CHANGE_FEED = Table(
     "change_feed",
@@ -28,24 +28,32 @@ CHANGE_FEED = Table(
     },
 )
 
+# The tables whose rows a load can change: the column that shows it, and what the change is called.
+CHANGEABLE = {
+    DELIVERIES.name: ("most_recent", "expired"),
+    PRODUCTS.name: ("unit_price", "repriced"),
+}
 
-def changes_between(earlier: Snapshot, later: Snapshot) -> DataFrame:
-    """The delivery and product rows that were added, expired or repriced. None is ever removed."""
 
-    def differing(table: Table, column: str, kind: str) -> DataFrame:
-        old = earlier.read(table).selectExpr(f"{table.id_column} AS row_id", f"{column} AS old")
-        new = later.read(table).selectExpr(f"{table.id_column} AS row_id", f"{column} AS new")
-        changed = new.join(old, "row_id", "left").where("old IS DISTINCT FROM new")
-        return changed.selectExpr(
-            f"'{table.name}' AS table_name",
-            "row_id",
-            f"if(old IS NULL, 'added', '{kind}') AS change_kind",
-            "old",
-            "new",
-        )
+def differing_rows(earlier: Snapshot, later: Snapshot, table: Table) -> DataFrame:
+    """The added and changed rows of one such table, with their `old` and `new` value."""
+    column, kind = CHANGEABLE[table.name]
+    old = earlier.read(table).selectExpr(f"{table.id_column} AS row_id", f"{column} AS old")
+    new = later.read(table).selectExpr(f"{table.id_column} AS row_id", f"{column} AS new")
+    changed = new.join(old, "row_id", "left").where("old IS DISTINCT FROM new")
+    return changed.select(
+        F.lit(table.name).alias("table_name"),
+        "row_id",
+        F.when(F.isnull("old"), "added").otherwise(kind).alias("change_kind"),
+        "old",
+        "new",
+    )
+
 
-    products = differing(PRODUCTS, "unit_price", "repriced")
-    deliveries = differing(DELIVERIES, "most_recent", "expired").drop("old", "new")
+def changes_between(earlier: Snapshot, later: Snapshot) -> DataFrame:
+    """The delivery and product rows that were added, expired or repriced. None is ever removed."""
+    products = differing_rows(earlier, later, PRODUCTS)
+    deliveries = differing_rows(earlier, later, DELIVERIES).drop("old", "new")
     priced = products.withColumnsRenamed({"old": "old_price", "new": "new_price"})
     return priced.unionByName(deliveries, allowMissingColumns=True)
 
@@ -56,17 +64,18 @@ def warehouse_version_diff(
     target: str | None = None,
     batch_date: date = DEFAULT_BATCH_DATE,
 ) -> DataFrame:
-    """Merge all complete lines into deliveries and products, and publish what that changed."""
+    """Merge all complete lines into deliveries and products, and publish what that changed.
+
+    The feed is part of the same commit as the merge, so no version is ever without its changes.
+    """
     tables = Tables(spark, data_dir)
-    warehouse = tables.warehouse(target, [DELIVERIES, PRODUCTS])
     batch = complete_lines(tables, batch_date)
-    with warehouse.begin() as merge:
+    with tables.warehouse(target, [DELIVERIES, PRODUCTS]).begin() as run:
         concurrently(
-            spark, lambda: write_deliveries(merge, batch), lambda: write_products(merge, batch)
+            spark, lambda: write_deliveries(run, batch), lambda: write_products(run, batch)
         )
-        merge.commit()
-    with warehouse.begin() as run:
-        changes = changes_between(merge.before, run.before)
-        feed = run.append(CHANGE_FEED, changes.withColumn("version", F.lit(run.before.version)))
+        merged = run.preview()
+        changes = changes_between(run.before, merged)
+        feed = run.append(CHANGE_FEED, changes.withColumn("version", F.lit(merged.version)))
         run.commit()
     return feed.drop("version")

@@ -13,36 +13,43 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.keys import DELIVERY_KEYS, PLACE_KEYS, key, with_keys
+from orderloom.functions.keys import DELIVERY_KEYS, KEY_SOURCES, PLACE_KEYS, key, with_keys
 from orderloom.model import DELIVERIES, DELIVERY_TEXT, ORDER_LINES
 from orderloom.operators.lookup import lookup
 from orderloom.operators.numbering import number_rows
 from orderloom.operators.picking import first_per_key, first_unseen
-from orderloom.plans.batches import DEFAULT_BATCH_DATE, as_one_batch
+from orderloom.plans.batches import ARRIVAL_ORDER, DEFAULT_BATCH_DATE, as_one_batch
 from orderloom.plans.expiry import with_expiry
-from orderloom.sources.staging import Staging
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import LOADED_ON, REPLACED_ON, Run, Warehouse
+from orderloom.storage.staging import Staging
+from orderloom.storage.warehouse import LOADED_ON, REPLACED_ON, Run, Warehouse
 
 VALIDITY_COLUMNS = ["valid_from", "valid_to", "most_recent"]
 
+# The order in which the new rows of a batch get their ids.
+_ID_ORDER = [*PLACE_KEYS, "client_key"]
 
-def write_deliveries(run: Run, lines: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Merge the lines' batches into the dimension, and return the rows as written."""
-    stored = with_keys(run.before.read(DELIVERIES), *DELIVERY_KEYS)
-    with Staging(lines.sparkSession) as staging:
-        seen = staging.write(_sightings(lines), "sightings")
-        versions = (_strict_versions if strict else _standard_versions)(stored, seen, staging)
-        closed_earlier = stored.where("most_recent != 1").select(*DELIVERIES.columns)
-        rows = _before_and_after(versions).unionByName(closed_earlier, allowMissingColumns=True)
-        return run.replace(DELIVERIES, rows)
+
+def merge_deliveries(
+    stored: DataFrame, lines: DataFrame, staging: Staging, *, strict: bool = False
+) -> DataFrame:
+    """The dimension after the lines' batches, with every state that a row had on the way.
+
+    `loaded_on` and `replaced_on` name the batches between which a state held; the final dimension
+    is the rows whose `replaced_on` is null.
+    """
+    keyed = with_keys(stored, *DELIVERY_KEYS)
+    seen = staging.write(_sightings(lines), "sightings")
+    versions = (_strict_versions if strict else _standard_versions)(keyed, seen, staging)
+    closed_earlier = stored.where("most_recent != 1")
+    return _before_and_after(versions).unionByName(closed_earlier, allowMissingColumns=True)
 
 
 def _sightings(lines: DataFrame) -> DataFrame:
     """One row per batch and delivery key, spelled as on its first line."""
-    spellings = lines.groupBy("load_date", *DELIVERY_TEXT).agg(F.min("line_id").alias("line_id"))
-    keyed = with_keys(spellings, *DELIVERY_KEYS).dropna(subset=DELIVERY_KEYS)
-    return first_per_key(keyed, [*DELIVERY_KEYS, "load_date"], ["line_id"]).drop("line_id")
+    addressed = lines.dropna(subset=[KEY_SOURCES[name] for name in DELIVERY_KEYS])
+    keyed = with_keys(addressed.select(*ARRIVAL_ORDER, *DELIVERY_TEXT), *DELIVERY_KEYS)
+    return first_per_key(keyed, [*_ID_ORDER, "load_date"], ["line_id"]).drop("line_id")
 
 
 def _standard_versions(stored: DataFrame, seen: DataFrame, staging: Staging) -> DataFrame:
@@ -80,7 +87,8 @@ def _strict_versions(stored: DataFrame, seen: DataFrame, staging: Staging) -> Da
 
 
 def _opened(sightings: DataFrame, stored: DataFrame, staging: Staging) -> DataFrame:
-    order = ["load_date", *PLACE_KEYS, "client_key"]
+    """A new current row for each of the sightings."""
+    order = ["load_date", *_ID_ORDER]
     numbered = number_rows(sightings, order, "delivery_id", staging, after=stored)
     opened = numbered.selectExpr("*", "load_date AS valid_from", "1 AS most_recent")
     return opened.withColumnRenamed("load_date", LOADED_ON)
@@ -100,7 +108,14 @@ def _before_and_after(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_deliveries(warehouse: Warehouse, lines: DataFrame, *, strict: bool = False) -> DataFrame:
+def write_deliveries(run: Run, lines: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Merge the lines' batches into the run's dimension, and return the rows as written."""
+    with Staging(lines.sparkSession) as staging:
+        merged = merge_deliveries(run.before.read(DELIVERIES), lines, staging, strict=strict)
+        return run.replace(DELIVERIES, merged)
+
+
+def load_deliveries(warehouse: Warehouse, lines: DataFrame, *, strict: bool = False) -> DataFrame:
     """Merge and commit this dimension alone, and return it."""
     warehouse.create_tables([DELIVERIES])
     with warehouse.begin() as run:
@@ -126,7 +141,7 @@ def delivery_scd2_merge(
     """
     tables = Tables(spark, data_dir)
     batch = as_one_batch(tables.read(ORDER_LINES), batch_date)
-    merged = merge_deliveries(tables.warehouse(target, [DELIVERIES]), batch)
+    merged = load_deliveries(tables.warehouse(target, [DELIVERIES]), batch)
     return with_keys(merged, *DELIVERY_KEYS)
 
 
@@ -136,7 +151,7 @@ def delivery_scd2_strict(
     """Merge batch after batch under the strict rule, which keeps rows in use current."""
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target, [DELIVERIES])
-    return key_history(merge_deliveries(warehouse, tables.read(ORDER_LINES), strict=True))
+    return key_history(load_deliveries(warehouse, tables.read(ORDER_LINES), strict=True))
 
 
 def delivery_history_backfill(
@@ -150,4 +165,4 @@ def delivery_history_backfill(
     warehouse = tables.warehouse(target)
     if DELIVERIES in warehouse.snapshot() and not warehouse.read(DELIVERIES).isEmpty():
         raise ValueError(f"{warehouse.root} already has a delivery history")
-    return key_history(merge_deliveries(warehouse, tables.read(ORDER_LINES)))
+    return key_history(load_deliveries(warehouse, tables.read(ORDER_LINES)))

@@ -8,13 +8,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model import ORDER_LINES, STAR_TABLES
+from orderloom.model import ORDER_LINES, STAR_TABLES, Table
 from orderloom.plans.batches import DEFAULT_BATCH_DATE
+from orderloom.plans.change_feed import CHANGEABLE, differing_rows
 from orderloom.plans.ingest import LoadOptions, ingest, load_batches
-from orderloom.plans.star import complete_lines, load_star, row_changes
+from orderloom.plans.star import complete_lines, load_star
 from orderloom.quality.gate import check_batches
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Warehouse
+from orderloom.storage.warehouse import Snapshot, Warehouse
 
 
 class RunStopped(Exception):
@@ -69,14 +70,22 @@ def ingest_rerun(
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target, STAR_TABLES)
     batch = complete_lines(tables, batch_date)
-    counts = [
-        row_changes({name: rows}).selectExpr(
-            f"{run_number} AS run_number",
-            f"'{name}' AS table_name",
-            "coalesce(sum(added), 0) AS rows_added",
-            "coalesce(sum(changed), 0) AS rows_changed",
-        )
-        for run_number in (1, 2)
-        for name, rows in load_star(warehouse, batch).items()
-    ]
+    counts = []
+    for run_number in (1, 2):
+        before = warehouse.snapshot()
+        load_star(warehouse, batch)
+        after = warehouse.snapshot()
+        for table in STAR_TABLES:
+            labels = [f"{run_number} AS run_number", f"'{table.name}' AS table_name"]
+            counts.append(_count_differences(before, after, table).selectExpr(*labels, "*"))
     return reduce(DataFrame.union, counts)
+
+
+def _count_differences(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
+    if table.name in CHANGEABLE:
+        return differing_rows(before, after, table).selectExpr(
+            "count_if(change_kind = 'added') AS rows_added",
+            "count_if(change_kind != 'added') AS rows_changed",
+        )
+    gained = after.read(table).selectExpr("1 AS gain").union(before.read(table).selectExpr("-1"))
+    return gained.selectExpr("coalesce(sum(gain), 0) AS rows_added", "0L AS rows_changed")

@@ -19,7 +19,7 @@ from orderloom.operators.lookup import lookup
 from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import LOADED_ON, Run
+from orderloom.storage.warehouse import LOADED_ON
 
 # The keys on which a line finds its row in each dimension.
 MATCHED_ON = {
@@ -37,10 +37,14 @@ def lowest_ids(dimension: Table, rows: DataFrame, *also: Column) -> DataFrame:
     return rows.groupBy(*map(key, MATCHED_ON[dimension.name])).agg(lowest, *also)
 
 
-def write_facts(
-    run: Run, lines: DataFrame, deliveries: DataFrame, products: DataFrame, payments: DataFrame
+def new_facts(
+    stored: DataFrame,
+    lines: DataFrame,
+    deliveries: DataFrame,
+    products: DataFrame,
+    payments: DataFrame,
 ) -> DataFrame:
-    """Append a fact for each unseen order number, and return them as written, with `line_id`.
+    """A fact for each order number that is not stored, given dimensions that include the lines.
 
     The first line that has all its values and finds all three rows wins; expired deliveries count.
     Totals are loaded as sent, even if they are wrong.
@@ -48,20 +52,38 @@ def write_facts(
     keyed = lines.dropna(subset=OWN_COLUMNS).select(
         *ARRIVAL_ORDER, *OWN_COLUMNS, *map(key, LOOKUP_KEYS)
     )
-    # A line brings its own delivery and payment, but its product may get a price only later.
-    priced_on = F.min(F.struct(LOADED_ON))[LOADED_ON].alias("priced_on")
-    found = keyed
-    for dimension, ids in [
-        (PRODUCTS, lowest_ids(PRODUCTS, products, priced_on)),
-        (DELIVERIES, lowest_ids(DELIVERIES, deliveries)),
-        (PAYMENTS, lowest_ids(PAYMENTS, payments)),
-    ]:
+
+    def find(rows: DataFrame, dimension: Table, members: DataFrame, *also: Column) -> DataFrame:
         keys = MATCHED_ON[dimension.name]
-        found = lookup(found, ids, keys, "inner", skew_like=keyed).drop(*keys)
-    loadable = found.where("priced_on IS NULL OR priced_on <= load_date")
-    unseen = first_unseen(loadable, run.before.read(FACTS), ["order_number"], ARRIVAL_ORDER)
-    rows = unseen.selectExpr(*FACTS.columns, f"load_date AS {LOADED_ON}", "line_id")
-    return run.append(FACTS, rows)
+        ids = lowest_ids(dimension, members, *also)
+        return lookup(rows, ids, keys, "inner", skew_like=keyed).drop(*keys)
+
+    # A line brings its own delivery and payment, but its product may get a price, and with that a
+    # row, only in a later batch. Null stands for a product that was stored already.
+    listed_on = F.when(F.every(F.isnotnull(LOADED_ON)), F.min(LOADED_ON)).alias("listed_on")
+    # The widest keys are traded for their id first, so that only one shuffle carries them.
+    found = find(keyed, DELIVERIES, deliveries)
+    found = find(found, PRODUCTS, products, listed_on)
+    found = find(found.where("listed_on IS NULL OR listed_on <= load_date"), PAYMENTS, payments)
+    unseen = first_unseen(found, stored, ["order_number"], ARRIVAL_ORDER, keys_within=keyed)
+    return unseen.selectExpr(*FACTS.columns, f"load_date AS {LOADED_ON}")
+
+
+def correct_facts(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored facts with the amounts of the last line that has their order number.
+
+    Adds `corrected_on`: that line's load date if it changed a value, else null.
+    """
+    amounts = F.struct(*AMOUNT_COLUMNS)
+    sent = lines.select(*ARRIVAL_ORDER, *OWN_COLUMNS).dropna()
+    latest = first_per_key(sent, ["order_number"], [F.desc(name) for name in ARRIVAL_ORDER])
+    latest = latest.select("order_number", "load_date", amounts.alias("sent"))
+    return (
+        stored.join(latest, "order_number", "left")
+        .withColumn("corrected_on", F.when(F.col("sent") != amounts, F.col("load_date")))
+        .withColumns({name: F.coalesce(f"sent.{name}", name) for name in AMOUNT_COLUMNS})
+        .drop("load_date", "sent")
+    )
 
 
 def fact_corrections_merge(
@@ -73,19 +95,8 @@ def fact_corrections_merge(
     `corrected_on` set to the correcting line's load date where a value changed.
     """
     tables = Tables(spark, data_dir)
-    sent = tables.read(ORDER_LINES).select(*ARRIVAL_ORDER, *OWN_COLUMNS).dropna()
-    amounts = f"struct({', '.join(AMOUNT_COLUMNS)})"
-    latest = first_per_key(sent, ["order_number"], [F.desc(name) for name in ARRIVAL_ORDER])
-    latest = latest.selectExpr("order_number", "load_date", f"{amounts} AS sent")
     with tables.warehouse(target, [FACTS]).begin() as run:
-        stored = run.before.read(FACTS, dated=True)
-        merged = stored.join(latest, "order_number", "left").selectExpr(
-            "order_number",
-            *FACTS.refers_to,
-            *[f"coalesce(sent.{name}, {name}) AS {name}" for name in AMOUNT_COLUMNS],
-            f"if(sent != {amounts}, load_date, NULL) AS corrected_on",
-            LOADED_ON,
-        )
-        written = run.replace(FACTS, merged)
+        corrected = correct_facts(run.before.read(FACTS, dated=True), tables.read(ORDER_LINES))
+        written = run.replace(FACTS, corrected)
         run.commit()
     return written.drop(LOADED_ON)

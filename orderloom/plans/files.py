@@ -11,20 +11,20 @@ from orderloom.functions.keys import key
 from orderloom.model import AMOUNT_COLUMNS, CSV_LINES, ORDER_COLUMNS, WORKBOOKS
 from orderloom.operators.lookup import lookup
 from orderloom.plans.batches import DEFAULT_BATCH_DATE, as_one_batch
-from orderloom.plans.ingest import LoadOptions, load_batches
+from orderloom.plans.ingest import LoadOptions, SetAside, load_batches
 from orderloom.quality.gate import list_batches
 from orderloom.quality.workbook_checks import judge_workbooks
-from orderloom.reports.joins import facts_with
 from orderloom.sources.csv_exports import CSV_QUARANTINE, delivered_once, is_record, parse_records
-from orderloom.sources.staging import Staging
+from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Warehouse
 from orderloom.sources.workbooks import (
     IS_DATA_ROW,
     REJECTED_WORKBOOKS,
     SNAKE_CASE_HEADERS,
     order_rows,
 )
+from orderloom.storage.staging import Staging
+from orderloom.storage.warehouse import Warehouse
 
 
 def load_workbooks(
@@ -46,9 +46,9 @@ def load_workbooks(
         )
         judged = lookup(sent, rejected.select("workbook_id", "status"), ["workbook_id"])
         lines = judged.where("status IS NULL")
-        batches = list_batches(rows, is_line=IS_DATA_ROW)
-        load_batches(lines, batches, warehouse, options, (REJECTED_WORKBOOKS, rejected))
-        return rejected.count()
+        refused = SetAside(REJECTED_WORKBOOKS, rejected)
+        load_batches(lines, list_batches(rows, IS_DATA_ROW), warehouse, options, [refused])
+        return refused.announce()
 
 
 def load_csv_exports(
@@ -65,10 +65,10 @@ def load_csv_exports(
     batch = as_one_batch(parsed.withColumn("line_id", parsed.record_id), batch_date)
     with Staging(warehouse.spark) as staging:
         records = staging.write(batch, "records")
-        refused = records.where("reason IS NOT NULL").select(*CSV_QUARANTINE.columns)
-        lines = records.where("reason IS NULL")
-        load_batches(lines, list_batches(records), warehouse, options, (CSV_QUARANTINE, refused))
-        return refused.count()
+        lines, bad = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
+        refused = SetAside(CSV_QUARANTINE, bad.select(*CSV_QUARANTINE.columns))
+        load_batches(lines, list_batches(records), warehouse, options, [refused])
+        return refused.announce()
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

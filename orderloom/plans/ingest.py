@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,10 @@ from orderloom.plans.batches import in_batches
 from orderloom.plans.star import row_changes, write_star
 from orderloom.quality.checks import ORDER_CHECKS, Check
 from orderloom.quality.gate import Batch, check_batches
-from orderloom.reports.joins import facts_with
-from orderloom.sources.tables import Tables, small_table
-from orderloom.sources.warehouse import LOADED_ON, Warehouse
+from orderloom.session import small_table
+from orderloom.sources.joins import facts_with
+from orderloom.sources.tables import Tables
+from orderloom.storage.warehouse import LOADED_ON, Run, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +65,19 @@ class LoadOptions:
     before_facts: Callable[[], None] | None = None
 
 
+class SetAside(NamedTuple):
+    """Input that is not loaded, and the table that keeps it. Its rows have a `load_date`."""
+
+    table: Table
+    rows: DataFrame
+
+    def announce(self) -> int:
+        """Log and return how many rows these are."""
+        if count := self.rows.count():
+            log.warning("Rows set aside in %s: %d", self.table.name, count)
+        return count
+
+
 def ingest(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -74,11 +89,11 @@ def ingest(
     Safe to call again after any failure: batches that are committed are recognised and skipped.
     """
     batches = check_batches(lines, checks)
-    load_batches(_with_declared_types(lines), batches, warehouse, options)
+    load_batches(with_declared_types(lines), batches, warehouse, options)
     return batches
 
 
-def _with_declared_types(lines: DataFrame) -> DataFrame:
+def with_declared_types(lines: DataFrame) -> DataFrame:
     """The checks let amounts and contact numbers come as any type; the tables do not."""
     sent = dict(lines.dtypes)
     casts = {n: F.col(n).cast(kind) for n, kind in ORDER_COLUMNS.items() if sent.get(n) != kind}
@@ -90,33 +105,38 @@ def load_batches(
     batches: Sequence[Batch],
     warehouse: Warehouse,
     options: LoadOptions = LoadOptions(),
-    set_aside: tuple[Table, DataFrame] | None = None,
+    set_aside: Sequence[SetAside] = (),
 ) -> None:
     """Publish one warehouse version for each batch that the warehouse has not seen, oldest first.
 
     The version holds the batch's changes to the four tables if it is accepted, its row in the run
-    log, and those of the `set_aside` rows that have its `load_date`.
+    log, and its share of what is `set_aside`.
     """
-    warehouse.create_tables([*STAR_TABLES, RUN_LOG, *(set_aside or ())[:1]])
+    warehouse.create_tables([*STAR_TABLES, RUN_LOG, *(aside.table for aside in set_aside)])
     committed = warehouse.snapshot().notes
     waiting = [batch for batch in batches if _receipt(batch) not in committed]
     log.info("%d of %d batches are new to %s", len(waiting), len(batches), warehouse.root)
 
     for group in batched(waiting, options.batches_per_pass):
         with warehouse.begin() as run:
-            written = {}
-            if accepted := [batch.load_date for batch in group if batch.accepted]:
-                loadable = lines.where(in_batches(accepted))
-                written = write_star(
-                    run, loadable, strict=options.strict, before_facts=options.before_facts
-                )
-            if set_aside:
-                table, rows = set_aside
-                run.append(table, _dated(rows.where(in_batches(b.load_date for b in group))))
+            written = _write_accepted(run, lines, group, options)
+            in_group = in_batches(batch.load_date for batch in group)
+            for table, rows in set_aside:
+                run.append(table, _dated(rows.where(in_group)))
             run.append(RUN_LOG, _dated(_run_log(warehouse.spark, group, written)))
             run.commit_each({b.load_date: {_receipt(b): b.line_count} for b in group})
 
 
+def _write_accepted(
+    run: Run, lines: DataFrame, batches: Sequence[Batch], options: LoadOptions
+) -> dict[str, DataFrame]:
+    days = [batch.load_date for batch in batches if batch.accepted]
+    if not days:
+        return {}
+    accepted = lines.where(in_batches(days))
+    return write_star(run, accepted, strict=options.strict, before_facts=options.before_facts)
+
+
 def _receipt(batch: Batch) -> str:
     """What a commit notes about its batch. A corrected batch of the same day has another."""
     outcome = "loaded" if batch.accepted else "rejected"

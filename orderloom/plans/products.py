@@ -15,22 +15,23 @@ from orderloom.operators.lookup import lookup
 from orderloom.operators.numbering import number_rows
 from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import as_one_batch
-from orderloom.sources.staging import Staging
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import LOADED_ON, REPLACED_ON, Run
+from orderloom.storage.staging import Staging
+from orderloom.storage.warehouse import LOADED_ON, REPLACED_ON, Run
 
 
-def write_products(run: Run, lines: DataFrame) -> DataFrame:
-    """Merge the lines' batches into the dimension, and return the rows as written."""
-    stored = with_keys(run.before.read(PRODUCTS), "product_key")
-    with Staging(lines.sparkSession) as staging:
-        offers = staging.write(_dearest_lines(lines), "offers")
-        known = stored.select("product_key").distinct()
-        unseen = first_unseen(offers, known, ["product_key"], ["load_date"])
-        order = ["load_date", "product_key"]
-        added = number_rows(unseen, order, "product_id", staging, after=stored)
-        products = added.unionByName(stored, allowMissingColumns=True)
-        return run.replace(PRODUCTS, _at_each_price(products, offers))
+def merge_products(stored: DataFrame, lines: DataFrame, staging: Staging) -> DataFrame:
+    """The dimension after the lines' batches, with every price that a row had on the way.
+
+    `loaded_on` and `replaced_on` name the batches between which a price held; the final dimension
+    is the rows whose `replaced_on` is null.
+    """
+    keyed = with_keys(stored, "product_key")
+    offers = staging.write(_dearest_lines(lines), "offers")
+    known = keyed.select("product_key").distinct()
+    unseen = first_unseen(offers, known, ["product_key"], ["load_date"])
+    added = number_rows(unseen, ["load_date", "product_key"], "product_id", staging, after=stored)
+    return _at_each_price(added.unionByName(keyed, allowMissingColumns=True), offers)
 
 
 def _dearest_lines(lines: DataFrame) -> DataFrame:
@@ -67,6 +68,12 @@ def _at_each_price(products: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def write_products(run: Run, lines: DataFrame) -> DataFrame:
+    """Merge the lines' batches into the run's dimension, and return the rows as written."""
+    with Staging(lines.sparkSession) as staging:
+        return run.replace(PRODUCTS, merge_products(run.before.read(PRODUCTS), lines, staging))
+
+
 def catalogue(products: DataFrame) -> DataFrame:
     """One row per product key: where stored names share a key, the lowest id speaks for them."""
     keyed = products.select(key("product_key"), "product_id", key("type_key"), "unit_price")

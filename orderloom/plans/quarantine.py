@@ -10,21 +10,26 @@ from orderloom.model import FACTS, ORDER_LINES, STAR_TABLES, Table
 from orderloom.operators.lookup import lookup
 from orderloom.operators.picking import first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER
-from orderloom.plans.ingest import LoadOptions, load_batches
+from orderloom.plans.ingest import LoadOptions, SetAside, load_batches, with_declared_types
 from orderloom.quality.gate import list_batches
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Warehouse
+from orderloom.storage.warehouse import Warehouse
 
 QUARANTINED_LINES = Table("quarantined_lines", {**ORDER_LINES.columns, "null_columns": "string"})
 
 
 def load_with_quarantine(
     lines: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions()
-) -> None:
-    """Load each batch's complete lines; the others go to `quarantined_lines` in the same commit."""
+) -> int:
+    """Load each batch's complete lines.
+
+    The others go to `quarantined_lines` in the same commit. Returns how many they are.
+    """
+    lines = with_declared_types(lines)
     incomplete = lines.where(~is_complete()).withColumn("null_columns", null_columns())
-    complete = lines.where(is_complete())
-    load_batches(complete, list_batches(lines), warehouse, options, (QUARANTINED_LINES, incomplete))
+    refused = SetAside(QUARANTINED_LINES, incomplete)
+    load_batches(lines.where(is_complete()), list_batches(lines), warehouse, options, [refused])
+    return refused.announce()
 
 
 def line_outcomes(lines: DataFrame, facts_before: DataFrame) -> DataFrame:

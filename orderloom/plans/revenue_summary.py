@@ -11,7 +11,7 @@ from orderloom.operators.picking import first_unseen
 from orderloom.plans.batches import in_batches
 from orderloom.quality.gate import accepted_days
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import LOADED_ON, REPLACED_ON, Warehouse
+from orderloom.storage.warehouse import LOADED_ON, REPLACED_ON, Warehouse
 
 PRODUCT_REVENUE = Table(
     "product_revenue",

@@ -13,12 +13,12 @@ from orderloom.functions.rules import is_complete
 from orderloom.model import DELIVERIES, FACTS, ORDER_LINES, PAYMENTS, PRODUCTS, STAR_TABLES
 from orderloom.plans.batches import DEFAULT_BATCH_DATE, as_one_batch
 from orderloom.plans.deliveries import key_history, write_deliveries
-from orderloom.plans.facts import write_facts
+from orderloom.plans.facts import new_facts
 from orderloom.plans.payments import write_payments
 from orderloom.plans.products import write_products
 from orderloom.session import concurrently
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import LOADED_ON, REPLACED_ON, Run, Warehouse
+from orderloom.storage.warehouse import LOADED_ON, REPLACED_ON, Run, Warehouse
 
 
 def write_star(
@@ -34,7 +34,7 @@ def write_star(
     delivery rule. `before_facts` is called once the dimensions are written, and may raise to stop
     the run.
     """
-    deliveries, products, new_payments = concurrently(
+    deliveries, products, added_payments = concurrently(
         lines.sparkSession,
         lambda: write_deliveries(run, lines, strict=strict),
         lambda: write_products(run, lines),
@@ -42,12 +42,13 @@ def write_star(
     )
     if before_facts:
         before_facts()
-    payments = run.before.read(PAYMENTS, dated=True).unionByName(new_payments)
+    payments = run.preview().read(PAYMENTS)
+    facts = new_facts(run.before.read(FACTS), lines, deliveries, products, payments)
     return {
         DELIVERIES.name: deliveries,
         PRODUCTS.name: products,
-        PAYMENTS.name: new_payments,
-        FACTS.name: write_facts(run, lines, deliveries, products, payments),
+        PAYMENTS.name: added_payments,
+        FACTS.name: run.append(FACTS, facts),
     }
 
 

@@ -10,8 +10,8 @@ from orderloom.functions.rules import expected_total, has_wrong_total
 from orderloom.model import HALF_A_CENT, ORDER_COLUMNS, ORDER_LINES
 from orderloom.operators.lookup import lookup
 from orderloom.operators.medians import lower_median
-from orderloom.sources.staging import keep
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import keep
 
 OUTLIER_FACTOR = 4
 MIN_LINES_FOR_MEDIAN = 5

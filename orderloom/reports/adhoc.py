@@ -30,7 +30,9 @@ GROUP BY payment_year, country_key, type_key, currency
 def run_sql(spark: SparkSession, data_dir: str, sql: str, version: int | None = None) -> DataFrame:
     """Run any Spark SQL. The stored tables go by their own names, all at one version."""
     tables = Tables(spark, data_dir, version)
-    for table in tables.stored():
+    if not (stored := tables.stored()):
+        raise ValueError(f"There are no tables at {tables.root}")
+    for table in stored:
         tables.read(table).createOrReplaceTempView(table.name)
     return spark.sql(sql)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.model import FACTS
 from orderloom.operators.cooccurrence import frequent_pairs
 from orderloom.operators.lookup import lookup
-from orderloom.sources.staging import keep
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import keep
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:

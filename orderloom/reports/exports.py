@@ -11,12 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.model import AMOUNT_COLUMNS, DELIVERIES, DELIVERY_TEXT, Table
-from orderloom.reports.joins import facts_with
+from orderloom.model import AMOUNT_COLUMNS, DELIVERIES, DELIVERY_TEXT
+from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Warehouse
+from orderloom.storage.warehouse import Warehouse
 
-_EXPORT = Table("export", {})
+CURRENT_DELIVERIES = "current_deliveries"
+FLAT_STAR = "flat_star"
 
 # RFC 4180 with text kept as it is: null is an empty field, and empty text a pair of quotes.
 CSV_DIALECT = {
@@ -30,20 +31,21 @@ CSV_DIALECT = {
 CSV_ROWS_PER_FILE = 1_000_000
 
 
-def publish_export(location: Warehouse, writer: DataFrameWriter) -> str:
-    """Write an export, make it the current one, and return its folder."""
+def publish_export(location: Warehouse, name: str, writer: DataFrameWriter) -> str:
+    """Write an export, make it the current one of that name, and return its folder."""
     with location.begin() as run:
-        run.declare(_EXPORT)
-        folder = run.new_part(_EXPORT)
-        writer.save(folder)
-        run.commit()
-    return folder
+        folder = run.new_folder(name)
+        writer.save(f"{location.root}/{folder}")
+        run.commit({f"export {name}": folder})
+    return current_export(location, name)
 
 
-def current_export(spark: SparkSession, target: str) -> str:
-    """The folder that holds the newest complete export under a target."""
-    (part,) = Warehouse(spark, target).snapshot().locate(_EXPORT)
-    return part.path
+def current_export(location: Warehouse, name: str) -> str:
+    """The folder that holds the newest complete export of that name."""
+    folder = location.snapshot().notes.get(f"export {name}")
+    if folder is None:
+        raise ValueError(f"{location.root} has no export {name}")
+    return f"{location.root}/{folder}"
 
 
 def current_delivery_export(
@@ -55,7 +57,7 @@ def current_delivery_export(
     current = tables.read(DELIVERIES).where("most_recent = 1")
     rows = current.select("delivery_id", *DELIVERY_TEXT, since)
     writer = rows.write.format("csv").options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-    folder = publish_export(tables.warehouse(target), writer)
+    folder = publish_export(tables.warehouse(target), CURRENT_DELIVERIES, writer)
     # By default the reader takes empty text for null too. A marker that never occurs stops that.
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.csv(folder, schema=rows.schema, mode="FAILFAST")
@@ -74,6 +76,6 @@ def star_flat_export(spark: SparkSession, data_dir: str, target: str | None = No
         "order_number", *AMOUNT_COLUMNS, *delivery, *product, *payment, month.alias("payment_month")
     )
     # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-    writer = rows.hint("rebalance", "payment_month").write.format("parquet")
-    folder = publish_export(tables.warehouse(target), writer.partitionBy("payment_month"))
+    writer = rows.hint("rebalance", "payment_month").write.partitionBy("payment_month")
+    folder = publish_export(tables.warehouse(target), FLAT_STAR, writer.format("parquet"))
     return spark.read.schema(rows.schema).parquet(folder)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import key
 from orderloom.model import DELIVERIES, FACTS, PRODUCTS
 from orderloom.operators.picking import top_per_key
-from orderloom.reports.joins import facts_with
 from orderloom.reports.revenue import payment_month, revenue_by
+from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
 
 

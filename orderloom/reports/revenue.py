@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.keys import key, match_key
 from orderloom.model import DELIVERIES, FACTS, HALF_A_CENT, PAYMENTS
-from orderloom.reports.joins import facts_with
+from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,8 +17,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join skips its sorts if every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Past 2,000 partitions Spark averages block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One load compiles more classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +39,13 @@ def concurrently[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
     Every step has ended when this returns or raises, and all run in the caller's job group.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A few rows known to the program, as a DataFrame that needs no Python worker to read."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV exports, workbooks and the versioned warehouse."""
+"""Where rows come from: Parquet tables, CSV exports and xlsx workbooks."""

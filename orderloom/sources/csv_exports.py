@@ -16,8 +16,8 @@ from orderloom.functions.conversion import convert, has_shape
 from orderloom.functions.rules import is_complete, null_columns
 from orderloom.model import CSV_LINES, ORDER_COLUMNS, Table
 from orderloom.operators.numbering import number_rows
-from orderloom.sources.staging import Staging
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import Staging
 
 HEADER = ",".join(ORDER_COLUMNS)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from orderloom.model import DELIVERIES, FACTS, PAYMENTS, PRODUCTS
 from orderloom.operators.lookup import lookup
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Snapshot
+from orderloom.storage.warehouse import Snapshot
 
 
 def facts_with(

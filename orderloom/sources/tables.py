@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from orderloom.model import STAR_TABLES, Table
-from orderloom.sources.files import Folder
-from orderloom.sources.staging import new_location
-from orderloom.sources.warehouse import Part, Warehouse
+from orderloom.storage.folders import Folder
+from orderloom.storage.staging import new_location
+from orderloom.storage.warehouse import Part, Warehouse
 
 
 class Tables:
@@ -25,9 +22,10 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str, version: int | None = None):
         self.spark = spark
         self._committed = Warehouse(spark, data_dir).snapshot(version)
+        self.root = self._committed.root
 
     def path(self, table: Table) -> str:
-        return f"{self._committed.root}/{table.name}.parquet"
+        return f"{self.root}/{table.name}.parquet"
 
     def stored(self) -> list[Table]:
         """The committed tables and the tables of the star schema that lie here as plain files."""
@@ -43,13 +41,14 @@ class Tables:
         """With the types that the files declare, which is what the type checks must see."""
         return self.spark.read.parquet(self.path(table))
 
-    def stream(self, table: Table) -> DataFrame:
+    def stream(self, table: Table, files_per_step: int | None = None) -> DataFrame:
         """The table's files as they arrive, under the declared schema."""
-        # The file source takes a folder or a pattern; the braces let it take a lone file too.
-        pattern = f"{self._committed.root}/{{{table.name}.parquet}}"
-        # By default it would also ignore a file that is dated a week before the newest one.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return reader.schema(table.ddl).parquet(pattern)
+        # By default the file source ignores a file that is dated a week before the newest one.
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
+        if files_per_step:
+            reader = reader.option("maxFilesPerTrigger", files_per_step)
+        # It takes a folder or a pattern; the braces let it take a lone file too.
+        return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
 
     def warehouse(
         self, target: str | None, start_from: Sequence[Table] = (), empty: Sequence[Table] = ()
@@ -66,12 +65,5 @@ class Tables:
     def _parts(self, table: Table) -> list[Part]:
         if table in self._committed:
             return self._committed.locate(table)
-        exists = Folder(self.spark, self._committed.root).has(f"{table.name}.parquet")
+        exists = Folder(self.spark, self.root).has(f"{table.name}.parquet")
         return [Part(self.path(table))] if exists else []
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A few rows known to the program, as a DataFrame that needs no Python worker to read."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.files import Folder
+from orderloom.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

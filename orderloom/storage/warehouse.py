@@ -13,6 +13,7 @@ version per batch over the same folders.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -23,8 +24,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import Table
-from orderloom.sources.files import Folder
-from orderloom.sources.staging import write_and_read
+from orderloom.session import small_table
+from orderloom.storage.folders import Folder
+from orderloom.storage.staging import write_and_read
 
 LOADED_ON = "loaded_on"
 REPLACED_ON = "replaced_on"
@@ -35,15 +37,25 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Part(NamedTuple):
-    """A folder of a table, and the last of its batches that counts (None for all of them)."""
+    """A folder of a table, and the last of its batches that counts (None for all of them).
+
+    The warehouse's own folders are recorded relative to its root, so that it can be moved.
+    """
 
     path: str
     as_of: str | None = None
 
+    @property
+    def is_own(self) -> bool:
+        return ":/" not in self.path
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables of a warehouse at one version. Version 0 is the warehouse before any commit."""
+    """All tables of a warehouse at one version. Version 0 is the warehouse before any commit.
+
+    `notes` are small facts that were committed with the tables, such as the batches they include.
+    """
 
     spark: SparkSession
     root: str
@@ -56,9 +68,11 @@ class Snapshot:
         return table.name in self.tables
 
     def locate(self, table: Table) -> list[Part]:
-        """The table's parts with full paths. Own ones are stored relative, so the root can move."""
+        """The table's parts with full paths."""
+        if table not in self:
+            raise ValueError(f"Version {self.version} of {self.root} has no table {table.name}")
         return [
-            part if ":/" in part.path else part._replace(path=f"{self.root}/{part.path}")
+            Part(f"{self.root}/{part.path}", part.as_of) if part.is_own else part
             for part in self.parts[table.name]
         ]
 
@@ -69,11 +83,11 @@ class Snapshot:
             paths[part.as_of].append(part.path)
         schema = f"{table.ddl}, {LOADED_ON} date, {REPLACED_ON} date"
         scans = [
-            self.spark.read.schema(schema).parquet(*paths[as_of]).where(_visible(as_of))
-            for as_of in list(paths) or [None]
+            self.spark.read.schema(schema).parquet(*folders).where(_visible(as_of))
+            for as_of, folders in paths.items()
         ]
-        hidden = [REPLACED_ON] if dated else [LOADED_ON, REPLACED_ON]
-        return reduce(DataFrame.union, scans).drop(*hidden)
+        rows = reduce(DataFrame.union, scans or [small_table(self.spark, [], schema)])
+        return rows.drop(REPLACED_ON) if dated else rows.drop(LOADED_ON, REPLACED_ON)
 
 
 def _visible(as_of: str | None) -> str:
@@ -85,10 +99,22 @@ def _visible(as_of: str | None) -> str:
     )
 
 
+def written_for(folder_name: str) -> int | None:
+    """The version that a run wrote this folder for, or None if the folder is not from a run."""
+    named = re.fullmatch("v([0-9]+)-[0-9a-f]{32}", folder_name)
+    return int(named[1]) if named else None
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
+def _to_json(snapshot: Snapshot) -> str:
+    tables = [asdict(table) for table in snapshot.tables.values()]
+    parts = {name: [part._asdict() for part in own] for name, own in snapshot.parts.items()}
+    return json.dumps({"tables": tables, "parts": parts, "notes": snapshot.notes}, indent=1)
+
+
 class Warehouse:
     """A location holding versioned tables. The first commit creates it."""
 
@@ -134,18 +160,26 @@ class Warehouse:
             if missing:
                 run.commit()
 
+    def restore(self, version: int) -> None:
+        """Undo everything after a version by publishing it again. No file is copied or removed.
+
+        Its notes come back with it, so the batches that are undone count as waiting again.
+        """
+        Run(self.snapshot(), starting_from=self.snapshot(version)).commit()
+
 
 class Run:
     """Writes that nobody sees before `commit`. A `with` block left without one discards them."""
 
-    def __init__(self, before: Snapshot):
+    def __init__(self, before: Snapshot, starting_from: Snapshot | None = None):
+        start = starting_from or before
         self.before = before
         self._folder = Folder(before.spark, before.root)
         self._version = before.version
-        self._tables = dict(before.tables)
-        self._kept = dict(before.parts)
+        self._tables = dict(start.tables)
+        self._kept = dict(start.parts)
         self._written: dict[str, list[str]] = defaultdict(list)
-        self._notes = dict(before.notes)
+        self._notes = dict(start.notes)
 
     def __enter__(self) -> Run:
         return self
@@ -154,51 +188,52 @@ class Run:
         if self._version == self.before.version:
             self._folder.discard_new_subfolders()
 
+    def new_folder(self, parent: str) -> str:
+        """An unused folder for this run to write to, relative to the root."""
+        return self._folder.new_subfolder(f"{parent}/v{self.before.version + 1}")
+
     def declare(self, table: Table, parts: Sequence[Part] = ()) -> None:
         """Let the table consist of exactly these existing parts."""
         self._tables[table.name] = table
         self._kept[table.name] = list(parts)
         self._written[table.name] = []
 
-    def new_part(self, table: Table) -> str:
-        """Add a folder to the table and return its path, for the caller to write."""
-        if table.name not in self._tables:
-            self.declare(table)
-        name = self._folder.new_subfolder(f"{table.name}/v{self.before.version + 1}")
-        self._written[table.name].append(name)
-        return f"{self._folder.uri}/{name}"
-
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as written."""
         written_types = dict(rows.dtypes)
         wrong = [name for name, kind in table.columns.items() if written_types.get(name) != kind]
         if wrong:
             raise ValueError(f"Rows for {table.name} lack or mistype: {', '.join(wrong)}")
-        return write_and_read(rows, self.new_part(table))
+        if table.name not in self._tables:
+            self.declare(table)
+        folder = self.new_folder(table.name)
+        self._written[table.name].append(folder)
+        return write_and_read(rows, f"{self.before.root}/{folder}")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let the table consist of these rows, and return them as written."""
         self.declare(table)
         return self.append(table, rows)
 
-    def commit(self, notes: Mapping[str, Any] | None = None, *, as_of: date | None = None) -> None:
-        """Publish the next version. Notes are published with it and carry over to later ones."""
-        self._notes.update(notes or {})
+    def preview(self, as_of: date | None = None) -> Snapshot:
+        """The version that a commit would publish, with this run's batches up to `as_of`."""
         day = as_of and as_of.isoformat()
         parts = {
             name: [*self._kept[name], *(Part(path, day) for path in self._written[name])]
             for name in self._tables
         }
-        commit = {
-            "tables": [asdict(table) for table in self._tables.values()],
-            "parts": {name: [part._asdict() for part in own] for name, own in parts.items()},
-            "notes": self._notes,
-        }
+        spark, root, version = self.before.spark, self.before.root, self._version + 1
+        return Snapshot(spark, root, version, dict(self._tables), parts, dict(self._notes))
+
+    def commit(self, notes: Mapping[str, Any] | None = None, *, as_of: date | None = None) -> None:
+        """Publish the next version. Notes are published with it and carry over to later ones."""
+        self._notes.update(notes or {})
+        text = _to_json(self.preview(as_of))
         # Counted first: after an error of unknown outcome the folders may be in use and must stay.
         self._version += 1
-        if not self._folder.publish_text(_commit_file(self._version), json.dumps(commit, indent=1)):
+        if not self._folder.publish_text(_commit_file(self._version), text):
             self._version -= 1
-            raise ConcurrentWriteError(f"{self._folder.uri} changed while this run was writing")
+            raise ConcurrentWriteError(f"{self.before.root} changed while this run was writing")
 
     def commit_each(self, batches: Mapping[date, Mapping[str, Any]]) -> None:
         """Publish one version per batch, oldest first, each with that batch's notes."""

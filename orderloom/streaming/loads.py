@@ -16,6 +16,7 @@ from orderloom.model import (
     AMOUNT_COLUMNS,
     CSV_LINES,
     DELIVERIES,
+    DELIVERY_TEXT,
     FACTS,
     ORDER_COLUMNS,
     ORDER_LINES,
@@ -27,13 +28,13 @@ from orderloom.plans.batches import ARRIVAL_ORDER
 from orderloom.plans.deliveries import write_deliveries
 from orderloom.plans.facts import LOOKUP_KEYS
 from orderloom.plans.ingest import ingest
-from orderloom.reports.joins import facts_with
 from orderloom.session import concurrently
 from orderloom.sources.csv_exports import CSV_QUARANTINE, delivered_once, is_record, parse_records
-from orderloom.sources.staging import Staging
+from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import LOADED_ON, Run, Warehouse
-from orderloom.streaming.runner import run_stream, write_stream
+from orderloom.storage.staging import Staging
+from orderloom.storage.warehouse import LOADED_ON, Run, Warehouse
+from orderloom.streaming.runner import Pace, run_stream, write_stream
 
 NEW_ORDERS = Table(
     "new_orders",
@@ -48,15 +49,17 @@ LANDED_RECORDS = Table(
     {"record_id": "bigint", "file_name": "string", "load_date": "date", **ORDER_COLUMNS},
 )
 SKIPPED_LINES = Table("skipped_lines", {"record_id": "bigint", "file_name": "string"})
+# Each fate of a CSV line, the table that it goes to, and which parsed lines have it.
 _CSV_ROUTES = [
-    (LANDED_RECORDS, "reason IS NULL"),
-    (CSV_QUARANTINE, "reason IS NOT NULL AND is_record"),
-    (SKIPPED_LINES, "NOT is_record"),
+    ("staged", LANDED_RECORDS, "reason IS NULL"),
+    ("quarantined", CSV_QUARANTINE, "reason IS NOT NULL AND is_record"),
+    ("skipped", SKIPPED_LINES, "NOT is_record"),
 ]
+_CSV_TABLES = [table for _, table, _ in _CSV_ROUTES]
 
 
 def stream_ingest_orders(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Run the gated star load on batches as they arrive. Rejected ones go to the run log.
 
@@ -71,7 +74,7 @@ def stream_ingest_orders(
 
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target, STAR_TABLES)
-    run_stream("ingest", tables.stream(ORDER_LINES), warehouse, load, every)
+    run_stream("ingest", tables.stream(ORDER_LINES, pace.files_per_step), warehouse, load, pace)
     loaded = warehouse.snapshot()
     added = loaded.read(FACTS, dated=True).where(F.isnotnull(LOADED_ON))
     return facts_with(
@@ -84,7 +87,7 @@ def stream_ingest_orders(
 
 
 def stream_delivery_history(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Turn arriving batches into a feed of delivery versions that were opened and expired."""
 
@@ -96,12 +99,13 @@ def stream_delivery_history(
 
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target, [DELIVERIES], [DELIVERY_CHANGES])
-    write_stream(DELIVERY_CHANGES.name, tables.stream(ORDER_LINES), warehouse, write, every)
+    sent = tables.stream(ORDER_LINES, pace.files_per_step).select(*ARRIVAL_ORDER, *DELIVERY_TEXT)
+    write_stream(DELIVERY_CHANGES.name, sent, warehouse, write, pace)
     return warehouse.read(DELIVERY_CHANGES)
 
 
 def stream_new_orders(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Pass each order number on once, from its first usable line, unless the warehouse has it.
 
@@ -116,29 +120,25 @@ def stream_new_orders(
 
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target, empty=[NEW_ORDERS])
-    usable = tables.stream(ORDER_LINES).select(*NEW_ORDERS.columns).dropna()
-    write_stream(NEW_ORDERS.name, usable, warehouse, write, every)
+    usable = tables.stream(ORDER_LINES, pace.files_per_step).select(*NEW_ORDERS.columns).dropna()
+    write_stream(NEW_ORDERS.name, usable, warehouse, write, pace)
     return warehouse.read(NEW_ORDERS)
 
 
 def stream_csv_landing(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Parse CSV lines as they land, into a typed table and a quarantine, and count per file."""
     tables = Tables(spark, data_dir)
-    warehouse = tables.warehouse(target, empty=[table for table, _ in _CSV_ROUTES])
-    write_stream(LANDED_RECORDS.name, tables.stream(CSV_LINES), warehouse, _land_lines, every)
+    warehouse = tables.warehouse(target, empty=_CSV_TABLES)
+    lines = tables.stream(CSV_LINES, pace.files_per_step)
+    write_stream(LANDED_RECORDS.name, lines, warehouse, _land_lines, pace)
 
     landed = warehouse.snapshot()
-    fates = landed.read(LANDED_RECORDS).selectExpr(
-        "file_name", "'staged' AS fate", "product_quantity", "payment_date"
-    )
-    for fate, table in [("quarantined", CSV_QUARANTINE), ("skipped", SKIPPED_LINES)]:
-        fates = fates.union(landed.read(table).selectExpr("file_name", f"'{fate}'", "NULL", "NULL"))
-    return fates.groupBy("file_name").agg(
-        F.expr("count_if(fate = 'staged') AS staged_count"),
-        F.expr("count_if(fate = 'quarantined') AS quarantined_count"),
-        F.expr("count_if(fate = 'skipped') AS skipped_count"),
+    fates = [landed.read(table).withColumn("fate", F.lit(fate)) for fate, table, _ in _CSV_ROUTES]
+    all_lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), fates)
+    return all_lines.groupBy("file_name").agg(
+        *[F.count_if(F.col("fate") == fate).alias(f"{fate}_count") for fate, _, _ in _CSV_ROUTES],
         F.sum("product_quantity").alias("quantity"),
         F.max("payment_date").alias("last_payment_date"),
     )
@@ -154,10 +154,10 @@ def _land_lines(run: Run, lines: DataFrame) -> None:
         parsed = staging.write(parse_records(marked), "records")
         lowest, highest = parsed.agg(F.min("record_id"), F.max("record_id")).first()
         in_range = F.col("record_id").between(lowest, highest)
-        ids = [run.before.read(table).select("record_id") for table, _ in _CSV_ROUTES]
+        ids = [run.before.read(table).select("record_id") for table in _CSV_TABLES]
         fresh = parsed.join(reduce(DataFrame.union, ids).where(in_range), "record_id", "left_anti")
         appends = [
             partial(run.append, table, fresh.where(belongs).select(*table.columns))
-            for table, belongs in _CSV_ROUTES
+            for _, table, belongs in _CSV_ROUTES
         ]
         concurrently(lines.sparkSession, *appends)

@@ -11,10 +11,23 @@ a key to one task without combining them first.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from orderloom.sources.warehouse import Run, Warehouse
+from orderloom.storage.warehouse import Run, Warehouse
+
+
+@dataclass(frozen=True)
+class Pace:
+    """When a stream reads. By default it works off all that has arrived in one step and returns.
+
+    every: an interval such as '5 minutes'; the stream then keeps running until it is stopped.
+    files_per_step: take at most this many files into a micro-batch, leaving the rest to the next.
+    """
+
+    every: str | None = None
+    files_per_step: int | None = None
 
 
 def run_stream(
@@ -22,18 +35,14 @@ def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     step: Callable[[Warehouse, DataFrame, int], None],
-    every: str | None = None,
+    pace: Pace = Pace(),
 ) -> None:
-    """Feed numbered micro-batches to `step`, resuming where the stream of this name stopped.
-
-    Works off what has arrived and returns. With an interval such as '5 minutes' in `every`, keeps
-    running until it is stopped.
-    """
+    """Feed numbered micro-batches to `step`, resuming where the stream of this name stopped."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         step(Warehouse(rows.sparkSession, warehouse.root), rows, number)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
     query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
     try:
@@ -47,7 +56,7 @@ def write_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     write: Callable[[Run, DataFrame], None],
-    every: str | None = None,
+    pace: Pace = Pace(),
 ) -> None:
     """Like `run_stream`, committing what `write` writes exactly once per micro-batch."""
     note = f"stream {name}"
@@ -55,10 +64,14 @@ def write_stream(
     def write_once(own: Warehouse, rows: DataFrame, number: int) -> None:
         with own.begin() as run:
             committed = run.before.notes.get(note, -1)
-            if number < committed:
-                raise RuntimeError(f"The checkpoint of {note} is older than {own.root}")
-            if number > committed:
-                write(run, rows)
-                run.commit({note: number})
+            if number == committed:
+                return
+            if number != committed + 1:
+                raise RuntimeError(
+                    f"The checkpoint of {note} is at step {number}, "
+                    f"but {own.root} expects step {committed + 1}"
+                )
+            write(run, rows)
+            run.commit({note: number})
 
-    run_stream(name, stream, warehouse, write_once, every)
+    run_stream(name, stream, warehouse, write_once, pace)

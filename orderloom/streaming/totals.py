@@ -13,21 +13,15 @@ from orderloom.functions.rules import has_wrong_total, is_complete
 from orderloom.model import ORDER_LINES, PRODUCTS, Table
 from orderloom.plans.batches import in_batches
 from orderloom.plans.products import catalogue
-from orderloom.sources.staging import Staging
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Run
-from orderloom.streaming.runner import write_stream
+from orderloom.storage.staging import Staging
+from orderloom.storage.warehouse import Run
+from orderloom.streaming.runner import Pace, write_stream
 
+_COUNTERS = ["line_count", "incomplete_lines", "repeated_numbers", "wrong_totals"]
 QUALITY_COUNTS = Table(
     "quality_counts",
-    {
-        "load_date": "date",
-        "line_count": "bigint",
-        "incomplete_lines": "bigint",
-        "repeated_numbers": "bigint",
-        "wrong_totals": "bigint",
-        "would_pass": "boolean",
-    },
+    {"load_date": "date", **dict.fromkeys(_COUNTERS, "bigint"), "would_pass": "boolean"},
 )
 SEEN_NUMBERS = Table("seen_order_numbers", {"load_date": "date", "order_number": "string"})
 PRICE_LIST = Table(
@@ -47,67 +41,58 @@ WEEKLY_REVENUE = Table(
 
 
 def stream_quality_counts(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep quality counts for each batch while it is still arriving, to warn before the gate does.
 
     Each batch's order numbers are remembered, so repeats are exact however far apart they come. A
     micro-batch reads back only those of the batches that it belongs to.
     """
-    counters = ["line_count", "incomplete_lines", "repeated_numbers", "wrong_totals"]
-
-    def count(run: Run, arrived: DataFrame) -> None:
-        with Staging(arrived.sparkSession) as staging:
-            lines = staging.write(arrived, "lines")
-            days = [day for (day,) in lines.select("load_date").distinct().collect()]
-            seen = run.before.read(SEEN_NUMBERS).where(in_batches(days))
-            numbers = lines.select(*SEEN_NUMBERS.columns).dropna().distinct()
-            firsts = run.append(SEEN_NUMBERS, numbers.join(seen, numbers.columns, "left_anti"))
-            # Every numbered line counts as a repeat, and each number's first is taken off again.
-            numbered = "int(order_number IS NOT NULL)"
-            counts = (
-                lines.selectExpr("load_date", "1", "incomplete", numbered, "wrong")
-                .union(firsts.selectExpr("load_date", "0", "0", "-1", "0"))
-                .union(run.before.read(QUALITY_COUNTS).drop("would_pass"))
-                .toDF("load_date", *counters)
-                .groupBy("load_date")
-                .agg(*[F.sum(name).alias(name) for name in counters])
-                .selectExpr("*", "incomplete_lines + repeated_numbers = 0 AS would_pass")
-            )
-            run.replace(QUALITY_COUNTS, counts)
-
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target, empty=[QUALITY_COUNTS, SEEN_NUMBERS])
-    judged = tables.stream(ORDER_LINES).select(
+    judged = tables.stream(ORDER_LINES, pace.files_per_step).select(
         "load_date",
         "order_number",
-        F.when(is_complete(), 0).otherwise(1).alias("incomplete"),
-        F.when(has_wrong_total(), 1).otherwise(0).alias("wrong"),
+        (~is_complete()).alias("is_incomplete"),
+        has_wrong_total().alias("has_wrong_total"),
     )
-    write_stream(QUALITY_COUNTS.name, judged, warehouse, count, every)
+    write_stream(QUALITY_COUNTS.name, judged, warehouse, _add_quality_counts, pace)
     return warehouse.read(QUALITY_COUNTS)
 
 
+def _add_quality_counts(run: Run, arrived: DataFrame) -> None:
+    """Every numbered line counts as a repeat, and each number's first is taken off again."""
+    with Staging(arrived.sparkSession) as staging:
+        lines = staging.write(arrived, "lines")
+        days = [day for (day,) in lines.select("load_date").distinct().collect()]
+        seen = run.before.read(SEEN_NUMBERS).where(in_batches(days))
+        numbers = lines.select(*SEEN_NUMBERS.columns).dropna().distinct()
+        firsts = run.append(SEEN_NUMBERS, numbers.join(seen, numbers.columns, "left_anti"))
+        gains = lines.groupBy("load_date").agg(
+            F.count("*").alias("line_count"),
+            F.count_if("is_incomplete").alias("incomplete_lines"),
+            F.count("order_number").alias("repeated_numbers"),
+            F.count_if("has_wrong_total").alias("wrong_totals"),
+        )
+        taken_off = firsts.selectExpr("load_date", "-1 AS repeated_numbers")
+        counts = (
+            run.before.read(QUALITY_COUNTS)
+            .unionByName(gains, allowMissingColumns=True)
+            .unionByName(taken_off, allowMissingColumns=True)
+            .groupBy("load_date")
+            .agg(*[F.sum(name).alias(name) for name in _COUNTERS])
+            .selectExpr("*", "incomplete_lines + repeated_numbers = 0 AS would_pass")
+        )
+        run.replace(QUALITY_COUNTS, counts)
+
+
 def stream_product_prices(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep a price list current: the greatest price of each product's latest batch wins.
 
     That is a maximum over (day, price), so the order in which lines arrive cannot matter.
     """
-
-    def upsert(run: Run, lines: DataFrame) -> None:
-        offers = lines.groupBy("product_key", "load_date").agg(F.max("unit_price").alias("price"))
-        offered = offers.selectExpr("product_key", "price", "load_date", "true")
-        latest = F.max(F.struct("priced_on", "unit_price"))
-        prices = (
-            run.before.read(PRICE_LIST)
-            .union(offered)
-            .groupBy("product_key")
-            .agg(latest["unit_price"], latest["priced_on"], F.bool_and("is_new"))
-        )
-        run.replace(PRICE_LIST, prices.toDF(*PRICE_LIST.columns))
-
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target)
     with warehouse.begin() as run:
@@ -117,17 +102,34 @@ def stream_product_prices(
             )
             run.replace(PRICE_LIST, listed)
             run.commit()
-    priced = tables.stream(ORDER_LINES).select(key("product_key"), "unit_price", "load_date")
-    write_stream(PRICE_LIST.name, priced.dropna(), warehouse, upsert, every)
+    lines = tables.stream(ORDER_LINES, pace.files_per_step)
+    priced = lines.select(key("product_key"), "unit_price", F.col("load_date").alias("priced_on"))
+    write_stream(PRICE_LIST.name, priced.dropna(), warehouse, _upsert_prices, pace)
     return warehouse.read(PRICE_LIST)
 
 
+def _upsert_prices(run: Run, lines: DataFrame) -> None:
+    offers = lines.groupBy("product_key", "priced_on").agg(
+        F.max("unit_price").alias("unit_price"), F.lit(True).alias("is_new")
+    )
+    latest = F.max(F.struct("priced_on", "unit_price")).alias("latest")
+    prices = (
+        run.before.read(PRICE_LIST)
+        .unionByName(offers)
+        .groupBy("product_key")
+        .agg(latest, F.every("is_new").alias("is_new"))
+        .select("product_key", "latest.*", "is_new")
+    )
+    run.replace(PRICE_LIST, prices)
+
+
 def stream_weekly_revenue(
-    spark: SparkSession, data_dir: str, target: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep revenue per payment week and catalogue product type; late lines revise their own week.
 
     Lines are summed per product before the catalogue is joined, so a best seller is a few rows.
+    The catalogue is read afresh for each micro-batch.
     """
 
     def add(run: Run, lines: DataFrame) -> None:
@@ -137,7 +139,7 @@ def stream_weekly_revenue(
             .agg(F.count("*").alias("line_count"), F.sum("total_price").alias("revenue"))
             .join(types, "product_key", "left")
             .select(*WEEKLY_REVENUE.columns)
-            .union(run.before.read(WEEKLY_REVENUE))
+            .unionByName(run.before.read(WEEKLY_REVENUE))
             .groupBy("week_start", "type_key", "currency")
             .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
         )
@@ -146,7 +148,10 @@ def stream_weekly_revenue(
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target, empty=[WEEKLY_REVENUE])
     week_start = F.trunc("payment_date", "week").alias("week_start")
-    paid = tables.stream(ORDER_LINES).dropna(subset=["payment_date", "total_price"])
-    lines = paid.select(week_start, key("product_key"), "currency", "total_price")
-    write_stream(WEEKLY_REVENUE.name, lines, warehouse, add, every)
+    paid = (
+        tables.stream(ORDER_LINES, pace.files_per_step)
+        .dropna(subset=["payment_date", "total_price"])
+        .select(week_start, key("product_key"), "currency", "total_price")
+    )
+    write_stream(WEEKLY_REVENUE.name, paid, warehouse, add, pace)
     return warehouse.read(WEEKLY_REVENUE)

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from orderloom.session import build_session
-from orderloom.sources.staging import Staging
-from orderloom.sources.warehouse import Warehouse
+from orderloom.storage.staging import Staging
+from orderloom.storage.warehouse import Warehouse
 from tests.made_up import write_awkward_tables
 
 
