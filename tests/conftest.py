@@ -8,6 +8,15 @@ from orderloom.storage.staging import Staging
 from orderloom.storage.warehouse import Warehouse
 from tests.made_up import write_awkward_tables
 
+# Thousands of tiny jobs: quick compilation pays, and thorough optimisation never does.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def shared_dir(tmp_path_factory):
@@ -19,6 +28,8 @@ def spark(shared_dir):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(shared_dir),
         }
@@ -28,6 +39,14 @@ def spark(shared_dir):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session that plans as if every table were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at each scale."""
@@ -48,11 +67,3 @@ def warehouse(spark, tmp_path):
 def staging(spark):
     with Staging(spark) as area:
         yield area
-
-
-@pytest.fixture
-def no_broadcast(spark):
-    """Plan as for tables that are all too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -71,11 +71,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result, folder, sql):
+def assert_matches_sql(types, rows, folder, sql):
     expected = duck(folder, sql)
-    columns = [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes]
+    columns = [(name, DUCKDB_TYPES[kind]) for name, kind in types]
     assert columns == [(name, str(kind)) for name, kind, *_ in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert_same_rows(rows, expected.fetchall())
 
 
 def final_plan(result):

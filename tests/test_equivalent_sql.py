@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the same columns, types and rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderloom.jobs import JOBS, equivalent_sql
@@ -7,32 +9,42 @@ from orderloom.model import CSV_LINES, ORDER_LINES, STAR_TABLES, WORKBOOKS
 from tests.helpers import assert_matches_sql, write_table
 
 STATED = [name for name, job in JOBS.items() if equivalent_sql(job)]
+UNSTATED = [name for name in JOBS if name not in STATED]
+ROWS_WITHOUT_INPUT = {"create_warehouse_tables": 25, "approx_distinct_keys": 4}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def folders(sample_data, awkward_dir, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty")
     for table in [ORDER_LINES, CSV_LINES, WORKBOOKS, *STAR_TABLES]:
-        write_table(folder, table, [])
-    return str(folder)
+        write_table(empty, table, [])
+    return {"sample": str(sample_data / "sf0.01"), "awkward": awkward_dir, "empty": str(empty)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_data, name):
-    folder = str(sample_data / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), folder, equivalent_sql(JOBS[name]))
+@pytest.fixture(scope="module")
+def results(request, spark, spark_at_scale, folders):
+    """The column types and rows of each selected case. Small jobs mostly plan, so they overlap."""
+
+    def run(name, tables):
+        result = JOBS[name](spark_at_scale if tables == "awkward" else spark, folders[tables])
+        return result.dtypes, result.collect()
+
+    selected = [item.callspec for item in request.session.items if item.module is request.module]
+    cases = [(case.params["name"], case.params["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, no_broadcast, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, equivalent_sql(JOBS[name]))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, equivalent_sql(JOBS[name]))
-    else:
-        fixed_rows = {"create_warehouse_tables": 25, "approx_distinct_keys": 4}
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_equals_its_sql(results, folders, tables, name):
+    types, rows = results[name, tables].result()
+    assert_matches_sql(types, rows, folders[tables], equivalent_sql(JOBS[name]))
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_other_jobs_run_without_input(results, tables, name):
+    _, rows = results[name, tables].result()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
