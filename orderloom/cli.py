@@ -19,7 +19,7 @@ from orderloom.quality.gate import FAILURE_MESSAGE
 from orderloom.reports.adhoc import run_sql
 from orderloom.session import build_session
 from orderloom.sources.csv_exports import lines_of_files
-from orderloom.sources.workbooks import HEADER_STYLES, workbook_files
+from orderloom.sources.workbooks import PASCAL_CASE_HEADERS, SNAKE_CASE_HEADERS, workbook_files
 from orderloom.storage.staging import Staging
 from orderloom.storage.warehouse import ConcurrentWriteError, Warehouse
 from orderloom.streaming.runner import Pace
@@ -50,7 +50,8 @@ def _ingest(given: Namespace) -> int:
     with Staging(spark) as staging:
         if given.format == "xlsx":
             files = _not_empty(workbook_files(spark, given.source, given.load_date, staging))
-            refused = load_workbooks(files, warehouse, options, HEADER_STYLES[given.headers])
+            headers = PASCAL_CASE_HEADERS if given.pascal_names else SNAKE_CASE_HEADERS
+            refused = load_workbooks(files, warehouse, options, headers)
         elif given.format == "csv":
             lines = _not_empty(lines_of_files(spark, given.source, given.load_date, staging))
             refused = load_csv_exports(lines, warehouse, given.load_date, options)
@@ -73,7 +74,11 @@ def _not_empty(source: DataFrame) -> DataFrame:
 
 def _sql(given: Namespace) -> None:
     """Run Spark SQL on a warehouse, whose tables go by their own names."""
-    _deliver(run_sql(build_session(), given.warehouse, given.query, given.version), given)
+    spark = build_session()
+    result = run_sql(
+        spark, given.warehouse, given.query, given.version, pascal_names=given.pascal_names
+    )
+    _deliver(result, given)
 
 
 def _run(given: Namespace) -> None:
@@ -142,12 +147,7 @@ def _parser() -> ArgumentParser:
         default=datetime.now(UTC).date(),
         help="the day of an xlsx or csv batch (default: today in UTC)",
     )
-    argument(
-        "--headers",
-        choices=HEADER_STYLES,
-        default="snake",
-        help="whether sheets say order_number (snake) or OrderNumber (pascal)",
-    )
+    argument("--pascal-names", action="store_true", help="sheets say OrderNumber, not order_number")
     argument("--strict", action="store_true", help="keep delivery rows current while in use")
     argument(
         "--quarantine",
@@ -159,6 +159,7 @@ def _parser() -> ArgumentParser:
     argument("warehouse")
     argument("query")
     argument("--version", type=int, help="read this version instead of the newest")
+    argument("--pascal-names", action="store_true", help="the query says OrderNumber and so on")
 
     argument = command("run", _run, has_result=True)
     argument("job", choices=JOBS, metavar="JOB")

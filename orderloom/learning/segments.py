@@ -52,7 +52,8 @@ def client_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> Da
     # The seeds are drawn per partition, so the layout must follow from the data alone.
     tasks = MIN_TASKS + count // CLIENTS_PER_TASK
     laid_out = points.repartition(tasks, "client_key").sortWithinPartitions("client_key")
-    model = KMeans(k=segments, seed=0, tol=0.01, maxIter=60).fit(laid_out)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=0, tol=0.01, maxIter=60, solver="row").fit(laid_out)
 
     centres = [(*centre, cluster) for cluster, centre in enumerate(model.clusterCenters())]
     segment = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]

@@ -28,6 +28,11 @@ class Table:
         return next(iter(self.columns))
 
 
+def pascal_case(column: str) -> str:
+    """The other spelling of a column name that sheets and SQL may use: 'OrderNumber'."""
+    return column.title().replace("_", "")
+
+
 # The sixteen columns of an order line, in the order that sheets and exports have them.
 ORDER_COLUMNS = {
     "order_number": "string",

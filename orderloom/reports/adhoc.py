@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.model import pascal_case
 from orderloom.sources.tables import Tables
 
 SALES_BY_YEAR_COUNTRY_AND_TYPE = """
@@ -27,13 +28,24 @@ GROUP BY payment_year, country_key, type_key, currency
 """
 
 
-def run_sql(spark: SparkSession, data_dir: str, sql: str, version: int | None = None) -> DataFrame:
-    """Run any Spark SQL. The stored tables go by their own names, all at one version."""
+def run_sql(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str,
+    version: int | None = None,
+    *,
+    pascal_names: bool = False,
+) -> DataFrame:
+    """Run any Spark SQL. The stored tables go by their own names, all at one version.
+
+    With `pascal_names` their columns are called DeliveryId and so on instead of delivery_id.
+    """
     tables = Tables(spark, data_dir, version)
     if not (stored := tables.stored()):
         raise ValueError(f"There are no tables at {tables.root}")
     for table in stored:
-        tables.read(table).createOrReplaceTempView(table.name)
+        names = map(pascal_case, table.columns) if pascal_names else table.columns
+        tables.read(table).toDF(*names).createOrReplaceTempView(table.name)
     return spark.sql(sql)
 
 

@@ -58,9 +58,15 @@ def current_delivery_export(
     rows = current.select("delivery_id", *DELIVERY_TEXT, since)
     writer = rows.write.format("csv").options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     folder = publish_export(tables.warehouse(target), CURRENT_DELIVERIES, writer)
-    # By default the reader takes empty text for null too. A marker that never occurs stops that.
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    return reader.csv(folder, schema=rows.schema, mode="FAILFAST")
+    return spark.read.options(**CSV_DIALECT).csv(
+        folder,
+        schema=rows.schema,
+        mode="FAILFAST",
+        multiLine=True,
+        # By default the reader takes empty text for null, and drops NUL characters inside quotes.
+        nullValue=uuid.uuid4().hex,
+        charToEscapeQuoteEscaping='"',
+    )
 
 
 def star_flat_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
