@@ -47,6 +47,16 @@ def spark_at_scale(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def spark_in_many_tasks(spark):
+    """The same, and small shuffles are not merged, so a few rows already spread over many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at each scale."""

@@ -1,5 +1,8 @@
 """Moving small tables between Python, Parquet, Spark and DuckDB, and comparing results."""
 
+import io
+from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,6 +49,16 @@ def read_table(folder, table):
     return pq.read_table(Path(folder) / f"{table.name}.parquet").to_pylist()
 
 
+def as_dicts(result, *order):
+    return [row.asDict() for row in result.orderBy(*order).collect()]
+
+
+def as_tuples(result, *columns):
+    """The rows in the order of their values, cut down to the given columns if any."""
+    chosen = result.select(*columns or "*")
+    return [tuple(row) for row in chosen.coalesce(1).orderBy(*chosen.columns).collect()]
+
+
 def duck(folder, sql):
     connection = duckdb.connect()
     for table in [ORDER_LINES, CSV_LINES, *STAR_TABLES]:
@@ -81,4 +94,16 @@ def assert_matches_sql(types, rows, folder, sql):
 def final_plan(result):
     """The physical plan as it was actually run."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def largest_share(result):
+    """The share of the rows that the busiest task of the last stage has."""
+    sizes = Counter(row[0] for row in result.selectExpr("spark_partition_id()", "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def staged_folders(shared_dir):
+    return sorted(path.name for path in shared_dir.glob("staging-*"))
