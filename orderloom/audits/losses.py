@@ -19,6 +19,7 @@ from orderloom.model import (
 from orderloom.operators.lookup import lookup
 from orderloom.plans.products import catalogue
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import keep
 
 
 def ignored_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,26 +46,34 @@ def ignored_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing codes that come with several spellings, payment types or dates.
 
-    The payment dimension splits a bill by spelling, and keeps only the first type and date.
+    The payment dimension splits a bill by spelling, and keeps only the first type and date. Each
+    distinct count shuffles its own copy of the rows, so bills that never vary are dropped first.
     """
     tables = Tables(spark, data_dir)
-    columns = ["payment_billing_code", "payment_type", "payment_date"]
-    sent = tables.read(ORDER_LINES).selectExpr(*columns, "false AS is_stored")
-    stored = tables.read(PAYMENTS).selectExpr(*columns, "true AS is_stored")
+    columns = ["payment_billing_code", key("payment_type_key"), "payment_date", key("billing_key")]
+    sent = tables.read(ORDER_LINES).select(*columns, F.lit(False).alias("is_stored"))
+    stored = tables.read(PAYMENTS).select(*columns, F.lit(True).alias("is_stored"))
+    payments = sent.union(stored).dropna(subset=["payment_billing_code"])
+    compared = ["payment_billing_code", "payment_type_key", "payment_date"]
+    varies = [F.min(name) != F.max(name) for name in compared]
+    conflicted = (
+        payments.groupBy("billing_key")
+        .agg(F.greatest(*varies).alias("varies"))
+        .where("varies")
+        .select("billing_key")
+    )
     return (
-        sent.union(stored)
-        .dropna(subset=["payment_billing_code"])
-        .groupBy(key("billing_key"))
+        lookup(payments, keep(conflicted, "conflicted-bills"), ["billing_key"], "inner")
+        .groupBy("billing_key")
         .agg(
             F.count_distinct("payment_billing_code").alias("spelling_count"),
-            F.count_distinct(match_key("payment_type")).alias("type_count"),
+            F.count_distinct("payment_type_key").alias("type_count"),
             F.count_distinct("payment_date").alias("date_count"),
             F.min("payment_date").alias("first_date"),
             F.max("payment_date").alias("last_date"),
             F.count_if(~F.col("is_stored")).alias("line_count"),
             F.count_if("is_stored").alias("stored_count"),
         )
-        .where("greatest(spelling_count, type_count, date_count) > 1")
     )
 
 

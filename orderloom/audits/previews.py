@@ -9,7 +9,7 @@ from orderloom.functions.keys import DELIVERY_KEYS, PLACE_KEYS, key
 from orderloom.model import AMOUNT_COLUMNS, DELIVERIES, DIMENSIONS, FACTS, ORDER_LINES
 from orderloom.operators.lookup import lookup
 from orderloom.plans.batches import in_batches
-from orderloom.plans.facts import LOOKUP_KEYS, MATCHED_ON, lowest_ids
+from orderloom.plans.facts import LOOKUP_KEYS, find_ids
 from orderloom.quality.gate import accepted_days
 from orderloom.sources.tables import Tables
 
@@ -33,13 +33,12 @@ def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     lines = tables.read(ORDER_LINES).select("line_id", "order_number", *map(key, LOOKUP_KEYS))
     found = lines.withColumn("join_rows", F.lit(1))
+    matches = F.count("*").alias("matches")
     for dimension in DIMENSIONS:
-        keys = MATCHED_ON[dimension.name]
-        ids = lowest_ids(dimension, tables.read(dimension), F.count("*").alias("matches"))
         found = (
-            lookup(found, ids, keys, skew_like=lines)
+            find_ids(found, dimension, tables.read(dimension), "left", matches, all_lines=lines)
             .withColumn("join_rows", F.expr("join_rows * coalesce(matches, 0)"))
-            .drop(*keys, "matches")
+            .drop("matches")
         )
     loaded = tables.read(FACTS).selectExpr("order_number", "true AS loaded")
     return lookup(found, loaded, ["order_number"], skew_like=lines).selectExpr(

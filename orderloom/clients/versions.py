@@ -15,7 +15,7 @@ from orderloom.sources.tables import Tables
 from orderloom.storage.staging import Staging, keep
 
 
-def successors(deliveries: DataFrame) -> DataFrame:
+def successors(deliveries: DataFrame, staging: Staging) -> DataFrame:
     """Per expired row (`id`), the first later row that began on its last day as a rename or move.
 
     A rename keeps the place and changes the client; a move keeps the client and changes both
@@ -31,14 +31,14 @@ def successors(deliveries: DataFrame) -> DataFrame:
         return which.dropna(subset=[day]).selectExpr("delivery_id AS id", f"{day} AS day", changes)
 
     ended, begun = on("valid_to", rows.where("most_recent = 0")), on("valid_from", rows)
-    return next_unlike(ended, begun, ["kept", "also_kept", "is_rename", "day"])
+    return next_unlike(ended, begun, ["kept", "also_kept", "is_rename", "day"], staging)
 
 
 def delivery_succession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each delivery version through those that replaced it, to the last name and address."""
     deliveries = Tables(spark, data_dir).read(DELIVERIES)
     with Staging(spark) as staging:
-        steps = staging.write(successors(deliveries).toDF("node", "target"), "successors")
+        steps = staging.write(successors(deliveries, staging).toDF("node", "target"), "successors")
         ends = follow_pointers(steps, staging).toDF("delivery_id", "final_id", "hops")
         chains = keep(steps.toDF("delivery_id", "successor_id").join(ends, "delivery_id"), "chains")
     return deliveries.join(chains, "delivery_id", "left").selectExpr(
@@ -95,6 +95,7 @@ def delivery_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "client_key",
         f"{_valid_on('payment_date')} AS own_row_is_valid",
     )
+    # These only show which clients are hot, at a tenth of the cost of joining all facts twice.
     some_facts = facts_with(tables, delivery=own_row, facts=tables.read(FACTS).sample(0.1, seed=1))
     leaders = keep(_leading_versions(tables.read(DELIVERIES)), "leading-versions")
     newest_valid = f"array_max(filter(versions, v -> {_valid_on('payment_date', 'v.')}))"

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizes import fits_broadcast
+from orderloom.operators.sizes import estimated_bytes, fits_broadcast
+
+# Broadcasting keys to narrow a table pays only if the table has this many times as many.
+_NARROWING_GAIN = 4
 
 
 def top_per_key(
@@ -36,13 +39,23 @@ def first_unseen(
 ) -> DataFrame:
     """Insert-or-ignore: the first offered row of each key that is not stored yet.
 
-    `stored` should have each key once. Both steps share one shuffle of the offered rows. If their
-    keys are few enough to broadcast, a large stored table is only scanned for them, not shuffled.
-    `keys_within` is a frame that has at least those keys and is easier to size.
+    `stored` should have each key once. Both steps share one shuffle of the offered rows.
+    `keys_within` is a frame that has at least the offered keys and is easier to size.
     """
     keys = list(keys)
-    known = stored.select(keys)
-    asked = (offered if keys_within is None else keys_within).select(keys)
-    if not fits_broadcast(known) and fits_broadcast(asked):
-        known = known.join(F.broadcast(asked), keys, "left_semi")
+    known = narrowed_to(stored.select(keys), offered if keys_within is None else keys_within, keys)
     return first_per_key(offered, keys, order).join(known, keys, "left_anti")
+
+
+def narrowed_to(stored: DataFrame, asking: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those stored rows whose keys are asked for, as input to a join on these keys.
+
+    If the keys that are asked for are few enough to broadcast, the other rows are dropped in the
+    scan. A small batch then never shuffles the large table that it is checked against.
+    """
+    asked, held = asking.select(*keys), stored.select(*keys)
+    if fits_broadcast(held) or not fits_broadcast(asked):
+        return stored
+    if estimated_bytes(held) < _NARROWING_GAIN * estimated_bytes(asked):
+        return stored
+    return stored.join(F.broadcast(asked), list(keys), "left_semi")

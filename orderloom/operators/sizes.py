@@ -8,10 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows. No job is run for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_threshold(rows)
+    """Whether that size is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows)
 
 
 def reads_little(rows: DataFrame) -> bool:

@@ -1,8 +1,8 @@
 """For each row, the next row of its group that differs from it in both of two values.
 
 A join would pair all rows of a group, and a window would sort the group in one task. Instead the
-ids are cut into small blocks, and those into blocks of blocks. Five rows can stand in for a whole
-block, whatever is asked of it, so each level holds only a few hundred rows per block.
+ids of a large group are cut into small blocks, and those into blocks of blocks. Five rows can stand
+in for a whole block, whatever is asked of it, so no block holds more than a few hundred rows.
 """
 
 from __future__ import annotations
@@ -10,38 +10,48 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.lookup import lookup
+from orderloom.storage.staging import Staging
 
 BLOCK_BITS = 6
+_WHOLE_GROUP = 64
 
 
-def next_unlike(asking: DataFrame, candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+def next_unlike(
+    asking: DataFrame, candidates: DataFrame, group: Sequence[str], staging: Staging
+) -> DataFrame:
     """Per asking `id`, `next_id`: the lowest higher candidate id with another `x` and another `y`.
 
     Both frames have the `group` columns, `id`, `x` and `y`, none of them null, and no candidate id
     occurs twice in a group. An id may ask in several groups. Ids without an answer are left out.
     """
-    lowest, highest = candidates.agg(F.min("id"), F.max("id")).first()
+    sizes = candidates.groupBy(*group).agg(
+        F.count("*").alias("size"), F.min("id").alias("lowest"), F.max("id").alias("highest")
+    )
+    large = staging.write(sizes.where(F.col("size") > 2**BLOCK_BITS), "large-groups")
+    lowest, highest = large.agg(F.min("lowest"), F.max("highest")).first()
     varying_bits = (((lowest or 0) ^ (highest or 0)) % 2**64).bit_length()
     shifts = range(BLOCK_BITS, varying_bits, BLOCK_BITS)
-    block_of = [*(f"shiftright(id, {bits})" for bits in shifts), "0L"]
+    candidates = lookup(candidates, large, group)
 
-    levels = []
-    for level, block in enumerate(block_of):
-        blocks = candidates.groupBy(*group, F.expr(block).alias("block")).agg(
-            F.expr("sort_array(collect_list(struct(id, x, y))) AS members")
-        )
-        levels.append(blocks.withColumn("level", F.lit(level)))
-        candidates = _stand_ins(blocks, group)
+    levels, remaining = [], candidates.where("size IS NOT NULL")
+    for shift in shifts:
+        levels.append(staging.write(_blocks(remaining, group, shift), "blocks"))
+        remaining = _stand_ins(levels[-1], group)
+    whole_groups = remaining.unionByName(candidates.where("size IS NULL"), allowMissingColumns=True)
+    levels.append(_blocks(whole_groups, group, _WHOLE_GROUP))
 
     # The answer lies in the smallest block that holds both rows; other blocks give no lower one.
-    own_blocks = f"posexplode(array({', '.join(block_of)})) AS (level, block)"
-    questions = asking.selectExpr("*", own_blocks)
+    own_shifts = F.when(F.isnull("size"), F.lit([_WHOLE_GROUP])).otherwise(
+        F.lit([*shifts, _WHOLE_GROUP])
+    )
+    questions = lookup(asking, large, group).withColumn("shift", F.explode(own_shifts))
+    questions = questions.withColumn("block", _block())
     return (
-        lookup(questions, reduce(DataFrame.union, levels), [*group, "level", "block"], "inner")
+        lookup(questions, reduce(DataFrame.union, levels), [*group, "shift", "block"], "inner")
         .selectExpr("id", "get(filter(members, m -> m.id > id AND m.x != x AND m.y != y), 0) AS m")
         .groupBy("id")
         .agg(F.min("m.id").alias("next_id"))
@@ -49,6 +59,19 @@ def next_unlike(asking: DataFrame, candidates: DataFrame, group: Sequence[str])
     )
 
 
+def _block() -> Column:
+    return F.expr(f"if(shift = {_WHOLE_GROUP}, 0, shiftright(id, shift))")
+
+
+def _blocks(rows: DataFrame, group: Sequence[str], shift: int) -> DataFrame:
+    """The rows whose ids differ only in their last `shift` bits, as `members` in id order."""
+    return (
+        rows.withColumn("shift", F.lit(shift))
+        .groupBy(*group, "shift", _block().alias("block"))
+        .agg(F.expr("sort_array(collect_list(struct(id, x, y))) AS members"))
+    )
+
+
 def _stand_ins(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     """The rows that can be a block's first one unlike some (x, y).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.keys import DELIVERY_KEYS, key
+from orderloom.functions.keys import DELIVERY_KEYS, key, with_keys
 from orderloom.model import (
     AMOUNT_COLUMNS,
     DELIVERIES,
@@ -16,7 +16,7 @@ from orderloom.model import (
     Table,
 )
 from orderloom.operators.lookup import lookup
-from orderloom.operators.picking import first_per_key, first_unseen
+from orderloom.operators.picking import first_per_key, first_unseen, narrowed_to
 from orderloom.plans.batches import ARRIVAL_ORDER
 from orderloom.sources.tables import Tables
 from orderloom.storage.warehouse import LOADED_ON
@@ -31,10 +31,23 @@ LOOKUP_KEYS = [name for names in MATCHED_ON.values() for name in names]
 OWN_COLUMNS = ["order_number", *AMOUNT_COLUMNS]
 
 
-def lowest_ids(dimension: Table, rows: DataFrame, *also: Column) -> DataFrame:
-    """One row per matching key with its lowest id, so that a lookup never fans out."""
-    lowest = F.min(dimension.id_column).alias(dimension.id_column)
-    return rows.groupBy(*map(key, MATCHED_ON[dimension.name])).agg(lowest, *also)
+def find_ids(
+    lines: DataFrame,
+    dimension: Table,
+    members: DataFrame,
+    how: str,
+    *also: Column,
+    all_lines: DataFrame,
+) -> DataFrame:
+    """Trade the lines' keys of one dimension for the lowest id among the members that have them.
+
+    So a line never fans out. `also` are further aggregates over those members. `all_lines` are the
+    lines before any such join, which are cheaper to size and to sample.
+    """
+    keys, row_id = MATCHED_ON[dimension.name], dimension.id_column
+    matching = narrowed_to(with_keys(members, *keys), all_lines, keys)
+    ids = matching.groupBy(*keys).agg(F.min(row_id).alias(row_id), *also)
+    return lookup(lines, ids, keys, how, skew_like=all_lines).drop(*keys)
 
 
 def new_facts(
@@ -52,19 +65,14 @@ def new_facts(
     keyed = lines.dropna(subset=OWN_COLUMNS).select(
         *ARRIVAL_ORDER, *OWN_COLUMNS, *map(key, LOOKUP_KEYS)
     )
-
-    def find(rows: DataFrame, dimension: Table, members: DataFrame, *also: Column) -> DataFrame:
-        keys = MATCHED_ON[dimension.name]
-        ids = lowest_ids(dimension, members, *also)
-        return lookup(rows, ids, keys, "inner", skew_like=keyed).drop(*keys)
-
     # A line brings its own delivery and payment, but its product may get a price, and with that a
     # row, only in a later batch. Null stands for a product that was stored already.
     listed_on = F.when(F.every(F.isnotnull(LOADED_ON)), F.min(LOADED_ON)).alias("listed_on")
     # The widest keys are traded for their id first, so that only one shuffle carries them.
-    found = find(keyed, DELIVERIES, deliveries)
-    found = find(found, PRODUCTS, products, listed_on)
-    found = find(found.where("listed_on IS NULL OR listed_on <= load_date"), PAYMENTS, payments)
+    found = find_ids(keyed, DELIVERIES, deliveries, "inner", all_lines=keyed)
+    found = find_ids(found, PRODUCTS, products, "inner", listed_on, all_lines=keyed)
+    found = found.where("listed_on IS NULL OR listed_on <= load_date")
+    found = find_ids(found, PAYMENTS, payments, "inner", all_lines=keyed)
     unseen = first_unseen(found, stored, ["order_number"], ARRIVAL_ORDER, keys_within=keyed)
     return unseen.selectExpr(*FACTS.columns, f"load_date AS {LOADED_ON}")
 

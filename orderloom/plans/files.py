@@ -46,7 +46,7 @@ def load_workbooks(
         )
         judged = lookup(sent, rejected.select("workbook_id", "status"), ["workbook_id"])
         lines = judged.where("status IS NULL")
-        refused = SetAside(REJECTED_WORKBOOKS, rejected)
+        refused = SetAside(REJECTED_WORKBOOKS, rejected, "reasons")
         load_batches(lines, list_batches(rows, IS_DATA_ROW), warehouse, options, [refused])
         return refused.announce()
 
@@ -66,7 +66,7 @@ def load_csv_exports(
     with Staging(warehouse.spark) as staging:
         records = staging.write(batch, "records")
         lines, bad = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
-        refused = SetAside(CSV_QUARANTINE, bad.select(*CSV_QUARANTINE.columns))
+        refused = SetAside(CSV_QUARANTINE, bad.select(*CSV_QUARANTINE.columns), "reason")
         load_batches(lines, list_batches(records), warehouse, options, [refused])
         return refused.announce()
 

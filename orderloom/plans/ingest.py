@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import batched
 from typing import NamedTuple
 
@@ -34,6 +36,8 @@ from orderloom.storage.warehouse import LOADED_ON, Run, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LOGGED_REASONS = 10
+
 # Each counter of the run log: the table it is about, and which of that table's rows it counts.
 _COUNTERS = {
     "deliveries_expired": (DELIVERIES, "changed"),
@@ -70,12 +74,17 @@ class SetAside(NamedTuple):
 
     table: Table
     rows: DataFrame
+    reason_column: str
 
     def announce(self) -> int:
-        """Log and return how many rows these are."""
-        if count := self.rows.count():
-            log.warning("Rows set aside in %s: %d", self.table.name, count)
-        return count
+        """Log the commonest reasons, and return how many rows there are."""
+        with_total = self.rows.rollup(self.reason_column).count()
+        commonest = with_total.orderBy(F.desc("count"), self.reason_column)
+        counts = dict(commonest.take(_LOGGED_REASONS + 1))
+        if total := counts.pop(None, 0):
+            reasons = "".join(f"\n  {count:>12,}  {reason}" for reason, count in counts.items())
+            log.warning("Set aside in %s: %d%s", self.table.name, total, reasons)
+        return total
 
 
 def ingest(
@@ -116,13 +125,14 @@ def load_batches(
     committed = warehouse.snapshot().notes
     waiting = [batch for batch in batches if _receipt(batch) not in committed]
     log.info("%d of %d batches are new to %s", len(waiting), len(batches), warehouse.root)
+    _warn_if_overtaken(waiting, committed)
 
     for group in batched(waiting, options.batches_per_pass):
         with warehouse.begin() as run:
             written = _write_accepted(run, lines, group, options)
             in_group = in_batches(batch.load_date for batch in group)
-            for table, rows in set_aside:
-                run.append(table, _dated(rows.where(in_group)))
+            for aside in set_aside:
+                run.append(aside.table, _dated(aside.rows.where(in_group)))
             run.append(RUN_LOG, _dated(_run_log(warehouse.spark, group, written)))
             run.commit_each({b.load_date: {_receipt(b): b.line_count} for b in group})
 
@@ -143,6 +153,15 @@ def _receipt(batch: Batch) -> str:
     return f"batch {batch.load_date} {batch.digest % 2**64:016x} {outcome}"
 
 
+def _warn_if_overtaken(waiting: Sequence[Batch], notes: Iterable[str]) -> None:
+    """A batch that comes after later ones brings back old prices and backdates the history."""
+    receipts = filter(None, (re.fullmatch(r"batch (\S+) \S+ loaded", note) for note in notes))
+    newest = max((date.fromisoformat(receipt[1]) for receipt in receipts), default=date.min)
+    for batch in waiting:
+        if batch.accepted and batch.load_date < newest:
+            log.warning("The batch of %s is loaded after that of %s", batch.load_date, newest)
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"load_date AS {LOADED_ON}")
 

@@ -27,7 +27,7 @@ def load_with_quarantine(
     """
     lines = with_declared_types(lines)
     incomplete = lines.where(~is_complete()).withColumn("null_columns", null_columns())
-    refused = SetAside(QUARANTINED_LINES, incomplete)
+    refused = SetAside(QUARANTINED_LINES, incomplete, "null_columns")
     load_batches(lines.where(is_complete()), list_batches(lines), warehouse, options, [refused])
     return refused.announce()
 

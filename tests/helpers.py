@@ -49,8 +49,8 @@ def read_table(folder, table):
     return pq.read_table(Path(folder) / f"{table.name}.parquet").to_pylist()
 
 
-def as_dicts(result, *order):
-    return [row.asDict() for row in result.orderBy(*order).collect()]
+def local_path(uri):
+    return Path(uri.removeprefix("file:"))
 
 
 def as_tuples(result, *columns):

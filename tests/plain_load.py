@@ -3,7 +3,6 @@
 from orderloom.model import (
     AMOUNT_COLUMNS,
     DELIVERIES,
-    DELIVERY_TEXT,
     FACTS,
     ORDER_LINES,
     PAYMENTS,

@@ -3,7 +3,6 @@
 import csv
 import random
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,16 +26,16 @@ from orderloom.sources.csv_exports import (
     parse_records,
     read_csv_exports,
 )
-from tests.helpers import as_tuples, frame, read_table, write_table
+from tests.helpers import as_tuples, frame, local_path, read_table, write_table
 from tests.made_up import JAN, csv_lines, csv_record, order
 
-HARD_CHARACTERS = ['"', '""', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "#", "\0", "﻿", "é🎺"]
+HARD_PIECES = ['"', '""', ",", "\\", " ", "\t", "\n", "\r", "\r\n", "#", "\0", "\ufeff", "é🎺"]
 
 
 def hard_texts(count):
     draw = random.Random(0)
-    mixed = ["".join(draw.choices(HARD_CHARACTERS, k=draw.randrange(2, 6))) for _ in range(count)]
-    return [*HARD_CHARACTERS, "null", "\\N", '"a", ' * 50_000, *mixed]
+    mixed = ["".join(draw.choices(HARD_PIECES, k=draw.randrange(2, 6))) for _ in range(count)]
+    return [*HARD_PIECES, "null", "\\N", '"a", ' * 50_000, *mixed]
 
 
 def test_any_text_survives_being_written_as_a_record_and_parsed(spark):
@@ -68,7 +67,8 @@ def test_staging_is_replaced_and_keeps_the_text_of_broken_records(spark, tmp_pat
     good = csv_record(order())
     broken = [good + ",", good.rpartition(",")[0], f'"{good}', f'x"y"{good}', f'"x" {good}']
     for texts in (["an earlier export"], [HEADER, "", good, *broken]):
-        read_csv_exports(spark, write_table(tmp_path, CSV_LINES, csv_lines(texts) * 2), warehouse.root)
+        folder = write_table(tmp_path, CSV_LINES, csv_lines(texts) * 2)
+        read_csv_exports(spark, folder, warehouse.root)
 
     assert as_tuples(warehouse.read(CSV_STAGING), "record_id", "malformed", "raw_text") == [
         (3, False, None),
@@ -76,11 +76,12 @@ def test_staging_is_replaced_and_keeps_the_text_of_broken_records(spark, tmp_pat
     ]
 
 
-def test_refused_records_are_quarantined_with_file_and_reason(spark, warehouse):
+def test_refused_records_are_quarantined_with_file_and_reason(spark, warehouse, caplog):
     unpriced = csv_record(order("A-2", unit_price="ten", currency=""))
     lines = csv_lines([HEADER, "", csv_record(order("A-1")), unpriced, "Total: 2 rows"], "jan.csv")
 
     assert load_csv_exports(frame(spark, CSV_LINES, lines * 2), warehouse, JAN) == 2
+    assert "1  malformed" in caplog.text
     assert as_tuples(warehouse.read(FACTS), "order_number") == [("A-1",)]
     assert as_tuples(warehouse.read(CSV_QUARANTINE), "file_name", "raw_text", "reason") == [
         ("jan.csv", unpriced, "missing or invalid: currency,unit_price"),
@@ -113,7 +114,7 @@ def test_exported_addresses_read_back_unchanged_in_spark_and_elsewhere(spark, tm
     read_back = as_tuples(current_delivery_export(spark, folder, warehouse.root))
     assert read_back == [(n, *[text] * 6, "03/02/2021") for n, text in enumerate(texts)]
 
-    (file,) = Path(current_export(warehouse, CURRENT_DELIVERIES).removeprefix("file:")).glob("*.csv")
+    (file,) = local_path(current_export(warehouse, CURRENT_DELIVERIES)).glob("*.csv")
     csv.field_size_limit(10**6)
     with file.open(newline="", encoding="utf-8") as export:
         assert [row["client_name"] for row in csv.DictReader(export)] == ["", *texts[1:]]
@@ -127,6 +128,6 @@ def test_exporting_again_replaces_the_month_folders(spark, awkward_dir, warehous
 
     assert later != earlier
     assert len(rows) == len(read_table(awkward_dir, FACTS))
-    folders = {path.name for path in Path(later.removeprefix("file:")).iterdir() if path.is_dir()}
+    folders = {path.name for path in local_path(later).iterdir() if path.is_dir()}
     assert folders == {f"payment_month={row.payment_month}" for row in rows}
     assert "payment_month=unknown" in folders

@@ -118,6 +118,13 @@ def test_a_rejected_batch_is_logged_and_loads_once_it_is_corrected(spark, wareho
     ]
 
 
+def test_a_batch_that_comes_after_a_later_one_is_loaded_with_a_warning(spark, warehouse, caplog):
+    for day in (FEB, JAN):
+        ingest(frame(spark, ORDER_LINES, lines_of({day: [order(str(day))]})), warehouse)
+    assert "2024-01-15 is loaded after that of 2024-02-15" in caplog.text
+    assert warehouse.read(FACTS).count() == 2
+
+
 def test_input_with_a_wrong_type_is_refused_before_anything_is_written(spark, warehouse):
     lines = frame(spark, ORDER_LINES, lines_of({JAN: [order()]}))
     with pytest.raises(DataQualityError):

@@ -99,7 +99,8 @@ def write_sales(folder, sales):
         for n, (kind, month, pieces) in enumerate(sales)
     ]
     write_table(folder, DELIVERIES, [{"delivery_id": 1, "client_name": "Alder Band"}])
-    write_table(folder, PRODUCTS, [{"product_id": n, "product_type": t} for n, t in enumerate(types)])
+    products = [{"product_id": n, "product_type": kind} for n, kind in enumerate(types)]
+    write_table(folder, PRODUCTS, products)
     write_table(folder, PAYMENTS, rows)
     return write_table(folder, FACTS, rows)
 

@@ -1,4 +1,4 @@
-"""The rules of each table, on cases small enough to check by eye."""
+"""The rules of each table, on cases small enough to check by eye. All clients are made up."""
 
 from datetime import date
 

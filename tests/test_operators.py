@@ -168,10 +168,11 @@ def test_near_pairs_equal_those_of_all_pairs(spark, staging, max_edits, crowd_si
 
 
 @pytest.mark.parametrize("ids", [range(400), range(-(2**17), 2**17)])
-def test_next_unlike_equals_a_search_of_all_rows(spark, ids):
+def test_next_unlike_equals_a_search_of_all_rows(spark, staging, ids):
     draw = random.Random(3)
+    groups = [*["large"] * 8, *["also large"] * 8, "small", "also small"]
     rows = [
-        (draw.choice("gh"), row_id, draw.choice("aaaaaaaabc"), draw.choice("ppppppppqr"))
+        (draw.choice(groups), row_id, draw.choice("aaaaaaaabc"), draw.choice("ppppppppqr"))
         for row_id in draw.sample(ids, 400)
     ]
     expected = [
@@ -180,7 +181,7 @@ def test_next_unlike_equals_a_search_of_all_rows(spark, ids):
         if (later := [n for g, n, a, b in rows if g == group and n > row_id and a != x and b != y])
     ]
     frame = small_table(spark, rows, "part string, id bigint, x string, y string")
-    assert_same_rows(next_unlike(frame, frame, ["part"]).collect(), expected)
+    assert_same_rows(next_unlike(frame, frame, ["part"], staging).collect(), expected)
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_size"), [(1, 4), (3, 4), (3, 256)])
@@ -191,10 +192,9 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets, tile_size
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     items = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
-    found = frequent_pairs(small_table(spark, items, "basket int, item int"), min_baskets, tile_size)
-
+    rows = small_table(spark, items, "basket int, item int")
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-    assert_same_rows(found.collect(), expected)
+    assert_same_rows(frequent_pairs(rows, min_baskets, tile_size).collect(), expected)
 
 
 def test_a_huge_basket_is_not_expanded_into_its_pairs(spark):

@@ -103,6 +103,6 @@ def test_lines_without_a_batch_are_refused(spark):
 
 
 def test_keys_ignore_case_and_outer_spaces_only(spark):
-    keys = {" ÉLAN  Ltd ": "élan  ltd", "\tA ": "\ta ", "  ": "", None: None}
+    keys = {" ÉLAN  Ltd ": "élan  ltd", "\tA\xa0": "\ta\xa0", "  ": "", None: None}
     texts = small_table(spark, [[text] for text in keys], "text string")
     assert dict(texts.select("text", match_key("text")).collect()) == keys

@@ -9,7 +9,7 @@ from orderloom.model import FACTS, STAR_TABLES
 from orderloom.sources.tables import Tables
 from orderloom.upkeep.housekeeping import compact, history, unused_folders
 from orderloom.upkeep.references import adopt_orphan_facts, repoint_shadowed_facts
-from tests.helpers import as_tuples, assert_same_rows, frame, read_table
+from tests.helpers import as_tuples, assert_same_rows, frame, local_path, read_table
 from tests.plain_load import PlainWarehouse
 
 
@@ -41,7 +41,7 @@ def test_the_newest_version_is_whole_without_the_unused_folders(spark, awkward_d
     unused = unused_folders(stored, keep_versions=1)
     assert len(unused) == len(STAR_TABLES)
     for folder in unused:
-        shutil.rmtree(folder.removeprefix("file:"))
+        shutil.rmtree(local_path(folder))
     under_way.commit()
     PlainWarehouse(awkward_dir).assert_equals(stored)
 

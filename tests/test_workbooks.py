@@ -81,7 +81,7 @@ def test_rows_are_typed_and_replace_the_last_staging_table(spark, folder, sheets
 
 
 def test_column_types_follow_from_the_cells(spark, folder, sheets):
-    expected = [(n, *own) for n, sheet in sheets.items() for own in plain_sheets.column_types(sheet)]
+    expected = [(n, *row) for n, own in sheets.items() for row in plain_sheets.column_types(own)]
     assert_same_rows(workbook_column_types(spark, folder).collect(), expected)
 
 
