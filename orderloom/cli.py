@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from orderloom.jobs import JOBS
+from orderloom.model import ORDER_LINES, pascal_case
 from orderloom.plans.files import load_csv_exports, load_workbooks
 from orderloom.plans.ingest import LoadOptions, ingest
 from orderloom.plans.quarantine import load_with_quarantine
@@ -44,28 +45,42 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(given: Namespace) -> int:
     """Check a source and load what passes into a warehouse, which is created if need be."""
-    spark = build_session()
-    warehouse = Warehouse(spark, given.warehouse)
-    options = LoadOptions(strict=given.strict)
-    with Staging(spark) as staging:
-        if given.format == "xlsx":
-            files = _not_empty(workbook_files(spark, given.source, given.load_date, staging))
-            headers = PASCAL_CASE_HEADERS if given.pascal_names else SNAKE_CASE_HEADERS
-            refused = load_workbooks(files, warehouse, options, headers)
-        elif given.format == "csv":
-            lines = _not_empty(lines_of_files(spark, given.source, given.load_date, staging))
-            refused = load_csv_exports(lines, warehouse, given.load_date, options)
-        elif given.quarantine:
-            refused = load_with_quarantine(spark.read.parquet(given.source), warehouse, options)
-        else:
-            batches = ingest(spark.read.parquet(given.source), warehouse, options)
-            refused = sum(not batch.accepted for batch in batches)
+    warehouse = Warehouse(build_session(), given.warehouse)
+    refused = _LOADERS[given.format](given, warehouse, LoadOptions(strict=given.strict))
     log.info("%s is at version %d", warehouse.root, warehouse.latest_version())
     if refused:
         log.error("%s Only the input that passed is loaded.", FAILURE_MESSAGE)
     return INPUT_REFUSED if refused else OK
 
 
+def _load_xlsx(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
+    headers = PASCAL_CASE_HEADERS if given.pascal_names else SNAKE_CASE_HEADERS
+    with Staging(warehouse.spark) as staging:
+        files = workbook_files(warehouse.spark, given.source, given.load_date, staging)
+        return load_workbooks(_not_empty(files), warehouse, options, headers)
+
+
+def _load_csv(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
+    with Staging(warehouse.spark) as staging:
+        lines = _not_empty(lines_of_files(warehouse.spark, given.source, given.load_date, staging))
+        if given.pascal_names:
+            lines = lines.where(lines.raw_text != ",".join(PASCAL_CASE_HEADERS.values()))
+        return load_csv_exports(lines, warehouse, given.load_date, options)
+
+
+def _load_parquet(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
+    lines = warehouse.spark.read.parquet(given.source)
+    if given.pascal_names:
+        lines = lines.withColumnsRenamed({pascal_case(name): name for name in ORDER_LINES.columns})
+    if given.quarantine:
+        return load_with_quarantine(lines, warehouse, options)
+    return sum(not batch.accepted for batch in ingest(lines, warehouse, options))
+
+
+# Each returns how many files, lines or batches it refused.
+_LOADERS = {"xlsx": _load_xlsx, "csv": _load_csv, "parquet": _load_parquet}
+
+
 def _not_empty(source: DataFrame) -> DataFrame:
     if source.isEmpty():
         raise ValueError("The source holds nothing of the given format")
@@ -140,14 +155,14 @@ def _parser() -> ArgumentParser:
     argument = command("ingest", _ingest)
     argument("source", help="a file, folder or pattern")
     argument("warehouse")
-    argument("--format", choices=["xlsx", "csv", "parquet"], required=True)
+    argument("--format", choices=_LOADERS, required=True)
     argument(
         "--load-date",
         type=date.fromisoformat,
         default=datetime.now(UTC).date(),
         help="the day of an xlsx or csv batch (default: today in UTC)",
     )
-    argument("--pascal-names", action="store_true", help="sheets say OrderNumber, not order_number")
+    argument("--pascal-names", action="store_true", help="the files say OrderNumber and so on")
     argument("--strict", action="store_true", help="keep delivery rows current while in use")
     argument(
         "--quarantine",
