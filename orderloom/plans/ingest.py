@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.conversion import with_types
 from orderloom.functions.keys import key
 from orderloom.model import (
     AMOUNT_COLUMNS,
@@ -27,7 +28,7 @@ from orderloom.model import (
 )
 from orderloom.plans.batches import in_batches
 from orderloom.plans.star import row_changes, write_star
-from orderloom.quality.checks import ORDER_CHECKS, Check
+from orderloom.quality.checks import FREELY_TYPED_COLUMNS, ORDER_CHECKS, Check
 from orderloom.quality.gate import Batch, check_batches
 from orderloom.session import small_table
 from orderloom.sources.joins import facts_with
@@ -97,18 +98,13 @@ def ingest(
 
     Safe to call again after any failure: batches that are committed are recognised and skipped.
     """
+    # Amounts may come as any type. They are converted first, so that the checks see what is lost.
+    lines = with_types(lines, FREELY_TYPED_COLUMNS)
     batches = check_batches(lines, checks)
-    load_batches(with_declared_types(lines), batches, warehouse, options)
+    load_batches(with_types(lines, ORDER_COLUMNS), batches, warehouse, options)
     return batches
 
 
-def with_declared_types(lines: DataFrame) -> DataFrame:
-    """The checks let amounts and contact numbers come as any type; the tables do not."""
-    sent = dict(lines.dtypes)
-    casts = {n: F.col(n).cast(kind) for n, kind in ORDER_COLUMNS.items() if sent.get(n) != kind}
-    return lines.withColumns(casts)
-
-
 def load_batches(
     lines: DataFrame,
     batches: Sequence[Batch],

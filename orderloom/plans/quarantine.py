@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.conversion import with_types
 from orderloom.functions.rules import is_complete, null_columns
-from orderloom.model import FACTS, ORDER_LINES, STAR_TABLES, Table
+from orderloom.model import FACTS, ORDER_COLUMNS, ORDER_LINES, STAR_TABLES, Table
 from orderloom.operators.lookup import lookup
 from orderloom.operators.picking import first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER
-from orderloom.plans.ingest import LoadOptions, SetAside, load_batches, with_declared_types
+from orderloom.plans.ingest import LoadOptions, SetAside, load_batches
 from orderloom.quality.gate import list_batches
 from orderloom.sources.tables import Tables
 from orderloom.storage.warehouse import Warehouse
@@ -25,7 +26,7 @@ def load_with_quarantine(
 
     The others go to `quarantined_lines` in the same commit. Returns how many they are.
     """
-    lines = with_declared_types(lines)
+    lines = with_types(lines, ORDER_COLUMNS)
     incomplete = lines.where(~is_complete()).withColumn("null_columns", null_columns())
     refused = SetAside(QUARANTINED_LINES, incomplete, "null_columns")
     load_batches(lines.where(is_complete()), list_batches(lines), warehouse, options, [refused])

@@ -71,10 +71,12 @@ def is_product_of(column: str, left: str, right: str, severity: str = WARN) -> C
 
 
 # Contact numbers often come as numbers and prices as whole numbers, so those may have any type.
+FREELY_TYPED_COLUMNS = {
+    name: ORDER_COLUMNS[name]
+    for name in ["unit_price", "product_quantity", "total_price", "delivery_contact_number"]
+}
 TYPED_COLUMNS = {
-    name: sql_type
-    for name, sql_type in ORDER_COLUMNS.items()
-    if sql_type in ("string", "date") and name != "delivery_contact_number"
+    name: sql_type for name, sql_type in ORDER_COLUMNS.items() if name not in FREELY_TYPED_COLUMNS
 }
 
 # Rounding and rebates make many totals inexact, so a wrong total only warns.

@@ -47,8 +47,10 @@ class Tables:
         reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if files_per_step:
             reader = reader.option("maxFilesPerTrigger", files_per_step)
-        # It takes a folder or a pattern; the braces let it take a lone file too.
-        return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
+        if Folder(self.spark, self.root).has_file(f"{table.name}.parquet"):
+            # It takes only a folder or a pattern, so braces make a pattern of a lone file's name.
+            return reader.parquet(f"{self.root}/{{{table.name}.parquet}}")
+        return reader.parquet(self.path(table))
 
     def warehouse(
         self, target: str | None, start_from: Sequence[Table] = (), empty: Sequence[Table] = ()

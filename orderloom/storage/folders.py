@@ -30,6 +30,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def has_file(self, name: str) -> bool:
+        return self.has(name) and self._files.getFileStatus(self._child(name)).isFile()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -141,6 +141,13 @@ def test_amounts_and_contact_numbers_may_come_as_other_number_types(spark, wareh
     assert as_tuples(warehouse.read(DELIVERIES), "delivery_contact_number") == [("99900001",)]
 
 
+@pytest.mark.parametrize(("column", "value"), [("product_quantity", 2.5), ("unit_price", "ten")])
+def test_an_amount_that_does_not_convert_rejects_its_batch(spark, warehouse, column, value):
+    lines = frame(spark, ORDER_LINES, lines_of({JAN: [order()]}))
+    (batch,) = ingest(lines.withColumn(column, F.lit(value)), warehouse)
+    assert batch.failed_checks == f"all_values_nonnull:{column}"
+
+
 def test_quarantine_keeps_bad_lines_whole_and_loads_the_rest(spark, awkward_dir, tmp_path):
     lines, warehouse = start(spark, awkward_dir, tmp_path)
     set_aside = load_with_quarantine(lines, warehouse)

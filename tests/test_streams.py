@@ -100,6 +100,14 @@ def test_the_streamed_star_equals_one_loaded_batch_by_batch(after_interruptions,
     after_accepted_batches(awkward_dir).assert_equals(warehouse)
 
 
+def test_lines_may_land_in_a_folder_per_day(spark, awkward_dir, tmp_path):
+    lines = Tables(spark, awkward_dir).read(ORDER_LINES)
+    lines.write.partitionBy("load_date").parquet(str(tmp_path / "order_lines.parquet"))
+    job = totals.stream_quality_counts
+    result = job(spark, str(tmp_path))
+    assert_matches_sql(result.dtypes, result.collect(), awkward_dir, equivalent_sql(job))
+
+
 COPIED = Table("copied", {"order_number": "string"})
 
 
