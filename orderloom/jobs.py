@@ -28,7 +28,16 @@ from orderloom.plans import (
     revenue_summary,
     star,
 )
-from orderloom.quality import checks, findings, gate, profiles, recovery, resends, workbook_checks
+from orderloom.quality import (
+    checks,
+    findings,
+    gate,
+    monitors,
+    profiles,
+    recovery,
+    resends,
+    workbook_checks,
+)
 from orderloom.reports import adhoc, baskets, exports, rankings, revenue
 from orderloom.sources import csv_exports, workbooks
 from orderloom.streaming import loads, totals
@@ -67,6 +76,8 @@ _ALL = [
     profiles.csv_conversion_failures,
     profiles.key_spelling_variants,
     profiles.batch_arrival_trend,
+    monitors.batch_value_drift,
+    monitors.missing_order_lines,
     findings.unit_price_outliers,
     recovery.recover_incomplete_lines,
     resends.respelled_order_numbers,
