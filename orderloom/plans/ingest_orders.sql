@@ -42,6 +42,19 @@ products AS (
                + row_number() OVER (ORDER BY min(load_date), product_key), NULL
     FROM lines ANTI JOIN listed USING (product_key) GROUP BY 1
 ),
+offers AS (
+    SELECT load_date, billing_key, trim(lower(payment_type), ' ') AS type_key, payment_date,
+           min(payment_billing_code) AS payment_billing_code
+    FROM lines GROUP BY ALL
+),
+payments AS (
+    SELECT payment_id, payment_billing_code FROM dim_payment_details
+    UNION ALL
+    SELECT (SELECT coalesce(max(payment_id), 0) FROM dim_payment_details)
+               + row_number() OVER (ORDER BY min((load_date, billing_key, type_key, payment_date))),
+           payment_billing_code
+    FROM offers ANTI JOIN dim_payment_details USING (payment_billing_code) GROUP BY 2
+),
 firsts AS (
     FROM lines ANTI JOIN fact_orders USING (order_number)
     JOIN deliveries USING (client_key, address_key, postcode_key)
@@ -57,7 +70,7 @@ facts AS (
     SELECT order_number, delivery_id, product_id,
            trim(lower(payment_billing_code), ' ') AS billing_key,
            total_price, currency, product_quantity
-    FROM fact_orders LEFT JOIN dim_payment_details USING (payment_id)
+    FROM fact_orders LEFT JOIN payments USING (payment_id)
     UNION ALL
     SELECT order_number, delivery_id, product_id, billing_key,
            total_price, currency, product_quantity
