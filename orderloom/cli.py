@@ -18,6 +18,7 @@ from orderloom.plans.ingest import LoadOptions, ingest
 from orderloom.plans.quarantine import load_with_quarantine
 from orderloom.quality.gate import FAILURE_MESSAGE
 from orderloom.reports.adhoc import run_sql
+from orderloom.reports.exports import CURRENT_DELIVERIES, FLAT_STAR, current_export
 from orderloom.session import build_session
 from orderloom.sources.csv_exports import lines_of_files
 from orderloom.sources.workbooks import PASCAL_CASE_HEADERS, SNAKE_CASE_HEADERS, workbook_files
@@ -133,6 +134,11 @@ def _unused(given: Namespace) -> None:
         print(folder)
 
 
+def _locate(given: Namespace) -> None:
+    """Print the folder that holds the newest complete export, for the tool that reads it."""
+    print(current_export(Warehouse(build_session(), given.target), given.export))
+
+
 def _deliver(result: DataFrame, given: Namespace) -> None:
     if given.output:
         result.write.parquet(given.output)
@@ -196,4 +202,8 @@ def _parser() -> ArgumentParser:
     argument = command("unused", _unused)
     argument("warehouse")
     argument("--keep-versions", type=int, default=30)
+
+    argument = command("locate", _locate)
+    argument("target", help="the target that the export job was given")
+    argument("export", choices=[CURRENT_DELIVERIES, FLAT_STAR])
     return parser

@@ -5,10 +5,13 @@ client (a rename), or the row's client with both another address and another pos
 
 Joining rows to lines would pair every site of a chain with every other. Instead each batch is
 boiled down to a summary of fixed size per place and per client, which answers the same question.
+A place or client then has one entry per load date, however many lines or sites it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +77,9 @@ def _is_elsewhere(batch: Column) -> Column:
     return batch["more"] | one | two
 
 
-def _first_batch(entries: str, since: str, contradicts) -> Column:
+def _first_batch(entries: str, since: str, contradicts: Callable[[Column], Column]) -> Column:
+    """The earliest day after `since` among a summary's entries that contradict the row."""
+
     def day_if_contradicting(batch: Column) -> Column:
         is_later = F.isnull(since) | (batch["load_date"] > F.col(since))
         return F.when(is_later & contradicts(batch), batch["load_date"])

@@ -131,6 +131,7 @@ def load_batches(
                 run.append(aside.table, _dated(aside.rows.where(in_group)))
             run.append(RUN_LOG, _dated(_run_log(warehouse.spark, group, written)))
             run.commit_each({b.load_date: {_receipt(b): b.line_count} for b in group})
+        log.info("Committed the batches up to %s", group[-1].load_date)
 
 
 def _write_accepted(

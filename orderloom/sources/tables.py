@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model import STAR_TABLES, Table
+from orderloom.session import concurrently
 from orderloom.storage.folders import Folder
 from orderloom.storage.staging import new_location
 from orderloom.storage.warehouse import Part, Warehouse
@@ -61,9 +63,19 @@ class Tables:
         and those in `empty` without.
         """
         warehouse = Warehouse(self.spark, target or new_location(self.spark, "warehouse"))
-        warehouse.create_tables([*start_from, *empty], {t.name: self._parts(t) for t in start_from})
+        existing = warehouse.snapshot()
+        taken_over = [table for table in start_from if table not in existing and self._parts(table)]
+        concurrently(self.spark, *[partial(self._check_columns, table) for table in taken_over])
+        warehouse.create_tables([*start_from, *empty], {t.name: self._parts(t) for t in taken_over})
         return warehouse
 
+    def _check_columns(self, table: Table) -> None:
+        """A column that the files lack would read as null, and a load would store it so."""
+        if table not in self._committed:
+            present = {name.lower() for name in self.read_as_sent(table).columns}
+            if missing := [name for name in table.columns if name not in present]:
+                raise ValueError(f"{self.path(table)} lacks {', '.join(missing)}")
+
     def _parts(self, table: Table) -> list[Part]:
         if table in self._committed:
             return self._committed.locate(table)

@@ -199,7 +199,10 @@ class Run:
         self._written[table.name] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table, and return them as written."""
+        """Add rows to the table, and return them as written.
+
+        Further columns are written and returned too, but readers of the table do not see them.
+        """
         written_types = dict(rows.dtypes)
         wrong = [name for name, kind in table.columns.items() if written_types.get(name) != kind]
         if wrong:

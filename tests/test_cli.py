@@ -6,8 +6,8 @@ import pytest
 from orderloom.cli import FAILED, INPUT_REFUSED, OK, main
 from orderloom.jobs import JOBS
 from orderloom.model import FACTS, ORDER_COLUMNS, ORDER_LINES, pascal_case
-from orderloom.sources.csv_exports import HEADER
-from tests.helpers import as_tuples, write_table
+from orderloom.sources.csv_exports import CSV_QUARANTINE, HEADER
+from tests.helpers import as_tuples, local_path, write_table
 from tests.made_up import FEB, JAN, csv_record, lines_of, order, xlsx_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -37,9 +37,12 @@ def test_workbooks_are_loaded_in_name_order_and_asked_in_sql(tmp_path, warehouse
 
 def test_refused_csv_records_show_in_the_exit_code(tmp_path, warehouse, capsys):
     export = tmp_path / "export.csv"
-    export.write_text("\n".join([HEADER, csv_record(order("A-1")), "Total: 1 row"]))
+    export.write_text("\n".join([pascal_case(HEADER), csv_record(order("A-1")), "Total: 1 row"]))
 
-    assert run("ingest", export, warehouse.root, "--format", "csv") == INPUT_REFUSED
+    outcome = run("ingest", export, warehouse.root, "--format", "csv", "--pascal-names")
+
+    assert outcome == INPUT_REFUSED
+    assert warehouse.read(CSV_QUARANTINE).count() == 1
     assert as_tuples(warehouse.read(FACTS), "order_number") == [("A-1",)]
     assert run("sql", warehouse.root, "SELECT raw_text FROM quarantined_records") == OK
     assert "Total: 1 row" in capsys.readouterr().out
@@ -62,6 +65,12 @@ def test_jobs_are_listed_and_run_by_name(awkward_dir, capsys):
     assert "dim_payment_details" in capsys.readouterr().out
 
 
+def test_an_export_can_be_located(awkward_dir, tmp_path, capsys):
+    assert run("run", "current_delivery_export", awkward_dir, "--target", tmp_path) == OK
+    assert run("locate", tmp_path, "current_deliveries") == OK
+    assert list(local_path(capsys.readouterr().out.splitlines()[-1]).glob("*.csv"))
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

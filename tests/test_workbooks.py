@@ -162,6 +162,8 @@ def under_one_header(cell, **parts):
             ("date", "1904-01-02"),
         ),
         ('<c s="1"><v>1E+30</v></c>', {}, ("date", None)),
+        ("<c><v>-0</v></c>", {}, ("number", "0")),
+        ("<c><v>NaN</v></c>", {}, ("other", "NaN")),
         ('<c t="e"><v>#N/A</v></c>', {}, ("other", "#N/A")),
     ],
 )
