@@ -17,6 +17,7 @@ from orderloom.model import (
     PRODUCTS,
 )
 from orderloom.operators.lookup import lookup
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.plans.products import catalogue
 from orderloom.sources.tables import Tables
 from orderloom.storage.staging import keep
@@ -28,7 +29,8 @@ def ignored_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = ["currency", "product_quantity", "total_price"]
     sent = tables.read(ORDER_LINES).select("line_id", "order_number", *compared)
     renamed = [f"{name} AS stored_{name}" for name in compared]
-    stored = tables.read(FACTS).selectExpr("order_number", *renamed)
+    facts = narrowed_to(tables.read(FACTS), sent, ["order_number"])
+    stored = facts.selectExpr("order_number", *renamed)
     changed = names_where({n: F.expr(f"{n} IS DISTINCT FROM stored_{n}") for n in compared})
     return (
         lookup(sent, stored, ["order_number"], "inner")

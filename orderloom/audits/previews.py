@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import DELIVERY_KEYS, PLACE_KEYS, key
 from orderloom.model import AMOUNT_COLUMNS, DELIVERIES, DIMENSIONS, FACTS, ORDER_LINES
 from orderloom.operators.lookup import lookup
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.plans.batches import in_batches
 from orderloom.plans.facts import LOOKUP_KEYS, find_ids
 from orderloom.quality.gate import accepted_days
@@ -40,7 +41,8 @@ def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("join_rows", F.expr("join_rows * coalesce(matches, 0)"))
             .drop("matches")
         )
-    loaded = tables.read(FACTS).selectExpr("order_number", "true AS loaded")
+    facts = narrowed_to(tables.read(FACTS), lines, ["order_number"])
+    loaded = facts.selectExpr("order_number", "true AS loaded")
     return lookup(found, loaded, ["order_number"], skew_like=lines).selectExpr(
         "line_id", *FACTS.refers_to, "join_rows", "loaded IS NOT NULL AS already_loaded"
     )
@@ -96,10 +98,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.read(ORDER_LINES)
     is_accepted = in_batches(accepted_days(lines))
     amounts = lines.select("order_number", "load_date", *AMOUNT_COLUMNS)
+    stored = narrowed_to(tables.read(FACTS).select("order_number"), lines, ["order_number"])
     turn = F.row_number().over(Window.partitionBy("order_number").orderBy("load_date"))
     accepted = (
         amounts.where(is_accepted)
-        .unionByName(tables.read(FACTS).select("order_number"), allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
         .withColumn("outcome", F.when(turn == 1, "loaded").otherwise("ignored"))
         .dropna(subset=["load_date"])
     )

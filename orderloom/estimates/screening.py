@@ -16,7 +16,7 @@ _BLOCK_COUNT = "order_number_summary blocks"
 
 def store_summary(warehouse: Warehouse, facts: DataFrame) -> None:
     """Store a Bloom filter of the facts' order numbers, at under two bytes each."""
-    summary = BloomFilter.of(facts, "order_number")
+    summary = BloomFilter.of(facts, ["order_number"])
     with warehouse.begin() as run:
         run.replace(ORDER_SUMMARY, summary.blocks)
         run.commit({_BLOCK_COUNT: summary.block_count})
@@ -28,7 +28,7 @@ def screen_orders(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     summary = BloomFilter(stored.read(ORDER_SUMMARY), stored.notes[_BLOCK_COUNT])
     numbered = lines.dropna(subset=["order_number"])
     orders = numbered.groupBy("order_number").agg(F.count("*").alias("line_count"))
-    return summary.screen(orders, "order_number", "maybe_loaded")
+    return summary.screen(orders, ["order_number"], "maybe_loaded")
 
 
 def approx_known_order_screen(

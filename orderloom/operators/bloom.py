@@ -25,24 +25,29 @@ class BloomFilter:
     block_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> BloomFilter:
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> BloomFilter:
         block_count = math.ceil(max(rows.count(), 1) * BITS_PER_KEY / (64 * len(WORDS)))
         words = [F.expr(f"bit_or({mask}) AS {word}") for word, mask in _masks().items()]
-        return cls(_placed(rows, column, block_count).groupBy("block").agg(*words), block_count)
+        return cls(_placed(rows, keys, block_count).groupBy("block").agg(*words), block_count)
 
-    def screen(self, rows: DataFrame, column: str, verdict: str) -> DataFrame:
-        """Add the column `verdict`: false if the value is certainly not among the filter's keys.
+    @property
+    def size_in_bytes(self) -> int:
+        """An upper bound, known before the blocks are computed."""
+        return self.block_count * 8 * (1 + len(WORDS))
 
-        Pass each value once; hashing then spreads the rows evenly over the blocks.
+    def screen(self, rows: DataFrame, keys: Sequence[str], verdict: str) -> DataFrame:
+        """Add the column `verdict`: false if the row's key is certainly not in the filter.
+
+        Unless the blocks are broadcast, pass each key once, so that the rows spread evenly.
         """
         all_set = " AND ".join(f"(~{word} & {mask}) <=> 0" for word, mask in _masks().items())
-        found = _placed(rows, column, self.block_count).join(self.blocks, "block", "left")
+        found = _placed(rows, keys, self.block_count).join(self.blocks, "block", "left")
         return found.select(*rows.columns, F.expr(all_set).alias(verdict))
 
 
-def _placed(rows: DataFrame, column: str, block_count: int) -> DataFrame:
-    block = F.pmod(F.xxhash64(column), F.lit(block_count))
-    return rows.withColumns({"block": block, "bits": F.xxhash64(F.lit("bits"), column)})
+def _placed(rows: DataFrame, keys: Sequence[str], block_count: int) -> DataFrame:
+    block = F.pmod(F.xxhash64(*keys), F.lit(block_count))
+    return rows.withColumns({"block": block, "bits": F.xxhash64(F.lit("bits"), *keys)})
 
 
 def _masks() -> dict[str, str]:

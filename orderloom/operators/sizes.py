@@ -15,14 +15,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether that size is within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= _broadcast_threshold(rows)
+    return estimated_bytes(rows) <= broadcast_threshold(rows)
 
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all the files behind the rows together are within that threshold."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    return size <= _broadcast_threshold(rows)
+    return size <= broadcast_threshold(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -32,5 +32,5 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
+def broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import DELIVERY_KEYS, KEY_SOURCES, PLACE_KEYS, key, with_keys
 from orderloom.model import DELIVERIES, DELIVERY_TEXT, ORDER_LINES
 from orderloom.operators.lookup import lookup
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.numbering import number_rows
 from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER, DEFAULT_BATCH_DATE, as_one_batch
@@ -54,7 +55,7 @@ def _sightings(lines: DataFrame) -> DataFrame:
 
 def _standard_versions(stored: DataFrame, seen: DataFrame, staging: Staging) -> DataFrame:
     """The rows that are current at some time during the run, each with its `expires_on`."""
-    known = stored.select(*DELIVERY_KEYS).distinct()
+    known = narrowed_to(stored, seen, DELIVERY_KEYS).select(*DELIVERY_KEYS).distinct()
     added = _opened(first_unseen(seen, known, DELIVERY_KEYS, ["load_date"]), stored, staging)
     versions = added.unionByName(stored.where("most_recent = 1"), allowMissingColumns=True)
     return with_expiry(versions, seen, since=LOADED_ON)

@@ -16,7 +16,8 @@ from orderloom.model import (
     Table,
 )
 from orderloom.operators.lookup import lookup
-from orderloom.operators.picking import first_per_key, first_unseen, narrowed_to
+from orderloom.operators.narrowing import narrowed_to
+from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER
 from orderloom.sources.tables import Tables
 from orderloom.storage.warehouse import LOADED_ON
@@ -62,18 +63,18 @@ def new_facts(
     The first line that has all its values and finds all three rows wins; expired deliveries count.
     Totals are loaded as sent, even if they are wrong.
     """
-    keyed = lines.dropna(subset=OWN_COLUMNS).select(
-        *ARRIVAL_ORDER, *OWN_COLUMNS, *map(key, LOOKUP_KEYS)
-    )
+    keyed = lines.select(*ARRIVAL_ORDER, *OWN_COLUMNS, *map(key, LOOKUP_KEYS))
+    usable = keyed.dropna(subset=OWN_COLUMNS)
     # A line brings its own delivery and payment, but its product may get a price, and with that a
     # row, only in a later batch. Null stands for a product that was stored already.
     listed_on = F.when(F.every(F.isnotnull(LOADED_ON)), F.min(LOADED_ON)).alias("listed_on")
     # The widest keys are traded for their id first, so that only one shuffle carries them.
-    found = find_ids(keyed, DELIVERIES, deliveries, "inner", all_lines=keyed)
+    found = find_ids(usable, DELIVERIES, deliveries, "inner", all_lines=keyed)
     found = find_ids(found, PRODUCTS, products, "inner", listed_on, all_lines=keyed)
     found = found.where("listed_on IS NULL OR listed_on <= load_date")
     found = find_ids(found, PAYMENTS, payments, "inner", all_lines=keyed)
-    unseen = first_unseen(found, stored, ["order_number"], ARRIVAL_ORDER, keys_within=keyed)
+    known = narrowed_to(stored, keyed, ["order_number"])
+    unseen = first_unseen(found, known, ["order_number"], ARRIVAL_ORDER)
     return unseen.selectExpr(*FACTS.columns, f"load_date AS {LOADED_ON}")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.keys import with_keys
 from orderloom.model import ORDER_LINES, PAYMENTS
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.numbering import number_rows
 from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import as_one_batch
@@ -30,7 +31,7 @@ def new_payments(stored: DataFrame, lines: DataFrame, staging: Staging) -> DataF
     keyed = with_keys(sent, "billing_key", "payment_type_key")
     offers = first_per_key(keyed, [*_PAYMENT, "load_date"], [_CODE, "payment_type"])
     order = ["load_date", *_PAYMENT]
-    unseen = first_unseen(offers, stored, [_CODE], order, keys_within=sent)
+    unseen = first_unseen(offers, narrowed_to(stored, sent, [_CODE]), [_CODE], order)
     added = number_rows(unseen, order, "payment_id", staging, after=stored)
     return added.selectExpr(*PAYMENTS.columns, f"load_date AS {LOADED_ON}")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import key, with_keys
 from orderloom.model import ORDER_LINES, PRODUCTS
 from orderloom.operators.lookup import lookup
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.numbering import number_rows
 from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import as_one_batch
@@ -28,7 +29,7 @@ def merge_products(stored: DataFrame, lines: DataFrame, staging: Staging) -> Dat
     """
     keyed = with_keys(stored, "product_key")
     offers = staging.write(_dearest_lines(lines), "offers")
-    known = keyed.select("product_key").distinct()
+    known = narrowed_to(keyed, offers, ["product_key"]).select("product_key").distinct()
     unseen = first_unseen(offers, known, ["product_key"], ["load_date"])
     added = number_rows(unseen, ["load_date", "product_key"], "product_id", staging, after=stored)
     return _at_each_price(added.unionByName(keyed, allowMissingColumns=True), offers)

@@ -9,6 +9,7 @@ from orderloom.functions.conversion import with_types
 from orderloom.functions.rules import is_complete, null_columns
 from orderloom.model import FACTS, ORDER_COLUMNS, ORDER_LINES, STAR_TABLES, Table
 from orderloom.operators.lookup import lookup
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.picking import first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER
 from orderloom.plans.ingest import LoadOptions, SetAside, load_batches
@@ -39,7 +40,8 @@ def line_outcomes(lines: DataFrame, facts_before: DataFrame) -> DataFrame:
         *ARRIVAL_ORDER, "order_number", F.nullif(null_columns(), F.lit("")).alias("null_columns")
     )
     complete = lines.where(is_complete()).select(*ARRIVAL_ORDER, "order_number")
-    winners = first_unseen(complete, facts_before, ["order_number"], ARRIVAL_ORDER)
+    known = narrowed_to(facts_before, lines, ["order_number"])
+    winners = first_unseen(complete, known, ["order_number"], ARRIVAL_ORDER)
     winners = winners.selectExpr("order_number", "line_id AS loaded_line_id")
     outcome = (
         F.when(F.isnotnull("null_columns"), "quarantined")

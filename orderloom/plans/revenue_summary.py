@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.keys import key
 from orderloom.model import AMOUNT_COLUMNS, FACTS, ORDER_LINES, PRODUCTS, Table
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.picking import first_unseen
 from orderloom.plans.batches import in_batches
 from orderloom.quality.gate import accepted_days
@@ -66,7 +67,7 @@ def refresh_summary(warehouse: Warehouse, lines: DataFrame) -> None:
         "order_number", key("product_key"), *AMOUNT_COLUMNS, F.col("load_date").alias(LOADED_ON)
     )
     with warehouse.begin() as run:
-        counted = run.before.read(COUNTED_ORDERS)
+        counted = narrowed_to(run.before.read(COUNTED_ORDERS), offered, ["order_number"])
         uncounted = first_unseen(offered, counted, ["order_number"], [LOADED_ON])
         gains = _measure(run.append(COUNTED_ORDERS, uncounted), *_GROUP, LOADED_ON)
         steps = gains.unionByName(run.before.read(PRODUCT_REVENUE), allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.model import pascal_case
 from orderloom.sources.tables import Tables
 
+# Every join has plain shuffles on both sides, so adaptive execution can split a hot id.
 SALES_BY_YEAR_COUNTRY_AND_TYPE = """
 WITH delivery AS (
     SELECT delivery_id, trim(lower(delivery_country)) AS country_key,

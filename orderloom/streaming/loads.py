@@ -23,6 +23,7 @@ from orderloom.model import (
     STAR_TABLES,
     Table,
 )
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.picking import first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER
 from orderloom.plans.deliveries import write_deliveries
@@ -115,7 +116,8 @@ def stream_new_orders(
 
     def write(run: Run, lines: DataFrame) -> None:
         loaded = Tables(lines.sparkSession, data_dir).read(FACTS).select("order_number")
-        known = loaded.union(run.before.read(NEW_ORDERS).select("order_number"))
+        passed_on = run.before.read(NEW_ORDERS).select("order_number")
+        known = narrowed_to(loaded.union(passed_on), lines, ["order_number"])
         run.append(NEW_ORDERS, first_unseen(lines, known, ["order_number"], ARRIVAL_ORDER))
 
     tables = Tables(spark, data_dir)

@@ -1,32 +1,61 @@
 """Every job that SQL can state gives the same columns, types and rows as that SQL in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from orderloom.jobs import JOBS, equivalent_sql
 from orderloom.model import CSV_LINES, ORDER_LINES, STAR_TABLES, WORKBOOKS
-from tests.helpers import assert_matches_sql, write_table
+from tests.helpers import assert_matches_sql, read_table, write_table
 
 STATED = [name for name, job in JOBS.items() if equivalent_sql(job)]
 UNSTATED = [name for name in JOBS if name not in STATED]
-ROWS_WITHOUT_INPUT = {"create_warehouse_tables": 25, "approx_distinct_keys": 4}
+# These report on each column, kind of key or table, even if it is empty.
+ROWS_WITHOUT_INPUT = {
+    "create_warehouse_tables": 25,
+    "approx_distinct_keys": 4,
+    "compact_warehouse": 4,
+}
+CHECKED_AGAINST_HISTORY = [
+    "ingest_run_audit",
+    "fact_orders_load",
+    "ingest_with_quarantine",
+    "product_revenue_refresh",
+    "star_key_lookup",
+    "ignored_order_corrections",
+    "load_reconciliation",
+    "stream_new_orders",
+]
 
 
 @pytest.fixture(scope="module")
 def folders(sample_data, awkward_dir, tmp_path_factory):
-    empty = tmp_path_factory.mktemp("empty")
+    sample = sample_data / "sf0.01"
+    empty, few_lines = tmp_path_factory.mktemp("empty"), tmp_path_factory.mktemp("few-lines")
     for table in [ORDER_LINES, CSV_LINES, WORKBOOKS, *STAR_TABLES]:
         write_table(empty, table, [])
-    return {"sample": str(sample_data / "sf0.01"), "awkward": awkward_dir, "empty": str(empty)}
+    for table in STAR_TABLES:
+        write_table(few_lines, table, read_table(sample, table))
+    write_table(few_lines, ORDER_LINES, read_table(sample, ORDER_LINES)[::30])
+    named = {"sample": sample, "awkward": awkward_dir, "empty": empty, "few lines": few_lines}
+    return {name: str(folder) for name, folder in named.items()}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, spark_at_scale, folders):
+def sessions(spark, spark_at_scale):
+    """The few lines are too many to broadcast in their session, but a filter of them fits."""
+    filtering = spark.newSession()
+    filtering.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    return {"sample": spark, "awkward": spark_at_scale, "empty": spark, "few lines": filtering}
+
+
+@pytest.fixture(scope="module")
+def results(request, sessions, folders):
     """The column types and rows of each selected case. Small jobs mostly plan, so they overlap."""
 
     def run(name, tables):
-        result = JOBS[name](spark_at_scale if tables == "awkward" else spark, folders[tables])
+        result = JOBS[name](sessions[tables], folders[tables])
         return result.dtypes, result.collect()
 
     selected = [item.callspec for item in request.session.items if item.module is request.module]
@@ -36,8 +65,13 @@ def results(request, spark, spark_at_scale, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize(
+    ("tables", "name"),
+    [
+        *product(["sample", "awkward", "empty"], STATED),
+        *product(["few lines"], CHECKED_AGAINST_HISTORY),
+    ],
+)
 def test_job_equals_its_sql(results, folders, tables, name):
     types, rows = results[name, tables].result()
     assert_matches_sql(types, rows, folders[tables], equivalent_sql(JOBS[name]))

@@ -13,6 +13,7 @@ from orderloom.operators.cooccurrence import frequent_pairs
 from orderloom.operators.graphs import connected_components, follow_pointers
 from orderloom.operators.lookup import lookup
 from orderloom.operators.medians import lower_median
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.numbering import number_rows
 from orderloom.operators.picking import first_unseen, top_per_key
 from orderloom.operators.similarity import near_pairs
@@ -84,13 +85,21 @@ def test_first_unseen_ignores_stored_keys_and_later_offers(spark_at_scale):
     assert as_tuples(unseen) == [("", 5), ("A", 3), ("a", 1)]
 
 
-def test_a_small_offer_only_scans_a_large_stored_table(spark):
-    stored = spark.range(5_000_000).toDF("key")
-    offered = small_table(spark, [[-1], [4]], "key bigint")
-    unseen = first_unseen(offered, stored, ["key"], ["key"])
+@pytest.mark.parametrize(
+    ("threshold", "fewest", "most"),
+    [("1m", 20_000, 20_000), ("10k", 20_001, 25_000), ("1k", 400_000, 400_000)],
+    ids=["by the keys", "by a filter", "not at all"],
+)
+def test_narrowing_keeps_every_match_and_respects_the_threshold(spark, threshold, fewest, most):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    columns = ["id", "string(id % 7) AS part"]
+    stored, batch = (session.range(0, 400_000, step).selectExpr(columns) for step in (1, 20))
+    narrowed = narrowed_to(stored, batch, ["id", "part"])
 
-    assert "LeftSemi, BuildRight" in final_plan(unseen)
-    assert as_tuples(unseen) == [(-1,)]
+    kept, matches = narrowed.selectExpr("count(*)", "count_if(id % 20 = 0)").first()
+    assert matches == 20_000
+    assert fewest <= kept <= most
 
 
 @pytest.mark.parametrize("band_widths", [(), (100, 10)])
@@ -205,10 +214,10 @@ def test_a_huge_basket_is_not_expanded_into_its_pairs(spark):
 
 def test_bloom_filter_knows_every_key_and_few_strangers(spark):
     numbers = spark.range(40_000).selectExpr("concat('SO', id) AS number", "id % 2 = 0 AS is_key")
-    summary = BloomFilter.of(numbers.where("is_key"), "number")
+    summary = BloomFilter.of(numbers.where("is_key"), ["number"])
 
     verdicts = defaultdict(list)
-    for _, is_key, maybe in summary.screen(numbers, "number", "maybe").collect():
+    for _, is_key, maybe in summary.screen(numbers, ["number"], "maybe").collect():
         verdicts[is_key].append(maybe)
 
     assert verdicts[True] == [True] * 20_000
