@@ -17,7 +17,7 @@ from orderloom.model import (
     PRODUCTS,
 )
 from orderloom.operators.lookup import lookup
-from orderloom.operators.narrowing import narrowed_to
+from orderloom.operators.narrowing import lookup_rare, narrowed_to
 from orderloom.plans.products import catalogue
 from orderloom.sources.tables import Tables
 from orderloom.storage.staging import keep
@@ -65,7 +65,7 @@ def payment_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("billing_key")
     )
     return (
-        lookup(payments, keep(conflicted, "conflicted-bills"), ["billing_key"], "inner")
+        lookup_rare(payments, keep(conflicted, "conflicted-bills"), ["billing_key"])
         .groupBy("billing_key")
         .agg(
             F.count_distinct("payment_billing_code").alias("spelling_count"),

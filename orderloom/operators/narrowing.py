@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.bloom import BloomFilter
+from orderloom.operators.lookup import lookup
 from orderloom.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
 
 # Narrowing pays only if the table has this many times as many keys as the batch.
@@ -35,3 +36,9 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
         return stored
     everywhere = BloomFilter(F.broadcast(summary.blocks), summary.block_count)
     return everywhere.screen(stored, keys, "_maybe").where("_maybe").drop("_maybe")
+
+
+def lookup_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `lookup` for when few of the rows will match. The table is read more than once."""
+    candidates = rows if fits_broadcast(table) else narrowed_to(rows, table, keys)
+    return lookup(candidates, table, keys, "inner", skew_like=rows)

@@ -10,6 +10,7 @@ from orderloom.functions.rules import expected_total, has_wrong_total
 from orderloom.model import HALF_A_CENT, ORDER_COLUMNS, ORDER_LINES
 from orderloom.operators.lookup import lookup
 from orderloom.operators.medians import lower_median
+from orderloom.operators.narrowing import lookup_rare
 from orderloom.sources.tables import Tables
 from orderloom.storage.staging import keep
 
@@ -37,7 +38,7 @@ def duplicate_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     counts = ["line_count", "batch_count", "most_in_one_batch"]
     return (
-        lookup(lines, keep(repeated, "repeated-numbers"), ["order_number"], "inner")
+        lookup_rare(lines, keep(repeated, "repeated-numbers"), ["order_number"])
         .select(*ORDER_COLUMNS, *counts, "first_line_id")
         .distinct()
         .groupBy(*repeated.columns)

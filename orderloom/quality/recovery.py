@@ -9,6 +9,7 @@ from orderloom.functions.keys import match_key, with_keys
 from orderloom.functions.rules import expected_total, is_complete, null_columns
 from orderloom.model import HALF_A_CENT, ORDER_COLUMNS, ORDER_LINES, PRODUCTS
 from orderloom.operators.lookup import lookup
+from orderloom.operators.narrowing import lookup_rare
 from orderloom.sources.tables import Tables
 from orderloom.storage.staging import keep
 
@@ -37,7 +38,7 @@ def recover_incomplete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     incomplete = keep(incomplete, "incomplete-lines")
 
     their_bills = incomplete.select(_BILL).dropna().distinct()
-    bills = lookup(lines, their_bills, _BILL, "inner").groupBy(_BILL)
+    bills = lookup_rare(lines, their_bills, _BILL).groupBy(_BILL)
     products = with_keys(tables.read(PRODUCTS), "product_key").groupBy("product_key")
     informed = lookup(incomplete, bills.agg(*map(_agreed, BILL_COLUMNS)), _BILL)
     types = products.agg(_agreed("product_type"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import match_key
 from orderloom.model import FACTS, ORDER_COLUMNS, ORDER_LINES, WORKBOOKS
 from orderloom.operators.lookup import lookup
+from orderloom.operators.narrowing import lookup_rare
 from orderloom.operators.picking import first_per_key
 from orderloom.sources.tables import Tables
 from orderloom.sources.workbooks import IS_DATA_ROW, ORIGIN, order_rows
@@ -36,7 +37,7 @@ def respelled_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=["first_spelling"])
     )
     return (
-        lookup(numbers, keep(contested, "respelled-numbers"), ["order_key"], "inner")
+        lookup_rare(numbers, keep(contested, "respelled-numbers"), ["order_key"])
         .where("order_number != first_spelling")
         .groupBy("order_number", "first_spelling")
         .agg(F.some(F.isnull("line_id")).alias("is_loaded"), F.count("line_id").alias("line_count"))

@@ -17,6 +17,13 @@ ROWS_WITHOUT_INPUT = {
     "approx_distinct_keys": 4,
     "compact_warehouse": 4,
 }
+# Jobs that narrow one table down to the keys of a much smaller one.
+LOOKING_FOR_RARE_LINES = [
+    "duplicate_order_numbers",
+    "respelled_order_numbers",
+    "payment_code_conflicts",
+    "recover_incomplete_lines",
+]
 CHECKED_AGAINST_HISTORY = [
     "ingest_run_audit",
     "fact_orders_load",
@@ -38,24 +45,29 @@ def folders(sample_data, awkward_dir, tmp_path_factory):
     for table in STAR_TABLES:
         write_table(few_lines, table, read_table(sample, table))
     write_table(few_lines, ORDER_LINES, read_table(sample, ORDER_LINES)[::30])
-    named = {"sample": sample, "awkward": awkward_dir, "empty": empty, "few lines": few_lines}
-    return {name: str(folder) for name, folder in named.items()}
+    return {
+        "sample": str(sample),
+        "awkward": awkward_dir,
+        "empty": str(empty),
+        "few lines": str(few_lines),
+        "rare lines": str(sample),
+    }
 
 
 @pytest.fixture(scope="module")
 def sessions(spark, spark_at_scale):
-    """The few lines are too many to broadcast in their session, but a filter of them fits."""
+    """Few and rare lines are too many to broadcast in their session, but a filter of them fits."""
     filtering = spark.newSession()
     filtering.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    return {"sample": spark, "awkward": spark_at_scale, "empty": spark, "few lines": filtering}
+    return {"awkward": spark_at_scale, "few lines": filtering, "rare lines": filtering}
 
 
 @pytest.fixture(scope="module")
-def results(request, sessions, folders):
+def results(request, spark, sessions, folders):
     """The column types and rows of each selected case. Small jobs mostly plan, so they overlap."""
 
     def run(name, tables):
-        result = JOBS[name](sessions[tables], folders[tables])
+        result = JOBS[name](sessions.get(tables, spark), folders[tables])
         return result.dtypes, result.collect()
 
     selected = [item.callspec for item in request.session.items if item.module is request.module]
@@ -70,6 +82,7 @@ def results(request, sessions, folders):
     [
         *product(["sample", "awkward", "empty"], STATED),
         *product(["few lines"], CHECKED_AGAINST_HISTORY),
+        *product(["rare lines"], LOOKING_FOR_RARE_LINES),
     ],
 )
 def test_job_equals_its_sql(results, folders, tables, name):
