@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.lookup import lookup
 from orderloom.storage.staging import Staging
 
+# A block holds the ids that are equal after a right shift, and each level shifts this much further.
 BLOCK_BITS = 6
+# The shift that leaves nothing of an id.
 _WHOLE_GROUP = 64
 
 
@@ -45,9 +47,8 @@ def next_unlike(
     levels.append(_blocks(whole_groups, group, _WHOLE_GROUP))
 
     # The answer lies in the smallest block that holds both rows; other blocks give no lower one.
-    own_shifts = F.when(F.isnull("size"), F.lit([_WHOLE_GROUP])).otherwise(
-        F.lit([*shifts, _WHOLE_GROUP])
-    )
+    top_only, all_levels = F.lit([_WHOLE_GROUP]), F.lit([*shifts, _WHOLE_GROUP])
+    own_shifts = F.when(F.isnull("size"), top_only).otherwise(all_levels)
     questions = lookup(asking, large, group).withColumn("shift", F.explode(own_shifts))
     questions = questions.withColumn("block", _block())
     return (

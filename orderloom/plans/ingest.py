@@ -1,12 +1,19 @@
-"""The main entry point: check the waiting batches and load them, one commit per batch."""
+"""The main entry point: check the waiting batches and load them, one commit per batch.
+
+1. One scan checks every batch (`quality.gate`).
+2. Batches that the warehouse has already committed are dropped (`run_log`).
+3. The accepted ones are merged into the dimensions and then the facts, in new folders (`star`).
+4. Each batch is published as a version of its own, oldest first (`storage.warehouse`).
+
+Reading the stored tables is most of the cost, so step 3 handles several batches at once. The rows
+it writes say which batch they come from, and that is how step 4 tells the versions apart.
+"""
 
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from itertools import batched
 from typing import NamedTuple
 
@@ -15,22 +22,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.conversion import with_types
 from orderloom.functions.keys import key
-from orderloom.model import (
-    AMOUNT_COLUMNS,
-    DELIVERIES,
-    FACTS,
-    ORDER_COLUMNS,
-    ORDER_LINES,
-    PAYMENTS,
-    PRODUCTS,
-    STAR_TABLES,
-    Table,
-)
+from orderloom.model import AMOUNT_COLUMNS, ORDER_COLUMNS, ORDER_LINES, STAR_TABLES, Table
 from orderloom.plans.batches import in_batches
-from orderloom.plans.star import row_changes, write_star
+from orderloom.plans.run_log import RUN_LOG, log_rows, receipt, still_waiting
+from orderloom.plans.star import write_star
 from orderloom.quality.checks import FREELY_TYPED_COLUMNS, ORDER_CHECKS, Check
 from orderloom.quality.gate import Batch, check_batches
-from orderloom.session import small_table
 from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
 from orderloom.storage.warehouse import LOADED_ON, Run, Warehouse
@@ -39,21 +36,6 @@ log = logging.getLogger(__name__)
 
 _LOGGED_REASONS = 10
 
-# Each counter of the run log: the table it is about, and which of that table's rows it counts.
-_COUNTERS = {
-    "deliveries_expired": (DELIVERIES, "changed"),
-    "deliveries_added": (DELIVERIES, "added"),
-    "products_added": (PRODUCTS, "added"),
-    "products_repriced": (PRODUCTS, "changed"),
-    "payments_added": (PAYMENTS, "added"),
-    "facts_added": (FACTS, "added"),
-}
-_VERDICTS = Table(
-    "verdicts",
-    {"load_date": "date", "line_count": "bigint", "accepted": "boolean", "failed_checks": "string"},
-)
-RUN_LOG = Table("run_log", {**_VERDICTS.columns, **dict.fromkeys(_COUNTERS, "bigint")})
-
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -118,19 +100,15 @@ def load_batches(
     log, and its share of what is `set_aside`.
     """
     warehouse.create_tables([*STAR_TABLES, RUN_LOG, *(aside.table for aside in set_aside)])
-    committed = warehouse.snapshot().notes
-    waiting = [batch for batch in batches if _receipt(batch) not in committed]
-    log.info("%d of %d batches are new to %s", len(waiting), len(batches), warehouse.root)
-    _warn_if_overtaken(waiting, committed)
-
+    waiting = still_waiting(batches, warehouse.snapshot())
     for group in batched(waiting, options.batches_per_pass):
         with warehouse.begin() as run:
             written = _write_accepted(run, lines, group, options)
             in_group = in_batches(batch.load_date for batch in group)
             for aside in set_aside:
                 run.append(aside.table, _dated(aside.rows.where(in_group)))
-            run.append(RUN_LOG, _dated(_run_log(warehouse.spark, group, written)))
-            run.commit_each({b.load_date: {_receipt(b): b.line_count} for b in group})
+            run.append(RUN_LOG, _dated(log_rows(warehouse.spark, group, written)))
+            run.commit_each({b.load_date: {receipt(b): b.line_count} for b in group})
         log.info("Committed the batches up to %s", group[-1].load_date)
 
 
@@ -144,40 +122,10 @@ def _write_accepted(
     return write_star(run, accepted, strict=options.strict, before_facts=options.before_facts)
 
 
-def _receipt(batch: Batch) -> str:
-    """What a commit notes about its batch. A corrected batch of the same day has another."""
-    outcome = "loaded" if batch.accepted else "rejected"
-    return f"batch {batch.load_date} {batch.digest % 2**64:016x} {outcome}"
-
-
-def _warn_if_overtaken(waiting: Sequence[Batch], notes: Iterable[str]) -> None:
-    """A batch that comes after later ones brings back old prices and backdates the history."""
-    receipts = filter(None, (re.fullmatch(r"batch (\S+) \S+ loaded", note) for note in notes))
-    newest = max((date.fromisoformat(receipt[1]) for receipt in receipts), default=date.min)
-    for batch in waiting:
-        if batch.accepted and batch.load_date < newest:
-            log.warning("The batch of %s is loaded after that of %s", batch.load_date, newest)
-
-
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"load_date AS {LOADED_ON}")
 
 
-def _run_log(
-    spark: SparkSession, batches: Sequence[Batch], written: Mapping[str, DataFrame]
-) -> DataFrame:
-    rows = [(b.load_date, b.line_count, b.accepted, b.failed_checks) for b in batches]
-    verdicts = small_table(spark, rows, _VERDICTS.ddl).coalesce(1)
-    if not written:
-        return verdicts.selectExpr("*", *[f"0L AS {name}" for name in _COUNTERS])
-    counters = [
-        F.expr(f"sum(if(table_name = '{table.name}', {tally}, 0))").alias(name)
-        for name, (table, tally) in _COUNTERS.items()
-    ]
-    counts = row_changes(written).groupBy("load_date").agg(*counters)
-    return verdicts.join(counts, "load_date", "left").fillna(0)
-
-
 def ingest_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check each waiting batch and load the accepted ones into the stored star schema.
 

@@ -32,6 +32,8 @@ class Tables:
     def stored(self) -> list[Table]:
         """The committed tables and the tables of the star schema that lie here as plain files."""
         plain = [t for t in STAR_TABLES if t not in self._committed and self._parts(t)]
+        if not (plain or self._committed.tables):
+            raise ValueError(f"There are no tables at {self.root}")
         return [*self._committed.tables.values(), *plain]
 
     def read(self, table: Table) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that matches. Unlike `names`, this stays quick among many files."""
+        literal_uri = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        in_order = self._files.globStatus(self._path(f"{literal_uri}/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

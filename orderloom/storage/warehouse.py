@@ -124,8 +124,8 @@ class Warehouse:
         self.root = self._folder.uri
 
     def latest_version(self) -> int:
-        names = [name for name in self._folder.names("_commits") if name.endswith(".json")]
-        return int(names[-1].removesuffix(".json")) if names else 0
+        newest = self._folder.last_match("_commits/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or an earlier one."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import digest_of
-from orderloom.model import STAR_TABLES, Table
+from orderloom.model import Table
 from orderloom.session import concurrently, small_table
 from orderloom.sources.tables import Tables
 from orderloom.storage.folders import Folder
@@ -19,20 +19,21 @@ _COMPACTED = "table_name string, row_count bigint, files_before int, files_after
 
 
 def compact(warehouse: Warehouse) -> DataFrame:
-    """Rewrite each star table as one folder in key order, and list its rows and files.
+    """Rewrite each table as one folder in key order, and list its rows and files.
 
     Sorted files let a search for an id or an order number skip all but one of them. Files that the
     warehouse only started from are copied in, so it no longer depends on them.
     """
     with warehouse.begin() as run:
-        done = concurrently(warehouse.spark, *[partial(_rewrite, run, t) for t in STAR_TABLES])
+        rewrites = [partial(_rewrite, run, table) for table in run.before.tables.values()]
+        done = concurrently(warehouse.spark, *rewrites)
         run.commit()
     return small_table(warehouse.spark, done, _COMPACTED)
 
 
 def _rewrite(run: Run, table: Table) -> tuple[str, int, int, int]:
     old = run.before.read(table, dated=True)
-    new = run.replace(table, old.orderBy(table.id_column))
+    new = run.replace(table, old.orderBy(*table.unique or table.columns))
     was, now = (rows.agg(F.count("*"), digest_of(rows.columns)).first() for rows in (old, new))
     if was != now:
         raise RuntimeError(f"The rewritten {table.name} differs from the stored one")
@@ -40,8 +41,9 @@ def _rewrite(run: Run, table: Table) -> tuple[str, int, int, int]:
 
 
 def compact_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the star tables' small files. Nothing is published unless every row is still there."""
-    return compact(Tables(spark, data_dir).warehouse(target, STAR_TABLES))
+    """Merge the small files of all stored tables. Nothing is published if any row went missing."""
+    tables = Tables(spark, data_dir)
+    return compact(tables.warehouse(target, tables.stored()))
 
 
 def history(warehouse: Warehouse) -> dict[int, list[str]]:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from orderloom.model import DELIVERIES, FACTS, ORDER_LINES, STAR_TABLES
 from orderloom.plans.drills import RunStopped, stop_run
-from orderloom.plans.ingest import RUN_LOG, LoadOptions, ingest
+from orderloom.plans.ingest import LoadOptions, ingest
 from orderloom.plans.quarantine import QUARANTINED_LINES, load_with_quarantine
+from orderloom.plans.run_log import RUN_LOG
 from orderloom.plans.star import load_star
 from orderloom.quality.checks import DataQualityError
 from orderloom.sources.tables import Tables

@@ -5,6 +5,7 @@ import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from queue import Queue
 
 import pyarrow.parquet as pq
 import pytest
@@ -50,12 +51,14 @@ STREAMS = {
 
 
 def land(folder, table, rows):
-    """Add a file to the table, dated after those before it."""
+    """Add a whole file to the table, dated after those before it."""
     landing = Path(folder) / f"{table.name}.parquet"
     landing.mkdir(exist_ok=True)
     number = len(list(landing.iterdir()))
-    pq.write_table(arrow_table(table, rows), landing / f"{number}.parquet")
-    os.utime(landing / f"{number}.parquet", (10**9 + number,) * 2)
+    draft = Path(folder) / "draft"
+    pq.write_table(arrow_table(table, rows), draft)
+    os.utime(draft, (10**9 + number,) * 2)
+    draft.rename(landing / f"{number}.parquet")
 
 
 def forget_last_step(target):
@@ -125,6 +128,28 @@ def copy_stream(spark, tmp_path, warehouse):
     return run
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, warehouse):
+    steps = Queue()
+
+    def write(_run, lines):
+        steps.put(as_tuples(lines, "order_number"))
+
+    land(tmp_path, ORDER_LINES, [order("A")])
+    lines = Tables(spark, str(tmp_path)).stream(ORDER_LINES)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(write_stream, "copy", lines, warehouse, write, Pace("1 second"))
+        try:
+            assert steps.get(timeout=120) == [("A",)]
+            land(tmp_path, ORDER_LINES, [order("B")])
+            assert steps.get(timeout=120) == [("B",)]
+            assert not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert warehouse.latest_version() == 2
+
+
 def test_a_step_that_fails_before_its_commit_is_done_again(copy_stream, monkeypatch):
     copy_stream("A")
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):

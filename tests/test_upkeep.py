@@ -7,7 +7,8 @@ import pytest
 from orderloom.audits.integrity import foreign_key_orphans, table_constraint_report
 from orderloom.model import FACTS, STAR_TABLES
 from orderloom.sources.tables import Tables
-from orderloom.upkeep.housekeeping import compact, history, unused_folders
+from orderloom.streaming.loads import SKIPPED_LINES
+from orderloom.upkeep.housekeeping import compact, compact_warehouse, history, unused_folders
 from orderloom.upkeep.references import adopt_orphan_facts, repoint_shadowed_facts
 from tests.helpers import as_tuples, assert_same_rows, frame, local_path, read_table
 from tests.plain_load import PlainWarehouse
@@ -31,6 +32,18 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, awkward_dir, stored):
     assert list(history(stored).values())[1:] == [[FACTS.name], [t.name for t in STAR_TABLES]]
 
 
+def test_compaction_covers_tables_beyond_the_star(spark, warehouse):
+    for _ in range(3):
+        with warehouse.begin() as run:
+            run.append(SKIPPED_LINES, frame(spark, SKIPPED_LINES, [{"file_name": "a.csv"}]))
+            run.commit()
+
+    (report,) = compact_warehouse(spark, warehouse.root, warehouse.root).collect()
+
+    assert report == (SKIPPED_LINES.name, 3, 3, 1)
+    assert as_tuples(warehouse.read(SKIPPED_LINES)) == [(None, "a.csv")] * 3
+
+
 def test_the_newest_version_is_whole_without_the_unused_folders(spark, awkward_dir, stored):
     compact(stored)
     compact(stored)
