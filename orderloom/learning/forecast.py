@@ -61,7 +61,8 @@ def demand_forecast(
     series = months.unionByName(business, allowMissingColumns=True)
     ahead = _project(series, F.when(is_training, F.col("sold"))).where(~is_training)
     ahead = keep(ahead, "projections")
-    pattern = ahead.where("type_key IS NULL").selectExpr("month", "projected / mean AS pattern")
+    against_usual = F.coalesce(F.try_divide("projected", "mean"), F.lit(1.0))
+    pattern = ahead.where("type_key IS NULL").select("month", against_usual.alias("pattern"))
     blend = F.expr("trust * projected + (1 - trust) * mean * pattern")
     return (
         ahead.dropna(subset=["type_key"])

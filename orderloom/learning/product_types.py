@@ -91,8 +91,8 @@ def product_type_prediction(
 ) -> DataFrame:
     """Predict a type for each product that has no stored one, and store the model for later loads.
 
-    `sent_type`, the commonest type on the product's lines, is there to compare; the model never
-    sees it.
+    The evidence is a product's name and its lowest price. `sent_type`, the commonest type on its
+    lines, is there to compare; the model never sees it.
     """
     tables = Tables(spark, data_dir)
     stored = tables.read(PRODUCTS).select(key("product_key"), key("type_key"), "unit_price")
@@ -103,7 +103,7 @@ def product_type_prediction(
     sent = (
         tables.read(ORDER_LINES)
         .groupBy(key("product_key"), key("type_key"))
-        .agg(F.max("unit_price").alias("unit_price"), (-F.count("*")).alias("rarity"))
+        .agg(F.min("unit_price").alias("unit_price"), (-F.count("*")).alias("rarity"))
     )
     untyped = (
         sent.unionByName(stored, allowMissingColumns=True)

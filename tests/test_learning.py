@@ -50,6 +50,19 @@ def test_product_types_are_predicted_from_names_and_not_from_the_lines(spark, tm
     assert as_tuples(predict(warehouse.read(TYPE_MODEL), later)) == [("fir cello", "bowed")]
 
 
+def test_the_types_on_the_lines_do_not_even_choose_the_price_that_is_used(spark, tmp_path):
+    cheap = order(product_name="Reed", product_type="Reeds", unit_price=2.0)
+    dear = order(product_name="Organ", product_type="Keys", unit_price=9e3)
+    write_table(tmp_path, PRODUCTS, [cheap, dear])
+
+    def predicted(*sent_types):
+        lines = [order(unit_price=p, product_type=kind) for p, kind in zip([2.0, 9e3], sent_types)]
+        folder = write_table(tmp_path, ORDER_LINES, lines)
+        return product_type_prediction(spark, folder).first().predicted_type
+
+    assert predicted("Keys", "Keys") == predicted("Reeds", "Keys")
+
+
 def test_predicted_types_mostly_equal_those_sent_on_the_sample_lines(spark, sample_data):
     rows = product_type_prediction(spark, str(sample_data / "sf0.1")).dropna().collect()
     assert np.mean([row.predicted_type == row.sent_type for row in rows]) > 0.8
@@ -135,6 +148,11 @@ def test_the_forecast_finds_season_and_growth_without_looking_ahead(spark, tmp_p
     assert_same_rows(with_boom.drop("actual_quantity").collect(), [r[:2] + r[3:] for r in rows])
 
 
+def test_a_history_of_one_sale_still_gets_a_forecast(spark, tmp_path):
+    rows = demand_forecast(spark, write_sales(tmp_path, [("Brass", 7, 30)]))
+    assert as_tuples(rows, "actual_quantity", "baseline", "forecast") == [(0, 1.0, 0.0)] * 6
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_the_mean_on_held_out_sample_months(spark, sample_data, scale):
     rows = demand_forecast(spark, str(sample_data / scale)).collect()
