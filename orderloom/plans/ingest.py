@@ -79,6 +79,7 @@ def ingest(
     """Check each batch, load those that pass, and return all verdicts.
 
     Safe to call again after any failure: batches that are committed are recognised and skipped.
+    `lines` is read several times, so write it to files first if its source can change meanwhile.
     """
     # Amounts may come as any type. They are converted first, so that the checks see what is lost.
     lines = with_types(lines, FREELY_TYPED_COLUMNS)

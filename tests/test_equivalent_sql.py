@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -71,7 +72,7 @@ def results(request, spark, sessions, folders):
         return result.dtypes, result.collect()
 
     selected = [item.callspec for item in request.session.items if item.module is request.module]
-    cases = [(case.params["name"], case.params["tables"]) for case in selected]
+    cases = dict.fromkeys((case.params["name"], case.params["tables"]) for case in selected)
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -95,3 +96,12 @@ def test_job_equals_its_sql(results, folders, tables, name):
 def test_other_jobs_run_without_input(results, tables, name):
     _, rows = results[name, tables].result()
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_the_guide_lists_the_columns_that_a_job_returns(results, tables, name):
+    types, _ = results[name, tables].result()
+    guide = " ".join((Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8").split())
+    section = guide.partition(f"### {name} ")[2].partition("##")[0]
+    assert f"Returns {', '.join(column for column, _ in types)}." in section
