@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.keys import DELIVERY_KEYS, key, with_keys
 from orderloom.model import DELIVERIES, FACTS
+from orderloom.operators.as_of import lookup_as_of
 from orderloom.operators.graphs import follow_pointers
 from orderloom.operators.lookup import lookup
 from orderloom.operators.successors import next_unlike
@@ -49,15 +50,15 @@ def delivery_succession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _valid_on(day: str, version: str = "") -> str:
-    return f"{version}valid_from <= {day} AND ({version}valid_to > {day} IS NOT FALSE)"
+def _valid_on(day: str) -> str:
+    return f"(valid_from <= {day} AND (valid_to IS NULL OR valid_to > {day}))"
 
 
-def _leading_versions(deliveries: DataFrame) -> DataFrame:
-    """Per client, the `versions` that are its newest valid one on some day.
+def _newest_valid_versions(deliveries: DataFrame) -> DataFrame:
+    """Per client and `day` when a version begins or ends, its `newest_valid_id` from then on.
 
-    The lead can change only on a day when a version begins or ends, so there are no more of them
-    than such days, however many sites the client has.
+    Sites with the same dates are merged first, so the calendar bounds the work for any one client,
+    however many sites it has.
     """
     spans = (
         deliveries.dropna(subset=["valid_from"])
@@ -69,14 +70,13 @@ def _leading_versions(deliveries: DataFrame) -> DataFrame:
         .groupBy("client_key")
         .agg(F.collect_set("day").alias("days"))
     )
+    newest_valid = f"max(if({_valid_on('day')}, struct(valid_from, delivery_id), NULL))"
     return (
         lookup(spans, turning_days, ["client_key"], "inner")
         .selectExpr("*", "explode(days) AS day")
-        .where(_valid_on("day"))
+        .where(f"{_valid_on('day')} OR day = valid_to")
         .groupBy("client_key", "day")
-        .agg(F.max(F.struct("valid_from", "delivery_id", "valid_to")).alias("leader"))
-        .groupBy("client_key")
-        .agg(F.collect_set("leader").alias("versions"))
+        .agg(F.expr(f"{newest_valid}.delivery_id AS newest_valid_id"))
     )
 
 
@@ -97,11 +97,18 @@ def delivery_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # These only show which clients are hot, at a tenth of the cost of joining all facts twice.
     some_facts = facts_with(tables, delivery=own_row, facts=tables.read(FACTS).sample(0.1, seed=1))
-    leaders = keep(_leading_versions(tables.read(DELIVERIES)), "leading-versions")
-    newest_valid = f"array_max(filter(versions, v -> {_valid_on('payment_date', 'v.')}))"
-    return lookup(facts, leaders, ["client_key"], skew_like=some_facts).selectExpr(
+    changes = _newest_valid_versions(tables.read(DELIVERIES))
+    found = lookup_as_of(
+        facts,
+        changes.withColumnRenamed("day", "payment_date"),
+        keys=["client_key"],
+        day="payment_date",
+        value="newest_valid_id",
+        skew_like=some_facts,
+    )
+    return found.selectExpr(
         "order_number",
         "delivery_id",
         "payment_date",
-        f"if(own_row_is_valid, delivery_id, {newest_valid}.delivery_id) AS as_of_delivery_id",
+        "if(own_row_is_valid, delivery_id, newest_valid_id) AS as_of_delivery_id",
     )

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators.as_of import lookup_as_of
 from orderloom.operators.bloom import BloomFilter
 from orderloom.operators.cooccurrence import frequent_pairs
 from orderloom.operators.graphs import connected_components, follow_pointers
@@ -47,6 +48,25 @@ def test_lookup_broadcasts_only_a_table_within_the_threshold(spark, spark_at_sca
     assert "Broadcast" not in plan(spark_at_scale)
 
 
+def test_as_of_lookup_finds_the_last_change_in_timelines_of_any_length(spark_at_scale):
+    changes = [(key, 2 * n, n % 5 or None) for key in range(18) for n in reversed(range(key))]
+    asked = [(key, day) for key in range(18) for day in range(-1, 36)]
+
+    found = lookup_as_of(
+        small_table(spark_at_scale, [*asked, (None, 4), (9, None)], "key int, day int"),
+        small_table(spark_at_scale, changes, "key int, day int, value int"),
+        ["key"],
+        "day",
+        "value",
+    )
+
+    expected = [
+        (key, day, next((value for k, since, value in changes if k == key and since <= day), None))
+        for key, day in asked
+    ]
+    assert_same_rows(found.collect(), [*expected, (None, 4, None), (9, None, None)])
+
+
 def test_numbering_runs_on_without_gaps_in_code_point_order(spark_in_many_tasks, staging):
     texts = [None, "", " ", "Z", "a", "é", "ｚ", "🎺", *(f"name {n}" for n in range(400))]
     rows = small_table(spark_in_many_tasks, [[text] for text in reversed(texts)], "text string")
