@@ -2,7 +2,8 @@
 
 Cut a text into d + 1 pieces: d edits leave one piece whole, so a partner must have that piece near
 the same position (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Texts are bucketed by piece.
-Where very many share one, such as a common ending, it is cut out and the rest is cut up again.
+Where very many share one, it is cut out and the rest is cut up again. Any cut finds all pairs, so a
+crowd is cut where its texts differ, and not inside a beginning or ending that they have in common.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.lookup import lookup
+from orderloom.operators.sizes import shuffle_partitions
 from orderloom.storage.staging import Staging
 
 CROWD_SIZE = 64
+_ANCHORS_DRAWN = 8
 
 
 def near_pairs(
@@ -24,7 +27,8 @@ def near_pairs(
     """Every `block`, `text_a` < `text_b` with an `edit_distance` of at most `max_edits`.
 
     `texts` has one row per `block` and `text`, without nulls, and is read more than once. A bucket
-    is refined while it has more than `crowd_size` anchors; that affects the work, never the result.
+    is refined if it has more than `crowd_size` anchors, or more entries than the square of that.
+    This affects the work, never the result.
 
     An anchor is a text that is cut at its own positions. A text is also entered as a possible
     partner of anchors that are `extra` characters shorter, and is then cut at theirs.
@@ -38,19 +42,29 @@ def near_pairs(
     can_be_cut = F.length("rest") - F.col("extra") > max_edits
     settled = []
     while True:
-        sizes = entries.where(F.col("is_anchor") & can_be_cut).groupBy("bucket").count()
-        crowds = staging.write(sizes.where(F.col("count") > crowd_size), "crowds")
+        is_crowd = (F.count_if("is_anchor") > crowd_size) | (F.count("*") > crowd_size**2)
+        sizes = entries.where(can_be_cut).groupBy("bucket").agg(is_crowd.alias("is_crowd"))
+        crowds = staging.write(sizes.where("is_crowd"), "crowds")
         if crowds.isEmpty():
             break
         sized = lookup(entries, crowds, ["bucket"])
-        is_crowded = F.isnotnull("count") & can_be_cut
-        settled.append(sized.where(~is_crowded).drop("count"))
-        entries = staging.write(_cut(sized.where(is_crowded), max_edits), "pieces")
+        is_crowded = F.isnotnull("is_crowd") & can_be_cut
+        settled.append(sized.where(~is_crowded).drop("is_crowd"))
+        crowded = sized.where(is_crowded)
+        # A crowd without anchors has no pairs, and drops out here.
+        ends = staging.write(_shared_ends(crowded.where("is_anchor")), "shared-ends")
+        crowded = lookup(crowded, ends, ["bucket"], "inner", skew_like=entries)
+        entries = staging.write(_cut(crowded, max_edits), "pieces")
+        # Each pass multiplies the entries, so the next one pays only for larger crowds. This also
+        # ends the attempt to part near-copies of one text, which are nearly all pairs anyway.
+        crowd_size *= 2
 
     entries = reduce(DataFrame.unionByName, settled, entries)
     anchors = entries.where("is_anchor").selectExpr("bucket", "block", "text AS anchor")
+    # Comparing costs far more than the rows weigh, so small partitions must not be merged.
+    spread = entries.repartition(shuffle_partitions(entries), "bucket", "block")
     return (
-        entries.join(anchors, ["bucket", "block"])
+        spread.join(anchors, ["bucket", "block"])
         .where("if(extra = 0, anchor < text, anchor != text)")
         .selectExpr(
             "block",
@@ -63,17 +77,39 @@ def near_pairs(
     )
 
 
+def _shared_ends(anchors: DataFrame) -> DataFrame:
+    """Per bucket, the lengths of the `head` and the `tail` that a few arbitrary anchors share.
+
+    Asking all anchors would let a single misspelt one hide what the others have in common.
+    """
+    drawn = [F.min_by("rest", F.xxhash64(F.lit(seed), "rest")) for seed in range(_ANCHORS_DRAWN)]
+    agree = "forall(drawn, text -> {0}(text, n) = {0}(drawn[0], n))"
+    shared = f"size(filter(sequence(1, length(drawn[0])), n -> {agree}))".format
+    return (
+        anchors.groupBy("bucket")
+        .agg(F.array(drawn).alias("drawn"))
+        .selectExpr("bucket", f"{shared('left')} AS head", f"{shared('right')} AS tail")
+    )
+
+
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
-    """One entry for each piece and each shift that the edits before and after it allow."""
+    """One entry for each piece and each shift that the edits before and after it allow.
+
+    The middle, at least a character per piece, is cut evenly. The `head` goes with the first piece
+    and the `tail` with the last.
+    """
     pieces = max_edits + 1
     after = f"({max_edits} - piece)"
     shifts = f"sequence(greatest(-piece, extra - {after}), least(piece, extra + {after}))"
     return (
-        entries.selectExpr("*", f"explode(sequence(0, {max_edits})) AS piece")
+        entries.withColumn("whole", F.length("rest") - F.col("extra"))
+        .withColumn("head", F.expr(f"least(head, whole - {pieces})"))
+        .withColumn("middle", F.expr(f"greatest(whole - head - tail, {pieces})"))
+        .selectExpr("*", f"explode(sequence(0, {max_edits})) AS piece")
         .selectExpr(
             "*",
-            f"int((length(rest) - extra) * piece div {pieces}) AS start",
-            f"int((length(rest) - extra) * (piece + 1) div {pieces}) AS stop",
+            f"if(piece = 0, 0, head + int(middle * piece div {pieces})) AS start",
+            f"if({after} = 0, whole, head + int(middle * (piece + 1) div {pieces})) AS stop",
             f"explode({shifts}) AS shift",
         )
         .selectExpr(

@@ -181,12 +181,13 @@ def edit_distance(a, b):
 
 @pytest.mark.parametrize(("max_edits", "crowd_size"), [(1, 4), (2, 4), (2, 1000)])
 def test_near_pairs_equal_those_of_all_pairs(spark, staging, max_edits, crowd_size):
-    draw = random.Random(2)
+    draw, ends = random.Random(2), ["", " ltd"]
 
     def text():
-        return "".join(draw.choices("abé🎺", k=draw.randrange(7))) + draw.choice(["", " ltd"])
+        middle = "".join(draw.choices("abé🎺", k=draw.randrange(7)))
+        return draw.choice(["", "", "aaa the ", "aaa the ", "aa the "]) + middle + draw.choice(ends)
 
-    texts = sorted({(draw.choice("xxy"), text()) for _ in range(300)})
+    texts = sorted({(draw.choice("xxy"), text()) for _ in range(500)})
     expected = [
         (block, a, b, distance)
         for (block, a), (other_block, b) in combinations(texts, 2)
@@ -196,6 +197,14 @@ def test_near_pairs_equal_those_of_all_pairs(spark, staging, max_edits, crowd_si
     assert_same_rows(near_pairs(rows, max_edits, staging, crowd_size).collect(), expected)
 
 
+def test_a_long_shared_beginning_does_not_multiply_the_work(spark, staging, shared_dir):
+    name = "repeat('a', 300) || md5(string(id % 2000)) || if(id = 2000, 's', '')"
+    branches = spark.range(2001).selectExpr("'x' AS block", f"{name} AS text")
+
+    assert near_pairs(branches, 2, staging).count() == 1
+    assert len(list(shared_dir.glob("staging-pieces-*"))) <= 2
+
+
 @pytest.mark.parametrize("ids", [range(400), range(-(2**17), 2**17)])
 def test_next_unlike_equals_a_search_of_all_rows(spark, staging, ids):
     draw = random.Random(3)
