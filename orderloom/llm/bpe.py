@@ -21,7 +21,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.frames import per_text, with_fields
@@ -30,8 +29,10 @@ from orderloom.llm.words import as_bytes, offsets
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern that the rank files were trained with; merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A match of that pattern starts at every such space, so what lies between two can be remembered.
-_WORD_START = re.compile(r" (?=\S)")
+# The code points with the Unicode property White_Space.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# No match of the split pattern runs on past the end of such a word, and words are quicker to find.
+_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]*")
 _REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
 
@@ -50,7 +51,7 @@ class _WordMemory(dict):
         self._encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        packed = self._encode(" " + word)
+        packed = self._encode(word)
         if len(self) >= 2 * _REMEMBERED:
             for _ in range(_REMEMBERED):
                 self.popitem()
@@ -67,7 +68,7 @@ class Codec:
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._go_together = lru_cache(_REMEMBERED)(self._survive_merging)
-        self._words = _WordMemory(self._encode_pieces)
+        self._words = _WordMemory(self._encode_word)
 
         # A match is (token, length, rank, the match of its longest proper suffix).
         self._automaton = ahocorasick.Automaton()
@@ -78,9 +79,7 @@ class Codec:
         self._automaton.make_automaton()
 
     def encode(self, text: str) -> np.ndarray:
-        first, *words = _WORD_START.split(text)
-        packed = b"".join([self._encode_pieces(first), *map(self._words.__getitem__, words)])
-        return np.frombuffer(packed, np.intc)
+        return np.frombuffer(b"".join(map(self._words.__getitem__, _WORD.findall(text))), np.intc)
 
     def decode(self, ids: Iterable[int]) -> bytes | None:
         """None if an id is not in the table."""
@@ -89,15 +88,13 @@ class Codec:
         except KeyError:
             return None
 
-    def _encode_pieces(self, text: str) -> bytes:
-        ids = array("i")
-        for piece in self._split(text):
-            spelled = piece.encode().decode("latin-1")
-            if spelled in self._ranks:
-                ids.append(self._ranks[spelled])
-            else:
-                ids.extend(self._backtrack(spelled))
-        return ids.tobytes()
+    def _encode_word(self, word: str) -> bytes:
+        pieces = self._split(word)
+        if len(pieces) != 1:
+            return b"".join(map(self._words.__getitem__, pieces))
+        piece = word.encode().decode("latin-1")
+        ids = [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)
+        return array("i", ids).tobytes()
 
     def _backtrack(self, piece: str) -> list[int]:
         """Cover a piece from its end.
@@ -135,14 +132,6 @@ class Codec:
         return parts == [left, right]
 
 
-def _codec_of(shared: Broadcast) -> Codec:
-    """A worker keeps a broadcast between its tasks, and with it the codec and what that recalls."""
-    held = shared.value
-    if "codec" not in held:
-        held["codec"] = Codec(held["ranks"])
-    return held["codec"]
-
-
 class Tokenizer:
     """A vocabulary, sent to the executors once. Neither direction shuffles.
 
@@ -156,15 +145,21 @@ class Tokenizer:
         self.first_free_id = max(ranks.values()) + 1
         self._shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
 
+    def codec(self) -> Codec:
+        """A worker keeps a broadcast between tasks, and with it the codec and what that recalls."""
+        held = self._shared.value
+        if "codec" not in held:
+            held["codec"] = Codec(held["ranks"])
+        return held["codec"]
+
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add `token_ids` for the whole `text`, of any length. Null and empty text have none.
 
         The spelling of a special token is ordinary text, and broken UTF-8 is read as U+FFFD.
         """
-        shared = self._shared
 
         def encode_all(texts: pa.Array) -> dict:
-            codec = _codec_of(shared)
+            codec = self.codec()
             ids = [codec.encode(text.decode(errors="replace")) for text in as_bytes(texts)]
             starts = offsets(np.array([len(row) for row in ids]))
             return {"token_ids": pa.ListArray.from_arrays(starts, np.concatenate(ids))}
@@ -173,10 +168,9 @@ class Tokenizer:
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add `decoded`, the bytes of `token_ids`; null for null, or if an id is null or unknown."""
-        shared = self._shared
 
         def decode_all(lists: pa.Array) -> dict:
-            codec = _codec_of(shared)
+            codec = self.codec()
             rows = lists.to_numpy(zero_copy_only=False)
             return {"decoded": [None if ids is None else codec.decode(ids.tolist()) for ids in rows]}
 

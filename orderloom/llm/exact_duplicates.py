@@ -12,10 +12,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import ascii_lower, settings, steps, text_or_empty
+from orderloom.llm.frames import (
+    ascii_lower,
+    row_identity,
+    rows_among,
+    settings,
+    steps,
+    text_or_empty,
+)
 from orderloom.operators.lookup import lookup
 from orderloom.storage.folders import Folder
-from orderloom.storage.staging import keep, shared_folder
+from orderloom.storage.staging import keep, shared_folder, write_and_read
 
 _DOCUMENT = "doc_id bigint, text string"
 _HOLDER = "struct<doc_id: bigint, locator: struct<file: string, position: bigint>>"
@@ -127,12 +134,12 @@ class DuplicateIndex:
 
     def _located(self, docs: DataFrame) -> DataFrame:
         content = ascii_lower(text_or_empty()).alias("content")
-        rows = docs.select("doc_id", _locator().alias("locator"), content)
+        rows = docs.select("doc_id", _locator(), content)
         return rows.withColumn("digest", self._digest(F.col("content")))
 
 
 def _locator() -> Column:
-    return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS position)")
+    return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS position) AS locator")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -141,17 +148,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     A stream reads files, so ids and texts are first landed in the shared folder.
     """
     spark = docs.sparkSession
-    identity = F.struct("doc_id", F.xxhash64("text", F.isnull("text")).alias("text_hash"))
     scratch = Folder(spark, shared_folder(spark))
     try:
         place = f"{scratch.uri}/{scratch.new_subfolder('staging-duplicates')}"
-        docs.select(
-            F.col("doc_id").cast("bigint"), "text", identity.alias("identity")
-        ).write.parquet(f"{place}/landed")
+        arriving = docs.select(F.col("doc_id").cast("bigint"), "text", row_identity())
+        landed = write_and_read(arriving, f"{place}/landed").select("identity", _locator())
         kept = DuplicateIndex(spark, f"{place}/landed", f"{place}/index").verdicts().where("kept")
-        landed = spark.read.parquet(f"{place}/landed").select("identity", _locator().alias("locator"))
         staying = keep(landed.join(kept, "locator", "left_semi").select("identity"), "staying")
     finally:
         scratch.discard_new_subfolders()
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["identity"]).join(staying, "identity", "left_semi").select("row.*")
+    return rows_among(docs, staying)

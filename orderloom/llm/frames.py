@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from orderloom.llm.words import pieces
+from orderloom.operators.picking import first_per_key
 from orderloom.storage.staging import Staging
 
 # Arrays with an element per word or byte of this much text stay in the processor's cache.
 PIECE_BYTES = 1 << 19
+# monotonically_increasing_id holds the partition above these bits and the position within them.
+POSITION_BITS = 33
 
 
 def ascii_lower(text: Column) -> Column:
@@ -30,6 +34,32 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def row_identity() -> Column:
+    """Tells rows apart even if ids repeat or are null. It sorts by id, with null ids last."""
+    text_hash = F.xxhash64("text", F.isnull("text")).alias("text_hash")
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_hash).alias("identity")
+
+
+def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of `docs` for each `identity` in `chosen`, with its columns unchanged."""
+    rows = docs.select(row_identity(), F.struct("*").alias("row"))
+    once = first_per_key(rows, ["identity"], ["identity"])
+    return once.join(chosen, "identity", "left_semi").select("row.*")
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """For rows that are large: each becomes Python objects only when its turn comes."""
+    for batch in batches:
+        for number in range(len(batch)):
+            yield from batch.slice(number, 1).to_pylist()
+
+
+def total_before(totals: Mapping[int, int], number: str) -> Column:
+    """The sum of the totals of all partitions before the one in the column `number`."""
+    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{number}]")
+
+
 def unused_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"

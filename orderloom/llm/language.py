@@ -20,7 +20,7 @@ MAX_LANGUAGES = 1000
 _LETTER = r"\p{L}"
 _EXCERPT_BYTES = 1024
 _TRAINING_BATCH = 64
-_SCORING_BATCH = 1024
+_SCORING_BATCH = 2048
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def _draw_excerpts(labelled: DataFrame, limit: int) -> dict[str, list[bytes]]:
         F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES).alias("excerpt"),
     )
     excerpts: dict[str, list[bytes]] = {}
-    for _, language, excerpt in drawn.orderBy(*drawn.columns).limit(limit).toLocalIterator():
+    for _, language, excerpt in drawn.orderBy(*drawn.columns).take(limit):
         excerpts.setdefault(language, []).append(bytes(excerpt))
     return excerpts
 

@@ -20,6 +20,7 @@ from orderloom.session import small_table
 from orderloom.storage.staging import Staging
 
 _INTERCEPT = 0
+_DITTO = 1
 
 
 class Vectors(NamedTuple):
@@ -32,7 +33,11 @@ class Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class Features:
-    """Words as written and their n-grams up to `order`, hashed into 2 ** `bits` features."""
+    """Words as written and their n-grams up to `order`, hashed into 2 ** `bits` features.
+
+    A word that repeats the one before it is read as a ditto mark, so that what is learned about
+    repetition also holds for words that no example repeats.
+    """
 
     order: int = 2
     bits: int = 20
@@ -40,6 +45,8 @@ class Features:
     def of(self, texts: pa.Array) -> Vectors:
         """Damped counts, scaled to unit length so that short and long texts weigh alike."""
         words = hash_words(texts, lower=False)
+        repeats = (np.diff(words.values) == 0) & (np.diff(owners(words.counts)) == 0)
+        words.values[1:][repeats] = _DITTO
         entries = [np.arange(len(texts)) << self.bits | _INTERCEPT]
         for width in range(1, self.order + 1):
             grams = words.windows(width)

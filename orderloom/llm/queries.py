@@ -13,21 +13,69 @@ from orderloom.llm.bpe import Tokenizer, read_ranks
 from orderloom.llm.contamination import find_contamination
 from orderloom.llm.exact_duplicates import DuplicateIndex
 from orderloom.llm.frames import text_or_empty
+from orderloom.llm.interpolation import score_by_interpolation
 from orderloom.llm.language import identify_language, train_language_model
+from orderloom.llm.near_duplicates import find_near_duplicates
 from orderloom.llm.quality import score_quality, train_quality_model
+from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.sharding import assign_shards, text_size
+from orderloom.llm.training_order import read_training_order, write_training_order
+from orderloom.llm.words import WORD_PATTERN
+from orderloom.operators.sizes import estimated_bytes
 from orderloom.storage.staging import new_location
 
+# A table up to this size may well be a single row group, which only one task can read.
+_SMALL_TABLE_BYTES = 16 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents; a small table of them is dealt out over the cores."""
+    docs = read_table(spark, data_dir, "documents")
+    if estimated_bytes(docs) > _SMALL_TABLE_BYTES:
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
 def held_out(folds: int) -> Column:
     """True for one document in `folds`, by its id alone; false without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1).alias("held_out")
 
 
+def interpolated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a trigram model of four fifths of them."""
+    scores = score_by_interpolation(read_documents(spark, data_dir), ~held_out(5)).scores
+    return scores.select(
+        "doc_id", held_out(5), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the least id among those that a chain of near copies connects it to."""
+    return find_near_duplicates(read_documents(spark, data_dir)).drop("identity")
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, target: str | None = None, key: str = "epoch-0"
+) -> DataFrame:
+    """Write all tokens in training order, and return each slot as it reads back from the files."""
+    target = target or new_location(spark, "training-order")
+    docs = read_table(spark, data_dir, "documents")
+    layout = write_training_order(docs, Tokenizer(spark, read_ranks()), target, key)
+    from_here_on = layout.tokens - F.col("sequence") * layout.sequence_length
+    return read_training_order(spark, target).select(
+        "slot",
+        "shard",
+        "byte_offset",
+        "sequence",
+        F.least(from_here_on, F.lit(layout.sequence_length)).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one with the same text that stays, and how many there are."""
     location = new_location(spark, "duplicate-index")
@@ -38,14 +86,14 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the `lang` of two thirds of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = train_language_model(docs.where(~held_out(3)))
     return identify_language(docs, model).select("doc_id", held_out(3), "lang_pred", "score")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats the `benchmark` items, and which of them."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, items = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(docs, items).select(
         "doc_id",
         "n_words",
@@ -56,6 +104,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 20 or more that occurred earlier."""
+    kept_words = F.regexp_extract_all("clean_text", F.lit(WORD_PATTERN), 0)
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(F.concat_ws(" ", kept_words), 256).alias("kept_sha256"),
+    )
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document among eight shards of near-equal bytes, in order of id."""
     sized = read_table(spark, data_dir, "documents").select(
@@ -72,7 +131,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document, learned from the `labels` of two thirds of them."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     model = train_quality_model(docs, labels.where(~held_out(3)))
     return score_quality(docs, model).select("doc_id", held_out(3), "score", "predicted")
 
@@ -80,7 +139,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded as token ids, and those decoded again."""
     tokenizer = Tokenizer(spark, read_ranks())
-    return tokenizer.decode(tokenizer.encode(read_table(spark, data_dir, "documents"))).select(
+    return tokenizer.decode(tokenizer.encode(read_documents(spark, data_dir))).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),

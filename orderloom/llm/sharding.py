@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import steps, text_or_empty, unused_name, with_fields
+from orderloom.llm.frames import (
+    POSITION_BITS,
+    steps,
+    text_or_empty,
+    total_before,
+    unused_name,
+    with_fields,
+)
 from orderloom.storage.staging import keep
 
-# monotonically_increasing_id holds the partition above these bits and the position within them.
-_POSITION_BITS = 33
-
 
 def text_size() -> Column:
     """The UTF-8 bytes of `text` and one separator; null counts as empty."""
     return F.octet_length(text_or_empty()).cast("bigint") + 1
 
 
-def total_before(totals: Mapping[int, int], number: str) -> Column:
-    """The sum of the totals of all partitions before the one in the column `number`."""
-    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{number}]")
-
-
 def assign_shards(
     rows: DataFrame,
     shards: int,
@@ -58,7 +55,7 @@ def assign_shards(
         "row",
         "size",
         F.spark_partition_id().alias("part"),
-        (F.monotonically_increasing_id() % 2**_POSITION_BITS).alias("position"),
+        (F.monotonically_increasing_id() % 2**POSITION_BITS).alias("position"),
     )
     with steps(rows.sparkSession) as staging:
         placed = staging.write(in_order, "sorted")
