@@ -136,5 +136,5 @@ JOBS: dict[str, Job] = {job.__name__: job for job in _ALL}
 
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query beside a job's code that states its result in the plainest way, if any."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
