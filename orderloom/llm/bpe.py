@@ -35,6 +35,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]*")
 _REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
+_TOKEN_IDS, _DECODED = "token_ids array<int>", "decoded binary"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -157,21 +158,26 @@ class Tokenizer:
 
         The spelling of a special token is ordinary text, and broken UTF-8 is read as U+FFFD.
         """
+        return with_fields(docs, per_text(self._encoded, _TOKEN_IDS)("text"))
 
-        def encode_all(texts: pa.Array) -> dict:
-            codec = self.codec()
-            ids = [codec.encode(text.decode(errors="replace")) for text in as_bytes(texts)]
-            starts = offsets(np.array([len(row) for row in ids]))
-            return {"token_ids": pa.ListArray.from_arrays(starts, np.concatenate(ids))}
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add `decoded`, the bytes of `token_ids`; null for null, or for a null or unknown id."""
+        return with_fields(rows, per_text(self._decoded, _DECODED)("token_ids"))
 
-        return with_fields(docs, per_text(encode_all, "token_ids array<int>")("text"))
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Encode and then decode, with one Python worker for each task instead of two."""
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Add `decoded`, the bytes of `token_ids`; null for null, or if an id is null or unknown."""
+        def both(texts: pa.Array) -> dict:
+            encoded = self._encoded(texts)
+            return encoded | self._decoded(encoded["token_ids"])
+
+        return with_fields(docs, per_text(both, f"{_TOKEN_IDS}, {_DECODED}")("text"))
 
-        def decode_all(lists: pa.Array) -> dict:
-            codec = self.codec()
-            rows = lists.to_numpy(zero_copy_only=False)
-            return {"decoded": [None if ids is None else codec.decode(ids.tolist()) for ids in rows]}
+    def _encoded(self, texts: pa.Array) -> dict:
+        ids = [self.codec().encode(text.decode(errors="replace")) for text in as_bytes(texts)]
+        starts = offsets(np.array([len(row) for row in ids]))
+        return {"token_ids": pa.ListArray.from_arrays(starts, np.concatenate(ids))}
 
-        return with_fields(rows, per_text(decode_all, "decoded binary")("token_ids"))
+    def _decoded(self, lists: pa.Array) -> dict:
+        codec, rows = self.codec(), lists.to_numpy(zero_copy_only=False)
+        return {"decoded": [None if ids is None else codec.decode(ids.tolist()) for ids in rows]}

@@ -139,7 +139,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded as token ids, and those decoded again."""
     tokenizer = Tokenizer(spark, read_ranks())
-    return tokenizer.decode(tokenizer.encode(read_documents(spark, data_dir))).select(
+    return tokenizer.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
