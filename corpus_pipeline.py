@@ -56,7 +56,7 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Trade each text for `token_ids`, `n_tokens`, and whether decoding them gives it back."""
     tokenizer = Tokenizer(spark, read_ranks())
-    checked = tokenizer.decode(tokenizer.encode(docs)).withColumns(
+    checked = tokenizer.round_trip(docs).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
             "round_trips": F.col("decoded") == text_or_empty().cast("binary"),
