@@ -1,7 +1,8 @@
 """The loads, fed by files as they land. Call a job again with the same target to resume it.
 
-The star load and the delivery history need whole batches, oldest first: land each batch as one
-file, or move its files into place between two triggers.
+The star load and the delivery history judge whole batches, oldest first. A batch may have any
+number of files, which have to appear together: move its folder into place, or land it between two
+runs. Each step of these two takes all files that have landed.
 """
 
 from __future__ import annotations
@@ -59,13 +60,20 @@ _CSV_ROUTES = [
 _CSV_TABLES = [table for _, table, _ in _CSV_ROUTES]
 
 
+def _whole_batches(tables: Tables, pace: Pace) -> DataFrame:
+    if pace.files_per_step:
+        raise ValueError("This stream takes no files_per_step, which could cut a batch in two")
+    return tables.stream(ORDER_LINES)
+
+
 def stream_ingest_orders(
     spark: SparkSession, data_dir: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Run the gated star load on batches as they arrive. Rejected ones go to the run log.
 
-    The load recognises the batches that it has committed, so a replay is harmless. Returns the
-    added facts, with the batch that added each and the keys of the rows it points at.
+    A backlog is worked off and committed in passes of a few batches. The load recognises those
+    that it has committed, so a replay is harmless. Returns the added facts, with the batch that
+    added each and the keys of the rows it points at.
     """
 
     def load(warehouse: Warehouse, lines: DataFrame, _number: int) -> None:
@@ -74,8 +82,9 @@ def stream_ingest_orders(
             ingest(staging.write(lines, "lines"), warehouse)
 
     tables = Tables(spark, data_dir)
+    batches = _whole_batches(tables, pace)
     warehouse = tables.warehouse(target, STAR_TABLES)
-    run_stream("ingest", tables.stream(ORDER_LINES, pace.files_per_step), warehouse, load, pace)
+    run_stream("ingest", batches, warehouse, load, pace)
     loaded = warehouse.snapshot()
     added = loaded.read(FACTS, dated=True).where(F.isnotnull(LOADED_ON))
     return facts_with(
@@ -99,8 +108,8 @@ def stream_delivery_history(
         run.append(DELIVERY_CHANGES, changes.toDF(*DELIVERY_CHANGES.columns))
 
     tables = Tables(spark, data_dir)
+    sent = _whole_batches(tables, pace).select(*ARRIVAL_ORDER, *DELIVERY_TEXT)
     warehouse = tables.warehouse(target, [DELIVERIES], [DELIVERY_CHANGES])
-    sent = tables.stream(ORDER_LINES, pace.files_per_step).select(*ARRIVAL_ORDER, *DELIVERY_TEXT)
     write_stream(DELIVERY_CHANGES.name, sent, warehouse, write, pace)
     return warehouse.read(DELIVERY_CHANGES)
 

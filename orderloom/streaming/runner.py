@@ -24,6 +24,7 @@ class Pace:
 
     every: an interval such as '5 minutes'; the stream then keeps running until it is stopped.
     files_per_step: take at most this many files into a micro-batch, leaving the rest to the next.
+        The streams that judge whole batches refuse it.
     """
 
     every: str | None = None

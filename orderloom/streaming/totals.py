@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.keys import key
 from orderloom.functions.rules import has_wrong_total, is_complete
 from orderloom.model import ORDER_LINES, PRODUCTS, Table
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.plans.batches import in_batches
 from orderloom.plans.products import catalogue
 from orderloom.sources.tables import Tables
@@ -65,7 +66,8 @@ def _add_quality_counts(run: Run, arrived: DataFrame) -> None:
     with Staging(arrived.sparkSession) as staging:
         lines = staging.write(arrived, "lines")
         days = [day for (day,) in lines.select("load_date").distinct().collect()]
-        seen = run.before.read(SEEN_NUMBERS).where(in_batches(days))
+        earlier = run.before.read(SEEN_NUMBERS).where(in_batches(days))
+        seen = narrowed_to(earlier, lines, list(SEEN_NUMBERS.columns))
         numbers = lines.select(*SEEN_NUMBERS.columns).dropna().distinct()
         firsts = run.append(SEEN_NUMBERS, numbers.join(seen, numbers.columns, "left_anti"))
         gains = lines.groupBy("load_date").agg(

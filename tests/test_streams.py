@@ -12,13 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.jobs import equivalent_sql
-from orderloom.model import CSV_LINES, ORDER_LINES, STAR_TABLES, Table
+from orderloom.model import CSV_LINES, DELIVERIES, ORDER_LINES, STAR_TABLES, Table
 from orderloom.sources.tables import Tables
 from orderloom.storage.warehouse import Run, Warehouse
 from orderloom.streaming import loads, totals
 from orderloom.streaming.runner import Pace, write_stream
 from tests.helpers import arrow_table, as_tuples, assert_matches_sql, read_table
-from tests.made_up import JAN, lines_of, order
+from tests.made_up import FEB, JAN, lines_of, order
 from tests.plain_load import after_accepted_batches, batches_of
 
 
@@ -61,6 +61,11 @@ def land(folder, table, rows):
     draft.rename(landing / f"{number}.parquet")
 
 
+def land_over(files, folder, table, rows):
+    for first in range(files):
+        land(folder, table, rows[first::files])
+
+
 def forget_last_step(target):
     """Leave the checkpoint as after a crash just before Spark recorded the step as done."""
     (commits,) = Path(target).glob("_streams/*/commits")
@@ -80,12 +85,14 @@ def after_interruptions(spark, awkward_dir, tmp_path_factory):
         first, *others = split(read_table(awkward_dir, table))
         target = str(folder / "target")
 
-        land(folder, table, first)
+        # Whole batches are each dealt over three files, and no step may take only some of them.
+        files, pace = (3, Pace()) if split is whole_batches else (1, Pace(files_per_step=1))
+        land_over(files, folder, table, first)
         job(spark, str(folder), target)
         forget_last_step(target)
         for rows in others:
-            land(folder, table, rows)
-        job(spark, str(folder), target, Pace(files_per_step=1))
+            land_over(files, folder, table, rows)
+        job(spark, str(folder), target, pace)
         return job(spark, str(folder), target), Warehouse(spark, target)
 
     with ThreadPoolExecutor(len(STREAMS)) as pool:
@@ -103,6 +110,22 @@ def test_the_streamed_star_equals_one_loaded_batch_by_batch(after_interruptions,
     after_accepted_batches(awkward_dir).assert_equals(warehouse)
 
 
+@pytest.mark.parametrize("job", [loads.stream_ingest_orders, loads.stream_delivery_history])
+def test_a_batch_in_several_files_is_judged_and_merged_whole(spark, tmp_path, warehouse, job):
+    annex = {"delivery_address": "9 Quay", "delivery_postcode": "ZZ9"}
+    two_sites = [order("A"), order("B", **annex), order("C")]
+    land_over(3, tmp_path, ORDER_LINES, lines_of({JAN: two_sites}))
+    if job is loads.stream_ingest_orders:
+        land_over(3, tmp_path, ORDER_LINES, lines_of({FEB: map(order, ["D", "E", "D"])}))
+
+    with pytest.raises(ValueError, match="cut a batch in two"):
+        job(spark, str(tmp_path), warehouse.root, Pace(files_per_step=1))
+    assert warehouse.latest_version() == 0
+
+    assert set(as_tuples(job(spark, str(tmp_path), warehouse.root), "load_date")) == {(JAN,)}
+    assert as_tuples(warehouse.read(DELIVERIES), "most_recent") == [(1,), (1,)]
+
+
 def test_lines_may_land_in_a_folder_per_day(spark, awkward_dir, tmp_path):
     lines = Tables(spark, awkward_dir).read(ORDER_LINES)
     lines.write.partitionBy("load_date").parquet(str(tmp_path / "order_lines.parquet"))
