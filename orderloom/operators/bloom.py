@@ -7,6 +7,7 @@ an aggregate by block and probing is a join on it.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,8 +26,10 @@ class BloomFilter:
     block_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> BloomFilter:
-        block_count = math.ceil(max(rows.count(), 1) * BITS_PER_KEY / (64 * len(WORDS)))
+    def of(cls, rows: DataFrame, keys: Sequence[str], distinct: int | None = None) -> BloomFilter:
+        """Sized for `distinct` keys, by default for as many as there are rows."""
+        distinct = rows.count() if distinct is None else distinct
+        block_count = math.ceil(max(distinct, 1) * BITS_PER_KEY / (64 * len(WORDS)))
         words = [F.expr(f"bit_or({mask}) AS {word}") for word, mask in _masks().items()]
         return cls(_placed(rows, keys, block_count).groupBy("block").agg(*words), block_count)
 

@@ -6,17 +6,15 @@ side here is usually an aggregate on the join key, which rules that out, so hot
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.sizes import fits_broadcast, reads_little, shuffle_partitions
+from orderloom.operators.key_profile import KeyProfile
+from orderloom.operators.sizes import fits_broadcast, reads_little
 from orderloom.session import small_table
 
-SAMPLE_FRACTION = 0.01
-
 
 def lookup(
     rows: DataFrame,
@@ -24,19 +22,20 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     *,
-    skew_like: DataFrame | None = None,
+    skew_like: DataFrame | KeyProfile | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row per key; `how` is 'left' or 'inner'.
 
     If one side is within the session's broadcast threshold this is a plain join. Beyond it, a
     sample finds the keys that would overfill a shuffle partition. Their rows are dealt out over as
     many salts as they need, and only their table rows are repeated. The sample decides where rows
-    are joined, never which. `skew_like` is a frame with the same keys that is cheaper to sample.
+    are joined, never which. `skew_like` is a frame with the same keys that is cheaper to sample,
+    or its profile if several joins share it.
     """
     keys = list(keys)
-    sampled = rows if skew_like is None else skew_like
-    is_small = reads_little(sampled) or fits_broadcast(table)
-    hot = {} if is_small else _salts_by_key_hash(sampled, keys)
+    profile = KeyProfile.of(rows if skew_like is None else skew_like, keys)
+    is_small = reads_little(profile.rows) or fits_broadcast(table)
+    hot = {} if is_small else profile.salts(keys)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -52,17 +51,3 @@ def lookup(
         *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _salts_by_key_hash(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """How many salts bring each hot key down to half a partition.
-
-    A key is hot if it fills more than that, so there are at most two hot keys for each partition.
-    """
-    halves = 2 * shuffle_partitions(rows)
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    with_total = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-    counts = dict(with_total.orderBy(F.desc("count"), "hash").take(halves + 1))
-    total = counts.pop(None, 0)
-    salts = {key_hash: math.ceil(count * halves / total) for key_hash, count in counts.items()}
-    return {key_hash: needed for key_hash, needed in salts.items() if needed > 1}

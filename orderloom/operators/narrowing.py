@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.bloom import BloomFilter
+from orderloom.operators.key_profile import KeyProfile
 from orderloom.operators.lookup import lookup
 from orderloom.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
 
@@ -18,21 +19,24 @@ MIN_GAIN = 4
 UNPACKED_PER_BYTE = 10
 
 
-def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed_to(stored: DataFrame, batch: DataFrame | KeyProfile, keys: Sequence[str]) -> DataFrame:
     """At least the stored rows whose keys the batch has, as input to an exact join on these keys.
 
     The batch's keys are broadcast if they are few enough, or else a Bloom filter of them, so that
     nearly all other rows are dropped in the scan. With the default threshold that covers batches of
-    up to 50 million rows. Beyond that, all stored rows are returned.
+    up to 50 million distinct keys. Beyond that, all stored rows are returned.
     """
-    asked, held = batch.select(*keys), stored.select(*keys)
+    profile, threshold = KeyProfile.of(batch, keys), broadcast_threshold(stored)
+    if threshold <= 0:
+        return stored
+    asked, held = profile.rows.select(*keys), stored.select(*keys)
     if fits_broadcast(held) or estimated_bytes(held) < MIN_GAIN * estimated_bytes(asked):
         return stored
     if fits_broadcast(asked):
         return stored.join(F.broadcast(asked), list(keys), "left_semi")
 
-    summary = BloomFilter.of(asked, keys)
-    if summary.size_in_bytes > UNPACKED_PER_BYTE * broadcast_threshold(stored):
+    summary = BloomFilter.of(asked, keys, profile.distinct(keys))
+    if summary.size_in_bytes > UNPACKED_PER_BYTE * threshold:
         return stored
     everywhere = BloomFilter(F.broadcast(summary.blocks), summary.block_count)
     return everywhere.screen(stored, keys, "_maybe").where("_maybe").drop("_maybe")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from orderloom.model import DELIVERIES, FACTS, PAYMENTS, PRODUCTS
+from orderloom.operators.key_profile import KeyProfile
 from orderloom.operators.lookup import lookup
 from orderloom.sources.tables import Tables
 from orderloom.storage.warehouse import Snapshot
@@ -28,9 +29,10 @@ def facts_with(
     address text is carried through no further shuffle.
     """
     facts = star.read(FACTS) if facts is None else facts
-    joined = facts
-    for dimension, columns in [(PAYMENTS, payment), (PRODUCTS, product), (DELIVERIES, delivery)]:
-        if columns:
-            rows = star.read(dimension).select(dimension.id_column, *columns)
-            joined = lookup(joined, rows, [dimension.id_column], how, skew_like=facts)
+    offered = [(PAYMENTS, payment), (PRODUCTS, product), (DELIVERIES, delivery)]
+    wanted = [(dimension, columns) for dimension, columns in offered if columns]
+    joined, profile = facts, KeyProfile(facts, *([d.id_column] for d, _ in wanted))
+    for dimension, columns in wanted:
+        rows = star.read(dimension).select(dimension.id_column, *columns)
+        joined = lookup(joined, rows, [dimension.id_column], how, skew_like=profile)
     return joined
