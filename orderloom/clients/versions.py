@@ -54,29 +54,13 @@ def _valid_on(day: str) -> str:
     return f"(valid_from <= {day} AND (valid_to IS NULL OR valid_to > {day}))"
 
 
-def _newest_valid_versions(deliveries: DataFrame) -> DataFrame:
-    """Per client and `day` when a version begins or ends, its `newest_valid_id` from then on.
-
-    Sites with the same dates are merged first, so the calendar bounds the work for any one client,
-    however many sites it has.
-    """
-    spans = (
-        deliveries.dropna(subset=["valid_from"])
-        .groupBy(key("client_key"), "valid_from", "valid_to")
-        .agg(F.max("delivery_id").alias("delivery_id"))
-    )
-    turning_days = (
-        spans.selectExpr("client_key", "explode(array(valid_from, valid_to)) AS day")
-        .groupBy("client_key")
-        .agg(F.collect_set("day").alias("days"))
+def _newest_valid_versions(deliveries: DataFrame, staging: Staging) -> DataFrame:
+    """Per client and day when a version begins or ends, its `newest_valid_id` from then on."""
+    spans = with_keys(deliveries, "client_key").selectExpr(
+        "client_key", "valid_from AS start", "valid_to AS end", "(valid_from, delivery_id) AS rank"
     )
-    newest_valid = f"max(if({_valid_on('day')}, struct(valid_from, delivery_id), NULL))"
-    return (
-        lookup(spans, turning_days, ["client_key"], "inner")
-        .selectExpr("*", "explode(days) AS day")
-        .where(f"{_valid_on('day')} OR day = valid_to")
-        .groupBy("client_key", "day")
-        .agg(F.expr(f"{newest_valid}.delivery_id AS newest_valid_id"))
+    return greatest_in_force(spans, ["client_key"], "rank", staging).selectExpr(
+        "client_key", "day AS payment_date", "rank.delivery_id AS newest_valid_id"
     )
 
 
@@ -97,15 +81,15 @@ def delivery_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # These only show which clients are hot, at a tenth of the cost of joining all facts twice.
     some_facts = facts_with(tables, delivery=own_row, facts=tables.read(FACTS).sample(0.1, seed=1))
-    changes = _newest_valid_versions(tables.read(DELIVERIES))
-    found = lookup_as_of(
-        facts,
-        changes.withColumnRenamed("day", "payment_date"),
-        keys=["client_key"],
-        day="payment_date",
-        value="newest_valid_id",
-        skew_like=some_facts,
-    )
+    with Staging(spark) as staging:
+        found = lookup_as_of(
+            facts,
+            _newest_valid_versions(tables.read(DELIVERIES), staging),
+            keys=["client_key"],
+            day="payment_date",
+            value="newest_valid_id",
+            skew_like=some_facts,
+        )
     return found.selectExpr(
         "order_number",
         "delivery_id",

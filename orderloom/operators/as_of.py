@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.lookup import lookup
-from orderloom.storage.staging import keep
+from orderloom.storage.staging import Staging, keep
 
 
 def lookup_as_of(
@@ -40,3 +40,45 @@ def lookup_as_of(
         has_happened = F.get("_timeline", further)[day] <= F.col(day)
         found = found.withColumn("_index", F.when(has_happened, further).otherwise(F.col("_index")))
     return found.select(*rows.columns, F.get("_timeline", "_index")[value].alias(value))
+
+
+def greatest_in_force(
+    spans: DataFrame, keys: Sequence[str], value: str, staging: Staging
+) -> DataFrame:
+    """Per key and `day` when a span begins or ends, the greatest `value` in force from then on.
+
+    A span lasts from `start` up to `end`, or for ever if that is null. A key's n such days are
+    numbered, and each span is cut into aligned blocks of 1, 2, 4 and more of them. So spans and
+    days both become about log n rows, which meet in an equi-join, and are never paired.
+    """
+    lasting = spans.where("start < end OR (start IS NOT NULL AND end IS NULL)")
+    merged = lasting.groupBy(*keys, "start", "end").agg(F.max(value).alias(value))
+    turns = lasting.select(*keys, F.explode(F.array_compact(F.array("start", "end"))).alias("day"))
+    # The calendar bounds this window.
+    of_key = Window.partitionBy(*keys)
+    numbered = turns.distinct().withColumns(
+        {"turn": F.row_number().over(of_key.orderBy("day")) - 1, "turns": F.count("*").over(of_key)}
+    )
+    days = staging.write(numbered, "turning-days")
+
+    ranges = merged.join(days.toDF(*keys, "start", "first", "turns"), [*keys, "start"]).join(
+        days.selectExpr(*keys, "day AS end", "turn AS beyond"), [*keys, "end"], "left"
+    )
+    level = "explode(sequence(0, length(bin(turns)) - 1)) AS level"
+    blocks = (
+        ranges.selectExpr("*", level)
+        .selectExpr(
+            "*",
+            "shiftright(first - 1, level) + 1 AS low",
+            "shiftright(coalesce(beyond, turns), level) AS high",
+        )
+        .where("low < high")
+        # Of the blocks within a span, all but these two are halves of a larger one within it.
+        .selectExpr("*", "stack(2, low % 2, bigint(low), int(high % 2), high - 1) AS (odd, block)")
+        .where("odd = 1")
+        .groupBy(*keys, "level", "block")
+        .agg(F.max(value).alias(value))
+    )
+    asked = days.selectExpr("*", level).selectExpr("*", "bigint(shiftright(turn, level)) AS block")
+    found = asked.join(blocks, [*keys, "level", "block"], "left")
+    return found.groupBy(*keys, "day").agg(F.max(value).alias(value))

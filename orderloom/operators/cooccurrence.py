@@ -8,29 +8,34 @@ thus never expanded into its pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.lookup import lookup
 from orderloom.operators.picking import top_per_key
 from orderloom.operators.sizes import shuffle_partitions
-from orderloom.storage.staging import keep
+from orderloom.storage.staging import Staging
 
 TILE_SIZE = 256
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def frequent_pairs(
+    items: DataFrame, min_baskets: int, staging: Staging, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """The pairs `item_a` < `item_b` with a `basket_count` of at least `min_baskets`.
 
-    `items` has one row per `basket` and `item`, and is read more than once. No more than about
-    `tile_size` items of a basket are ever gathered in one place.
+    `items` has one row per `basket` and `item`, and is read more than once. An item that is in too
+    few baskets is dropped before any pair is made. No more than about `tile_size` items of a basket
+    are ever gathered in one place.
     """
+    common = items.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    items = staging.write(lookup(items, common, ["item"], "inner"), "common-items")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large = keep(sizes.where(F.col("size") > tile_size), "large-baskets")
+    large = staging.write(sizes.where(F.col("size") > tile_size), "large-baskets")
     sized = lookup(items, large, ["basket"])
     in_small, in_large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
-    gathered = in_small.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    gathered = _spread(in_small, "basket").groupBy("basket").agg(_gathered())
     meetings = _pairs(gathered.withColumn("others", F.col("items")))
 
     if large.isEmpty():
@@ -38,13 +43,22 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZ
     else:
         largest_first = [F.desc("size"), "basket"]
         held_back = top_per_key(in_large, ["item"], largest_first, min_baskets - 1, "turn")
-        held_back = keep(held_back.select("basket", "item"), "held-back")
+        held_back = staging.write(held_back.select("basket", "item"), "held-back")
         remaining = in_large.join(held_back, ["basket", "item"], "left_anti")
         meetings = meetings.union(_pairs(_tiles(remaining, tile_size)))
-        counts = _add_held_back(keep(_count(meetings), "pairs"), held_back, in_large)
+        counts = _add_held_back(staging.write(_count(meetings), "pairs"), held_back, in_large)
     return counts.where(F.col("basket_count") >= min_baskets)
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows that are about to multiply are few in bytes, and would be merged into one task."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def _gathered() -> Column:
+    return F.collect_list("item").alias("items")
+
+
 def _pairs(tiles: DataFrame) -> DataFrame:
     return (
         tiles.selectExpr("explode(items) AS item_a", "others")
@@ -59,10 +73,15 @@ def _count(meetings: DataFrame) -> DataFrame:
 
 def _tiles(items: DataFrame, tile_size: int) -> DataFrame:
     """Cut each basket into strips, and deal the pairs of strips out over all tasks."""
-    strip = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size)).alias("strip")
-    strips = items.groupBy("basket", strip).agg(F.collect_list("item").alias("items"))
-    tiles = strips.join(strips.toDF("basket", "other_strip", "others"), "basket")
-    return tiles.repartition(shuffle_partitions(items), "basket", "strip", "other_strip")
+    count = F.ceil(F.col("size") / tile_size)
+    strip = F.pmod(F.xxhash64("item"), count).alias("strip")
+    strips = items.groupBy("basket", "size", strip).agg(_gathered())
+    copies = strips.select(
+        "basket", "strip", F.explode(F.sequence(F.lit(0), count - 1)).alias("other_strip"), "items"
+    )
+    tile = ["basket", "strip", "other_strip"]
+    mirrored = copies.toDF("basket", "other_strip", "strip", "others")
+    return _spread(copies, *tile).join(_spread(mirrored, *tile), tile)
 
 
 def _add_held_back(counts: DataFrame, held_back: DataFrame, in_large: DataFrame) -> DataFrame:

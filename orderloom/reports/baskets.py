@@ -9,7 +9,7 @@ from orderloom.model import FACTS
 from orderloom.operators.cooccurrence import frequent_pairs
 from orderloom.operators.lookup import lookup
 from orderloom.sources.tables import Tables
-from orderloom.storage.staging import keep
+from orderloom.storage.staging import Staging, keep
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
@@ -17,9 +17,14 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: in
 
     `lift` is how many times more often they meet than they would by chance.
     """
-    facts = Tables(spark, data_dir).read(FACTS)
-    items = keep(facts.selectExpr("payment_id AS basket", "product_id AS item").distinct(), "items")
-    pairs = keep(frequent_pairs(items, min_baskets), "frequent-pairs")
+    sold = Tables(spark, data_dir).read(FACTS).selectExpr("payment_id basket", "product_id item")
+    with Staging(spark) as staging:
+        items = staging.write(sold.distinct(), "items")
+        pairs = staging.write(frequent_pairs(items, min_baskets, staging), "frequent-pairs")
+        return keep(_with_lift(pairs, items), "bought-together")
+
+
+def _with_lift(pairs: DataFrame, items: DataFrame) -> DataFrame:
     popularity = items.groupBy("item").count()
     described = pairs
     for item in ("item_a", "item_b"):

@@ -107,3 +107,17 @@ def largest_share(result):
 
 def staged_folders(shared_dir):
     return sorted(path.name for path in shared_dir.glob("staging-*"))
+
+
+def most_rows_in_a_step(result):
+    """Run a query, and give the largest number of rows that any of its operators put out."""
+
+    def counts(step):
+        metric = step.metrics().get("numOutputRows")
+        yield metric.get().value() if metric.isDefined() else 0
+        below = [step.children().apply(n) for n in range(step.children().size())]
+        for child in [step.plan()] if "QueryStage" in step.nodeName() else below:
+            yield from counts(child)
+
+    result.collect()
+    return max(counts(result._jdf.queryExecution().executedPlan().executedPlan()))

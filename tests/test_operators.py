@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.as_of import lookup_as_of
+from orderloom.operators.as_of import greatest_in_force, lookup_as_of
 from orderloom.operators.bloom import BloomFilter
 from orderloom.operators.cooccurrence import frequent_pairs
 from orderloom.operators.graphs import connected_components, follow_pointers
@@ -20,7 +20,13 @@ from orderloom.operators.picking import first_unseen, top_per_key
 from orderloom.operators.similarity import near_pairs
 from orderloom.operators.successors import next_unlike
 from orderloom.session import small_table
-from tests.helpers import as_tuples, assert_same_rows, final_plan, largest_share
+from tests.helpers import (
+    as_tuples,
+    assert_same_rows,
+    final_plan,
+    largest_share,
+    most_rows_in_a_step,
+)
 
 
 def rows_with_hot_key(spark, hot):
@@ -223,7 +229,7 @@ def test_next_unlike_equals_a_search_of_all_rows(spark, staging, ids):
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_size"), [(1, 4), (3, 4), (3, 256)])
-def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets, tile_size):
+def test_frequent_pairs_equal_a_count_of_all_pairs(spark, staging, min_baskets, tile_size):
     draw = random.Random(4)
     sizes = [40, 35, 30, 12, *(draw.randrange(1, 7) for _ in range(80))]
     baskets = [sorted(draw.sample(range(40), size)) for size in sizes]
@@ -232,13 +238,37 @@ def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets, tile_size
 
     rows = small_table(spark, items, "basket int, item int")
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-    assert_same_rows(frequent_pairs(rows, min_baskets, tile_size).collect(), expected)
+    assert_same_rows(frequent_pairs(rows, min_baskets, staging, tile_size).collect(), expected)
 
 
-def test_a_huge_basket_is_not_expanded_into_its_pairs(spark):
+def test_a_huge_basket_is_not_expanded_into_its_pairs(spark, staging):
     huge = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     small = small_table(spark, [(1, 5), (1, 6), (2, 5), (2, 6)], "basket bigint, item bigint")
-    assert as_tuples(frequent_pairs(huge.union(small), 3)) == [(5, 6, 3)]
+    assert as_tuples(frequent_pairs(huge.union(small), 3, staging)) == [(5, 6, 3)]
+
+
+def test_items_that_are_sold_once_make_no_pairs(spark, staging):
+    items = spark.range(50_000).selectExpr("id DIV 250 AS basket", "if(id % 250 < 2, id % 2, id) item")
+    pairs = frequent_pairs(items, 3, staging)
+    assert most_rows_in_a_step(pairs) <= 200 * 2 * 2
+    assert as_tuples(pairs) == [(0, 1, 200)]
+
+
+def test_a_key_with_daily_spans_is_not_expanded_to_spans_times_days(spark, staging):
+    draw = random.Random(0)
+    spans = [("chain", *sorted(draw.sample(range(1080), 2)), n) for n in range(40_000)]
+    spans += [("a", 1, 3, 7), ("a", 2, 2, 9), ("a", 9, 4, 9), ("a", None, 8, 9), ("a", 5, None, 1)]
+    rows = small_table(spark, spans, "key string, start int, end int, value int")
+
+    found = greatest_in_force(rows, ["key"], "value", staging)
+
+    assert most_rows_in_a_step(found) <= 2 * len(spans) * (1080).bit_length()
+    greatest_first = spans[39_999::-1]
+    in_force = [
+        ("chain", day, next((n for _, start, end, n in greatest_first if start <= day < end), None))
+        for day in range(1080)
+    ]
+    assert as_tuples(found) == [("a", 1, 7), ("a", 3, None), ("a", 5, 1), *in_force]
 
 
 def test_bloom_filter_knows_every_key_and_few_strangers(spark):
