@@ -1,23 +1,28 @@
 """Exports for other tools.
 
-Each export is written to a new folder and then published in place of the last one. A tool that is
-still reading the old export is not disturbed, and a failed export replaces nothing.
+An export is always found in the same place, `<target>/<name>`. It is written elsewhere and moved
+there once it is complete, so a failed export replaces nothing. The one before it is moved aside,
+not removed, and the `unused` command lists it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.model import AMOUNT_COLUMNS, DELIVERIES, DELIVERY_TEXT
 from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
+from orderloom.storage.folders import Folder
 from orderloom.storage.warehouse import Warehouse
 
 CURRENT_DELIVERIES = "current_deliveries"
 FLAT_STAR = "flat_star"
+# Readers skip names that start with an underscore.
+_MARK, _SET_ASIDE = "_EXPORT", "_exports"
 
 # RFC 4180 with text kept as it is: null is an empty field, and empty text a pair of quotes.
 CSV_DIALECT = {
@@ -31,21 +36,27 @@ CSV_DIALECT = {
 CSV_ROWS_PER_FILE = 1_000_000
 
 
-def publish_export(location: Warehouse, name: str, writer: DataFrameWriter) -> str:
-    """Write an export, make it the current one of that name, and return its folder."""
+def publish_export(location: Warehouse, name: str, write: Callable[[str], None]) -> str:
+    """Let `write` fill a new folder, put that in place of the last export, and return its path."""
+    root = Folder(location.spark, location.root)
+    if root.has(name) and not root.has(f"{name}/{_MARK}"):
+        raise ValueError(f"{root.uri}/{name} is in the way, and is not an earlier export")
     with location.begin() as run:
-        folder = run.new_folder(name)
-        writer.save(f"{location.root}/{folder}")
-        run.commit({f"export {name}": folder})
+        draft = run.new_folder(_SET_ASIDE)
+        write(f"{root.uri}/{draft}")
+        root.publish_text(f"{draft}/{_MARK}", "")
+        run.commit({f"export {name}": run.before.version + 1})
+        if root.has(name):
+            root.move(name, run.new_folder(_SET_ASIDE))
+        root.move(draft, name)
     return current_export(location, name)
 
 
 def current_export(location: Warehouse, name: str) -> str:
     """The folder that holds the newest complete export of that name."""
-    folder = location.snapshot().notes.get(f"export {name}")
-    if folder is None:
+    if not Folder(location.spark, location.root).has(f"{name}/{_MARK}"):
         raise ValueError(f"{location.root} has no export {name}")
-    return f"{location.root}/{folder}"
+    return f"{location.root}/{name}"
 
 
 def current_delivery_export(
@@ -57,7 +68,7 @@ def current_delivery_export(
     current = tables.read(DELIVERIES).where("most_recent = 1")
     rows = current.select("delivery_id", *DELIVERY_TEXT, since)
     writer = rows.write.format("csv").options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
-    folder = publish_export(tables.warehouse(target), CURRENT_DELIVERIES, writer)
+    folder = publish_export(tables.warehouse(target), CURRENT_DELIVERIES, writer.save)
     return spark.read.options(**CSV_DIALECT).csv(
         folder,
         schema=rows.schema,
@@ -83,5 +94,5 @@ def star_flat_export(spark: SparkSession, data_dir: str, target: str | None = No
     )
     # Rebalancing gathers a small month into one file and splits a large one over many tasks.
     writer = rows.hint("rebalance", "payment_month").write.partitionBy("payment_month")
-    folder = publish_export(tables.warehouse(target), FLAT_STAR, writer.format("parquet"))
+    folder = publish_export(tables.warehouse(target), FLAT_STAR, writer.parquet)
     return spark.read.schema(rows.schema).parquet(folder)

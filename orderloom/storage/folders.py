@@ -60,6 +60,11 @@ class Folder:
             self._files.delete(draft, False)
         return published
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a subfolder. Nothing is ever moved over or into something else."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.uri}")
+
     def new_subfolder(self, prefix: str) -> str:
         """Pick the name of a subfolder that nothing else uses."""
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -68,7 +68,6 @@ def unused_folders(warehouse: Warehouse, keep_versions: int) -> list[str]:
     for version in range(max(latest - keep_versions, 0) + 1, latest + 1):
         kept = warehouse.snapshot(version)
         needed.update(part.path for table in kept.tables.values() for part in kept.locate(table))
-        needed.update(f"{kept.root}/{noted}" for noted in kept.notes.values())
 
     root = Folder(warehouse.spark, warehouse.root)
     finished = [

@@ -2,19 +2,21 @@
 
 import csv
 import random
+import shutil
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.conversion import convert
-from orderloom.model import CSV_LINES, DELIVERIES, DELIVERY_TEXT, FACTS, ORDER_COLUMNS
+from orderloom.model import CSV_LINES, DELIVERIES, DELIVERY_TEXT, FACTS, ORDER_COLUMNS, PAYMENTS
 from orderloom.plans.files import load_csv_exports
 from orderloom.reports.exports import (
     CURRENT_DELIVERIES,
     FLAT_STAR,
     current_delivery_export,
     current_export,
+    publish_export,
     star_flat_export,
 )
 from orderloom.session import small_table
@@ -26,6 +28,7 @@ from orderloom.sources.csv_exports import (
     parse_records,
     read_csv_exports,
 )
+from orderloom.upkeep.housekeeping import unused_folders
 from tests.helpers import as_tuples, frame, local_path, read_table, write_table
 from tests.made_up import JAN, csv_lines, csv_record, order
 
@@ -120,14 +123,37 @@ def test_exported_addresses_read_back_unchanged_in_spark_and_elsewhere(spark, tm
         assert [row["client_name"] for row in csv.DictReader(export)] == ["", *texts[1:]]
 
 
-def test_exporting_again_replaces_the_month_folders(spark, awkward_dir, warehouse):
-    star_flat_export(spark, awkward_dir, warehouse.root)
-    earlier = current_export(warehouse, FLAT_STAR)
-    rows = star_flat_export(spark, awkward_dir, warehouse.root).collect()
-    later = current_export(warehouse, FLAT_STAR)
-
-    assert later != earlier
-    assert len(rows) == len(read_table(awkward_dir, FACTS))
-    folders = {path.name for path in local_path(later).iterdir() if path.is_dir()}
-    assert folders == {f"payment_month={row.payment_month}" for row in rows}
-    assert "payment_month=unknown" in folders
+def test_exporting_again_replaces_the_month_folders(spark, awkward_dir, tmp_path, warehouse):
+    earlier = {row.payment_month for row in star_flat_export(spark, awkward_dir, warehouse.root).collect()}
+    own_file = tmp_path / "warehouse" / "notes.txt"
+    own_file.write_text("left here by the caller")
+    changed = shutil.copytree(awkward_dir, tmp_path / "changed")
+    payments = read_table(changed, PAYMENTS)
+    write_table(changed, PAYMENTS, [p for p in payments if p["payment_date"] != date(2023, 6, 1)])
+
+    star_flat_export(spark, str(changed), warehouse.root)
+
+    export = tmp_path / "warehouse" / FLAT_STAR
+    all_files = spark.read.parquet(str(export), recursiveFileLookup=True)
+    assert all_files.count() == len(read_table(awkward_dir, FACTS))
+    months = {path.name.removeprefix("payment_month=") for path in export.iterdir() if path.is_dir()}
+    assert (earlier ^ months, "unknown" in months) == ({"2023-06"}, True)
+    assert own_file.exists()
+    (set_aside,) = unused_folders(warehouse, keep_versions=1)
+    assert (local_path(set_aside) / "payment_month=2023-06").is_dir()
+
+
+def test_a_csv_export_takes_the_place_of_the_last_and_a_failed_one_does_not(spark, tmp_path, warehouse):
+    for row_id in (1, 2):
+        folder = write_table(tmp_path, DELIVERIES, [{"delivery_id": row_id, "most_recent": 1}])
+        current_delivery_export(spark, folder, warehouse.root)
+    with pytest.raises(ZeroDivisionError):
+        publish_export(warehouse, CURRENT_DELIVERIES, lambda _folder: 1 / 0)
+    exported = spark.read.csv(f"{warehouse.root}/{CURRENT_DELIVERIES}", header=True)
+    assert as_tuples(exported, "delivery_id") == [("2",)]
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, awkward_dir, tmp_path):
+    (tmp_path / CURRENT_DELIVERIES).mkdir()
+    with pytest.raises(ValueError, match="in the way"):
+        current_delivery_export(spark, awkward_dir, str(tmp_path))
