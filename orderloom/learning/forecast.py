@@ -14,7 +14,7 @@ from orderloom.functions.keys import key
 from orderloom.reports.revenue import payment_month
 from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
-from orderloom.storage.staging import keep
+from orderloom.storage.staging import Staging, keep
 
 # A type on this many bills trusts its own pattern as much as that of the whole business.
 BILLS_FOR_HALF_TRUST = 15_000
@@ -44,23 +44,10 @@ def demand_forecast(
         .groupBy("type_key", "month")
         .agg(F.sum("product_quantity").alias("sold"), F.count_distinct("payment_id").alias("bills"))
     )
-    sold = keep(sold, "monthly-demand")
-    months = (
-        sold.where(is_training)
-        .groupBy("type_key")
-        .agg(
-            (F.sum("bills") / (F.sum("bills") + BILLS_FOR_HALF_TRUST)).alias("trust"),
-            (F.sum("sold") / training_months).alias("baseline"),
-        )
-        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(last_month))))
-        .join(sold, ["type_key", "month"], "left")
-        .fillna(0, ["sold", "bills"])
-    )
-    # The whole business is one more series, the one without a type.
-    business = months.groupBy("month").agg(F.sum("bills").alias("sold"))
-    series = months.unionByName(business, allowMissingColumns=True)
-    ahead = _project(series, F.when(is_training, F.col("sold"))).where(~is_training)
-    ahead = keep(ahead, "projections")
+    with Staging(spark) as staging:
+        series = _full_series(staging.write(sold, "monthly-demand"), training_months, last_month)
+        ahead = _project(series, F.when(is_training, F.col("sold"))).where(~is_training)
+        ahead = keep(ahead, "projections")
     against_usual = F.coalesce(F.try_divide("projected", "mean"), F.lit(1.0))
     pattern = ahead.where("type_key IS NULL").select("month", against_usual.alias("pattern"))
     blend = F.expr("trust * projected + (1 - trust) * mean * pattern")
@@ -77,6 +64,24 @@ def demand_forecast(
     )
 
 
+def _full_series(sold: DataFrame, training_months: int, last_month: int) -> DataFrame:
+    """Every month of each type that sold in the training span, with its `trust` and `baseline`."""
+    months = (
+        sold.where(F.col("month") < training_months)
+        .groupBy("type_key")
+        .agg(
+            (F.sum("bills") / (F.sum("bills") + BILLS_FOR_HALF_TRUST)).alias("trust"),
+            (F.sum("sold") / training_months).alias("baseline"),
+        )
+        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(last_month))))
+        .join(sold, ["type_key", "month"], "left")
+        .fillna(0, ["sold", "bills"])
+    )
+    # The whole business is one more series, the one without a type.
+    business = months.groupBy("month").agg(F.sum("bills").alias("sold"))
+    return months.unionByName(business, allowMissingColumns=True)
+
+
 def _project(series: DataFrame, known: Column) -> DataFrame:
     """Add the `mean` of each series' known months, and what it has `projected` for every month.
 

@@ -14,7 +14,7 @@ from orderloom.model import ORDER_LINES, PRODUCTS, Table
 from orderloom.operators.lookup import lookup
 from orderloom.operators.picking import first_per_key
 from orderloom.sources.tables import Tables
-from orderloom.storage.staging import keep
+from orderloom.storage.staging import Staging, keep
 
 SMOOTHING = 0.1
 
@@ -50,10 +50,10 @@ def _log(value: Column) -> Column:
     return (F.log(value) * 1e6).cast("bigint")
 
 
-def train(products: DataFrame) -> DataFrame:
+def train(products: DataFrame, staging: Staging) -> DataFrame:
     """The model for rows of `product_key`, `unit_price` and the label `type_key`."""
     counts = products.select("type_key", _feature()).groupBy("feature", "type_key").count()
-    counts = keep(counts, "feature-counts")
+    counts = staging.write(counts, "feature-counts")
     vocabulary = counts.agg(F.count_distinct("feature")).scalar()
     types = counts.groupBy("type_key").agg(
         _log(F.max("count")).alias("prior"), F.sum("count").alias("features")
@@ -96,8 +96,8 @@ def product_type_prediction(
     """
     tables = Tables(spark, data_dir)
     stored = tables.read(PRODUCTS).select(key("product_key"), key("type_key"), "unit_price")
-    with tables.warehouse(target).begin() as run:
-        model = run.replace(TYPE_MODEL, train(stored.dropna(subset=["type_key"])))
+    with Staging(spark) as staging, tables.warehouse(target).begin() as run:
+        model = run.replace(TYPE_MODEL, train(stored.dropna(subset=["type_key"]), staging))
         run.commit()
 
     sent = (

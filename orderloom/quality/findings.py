@@ -12,7 +12,7 @@ from orderloom.operators.lookup import lookup
 from orderloom.operators.medians import lower_median
 from orderloom.operators.narrowing import lookup_rare
 from orderloom.sources.tables import Tables
-from orderloom.storage.staging import keep
+from orderloom.storage.staging import Staging, keep
 
 OUTLIER_FACTOR = 4
 MIN_LINES_FOR_MEDIAN = 5
@@ -73,19 +73,19 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = lines.where("product_name IS NOT NULL AND unit_price > 0").select(
         "line_id", key("product_key"), "unit_price"
     )
-    histogram = keep(priced.groupBy("product_key", "unit_price").count(), "price-counts")
     # These cut the 63 bits of a positive double in three, so no step sorts over a few million rows.
     bands = [F.floor(F.log2("unit_price") * 2**bits) for bits in (10, 30)]
-    medians = lower_median(histogram, ["product_key"], "unit_price", bands)
-    usual = medians.where(F.col("value_count") >= MIN_LINES_FOR_MEDIAN).select(
-        "product_key", F.col("median").alias("median_price")
-    )
+    with Staging(spark) as staging:
+        histogram = staging.write(priced.groupBy("product_key", "unit_price").count(), "prices")
+        medians = lower_median(histogram, ["product_key"], "unit_price", bands)
+        enough = medians.where(F.col("value_count") >= MIN_LINES_FOR_MEDIAN)
+        usual = keep(enough.selectExpr("product_key", "median AS median_price"), "median-prices")
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(
         price < median / OUTLIER_FACTOR, "low"
     )
     return (
-        lookup(priced, keep(usual, "median-prices"), ["product_key"], "inner")
+        lookup(priced, usual, ["product_key"], "inner")
         .select("line_id", "product_key", price, median, direction.alias("direction"))
         .dropna(subset=["direction"])
     )
