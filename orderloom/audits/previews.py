@@ -10,7 +10,7 @@ from orderloom.model import AMOUNT_COLUMNS, DELIVERIES, DIMENSIONS, FACTS, ORDER
 from orderloom.operators.lookup import lookup
 from orderloom.operators.narrowing import narrowed_to
 from orderloom.plans.batches import in_batches
-from orderloom.plans.facts import LOOKUP_KEYS, find_ids
+from orderloom.plans.facts import LOOKUP_KEYS, find_ids, profile_of
 from orderloom.quality.gate import accepted_days
 from orderloom.sources.tables import Tables
 
@@ -33,17 +33,17 @@ def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     lines = tables.read(ORDER_LINES).select("line_id", "order_number", *map(key, LOOKUP_KEYS))
-    found = lines.withColumn("join_rows", F.lit(1))
+    found, profile = lines.withColumn("join_rows", F.lit(1)), profile_of(lines)
     matches = F.count("*").alias("matches")
     for dimension in DIMENSIONS:
         found = (
-            find_ids(found, dimension, tables.read(dimension), "left", matches, all_lines=lines)
+            find_ids(found, dimension, tables.read(dimension), "left", matches, all_lines=profile)
             .withColumn("join_rows", F.expr("join_rows * coalesce(matches, 0)"))
             .drop("matches")
         )
-    facts = narrowed_to(tables.read(FACTS), lines, ["order_number"])
+    facts = narrowed_to(tables.read(FACTS), profile, ["order_number"])
     loaded = facts.selectExpr("order_number", "true AS loaded")
-    return lookup(found, loaded, ["order_number"], skew_like=lines).selectExpr(
+    return lookup(found, loaded, ["order_number"], skew_like=profile).selectExpr(
         "line_id", *FACTS.refers_to, "join_rows", "loaded IS NOT NULL AS already_loaded"
     )
 

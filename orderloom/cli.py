@@ -20,8 +20,8 @@ from orderloom.quality.gate import FAILURE_MESSAGE
 from orderloom.reports.adhoc import run_sql
 from orderloom.reports.exports import CURRENT_DELIVERIES, FLAT_STAR, current_export
 from orderloom.session import build_session
-from orderloom.sources.csv_exports import lines_of_files
-from orderloom.sources.workbooks import PASCAL_CASE_HEADERS, SNAKE_CASE_HEADERS, workbook_files
+from orderloom.sources.csv_exports import HEADER, lines_of_files
+from orderloom.sources.workbooks import EITHER_CASE_HEADERS, workbook_files
 from orderloom.storage.staging import Staging
 from orderloom.storage.warehouse import ConcurrentWriteError, Warehouse
 from orderloom.streaming.runner import Pace
@@ -55,24 +55,21 @@ def _ingest(given: Namespace) -> int:
 
 
 def _load_xlsx(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
-    headers = PASCAL_CASE_HEADERS if given.pascal_names else SNAKE_CASE_HEADERS
     with Staging(warehouse.spark) as staging:
         files = workbook_files(warehouse.spark, given.source, given.load_date, staging)
-        return load_workbooks(_not_empty(files), warehouse, options, headers)
+        return load_workbooks(_not_empty(files), warehouse, options, EITHER_CASE_HEADERS)
 
 
 def _load_csv(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
     with Staging(warehouse.spark) as staging:
         lines = _not_empty(lines_of_files(warehouse.spark, given.source, given.load_date, staging))
-        if given.pascal_names:
-            lines = lines.where(lines.raw_text != ",".join(PASCAL_CASE_HEADERS.values()))
-        return load_csv_exports(lines, warehouse, given.load_date, options)
+        records = lines.where(lines.raw_text != pascal_case(HEADER))
+        return load_csv_exports(records, warehouse, given.load_date, options)
 
 
 def _load_parquet(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
-    lines = warehouse.spark.read.parquet(given.source)
-    if given.pascal_names:
-        lines = lines.withColumnsRenamed({pascal_case(name): name for name in ORDER_LINES.columns})
+    own_names = {pascal_case(name): name for name in ORDER_LINES.columns}
+    lines = warehouse.spark.read.parquet(given.source).withColumnsRenamed(own_names)
     if given.quarantine:
         return load_with_quarantine(lines, warehouse, options)
     return sum(not batch.accepted for batch in ingest(lines, warehouse, options))
@@ -104,8 +101,11 @@ def _run(given: Namespace) -> None:
     if given.every or given.files_per_step:
         options["pace"] = Pace(given.every, given.files_per_step)
     options = {name: value for name, value in options.items() if value is not None}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    if unknown := options.keys() - parameters.keys():
         raise ValueError(f"{given.job} takes no {' or '.join(sorted(unknown))}")
+    if "target" in parameters and not given.target:
+        raise ValueError(f"{given.job} writes tables or files, so it needs a --target")
     _deliver(job(build_session(), given.data_dir, **options), given)
 
 
@@ -168,7 +168,7 @@ def _parser() -> ArgumentParser:
         default=datetime.now(UTC).date(),
         help="the day of an xlsx or csv batch (default: today in UTC)",
     )
-    argument("--pascal-names", action="store_true", help="the files say OrderNumber and so on")
+    argument("--pascal-names", action="store_true", help="not needed: either spelling is read")
     argument("--strict", action="store_true", help="keep delivery rows current while in use")
     argument(
         "--quarantine",
@@ -185,7 +185,7 @@ def _parser() -> ArgumentParser:
     argument = command("run", _run, has_result=True)
     argument("job", choices=JOBS, metavar="JOB")
     argument("data_dir")
-    argument("--target", help="where the job writes (default: a new place in the shared folder)")
+    argument("--target", help="the warehouse or export location, for a job that writes")
     argument("--batch-date", type=date.fromisoformat, help="for jobs that load one single batch")
     argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     argument("--files-per-step", type=int, help="the most files in one micro-batch of a stream")

@@ -34,6 +34,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """xxhash64 skips nulls, so without the flags a value could move to a null column unnoticed."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def digest_of(columns: Sequence[str]) -> Column:
-    """An aggregate that changes if any of a set of distinct rows does, but not with their order."""
-    return F.bit_xor(F.xxhash64(*columns)).alias("digest")
+    """An aggregate that changes with any row and with its number of copies, but not with order."""
+    total = F.sum(row_hash(columns).cast("decimal(20)"))
+    return F.pmod(total, F.lit(2**63 - 1)).cast("bigint").alias("digest")

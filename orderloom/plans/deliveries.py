@@ -21,6 +21,7 @@ from orderloom.operators.numbering import number_rows
 from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER, DEFAULT_BATCH_DATE, as_one_batch
 from orderloom.plans.expiry import with_expiry
+from orderloom.plans.run_log import loaded_days
 from orderloom.sources.tables import Tables
 from orderloom.storage.staging import Staging
 from orderloom.storage.warehouse import LOADED_ON, REPLACED_ON, Run, Warehouse
@@ -32,18 +33,24 @@ _ID_ORDER = [*PLACE_KEYS, "client_key"]
 
 
 def merge_deliveries(
-    stored: DataFrame, lines: DataFrame, staging: Staging, *, strict: bool = False
+    stored: DataFrame,
+    lines: DataFrame,
+    staging: Staging,
+    *,
+    strict: bool = False,
+    loaded_until: date | None = None,
 ) -> DataFrame:
-    """The dimension after the lines' batches, with every state that a row had on the way.
+    """The rows that were current or are added, in every state that the lines' batches give them.
 
-    `loaded_on` and `replaced_on` name the batches between which a state held; the final dimension
-    is the rows whose `replaced_on` is null.
+    `loaded_on` and `replaced_on` name the batches between which a state held; the final one has a
+    null `replaced_on`. `loaded_until` is the newest day that is loaded already. Should one of those
+    days come again, it does not expire the rows that it or a later day added.
     """
     keyed = with_keys(stored, *DELIVERY_KEYS)
     seen = staging.write(_sightings(lines), "sightings")
-    versions = (_strict_versions if strict else _standard_versions)(keyed, seen, staging)
-    closed_earlier = stored.where("most_recent != 1")
-    return _before_and_after(versions).unionByName(closed_earlier, allowMissingColumns=True)
+    if strict:
+        return _before_and_after(_strict_versions(keyed, seen, staging))
+    return _before_and_after(_standard_versions(keyed, seen, staging, loaded_until))
 
 
 def _sightings(lines: DataFrame) -> DataFrame:
@@ -53,12 +60,16 @@ def _sightings(lines: DataFrame) -> DataFrame:
     return first_per_key(keyed, [*_ID_ORDER, "load_date"], ["line_id"]).drop("line_id")
 
 
-def _standard_versions(stored: DataFrame, seen: DataFrame, staging: Staging) -> DataFrame:
+def _standard_versions(
+    stored: DataFrame, seen: DataFrame, staging: Staging, loaded_until: date | None
+) -> DataFrame:
     """The rows that are current at some time during the run, each with its `expires_on`."""
     known = narrowed_to(stored, seen, DELIVERY_KEYS).select(*DELIVERY_KEYS).distinct()
     added = _opened(first_unseen(seen, known, DELIVERY_KEYS, ["load_date"]), stored, staging)
     versions = added.unionByName(stored.where("most_recent = 1"), allowMissingColumns=True)
-    return with_expiry(versions, seen, since=LOADED_ON)
+    added_earlier = F.when(F.col("valid_from") <= F.lit(loaded_until), F.col("valid_from"))
+    dated = versions.withColumn("added_on", F.coalesce(LOADED_ON, added_earlier))
+    return with_expiry(dated, seen, since="added_on")
 
 
 def _strict_versions(stored: DataFrame, seen: DataFrame, staging: Staging) -> DataFrame:
@@ -110,10 +121,14 @@ def _before_and_after(versions: DataFrame) -> DataFrame:
 
 
 def write_deliveries(run: Run, lines: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Merge the lines' batches into the run's dimension, and return the rows as written."""
+    """Merge the lines' batches into the run's dimension, and return the rows as written.
+
+    Rows that were closed before are not written again.
+    """
+    stored, newest = run.before.read(DELIVERIES), max(loaded_days(run.before), default=None)
     with Staging(lines.sparkSession) as staging:
-        merged = merge_deliveries(run.before.read(DELIVERIES), lines, staging, strict=strict)
-        return run.replace(DELIVERIES, merged)
+        merged = merge_deliveries(stored, lines, staging, strict=strict, loaded_until=newest)
+        return run.replace_unless(DELIVERIES, merged, "most_recent != 1")
 
 
 def load_deliveries(warehouse: Warehouse, lines: DataFrame, *, strict: bool = False) -> DataFrame:

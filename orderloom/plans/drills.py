@@ -8,9 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.rules import row_hash
 from orderloom.model import ORDER_LINES, STAR_TABLES, Table
 from orderloom.plans.batches import DEFAULT_BATCH_DATE
-from orderloom.plans.change_feed import CHANGEABLE, differing_rows
 from orderloom.plans.ingest import LoadOptions, ingest, load_batches
 from orderloom.plans.star import complete_lines, load_star
 from orderloom.quality.gate import check_batches
@@ -82,10 +82,12 @@ def ingest_rerun(
 
 
 def _count_differences(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    if table.name in CHANGEABLE:
-        return differing_rows(before, after, table).selectExpr(
-            "count_if(change_kind = 'added') AS rows_added",
-            "count_if(change_kind != 'added') AS rows_changed",
-        )
-    gained = after.read(table).selectExpr("1 AS gain").union(before.read(table).selectExpr("-1"))
-    return gained.selectExpr("coalesce(sum(gain), 0) AS rows_added", "0L AS rows_changed")
+    """Rows are matched by id and compared in all columns. One that vanished counts as changed."""
+    old, new = (
+        version.read(table).select(table.id_column, row_hash(list(table.columns)).alias(name))
+        for name, version in [("old", before), ("new", after)]
+    )
+    return old.join(new, table.id_column, "full").selectExpr(
+        "count_if(old IS NULL) AS rows_added",
+        "count_if(old IS NOT NULL AND old IS DISTINCT FROM new) AS rows_changed",
+    )

@@ -15,12 +15,14 @@ from orderloom.model import (
     PRODUCTS,
     Table,
 )
+from orderloom.operators.key_profile import KeyProfile
 from orderloom.operators.lookup import lookup
 from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import ARRIVAL_ORDER
 from orderloom.sources.tables import Tables
-from orderloom.storage.warehouse import LOADED_ON
+from orderloom.storage.staging import keep
+from orderloom.storage.warehouse import FILE, LOADED_ON
 
 # The keys on which a line finds its row in each dimension.
 MATCHED_ON = {
@@ -32,13 +34,18 @@ LOOKUP_KEYS = [name for names in MATCHED_ON.values() for name in names]
 OWN_COLUMNS = ["order_number", *AMOUNT_COLUMNS]
 
 
+def profile_of(keyed_lines: DataFrame) -> KeyProfile:
+    """For all four joins of lines that have LOOKUP_KEYS and an order number."""
+    return KeyProfile(keyed_lines, *MATCHED_ON.values(), ["order_number"])
+
+
 def find_ids(
     lines: DataFrame,
     dimension: Table,
     members: DataFrame,
     how: str,
     *also: Column,
-    all_lines: DataFrame,
+    all_lines: KeyProfile,
 ) -> DataFrame:
     """Trade the lines' keys of one dimension for the lowest id among the members that have them.
 
@@ -64,34 +71,38 @@ def new_facts(
     Totals are loaded as sent, even if they are wrong.
     """
     keyed = lines.select(*ARRIVAL_ORDER, *OWN_COLUMNS, *map(key, LOOKUP_KEYS))
-    usable = keyed.dropna(subset=OWN_COLUMNS)
+    usable, profile = keyed.dropna(subset=OWN_COLUMNS), profile_of(keyed)
     # A line brings its own delivery and payment, but its product may get a price, and with that a
     # row, only in a later batch. Null stands for a product that was stored already.
     listed_on = F.when(F.every(F.isnotnull(LOADED_ON)), F.min(LOADED_ON)).alias("listed_on")
     # The widest keys are traded for their id first, so that only one shuffle carries them.
-    found = find_ids(usable, DELIVERIES, deliveries, "inner", all_lines=keyed)
-    found = find_ids(found, PRODUCTS, products, "inner", listed_on, all_lines=keyed)
+    found = find_ids(usable, DELIVERIES, deliveries, "inner", all_lines=profile)
+    found = find_ids(found, PRODUCTS, products, "inner", listed_on, all_lines=profile)
     found = found.where("listed_on IS NULL OR listed_on <= load_date")
-    found = find_ids(found, PAYMENTS, payments, "inner", all_lines=keyed)
-    known = narrowed_to(stored, keyed, ["order_number"])
+    found = find_ids(found, PAYMENTS, payments, "inner", all_lines=profile)
+    known = narrowed_to(stored, profile, ["order_number"])
     unseen = first_unseen(found, known, ["order_number"], ARRIVAL_ORDER)
     return unseen.selectExpr(*FACTS.columns, f"load_date AS {LOADED_ON}")
 
 
-def correct_facts(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored facts with the amounts of the last line that has their order number.
-
-    Adds `corrected_on`: that line's load date if it changed a value, else null.
-    """
+def _corrections(located: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored facts whose amounts differ from those `sent` on the last line with their number."""
     amounts = F.struct(*AMOUNT_COLUMNS)
     sent = lines.select(*ARRIVAL_ORDER, *OWN_COLUMNS).dropna()
     latest = first_per_key(sent, ["order_number"], [F.desc(name) for name in ARRIVAL_ORDER])
-    latest = latest.select("order_number", "load_date", amounts.alias("sent"))
     return (
-        stored.join(latest, "order_number", "left")
-        .withColumn("corrected_on", F.when(F.col("sent") != amounts, F.col("load_date")))
+        narrowed_to(located, sent, ["order_number"])
+        .join(latest.select("order_number", "load_date", amounts.alias("sent")), "order_number")
+        .where(F.col("sent") != amounts)
+        .selectExpr("order_number", FILE, "sent", "load_date AS corrected_on")
+    )
+
+
+def _corrected(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    return (
+        facts.join(corrections.select("order_number", "sent"), "order_number", "left")
         .withColumns({name: F.coalesce(f"sent.{name}", name) for name in AMOUNT_COLUMNS})
-        .drop("load_date", "sent")
+        .drop("sent")
     )
 
 
@@ -100,12 +111,16 @@ def fact_corrections_merge(
 ) -> DataFrame:
     """Let the latest re-sent amounts replace those of stored facts, which the load never does.
 
-    Ids stay, and lines without a stored fact are left to the load. Returns every fact, with
-    `corrected_on` set to the correcting line's load date where a value changed.
+    Ids stay, and lines without a stored fact are left to the load. Only the files that hold a
+    changed fact are rewritten. Returns every fact, with `corrected_on` set to the correcting line's
+    load date where a value changed.
     """
     tables = Tables(spark, data_dir)
-    with tables.warehouse(target, [FACTS]).begin() as run:
-        corrected = correct_facts(run.before.read(FACTS, dated=True), tables.read(ORDER_LINES))
-        written = run.replace(FACTS, corrected)
-        run.commit()
-    return written.drop(LOADED_ON)
+    warehouse = tables.warehouse(target, [FACTS])
+    with warehouse.begin() as run:
+        stored = run.before.read(FACTS, located=True)
+        found = keep(_corrections(stored, tables.read(ORDER_LINES)), "corrections")
+        if run.rewrite_files(FACTS, found, lambda facts: _corrected(facts, found)) is not None:
+            run.commit()
+    days = found.select("order_number", "corrected_on")
+    return warehouse.read(FACTS).join(days, "order_number", "left")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from orderloom.sources.workbooks import (
     IS_DATA_ROW,
     REJECTED_WORKBOOKS,
     SNAKE_CASE_HEADERS,
+    Headers,
     order_rows,
 )
 from orderloom.storage.staging import Staging
@@ -31,7 +31,7 @@ def load_workbooks(
     workbooks: DataFrame,
     warehouse: Warehouse,
     options: LoadOptions = LoadOptions(),
-    headers: Mapping[str, str] = SNAKE_CASE_HEADERS,
+    headers: Headers = SNAKE_CASE_HEADERS,
 ) -> int:
     """Load the workbooks that pass their checks, one batch per load date.
 
@@ -46,7 +46,7 @@ def load_workbooks(
         )
         judged = lookup(sent, rejected.select("workbook_id", "status"), ["workbook_id"])
         lines = judged.where("status IS NULL")
-        refused = SetAside(REJECTED_WORKBOOKS, rejected, "reasons")
+        refused = SetAside(REJECTED_WORKBOOKS, rejected, "reasons", ["file_name", "reasons"])
         load_batches(lines, list_batches(rows, IS_DATA_ROW), warehouse, options, [refused])
         return refused.announce()
 
@@ -66,7 +66,8 @@ def load_csv_exports(
     with Staging(warehouse.spark) as staging:
         records = staging.write(batch, "records")
         lines, bad = records.where("reason IS NULL"), records.where("reason IS NOT NULL")
-        refused = SetAside(CSV_QUARANTINE, bad.select(*CSV_QUARANTINE.columns), "reason")
+        bad = bad.select(*CSV_QUARANTINE.columns)
+        refused = SetAside(CSV_QUARANTINE, bad, "reason", ["file_name", "raw_text"])
         load_batches(lines, list_batches(records), warehouse, options, [refused])
         return refused.announce()
 

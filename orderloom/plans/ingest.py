@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import batched
 from typing import NamedTuple
 
@@ -24,13 +25,13 @@ from orderloom.functions.conversion import with_types
 from orderloom.functions.keys import key
 from orderloom.model import AMOUNT_COLUMNS, ORDER_COLUMNS, ORDER_LINES, STAR_TABLES, Table
 from orderloom.plans.batches import in_batches
-from orderloom.plans.run_log import RUN_LOG, log_rows, receipt, still_waiting
+from orderloom.plans.run_log import RUN_LOG, loaded_days, log_rows, receipt, still_waiting
 from orderloom.plans.star import write_star
 from orderloom.quality.checks import FREELY_TYPED_COLUMNS, ORDER_CHECKS, Check
 from orderloom.quality.gate import Batch, check_batches
 from orderloom.sources.joins import facts_with
 from orderloom.sources.tables import Tables
-from orderloom.storage.warehouse import LOADED_ON, Run, Warehouse
+from orderloom.storage.warehouse import LOADED_ON, Run, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,11 +54,26 @@ class LoadOptions:
 
 
 class SetAside(NamedTuple):
-    """Input that is not loaded, and the table that keeps it. Its rows have a `load_date`."""
+    """Input that is not loaded, and the table that keeps it.
+
+    Its rows have a `load_date`. When a day is sent again they are `known_by` some other columns,
+    which must not include an id that is given anew each time.
+    """
 
     table: Table
     rows: DataFrame
     reason_column: str
+    known_by: Sequence[str]
+
+    def unrecorded(self, days: set[date], committed: Snapshot) -> DataFrame:
+        """The rows of these days that the table does not hold yet."""
+        rows = self.rows.where(in_batches(days))
+        if not (sent_again := days & loaded_days(committed)):
+            return rows
+        identity = F.struct("load_date", *self.known_by)
+        recorded = committed.read(self.table).where(in_batches(sent_again))
+        known = recorded.select(identity.alias("known")).distinct()
+        return rows.join(known, identity == F.col("known"), "left_anti")
 
     def announce(self) -> int:
         """Log the commonest reasons, and return how many rows there are."""
@@ -98,16 +114,17 @@ def load_batches(
     """Publish one warehouse version for each batch that the warehouse has not seen, oldest first.
 
     The version holds the batch's changes to the four tables if it is accepted, its row in the run
-    log, and its share of what is `set_aside`.
+    log, and its share of what is `set_aside`. A day that has grown or was corrected is loaded
+    again, which adds only what is new in it.
     """
     warehouse.create_tables([*STAR_TABLES, RUN_LOG, *(aside.table for aside in set_aside)])
     waiting = still_waiting(batches, warehouse.snapshot())
     for group in batched(waiting, options.batches_per_pass):
         with warehouse.begin() as run:
             written = _write_accepted(run, lines, group, options)
-            in_group = in_batches(batch.load_date for batch in group)
+            days = {batch.load_date for batch in group}
             for aside in set_aside:
-                run.append(aside.table, _dated(aside.rows.where(in_group)))
+                run.append(aside.table, _dated(aside.unrecorded(days, run.before)))
             run.append(RUN_LOG, _dated(log_rows(warehouse.spark, group, written)))
             run.commit_each({b.load_date: {receipt(b): b.line_count} for b in group})
         log.info("Committed the batches up to %s", group[-1].load_date)

@@ -29,7 +29,7 @@ def load_with_quarantine(
     """
     lines = with_types(lines, ORDER_COLUMNS)
     incomplete = lines.where(~is_complete()).withColumn("null_columns", null_columns())
-    refused = SetAside(QUARANTINED_LINES, incomplete, "null_columns")
+    refused = SetAside(QUARANTINED_LINES, incomplete, "null_columns", ["line_id", *ORDER_COLUMNS])
     load_batches(lines.where(is_complete()), list_batches(lines), warehouse, options, [refused])
     return refused.announce()
 

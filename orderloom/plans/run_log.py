@@ -42,6 +42,12 @@ def receipt(batch: Batch) -> str:
     return f"batch {batch.load_date} {batch.digest % 2**64:016x} {outcome}"
 
 
+def loaded_days(committed: Snapshot) -> set[date]:
+    """The days of which the warehouse has loaded a batch."""
+    loaded = filter(None, map(_LOADED_RECEIPT.fullmatch, committed.notes))
+    return {date.fromisoformat(note["day"]) for note in loaded}
+
+
 def still_waiting(batches: Sequence[Batch], committed: Snapshot) -> list[Batch]:
     """The batches for which the warehouse has no receipt.
 
@@ -51,8 +57,7 @@ def still_waiting(batches: Sequence[Batch], committed: Snapshot) -> list[Batch]:
     waiting = [batch for batch in batches if receipt(batch) not in committed.notes]
     log.info("%d of %d batches are new to %s", len(waiting), len(batches), committed.root)
 
-    loaded = filter(None, map(_LOADED_RECEIPT.fullmatch, committed.notes))
-    newest = max((date.fromisoformat(note["day"]) for note in loaded), default=date.min)
+    newest = max(loaded_days(committed), default=date.min)
     for batch in waiting:
         if batch.accepted and batch.load_date < newest:
             log.warning("The batch of %s is loaded after that of %s", batch.load_date, newest)

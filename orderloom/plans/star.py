@@ -41,8 +41,10 @@ def write_star(
     )
     if before_facts:
         before_facts()
-    payments = run.preview().read(PAYMENTS)
-    facts = new_facts(run.before.read(FACTS), lines, deliveries, products, payments)
+    merged = run.preview()
+    facts = new_facts(
+        merged.read(FACTS), lines, merged.read(DELIVERIES), products, merged.read(PAYMENTS)
+    )
     return {
         DELIVERIES.name: deliveries,
         PRODUCTS.name: products,

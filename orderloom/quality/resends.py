@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import match_key
+from orderloom.functions.rules import row_hash
 from orderloom.model import FACTS, ORDER_COLUMNS, ORDER_LINES, WORKBOOKS
 from orderloom.operators.lookup import lookup
 from orderloom.operators.narrowing import lookup_rare
-from orderloom.operators.picking import first_per_key
+from orderloom.quality.workbook_checks import judge_workbooks
 from orderloom.sources.tables import Tables
-from orderloom.sources.workbooks import IS_DATA_ROW, ORIGIN, order_rows
-from orderloom.storage.staging import keep
+from orderloom.sources.workbooks import IS_DATA_ROW, order_rows
+from orderloom.storage.staging import Staging, keep
 
 
 def respelled_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,31 +48,50 @@ def respelled_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks that repeat orders of earlier ones, whatever their file names or column order.
 
-    The load keeps the first line of each order number. So a 'copy' and an 'extended' workbook are
-    harmless, but the `changed_rows` of a 'corrected' one never reach the warehouse. Rows without an
-    order number do not count. `first_workbook_id` is the lowest that had one of the orders first.
+    The load keeps the first line of each order number among the workbooks that pass their checks.
+    `changed_rows` differ from such a line of an earlier workbook, and never reach the warehouse;
+    `repaired_rows` are loaded because only refused workbooks had them before. `resend_kind` is the
+    first that applies of 'rejected' (refused itself), 'corrected' (has changed rows), 'repair' (has
+    repaired rows), 'copy' (has nothing new) and 'extended'. Rows without an order number do not
+    count. `first_workbook_id` is the lowest that had one of the orders first.
     """
-    sheets = order_rows(Tables(spark, data_dir).read(WORKBOOKS))
-    numbered = sheets.where(IS_DATA_ROW).dropna(subset=["order_number"])
-    line = F.struct(*ORDER_COLUMNS).alias("line")
-    rows = keep(numbered.select(*ORIGIN, "sheet_row", "order_number", line), "sheet-rows")
-    firsts = first_per_key(rows, ["order_number"], ["load_date", "workbook_id", "sheet_row"])
-    firsts = firsts.selectExpr("order_number", "workbook_id AS first_id", "line AS first_line")
-    is_resent = F.col("workbook_id") != F.col("first_id")
+    with Staging(spark) as staging:
+        sheets = staging.write(order_rows(Tables(spark, data_dir).read(WORKBOOKS)), "sheets")
+        verdicts = judge_workbooks(sheets).selectExpr("workbook_id", "status = 'passed' AS passed")
+        numbered = sheets.where(IS_DATA_ROW).dropna(subset=["order_number"])
+        rows = lookup(numbered, verdicts, ["workbook_id"], "inner").select(
+            "workbook_id",
+            "file_name",
+            "passed",
+            "order_number",
+            F.struct("load_date", "workbook_id").alias("turn"),
+            row_hash(list(ORDER_COLUMNS)).alias("line"),
+        )
+        return keep(_resends(staging.write(rows, "sheet-rows")), "resends")
+
+
+def _resends(rows: DataFrame) -> DataFrame:
+    firsts = rows.groupBy("order_number").agg(
+        F.min("turn").alias("sent"), F.expr("min((turn, line)) FILTER (WHERE passed) AS loaded")
+    )
     kind = (
-        F.when(F.col("changed_rows") > 0, "corrected")
+        F.when(~F.col("passed"), "rejected")
+        .when(F.col("changed_rows") > 0, "corrected")
+        .when(F.col("repaired_rows") > 0, "repair")
         .when(F.col("resent_rows") == F.col("order_rows"), "copy")
         .otherwise("extended")
     )
     return (
         lookup(rows, firsts, ["order_number"], "inner")
-        .groupBy("workbook_id", "file_name")
+        .groupBy("workbook_id", "file_name", "passed")
         .agg(
-            F.min(F.when(is_resent, F.col("first_id"))).alias("first_workbook_id"),
-            F.count("*").alias("order_rows"),
-            F.count_if(is_resent).alias("resent_rows"),
-            F.count_if(is_resent & (F.col("line") != F.col("first_line"))).alias("changed_rows"),
+            F.expr("min(sent.workbook_id) FILTER (WHERE turn > sent) AS first_workbook_id"),
+            F.expr("count(*) AS order_rows"),
+            F.expr("count_if(turn > sent) AS resent_rows"),
+            F.expr("count_if(turn > loaded.turn AND line != loaded.line) AS changed_rows"),
+            F.expr("count_if(turn > sent AND turn = loaded.turn) AS repaired_rows"),
         )
         .where("resent_rows > 0")
         .withColumn("resend_kind", kind)
+        .drop("passed")
     )

@@ -15,11 +15,13 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,9 @@ from orderloom.storage.staging import write_and_read
 
 LOADED_ON = "loaded_on"
 REPLACED_ON = "replaced_on"
+FILE = "file"
+# A number, so that any file name can stand in a condition.
+_FILE_TAG = "xxhash64(_metadata.file_name)"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -39,11 +44,16 @@ class ConcurrentWriteError(RuntimeError):
 class Part(NamedTuple):
     """A folder of a table, and the last of its batches that counts (None for all of them).
 
-    The warehouse's own folders are recorded relative to its root, so that it can be moved.
+    The warehouse's own folders are recorded relative to its root, so that it can be moved. Rows
+    that have since been written elsewhere are left out by the SQL conditions in `only`.
     """
 
     path: str
     as_of: str | None = None
+    only: tuple[str, ...] = ()
+
+    def where(self, condition: str) -> Part:
+        return self if condition in self.only else self._replace(only=(*self.only, condition))
 
     @property
     def is_own(self) -> bool:
@@ -72,22 +82,29 @@ class Snapshot:
         if table not in self:
             raise ValueError(f"Version {self.version} of {self.root} has no table {table.name}")
         return [
-            Part(f"{self.root}/{part.path}", part.as_of) if part.is_own else part
+            part._replace(path=f"{self.root}/{part.path}") if part.is_own else part
             for part in self.parts[table.name]
         ]
 
-    def read(self, table: Table, *, dated: bool = False) -> DataFrame:
-        """The table's rows; with `dated`, also the `loaded_on` of each."""
+    def with_parts(self, table: Table, parts: list[Part]) -> Snapshot:
+        return replace(self, parts={**self.parts, table.name: parts})
+
+    def read(self, table: Table, *, dated: bool = False, located: bool = False) -> DataFrame:
+        """The table's rows; with `dated` also the `loaded_on` of each, with `located` its `file`."""
         paths = defaultdict(list)
         for part in self.locate(table):
-            paths[part.as_of].append(part.path)
+            conditions = (f"({condition})" for condition in (_visible(part.as_of), *part.only))
+            paths[" AND ".join(conditions)].append(part.path)
         schema = f"{table.ddl}, {LOADED_ON} date, {REPLACED_ON} date"
+        file = f"struct(_metadata.file_path AS path, {_FILE_TAG} AS tag) AS {FILE}"
         scans = [
-            self.spark.read.schema(schema).parquet(*folders).where(_visible(as_of))
-            for as_of, folders in paths.items()
+            self.spark.read.schema(schema).parquet(*folders).where(condition).selectExpr("*", file)
+            for condition, folders in paths.items()
         ]
-        rows = reduce(DataFrame.union, scans or [small_table(self.spark, [], schema)])
-        return rows.drop(REPLACED_ON) if dated else rows.drop(LOADED_ON, REPLACED_ON)
+        if not scans:
+            scans = [small_table(self.spark, [], f"{schema}, {FILE} struct<path string, tag long>")]
+        unwanted = [name for name, wanted in [(LOADED_ON, dated), (FILE, located)] if not wanted]
+        return reduce(DataFrame.union, scans).drop(REPLACED_ON, *unwanted)
 
 
 def _visible(as_of: str | None) -> str:
@@ -115,6 +132,14 @@ def _to_json(snapshot: Snapshot) -> str:
     return json.dumps({"tables": tables, "parts": parts, "notes": snapshot.notes}, indent=1)
 
 
+def _part_from_json(part: dict) -> Part:
+    return Part(part["path"], part["as_of"], tuple(part.get("only", ())))
+
+
+def _without_scheme(uri: str) -> PurePosixPath:
+    return PurePosixPath(uri.partition(":")[2].lstrip("/"))
+
+
 class Warehouse:
     """A location holding versioned tables. The first commit creates it."""
 
@@ -136,7 +161,7 @@ class Warehouse:
             raise ValueError(f"{self.root} has no version {version}")
         commit = json.loads(self._folder.read_text(_commit_file(version)))
         tables = {table["name"]: Table(**table) for table in commit["tables"]}
-        parts = {name: [Part(**part) for part in commit["parts"][name]] for name in tables}
+        parts = {name: list(map(_part_from_json, commit["parts"][name])) for name in tables}
         return Snapshot(self.spark, self.root, version, tables, parts, commit["notes"])
 
     def read(self, table: Table) -> DataFrame:
@@ -218,6 +243,51 @@ class Run:
         self.declare(table)
         return self.append(table, rows)
 
+    def replace_unless(self, table: Table, rows: DataFrame, is_final: str) -> DataFrame:
+        """Replace all but the stored rows that meet a SQL condition, and return the new as written.
+
+        Rows that became final since the last call move to a folder of their own, which later calls
+        leave alone. In files that the table only started from they stay where they are.
+        """
+        parts = self._kept[table.name]
+        mixed = [part for part in parts if part.is_own and is_final not in part.only]
+        settled = [part for part in parts if part not in mixed]
+        if mixed:
+            settled.append(Part(self.new_folder(table.name)))
+            final = self.before.with_parts(table, mixed).read(table).where(is_final)
+            final.hint("rebalance").write.parquet(f"{self.before.root}/{settled[-1].path}")
+        self.declare(table, [part.where(is_final) for part in settled])
+        return self.append(table, rows)
+
+    def rewrite_files(
+        self, table: Table, affected: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame | None:
+        """Pass the files that hold the `affected` rows through `change`, and keep all others.
+
+        Those rows come from a `located` read. Returns what was written, or None if there are none.
+        """
+        tags_under = defaultdict(set)
+        for path, tag in affected.select(f"{FILE}.*").distinct().collect():
+            file = _without_scheme(unquote(path))
+            for folder in (file, *file.parents):
+                tags_under[folder].add(tag)
+        if not tags_under:
+            return None
+
+        untouched, touched = [], []
+        for part, located in zip(self.before.parts[table.name], self.before.locate(table)):
+            if tags := tags_under.get(_without_scheme(located.path)):
+                among = f"{_FILE_TAG} IN ({', '.join(map(str, sorted(tags)))})"
+                touched.append(part.where(among))
+                untouched.append(part.where(f"NOT {among}"))
+            else:
+                untouched.append(part)
+        if not touched:
+            raise ValueError(f"The affected rows are not from the files of {table.name}")
+        self.declare(table, untouched)
+        rows = self.before.with_parts(table, touched).read(table, dated=True)
+        return self.append(table, change(rows))
+
     def preview(self, as_of: date | None = None) -> Snapshot:
         """The version that a commit would publish, with this run's batches up to `as_of`."""
         day = as_of and as_of.isoformat()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,38 +10,52 @@ from pyspark.sql import functions as F
 
 from orderloom.audits.integrity import shadowed_rows
 from orderloom.model import DIMENSIONS, FACTS, STAR_TABLES, Table
+from orderloom.operators.key_profile import KeyProfile
 from orderloom.operators.lookup import lookup
-from orderloom.session import concurrently
+from orderloom.operators.narrowing import narrowed_to
+from orderloom.plans.batches import DEFAULT_BATCH_DATE
+from orderloom.session import concurrently, small_table
 from orderloom.sources.tables import Tables
 from orderloom.storage.staging import Staging
-from orderloom.storage.warehouse import Run
+from orderloom.storage.warehouse import FILE, Run
 
+_MOVED_IDS = "order_number string, column_name string, old_id bigint, new_id bigint"
 
-def adopt_orphan_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+
+def adopt_orphan_facts(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    batch_date: date = DEFAULT_BATCH_DATE,
+) -> DataFrame:
     """Give each id that facts point at in vain a placeholder row, and list those with their facts.
 
     Reports that join a dimension then add up to the fact table again, and no later load can hand
-    such an id to a stranger.
+    such an id to a stranger. A placeholder delivery begins and ends on `batch_date`, so it is valid
+    on no day and its dates agree with its flag.
     """
     with Tables(spark, data_dir).warehouse(target, STAR_TABLES).begin() as run:
-        added = concurrently(spark, *[partial(_add_placeholders, run, d) for d in DIMENSIONS])
+        additions = [partial(_add_placeholders, run, d, batch_date) for d in DIMENSIONS]
+        added = concurrently(spark, *additions)
         run.commit()
     return reduce(DataFrame.union, added)
 
 
-def _add_placeholders(run: Run, dimension: Table) -> DataFrame:
+def _add_placeholders(run: Run, dimension: Table, day: date) -> DataFrame:
     row_id = dimension.id_column
     pointed_at = run.before.read(FACTS).groupBy(row_id).agg(F.count("*").alias("fact_count"))
     missing = pointed_at.join(run.before.read(dimension), row_id, "left_anti")
-    values = {name: _placeholder(dimension, name) for name in dimension.columns if name != row_id}
+    values = {n: _placeholder(dimension, n, day) for n in dimension.columns if n != row_id}
     return run.append(dimension, missing.withColumns(values)).selectExpr(
         f"'{dimension.name}' AS table_name", f"{row_id} AS row_id", "fact_count"
     )
 
 
-def _placeholder(dimension: Table, column: str) -> Column:
+def _placeholder(dimension: Table, column: str, day: date) -> Column:
     """Null where that is allowed, else 0 or a text such as '(unknown 17)' that no line matches."""
     sql_type = dimension.columns[column]
+    if column in ("valid_from", "valid_to"):
+        return F.lit(day)
     if column not in dimension.required:
         return F.lit(None).cast(sql_type)
     if sql_type == "string":
@@ -54,27 +69,43 @@ def repoint_shadowed_facts(
     """Where dimension rows share a key, point all their facts at the one with the lowest id.
 
     That is the row which every load picks, so old and new facts are reported together again. No
-    dimension row is removed. Returns each changed id of each fact.
+    dimension row is removed, and only the files that hold such a fact are rewritten. Returns each
+    changed id of each fact.
     """
     warehouse = Tables(spark, data_dir).warehouse(target, STAR_TABLES)
     with Staging(spark) as staging, warehouse.begin() as run:
 
-        def moves(dimension: Table) -> DataFrame:
+        def moves_in(dimension: Table) -> DataFrame:
             shadowed = shadowed_rows(dimension, run.before.read(dimension))
             return staging.write(shadowed.toDF(dimension.id_column, "lowest"), "shadowed")
 
-        stored = facts = run.before.read(FACTS, dated=True)
-        for moved in concurrently(spark, *[partial(moves, d) for d in DIMENSIONS]):
-            name = moved.columns[0]
-            former = F.when(F.isnotnull("lowest"), F.col(name))
-            facts = (
-                lookup(facts, moved, [name], skew_like=stored)
-                .withColumns({f"former_{name}": former, name: F.coalesce("lowest", name)})
-                .drop("lowest")
-            )
-        written = run.replace(FACTS, facts)
+        moves = concurrently(spark, *[partial(moves_in, d) for d in DIMENSIONS])
+        stored = run.before.read(FACTS, located=True)
+        affected = reduce(DataFrame.union, (_files_pointing_at(stored, moved) for moved in moves))
+        written = run.rewrite_files(FACTS, affected, partial(_repointed, moves))
+        if written is None:
+            return small_table(spark, [], _MOVED_IDS)
         run.commit()
 
     ids = ", ".join(f"'{name}', former_{name}, {name}" for name in FACTS.refers_to)
     each_id = f"stack({len(FACTS.refers_to)}, {ids}) AS (column_name, old_id, new_id)"
     return written.selectExpr("order_number", each_id).dropna(subset=["old_id"])
+
+
+def _files_pointing_at(located: DataFrame, moved: DataFrame) -> DataFrame:
+    name = moved.columns[0]
+    ids_by_file = narrowed_to(located, moved, [name]).select(name, FILE).distinct()
+    return ids_by_file.join(moved, name, "left_semi").select(FILE)
+
+
+def _repointed(moves: list[DataFrame], facts: DataFrame) -> DataFrame:
+    profile = KeyProfile(facts, *([name] for name in FACTS.refers_to))
+    for moved in moves:
+        name = moved.columns[0]
+        former = F.when(F.isnotnull("lowest"), F.col(name))
+        facts = (
+            lookup(facts, moved, [name], skew_like=profile)
+            .withColumns({f"former_{name}": former, name: F.coalesce("lowest", name)})
+            .drop("lowest")
+        )
+    return facts

@@ -46,6 +46,26 @@ def order(number="A-1", **changes):
     }
 
 
+def fact(number="A-1", **changes):
+    """What loading `order(number)` into an empty warehouse stores."""
+    stored = order(number) | dict.fromkeys(FACTS.refers_to, 1) | changes
+    return {name: stored[name] for name in FACTS.columns}
+
+
+def delivery(row_id, client="Alder Band", address="1 Mill Lane", postcode="ZZ1 1ZZ", **changes):
+    texts = dict(zip(DELIVERY_TEXT, [client, address, postcode, "Farwick", "Averland", None]))
+    validity = {"valid_from": date(2023, 1, 1), "valid_to": None, "most_recent": 1}
+    return {"delivery_id": row_id, **texts, **validity, **changes}
+
+
+def product(row_id, name="Cello", kind="Bowed", price=100.0):
+    return dict(zip(PRODUCTS.columns, [row_id, name, kind, price]))
+
+
+def payment(row_id, day=date(2024, 1, 2), kind="Card", code=None):
+    return dict(zip(PAYMENTS.columns, [row_id, code or f"BILL-{row_id}", kind, day]))
+
+
 def lines_of(batches):
     """Number the orders of each day in a dict of batches."""
     dated = [(day, line) for day, orders in batches.items() for line in orders]

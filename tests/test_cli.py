@@ -8,7 +8,7 @@ from orderloom.jobs import JOBS
 from orderloom.model import FACTS, ORDER_COLUMNS, ORDER_LINES, pascal_case
 from orderloom.sources.csv_exports import CSV_QUARANTINE, HEADER
 from tests.helpers import as_tuples, local_path, write_table
-from tests.made_up import FEB, JAN, csv_record, lines_of, order, xlsx_of
+from tests.made_up import FEB, JAN, csv_record, lines_of, order, order_sheet, xlsx_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,16 +17,18 @@ def run(*arguments):
     return main(list(map(str, arguments)))
 
 
-def test_workbooks_are_loaded_in_name_order_and_asked_in_sql(tmp_path, warehouse):
+def test_workbooks_of_either_spelling_are_loaded_in_name_order(tmp_path, warehouse):
     def sheet(*orders):
         return xlsx_of([list(map(pascal_case, ORDER_COLUMNS)), *(line.values() for line in orders)])
 
     inbox = tmp_path / "in box"
     (inbox / "later").mkdir(parents=True)
     (inbox / "a.xlsx").write_bytes(sheet(order("A-1"), order("A-2", total_price=50.0)))
-    (inbox / "later" / "b.XLSX").write_bytes(sheet(order("A-2", total_price=9.0), order("A-3")))
+    (inbox / "later" / "b.XLSX").write_bytes(
+        order_sheet(order("A-2", total_price=9.0), order("A-3"))
+    )
     (inbox / "notes.txt").write_text("not a workbook")
-    assert run("ingest", inbox, warehouse.root, "--format", "xlsx", "--pascal-names") == OK
+    assert run("ingest", inbox, warehouse.root, "--format", "xlsx") == OK
 
     question = """SELECT d.ClientName, sum(f.TotalPrice) AS Revenue
                   FROM dim_delivery_details d JOIN fact_orders f USING (DeliveryId) GROUP BY 1"""
@@ -77,6 +79,7 @@ def test_an_export_can_be_located(awkward_dir, tmp_path, capsys):
         ("sql {folder} SELECT", "no tables"),
         ("restore {folder} 3", "no version 3"),
         ("run quality_report {folder} --target {folder}", "takes no target"),
+        ("run ingest_orders {folder}", "needs a --target"),
         ("run quality_report {folder}", "PATH_NOT_FOUND"),
         ("ingest {folder} {folder} --format xlsx", "holds nothing"),
     ],

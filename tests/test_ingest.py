@@ -6,17 +6,34 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.model import DELIVERIES, FACTS, ORDER_LINES, STAR_TABLES
+from orderloom.model import CSV_LINES, DELIVERIES, FACTS, ORDER_LINES, STAR_TABLES, WORKBOOKS
+from orderloom.plans.deliveries import load_deliveries
 from orderloom.plans.drills import RunStopped, stop_run
+from orderloom.plans.files import load_csv_exports, load_workbooks
 from orderloom.plans.ingest import LoadOptions, ingest
 from orderloom.plans.quarantine import QUARANTINED_LINES, load_with_quarantine
 from orderloom.plans.run_log import RUN_LOG
 from orderloom.plans.star import load_star
-from orderloom.quality.checks import DataQualityError
+from orderloom.quality.checks import DataQualityError, report
+from orderloom.quality.gate import rejected_days, require_passed
+from orderloom.sources.csv_exports import CSV_QUARANTINE
 from orderloom.sources.tables import Tables
+from orderloom.sources.workbooks import REJECTED_WORKBOOKS
 from orderloom.storage.warehouse import Run
 from tests.helpers import as_tuples, assert_same_rows, frame, read_table, staged_folders
-from tests.made_up import FEB, JAN, lines_of, order, write_awkward_tables
+from tests.made_up import (
+    APR,
+    FEB,
+    JAN,
+    MAR,
+    csv_lines,
+    csv_record,
+    lines_of,
+    order,
+    order_sheet,
+    workbooks_of,
+    write_awkward_tables,
+)
 from tests.plain_load import (
     PlainWarehouse,
     after_accepted_batches,
@@ -160,3 +177,74 @@ def test_quarantine_keeps_bad_lines_whole_and_loads_the_rest(spark, awkward_dir,
     incomplete = [line.values() for line in sent if not is_complete(line)]
     assert_same_rows(warehouse.read(QUARANTINED_LINES).drop("null_columns").collect(), incomplete)
     assert set_aside == len(incomplete)
+
+
+def send_lines(warehouse, orders):
+    load_with_quarantine(frame(warehouse.spark, ORDER_LINES, lines_of({JAN: orders})), warehouse)
+
+
+def send_records(warehouse, orders):
+    """Later records come first, so the earlier ones get other ids than before."""
+    lines = csv_lines([csv_record(line) for line in reversed(orders)])
+    load_csv_exports(frame(warehouse.spark, CSV_LINES, lines), warehouse, JAN)
+
+
+def send_workbooks(warehouse, orders):
+    """Likewise, with a file for each order."""
+    files = workbooks_of([order_sheet(line) for line in orders])
+    renumbered = [file | {"workbook_id": len(files) - file["workbook_id"]} for file in files]
+    load_workbooks(frame(warehouse.spark, WORKBOOKS, renumbered), warehouse)
+
+
+@pytest.mark.parametrize(
+    ("send", "set_aside"),
+    [
+        (send_lines, QUARANTINED_LINES),
+        (send_records, CSV_QUARANTINE),
+        (send_workbooks, REJECTED_WORKBOOKS),
+    ],
+)
+def test_a_day_that_is_corrected_and_grows_adds_only_what_is_new(warehouse, send, set_aside):
+    sites = [order("A"), order("B", delivery_address="9 Quay", delivery_postcode="ZZ9")]
+    hopeless = order("C", currency=None)
+    slipped = order("D", delivery_contact_number="Card", payment_type=None)
+
+    send(warehouse, [*sites, hopeless, slipped])
+    send(warehouse, [*sites, hopeless, order("D")])
+    assert as_tuples(warehouse.read(FACTS), "order_number") == [("A",), ("B",), ("D",)]
+    send(warehouse, [*sites, hopeless, order("D"), order("E"), order("F", unit_price=None)])
+
+    assert (warehouse.read(FACTS).count(), warehouse.read(set_aside).count()) == (4, 3)
+    assert as_tuples(warehouse.read(DELIVERIES), "most_recent") == [(1,), (1,)]
+
+
+def test_a_closed_delivery_row_is_moved_once_and_then_left_alone(spark, warehouse):
+    files = []
+    for day in (JAN, FEB, MAR, APR):
+        renamed = lines_of({day: [order(client_name=str(day))]})
+        history = load_deliveries(warehouse, frame(spark, ORDER_LINES, renamed))
+        located = warehouse.snapshot().read(DELIVERIES, located=True)
+        files.append(located.where("delivery_id = 1").first().file)
+    assert files[1] != files[2] == files[3]
+    assert as_tuples(history, "delivery_id", "valid_to") == [(1, FEB), (2, MAR), (3, APR), (4, None)]
+
+
+def test_a_load_reads_its_lines_six_times(spark_at_scale, awkward_dir, tmp_path):
+    lines, warehouse = start(spark_at_scale, awkward_dir, tmp_path)
+    scans = spark_at_scale.sparkContext.accumulator(0)
+
+    def counting(batches):
+        scans.add(1)
+        return batches
+
+    ingest(lines.mapInArrow(counting, lines.schema), warehouse)
+    assert scans.value == 6
+
+
+def test_a_stored_report_is_enough_for_the_gate(spark, staging):
+    lines = lines_of({JAN: [order(total_price=1.0)], FEB: [order(currency=None)]})
+    stored = staging.write(report(frame(spark, ORDER_LINES, lines), by=["load_date"]), "report")
+    assert rejected_days(stored) == [FEB]
+    require_passed(stored.where(F.col("load_date") == JAN))
+    with pytest.raises(DataQualityError):
+        require_passed(stored)

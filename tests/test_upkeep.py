@@ -4,13 +4,22 @@ import shutil
 
 import pytest
 
-from orderloom.audits.integrity import foreign_key_orphans, table_constraint_report
-from orderloom.model import FACTS, STAR_TABLES
+from orderloom.audits.integrity import (
+    foreign_key_orphans,
+    table_constraint_report,
+    warehouse_integrity_audit,
+)
+from orderloom.functions.rules import digest_of
+from orderloom.model import FACTS, ORDER_LINES, PRODUCTS, STAR_TABLES
+from orderloom.plans.facts import fact_corrections_merge
+from orderloom.session import small_table
 from orderloom.sources.tables import Tables
+from orderloom.storage.warehouse import Warehouse
 from orderloom.streaming.loads import SKIPPED_LINES
 from orderloom.upkeep.housekeeping import compact, compact_warehouse, history, unused_folders
 from orderloom.upkeep.references import adopt_orphan_facts, repoint_shadowed_facts
-from tests.helpers import as_tuples, assert_same_rows, frame, local_path, read_table
+from tests.helpers import as_tuples, assert_same_rows, frame, local_path, read_table, write_table
+from tests.made_up import JAN, fact, lines_of, order, product
 from tests.plain_load import PlainWarehouse
 
 
@@ -60,7 +69,9 @@ def test_the_newest_version_is_whole_without_the_unused_folders(spark, awkward_d
 
 
 def test_placeholders_leave_no_orphan_and_break_no_constraint(spark, stored):
+    findings = as_tuples(warehouse_integrity_audit(spark, stored.root))
     assert not adopt_orphan_facts(spark, stored.root, stored.root).isEmpty()
+    assert as_tuples(warehouse_integrity_audit(spark, stored.root)) == findings
     assert as_tuples(foreign_key_orphans(spark, stored.root), "passed") == [(True,)] * 3
     assert table_constraint_report(spark, stored.root).where("NOT passed").isEmpty()
 
@@ -73,3 +84,35 @@ def test_repointing_changes_exactly_the_ids_that_it_reports(spark, awkward_dir,
 
     assert moves
     assert_same_rows(stored.read(FACTS).collect(), [fact.values() for fact in facts.values()])
+
+
+def test_repairs_rewrite_only_the_files_that_they_change(spark, tmp_path):
+    folder, target = tmp_path / "in 100%", str(tmp_path / "ware house")
+    facts = [fact(f"A-{n}", product_id=2 if n == 0 else 1) for n in range(6)]
+    stored = frame(spark, FACTS, facts).coalesce(1).write.option("maxRecordsPerFile", 2)
+    stored.parquet(str(folder / f"{FACTS.name}.parquet"))
+    write_table(folder, PRODUCTS, [product(1, "Cello"), product(2, "CELLO")])
+    write_table(folder, ORDER_LINES, lines_of({JAN: [order(f"A-{n}", currency="EUR") for n in (1, 2)]}))
+    warehouse = Warehouse(spark, target)
+
+    def rewritten():
+        located = warehouse.snapshot().read(FACTS, located=True).collect()
+        return sorted(row.order_number for row in located if "ware%20house" in row.file.path)
+
+    assert repoint_shadowed_facts(spark, str(folder), target).count() == 1
+    assert rewritten() == ["A-0", "A-1"]
+    fact_corrections_merge(spark, str(folder), target)
+    assert rewritten() == ["A-0", "A-1", "A-2", "A-3"]
+    expected = [(f"A-{n}", 1, "EUR" if n in (1, 2) else "GBP") for n in range(6)]
+    assert as_tuples(warehouse.read(FACTS), "order_number", "product_id", "currency") == expected
+
+    files = set(tmp_path.rglob("*"))
+    assert repoint_shadowed_facts(spark, str(folder), target).isEmpty()
+    assert fact_corrections_merge(spark, str(folder), target).count() == 6
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_the_checksum_sees_moved_values_and_pairs_of_copies(spark):
+    rows = [(1, "x", None), (2, None, "x"), *[(3, "x", "x")] * 2, *[(4, "y", "y")] * 2]
+    digests = small_table(spark, rows, "n int, a string, b string").groupBy("n").agg(digest_of("ab"))
+    assert len(set(as_tuples(digests, "digest"))) == 4

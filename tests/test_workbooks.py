@@ -14,9 +14,17 @@ from orderloom.sources.workbooks import (
     UNREADABLE_WORKBOOKS,
     WORKBOOK_STAGING,
     read_workbooks,
+    sheet_rows,
 )
 from tests import plain_sheets
-from tests.helpers import arrow_table, as_tuples, assert_same_rows, read_table, write_table
+from tests.helpers import (
+    arrow_table,
+    as_tuples,
+    assert_same_rows,
+    final_plan,
+    read_table,
+    write_table,
+)
 from tests.made_up import FEB, JAN, order, order_sheet, workbooks_of, xlsx_of, xlsx_package
 from tests.plain_load import PlainWarehouse, batches_of, key
 
@@ -122,16 +130,39 @@ def test_resent_workbooks_are_told_apart(spark, tmp_path):
         order_sheet(order("B"), order("A")),
         order_sheet(*first),
         xlsx_of([HEADERS[::-1], *(list(line.values())[::-1] for line in first)]),
-        order_sheet(first[0], order("C"), order(None)),
+        order_sheet(first[0], order("C")),
         order_sheet(order("a"), order("a"), order(None)),
         b"not a workbook",
     ]
     folder = write_table(tmp_path, WORKBOOKS, workbooks_of(contents, [FEB, *[JAN] * 5]))
     assert as_tuples(workbook_resends(spark, folder).drop("file_name")) == [
-        (1, 2, 2, 2, 1, "corrected"),
-        (3, 2, 2, 2, 0, "copy"),
-        (4, 2, 2, 1, 0, "extended"),
+        (1, 2, 2, 2, 1, 0, "corrected"),
+        (3, 2, 2, 2, 0, 0, "copy"),
+        (4, 2, 2, 1, 0, 0, "extended"),
+    ]
+
+
+def test_the_resend_of_a_refused_workbook_is_a_repair_and_is_loaded(spark, tmp_path):
+    contents = [
+        order_sheet(order("A", currency=None), order("B")),
+        order_sheet(order("A", currency="EUR"), order("B")),
+        order_sheet(order("A", currency="USD")),
+        order_sheet(order("B"), order("C"), order(None)),
     ]
+    folder = write_table(tmp_path, WORKBOOKS, workbooks_of(contents))
+    assert as_tuples(workbook_resends(spark, folder).drop("file_name")) == [
+        (2, 1, 2, 2, 0, 2, "repair"),
+        (3, 1, 1, 1, 1, 0, "corrected"),
+        (4, 1, 2, 1, 0, 0, "rejected"),
+    ]
+    loaded = as_tuples(ingest_workbooks(spark, folder), "order_number", "currency")
+    assert loaded == [("A", "EUR"), ("B", "GBP")]
+
+
+def test_workbooks_that_are_spread_already_are_not_shuffled(spark, tmp_path):
+    for number in range(spark.sparkContext.defaultParallelism):
+        write_table(tmp_path / str(number), WORKBOOKS, workbooks_of([order_sheet(order())]))
+    assert "Exchange" not in final_plan(sheet_rows(spark.read.parquet(f"{tmp_path}/*/*.parquet")))
 
 
 def unpacked(content):
