@@ -41,7 +41,7 @@ def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("join_rows", F.expr("join_rows * coalesce(matches, 0)"))
             .drop("matches")
         )
-    facts = narrowed_to(tables.read(FACTS), profile, ["order_number"])
+    facts = narrowed_to(tables.read_with_archive(FACTS), profile, ["order_number"])
     loaded = facts.selectExpr("order_number", "true AS loaded")
     return lookup(found, loaded, ["order_number"], skew_like=profile).selectExpr(
         "line_id", *FACTS.refers_to, "join_rows", "loaded IS NOT NULL AS already_loaded"
@@ -98,7 +98,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.read(ORDER_LINES)
     is_accepted = in_batches(accepted_days(lines))
     amounts = lines.select("order_number", "load_date", *AMOUNT_COLUMNS)
-    stored = narrowed_to(tables.read(FACTS).select("order_number"), lines, ["order_number"])
+    known = tables.read_with_archive(FACTS).select("order_number")
+    stored = narrowed_to(known, lines, ["order_number"])
     turn = F.row_number().over(Window.partitionBy("order_number").orderBy("load_date"))
     accepted = (
         amounts.where(is_accepted)

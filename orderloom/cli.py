@@ -16,12 +16,14 @@ from orderloom.model import ORDER_LINES, pascal_case
 from orderloom.plans.files import load_csv_exports, load_workbooks
 from orderloom.plans.ingest import LoadOptions, ingest
 from orderloom.plans.quarantine import load_with_quarantine
+from orderloom.plans.retraction import retract
 from orderloom.quality.gate import FAILURE_MESSAGE
+from orderloom.quality.returns import RETURNED_LINES
 from orderloom.reports.adhoc import run_sql
 from orderloom.reports.exports import CURRENT_DELIVERIES, FLAT_STAR, current_export
 from orderloom.session import build_session
 from orderloom.sources.csv_exports import HEADER, lines_of_files
-from orderloom.sources.workbooks import EITHER_CASE_HEADERS, workbook_files
+from orderloom.sources.workbooks import either_case, workbook_files
 from orderloom.storage.staging import Staging
 from orderloom.storage.warehouse import ConcurrentWriteError, Warehouse
 from orderloom.streaming.runner import Pace
@@ -57,7 +59,7 @@ def _ingest(given: Namespace) -> int:
 def _load_xlsx(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
     with Staging(warehouse.spark) as staging:
         files = workbook_files(warehouse.spark, given.source, given.load_date, staging)
-        return load_workbooks(_not_empty(files), warehouse, options, EITHER_CASE_HEADERS)
+        return load_workbooks(_not_empty(files), warehouse, options, either_case())
 
 
 def _load_csv(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
@@ -67,9 +69,13 @@ def _load_csv(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> i
         return load_csv_exports(records, warehouse, given.load_date, options)
 
 
-def _load_parquet(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
+def _parquet_lines(source: str) -> DataFrame:
     own_names = {pascal_case(name): name for name in ORDER_LINES.columns}
-    lines = warehouse.spark.read.parquet(given.source).withColumnsRenamed(own_names)
+    return build_session().read.parquet(source).withColumnsRenamed(own_names)
+
+
+def _load_parquet(given: Namespace, warehouse: Warehouse, options: LoadOptions) -> int:
+    lines = _parquet_lines(given.source)
     if given.quarantine:
         return load_with_quarantine(lines, warehouse, options)
     return sum(not batch.accepted for batch in ingest(lines, warehouse, options))
@@ -97,7 +103,7 @@ def _sql(given: Namespace) -> None:
 def _run(given: Namespace) -> None:
     """Run one of the ready-made jobs on a data folder."""
     job = JOBS[given.job]
-    options = {"target": given.target, "batch_date": given.batch_date}
+    options = {"target": given.target, "batch_date": given.batch_date, "cutoff": given.cutoff}
     if given.every or given.files_per_step:
         options["pace"] = Pace(given.every, given.files_per_step)
     options = {name: value for name, value in options.items() if value is not None}
@@ -128,6 +134,13 @@ def _restore(given: Namespace) -> None:
     log.info("Version %d is published again as %d", given.version, warehouse.latest_version())
 
 
+def _retract(given: Namespace) -> None:
+    """Take one day's batch back out, and keep those that were loaded after it."""
+    warehouse = Warehouse(build_session(), given.warehouse)
+    retract(_parquet_lines(given.source), warehouse, given.load_date, strict=given.strict)
+    log.info("%s is at version %d", warehouse.root, warehouse.latest_version())
+
+
 def _unused(given: Namespace) -> None:
     """List the folders that only old versions need. Nothing is removed."""
     for folder in unused_folders(Warehouse(build_session(), given.warehouse), given.keep_versions):
@@ -186,7 +199,8 @@ def _parser() -> ArgumentParser:
     argument("job", choices=JOBS, metavar="JOB")
     argument("data_dir")
     argument("--target", help="the warehouse or export location, for a job that writes")
-    argument("--batch-date", type=date.fromisoformat, help="for jobs that load one single batch")
+    argument("--batch-date", type=date.fromisoformat, help="for jobs about one single day")
+    argument("--cutoff", type=date.fromisoformat, help="archive the orders paid before this day")
     argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     argument("--files-per-step", type=int, help="the most files in one micro-batch of a stream")
 
@@ -199,11 +213,17 @@ def _parser() -> ArgumentParser:
     argument("warehouse")
     argument("version", type=int)
 
+    argument = command("retract", _retract)
+    argument("source", help="the Parquet lines that the later batches were loaded from")
+    argument("warehouse")
+    argument("load_date", type=date.fromisoformat)
+    argument("--strict", action="store_true", help="they were loaded with --strict")
+
     argument = command("unused", _unused)
     argument("warehouse")
     argument("--keep-versions", type=int, default=30)
 
     argument = command("locate", _locate)
     argument("target", help="the target that the export job was given")
-    argument("export", choices=[CURRENT_DELIVERIES, FLAT_STAR])
+    argument("export", choices=[CURRENT_DELIVERIES, FLAT_STAR, RETURNED_LINES])
     return parser

@@ -37,5 +37,5 @@ def approx_known_order_screen(
     """Summarise the loaded order numbers and screen the waiting ones. False means certainly new."""
     tables = Tables(spark, data_dir)
     warehouse = tables.warehouse(target)
-    store_summary(warehouse, tables.read(FACTS))
+    store_summary(warehouse, tables.read_with_archive(FACTS))
     return screen_orders(warehouse, tables.read(ORDER_LINES))

@@ -25,23 +25,26 @@ from orderloom.plans import (
     payments,
     products,
     quarantine,
+    retraction,
     revenue_summary,
     star,
 )
 from orderloom.quality import (
     checks,
+    dependencies,
     findings,
     gate,
     monitors,
     profiles,
     recovery,
     resends,
+    returns,
     workbook_checks,
 )
 from orderloom.reports import adhoc, baskets, exports, rankings, revenue
 from orderloom.sources import csv_exports, workbooks
 from orderloom.streaming import loads, totals
-from orderloom.upkeep import housekeeping, references
+from orderloom.upkeep import archive, housekeeping, references, validity
 
 type Job = Callable[..., DataFrame]
 
@@ -64,6 +67,7 @@ _ALL = [
     change_feed.warehouse_version_diff,
     facts.fact_corrections_merge,
     revenue_summary.product_revenue_refresh,
+    retraction.retract_batch,
     workbooks.read_workbooks,
     csv_exports.read_csv_exports,
     checks.quality_report,
@@ -82,6 +86,8 @@ _ALL = [
     recovery.recover_incomplete_lines,
     resends.respelled_order_numbers,
     resends.workbook_resends,
+    returns.return_rejected_lines,
+    dependencies.column_dependencies,
     integrity.foreign_key_orphans,
     integrity.table_constraint_report,
     integrity.warehouse_integrity_audit,
@@ -96,6 +102,8 @@ _ALL = [
     references.adopt_orphan_facts,
     references.repoint_shadowed_facts,
     housekeeping.compact_warehouse,
+    validity.repair_delivery_validity,
+    archive.archive_old_orders,
     revenue.revenue_by_delivery,
     adhoc.adhoc_star_sql,
     exports.current_delivery_export,

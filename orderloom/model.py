@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -119,3 +119,12 @@ FACTS = Table(
     refers_to={dimension.id_column: dimension.name for dimension in DIMENSIONS},
 )
 STAR_TABLES = [*DIMENSIONS, FACTS]
+# For each table of the star, the one that takes its archived rows.
+ARCHIVE = {
+    table.name: replace(
+        table,
+        name=f"archived_{table.name}",
+        refers_to={column: f"archived_{name}" for column, name in table.refers_to.items()},
+    )
+    for table in STAR_TABLES
+}

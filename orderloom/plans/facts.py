@@ -86,7 +86,7 @@ def new_facts(
 
 
 def _corrections(located: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored facts whose amounts differ from those `sent` on the last line with their number."""
+    """The stored facts whose amounts differ from those `sent` on their order's last line."""
     amounts = F.struct(*AMOUNT_COLUMNS)
     sent = lines.select(*ARRIVAL_ORDER, *OWN_COLUMNS).dropna()
     latest = first_per_key(sent, ["order_number"], [F.desc(name) for name in ARRIVAL_ORDER])

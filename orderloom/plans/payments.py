@@ -15,31 +15,33 @@ from orderloom.operators.picking import first_per_key, first_unseen
 from orderloom.plans.batches import as_one_batch
 from orderloom.sources.tables import Tables
 from orderloom.storage.staging import Staging
-from orderloom.storage.warehouse import LOADED_ON, Run
+from orderloom.storage.warehouse import LOADED_ON, Run, Snapshot
 
 _CODE = "payment_billing_code"
 _PAYMENT = ["billing_key", "payment_type_key", "payment_date"]
 
 
-def new_payments(stored: DataFrame, lines: DataFrame, staging: Staging) -> DataFrame:
+def new_payments(before: Snapshot, lines: DataFrame, staging: Staging) -> DataFrame:
     """The rows that the lines' batches add to the stored payments, each with its `loaded_on`.
 
     In each batch every distinct (code key, type key, date) offers its least spelling. Offers are
-    taken in that order, and ignored if their code is stored or was taken before.
+    taken in that order, and ignored if their code is stored or was taken before. No id is given
+    again, even if its row was archived.
     """
     sent = lines.select("load_date", _CODE, "payment_type", "payment_date").dropna(subset=[_CODE])
     keyed = with_keys(sent, "billing_key", "payment_type_key")
     offers = first_per_key(keyed, [*_PAYMENT, "load_date"], [_CODE, "payment_type"])
-    order = ["load_date", *_PAYMENT]
+    stored, order = before.read(PAYMENTS), ["load_date", *_PAYMENT]
     unseen = first_unseen(offers, narrowed_to(stored, sent, [_CODE]), [_CODE], order)
-    added = number_rows(unseen, order, "payment_id", staging, after=stored)
+    ever_stored = before.read_with_archive(PAYMENTS)
+    added = number_rows(unseen, order, "payment_id", staging, after=ever_stored)
     return added.selectExpr(*PAYMENTS.columns, f"load_date AS {LOADED_ON}")
 
 
 def write_payments(run: Run, lines: DataFrame) -> DataFrame:
     """Append the new payments of the lines' batches, and return them as written."""
     with Staging(lines.sparkSession) as staging:
-        return run.append(PAYMENTS, new_payments(run.before.read(PAYMENTS), lines, staging))
+        return run.append(PAYMENTS, new_payments(run.before, lines, staging))
 
 
 def payment_insert_only(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

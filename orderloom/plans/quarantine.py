@@ -61,6 +61,6 @@ def ingest_with_quarantine(
     tables = Tables(spark, data_dir)
     lines = tables.read(ORDER_LINES)
     warehouse = tables.warehouse(target, STAR_TABLES)
-    facts_before = warehouse.read(FACTS)
+    facts_before = warehouse.snapshot().read_with_archive(FACTS)
     load_with_quarantine(lines, warehouse)
     return line_outcomes(lines, facts_before)

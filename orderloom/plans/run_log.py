@@ -42,10 +42,14 @@ def receipt(batch: Batch) -> str:
     return f"batch {batch.load_date} {batch.digest % 2**64:016x} {outcome}"
 
 
-def loaded_days(committed: Snapshot) -> set[date]:
-    """The days of which the warehouse has loaded a batch."""
+def loaded_receipts(committed: Snapshot) -> dict[str, date]:
+    """The receipts of the batches that were loaded, with their days."""
     loaded = filter(None, map(_LOADED_RECEIPT.fullmatch, committed.notes))
-    return {date.fromisoformat(note["day"]) for note in loaded}
+    return {note[0]: date.fromisoformat(note["day"]) for note in loaded}
+
+
+def loaded_days(committed: Snapshot) -> set[date]:
+    return set(loaded_receipts(committed).values())
 
 
 def still_waiting(batches: Sequence[Batch], committed: Snapshot) -> list[Batch]:

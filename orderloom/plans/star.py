@@ -42,9 +42,8 @@ def write_star(
     if before_facts:
         before_facts()
     merged = run.preview()
-    facts = new_facts(
-        merged.read(FACTS), lines, merged.read(DELIVERIES), products, merged.read(PAYMENTS)
-    )
+    known = merged.read_with_archive(FACTS)
+    facts = new_facts(known, lines, merged.read(DELIVERIES), products, merged.read(PAYMENTS))
     return {
         DELIVERIES.name: deliveries,
         PRODUCTS.name: products,

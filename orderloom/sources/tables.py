@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model import STAR_TABLES, Table
+from orderloom.model import ARCHIVE, STAR_TABLES, Table
 from orderloom.session import concurrently
 from orderloom.storage.folders import Folder
 from orderloom.storage.staging import new_location
@@ -41,6 +41,12 @@ class Tables:
             return self._committed.read(table)
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
+    def read_with_archive(self, table: Table) -> DataFrame:
+        """A table of the star and what was archived from it, which only a warehouse can have."""
+        if table in self._committed:
+            return self._committed.read_with_archive(table)
+        return self.read(table)
+
     def read_as_sent(self, table: Table) -> DataFrame:
         """With the types that the files declare, which is what the type checks must see."""
         return self.spark.read.parquet(self.path(table))
@@ -62,8 +68,10 @@ class Tables:
         """Open the warehouse that a job writes to, by default a new one in the shared folder.
 
         Tables that it lacks are created: those in `start_from` with this folder's rows, if any,
-        and those in `empty` without.
+        and those in `empty` without. A table brings its archive along.
         """
+        archives = [ARCHIVE[table.name] for table in start_from if table.name in ARCHIVE]
+        start_from = [*start_from, *(table for table in archives if table in self._committed)]
         warehouse = Warehouse(self.spark, target or new_location(self.spark, "warehouse"))
         existing = warehouse.snapshot()
         taken_over = [table for table in start_from if table not in existing and self._parts(table)]

@@ -61,7 +61,7 @@ class Folder:
         return published
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a subfolder. Nothing is ever moved over or into something else."""
+        """Rename a file or subfolder. Nothing is ever moved over or into something else."""
         if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.uri}")
 

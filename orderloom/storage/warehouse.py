@@ -25,7 +25,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model import Table
+from orderloom.model import ARCHIVE, Table
 from orderloom.session import small_table
 from orderloom.storage.folders import Folder
 from orderloom.storage.staging import write_and_read
@@ -90,7 +90,7 @@ class Snapshot:
         return replace(self, parts={**self.parts, table.name: parts})
 
     def read(self, table: Table, *, dated: bool = False, located: bool = False) -> DataFrame:
-        """The table's rows; with `dated` also the `loaded_on` of each, with `located` its `file`."""
+        """The table's rows; with `dated` also their `loaded_on`, with `located` their `file`."""
         paths = defaultdict(list)
         for part in self.locate(table):
             conditions = (f"({condition})" for condition in (_visible(part.as_of), *part.only))
@@ -106,6 +106,11 @@ class Snapshot:
         unwanted = [name for name, wanted in [(LOADED_ON, dated), (FILE, located)] if not wanted]
         return reduce(DataFrame.union, scans).drop(REPLACED_ON, *unwanted)
 
+    def read_with_archive(self, table: Table) -> DataFrame:
+        """The rows of a table of the star, and those that were archived from it."""
+        rows, archived = self.read(table), ARCHIVE[table.name]
+        return rows.union(self.read(archived)) if archived in self else rows
+
 
 def _visible(as_of: str | None) -> str:
     if as_of is None:

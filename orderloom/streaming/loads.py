@@ -124,9 +124,9 @@ def stream_new_orders(
     """
 
     def write(run: Run, lines: DataFrame) -> None:
-        loaded = Tables(lines.sparkSession, data_dir).read(FACTS).select("order_number")
+        loaded = Tables(lines.sparkSession, data_dir).read_with_archive(FACTS)
         passed_on = run.before.read(NEW_ORDERS).select("order_number")
-        known = narrowed_to(loaded.union(passed_on), lines, ["order_number"])
+        known = narrowed_to(loaded.select("order_number").union(passed_on), lines, ["order_number"])
         run.append(NEW_ORDERS, first_unseen(lines, known, ["order_number"], ARRIVAL_ORDER))
 
     tables = Tables(spark, data_dir)
