@@ -124,7 +124,8 @@ def test_exported_addresses_read_back_unchanged_in_spark_and_elsewhere(spark, tm
 
 
 def test_exporting_again_replaces_the_month_folders(spark, awkward_dir, tmp_path, warehouse):
-    earlier = {row.payment_month for row in star_flat_export(spark, awkward_dir, warehouse.root).collect()}
+    first = star_flat_export(spark, awkward_dir, warehouse.root)
+    earlier = {row.payment_month for row in first.collect()}
     own_file = tmp_path / "warehouse" / "notes.txt"
     own_file.write_text("left here by the caller")
     changed = shutil.copytree(awkward_dir, tmp_path / "changed")
@@ -136,14 +137,14 @@ def test_exporting_again_replaces_the_month_folders(spark, awkward_dir, tmp_path
     export = tmp_path / "warehouse" / FLAT_STAR
     all_files = spark.read.parquet(str(export), recursiveFileLookup=True)
     assert all_files.count() == len(read_table(awkward_dir, FACTS))
-    months = {path.name.removeprefix("payment_month=") for path in export.iterdir() if path.is_dir()}
+    months = {path.name.removeprefix("payment_month=") for path in export.glob("*/")}
     assert (earlier ^ months, "unknown" in months) == ({"2023-06"}, True)
     assert own_file.exists()
     (set_aside,) = unused_folders(warehouse, keep_versions=1)
     assert (local_path(set_aside) / "payment_month=2023-06").is_dir()
 
 
-def test_a_csv_export_takes_the_place_of_the_last_and_a_failed_one_does_not(spark, tmp_path, warehouse):
+def test_a_csv_export_replaces_the_last_unless_it_fails(spark, tmp_path, warehouse):
     for row_id in (1, 2):
         folder = write_table(tmp_path, DELIVERIES, [{"delivery_id": row_id, "most_recent": 1}])
         current_delivery_export(spark, folder, warehouse.root)

@@ -226,7 +226,8 @@ def test_a_closed_delivery_row_is_moved_once_and_then_left_alone(spark, warehous
         located = warehouse.snapshot().read(DELIVERIES, located=True)
         files.append(located.where("delivery_id = 1").first().file)
     assert files[1] != files[2] == files[3]
-    assert as_tuples(history, "delivery_id", "valid_to") == [(1, FEB), (2, MAR), (3, APR), (4, None)]
+    ends = as_tuples(history, "delivery_id", "valid_to")
+    assert ends == [(1, FEB), (2, MAR), (3, APR), (4, None)]
 
 
 def test_a_load_reads_its_lines_six_times(spark_at_scale, awkward_dir, tmp_path):

@@ -248,7 +248,7 @@ def test_a_huge_basket_is_not_expanded_into_its_pairs(spark, staging):
 
 
 def test_items_that_are_sold_once_make_no_pairs(spark, staging):
-    items = spark.range(50_000).selectExpr("id DIV 250 AS basket", "if(id % 250 < 2, id % 2, id) item")
+    items = spark.range(50_000).selectExpr("id DIV 250 basket", "if(id % 250 < 2, id % 2, id) item")
     pairs = frequent_pairs(items, 3, staging)
     assert most_rows_in_a_step(pairs) <= 200 * 2 * 2
     assert as_tuples(pairs) == [(0, 1, 200)]

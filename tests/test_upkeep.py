@@ -92,7 +92,8 @@ def test_repairs_rewrite_only_the_files_that_they_change(spark, tmp_path):
     stored = frame(spark, FACTS, facts).coalesce(1).write.option("maxRecordsPerFile", 2)
     stored.parquet(str(folder / f"{FACTS.name}.parquet"))
     write_table(folder, PRODUCTS, [product(1, "Cello"), product(2, "CELLO")])
-    write_table(folder, ORDER_LINES, lines_of({JAN: [order(f"A-{n}", currency="EUR") for n in (1, 2)]}))
+    resent = [order(f"A-{n}", currency="EUR") for n in (1, 2)]
+    write_table(folder, ORDER_LINES, lines_of({JAN: resent}))
     warehouse = Warehouse(spark, target)
 
     def rewritten():
@@ -114,5 +115,6 @@ def test_repairs_rewrite_only_the_files_that_they_change(spark, tmp_path):
 
 def test_the_checksum_sees_moved_values_and_pairs_of_copies(spark):
     rows = [(1, "x", None), (2, None, "x"), *[(3, "x", "x")] * 2, *[(4, "y", "y")] * 2]
-    digests = small_table(spark, rows, "n int, a string, b string").groupBy("n").agg(digest_of("ab"))
+    table = small_table(spark, rows, "n int, a string, b string")
+    digests = table.groupBy("n").agg(digest_of(["a", "b"]))
     assert len(set(as_tuples(digests, "digest"))) == 4
