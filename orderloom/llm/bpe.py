@@ -146,13 +146,6 @@ class Tokenizer:
         self.first_free_id = max(ranks.values()) + 1
         self._shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
 
-    def codec(self) -> Codec:
-        """A worker keeps a broadcast between tasks, and with it the codec and what that recalls."""
-        held = self._shared.value
-        if "codec" not in held:
-            held["codec"] = Codec(held["ranks"])
-        return held["codec"]
-
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add `token_ids` for the whole `text`, of any length. Null and empty text have none.
 
@@ -173,11 +166,22 @@ class Tokenizer:
 
         return with_fields(docs, per_text(both, f"{_TOKEN_IDS}, {_DECODED}")("text"))
 
+    def ids_of(self, texts: pa.Array) -> list[np.ndarray]:
+        """What `encode` gives these texts, for use inside a task."""
+        return [self._codec().encode(text.decode(errors="replace")) for text in as_bytes(texts)]
+
+    def _codec(self) -> Codec:
+        """A worker keeps a broadcast between tasks, and with it the codec and what that recalls."""
+        held = self._shared.value
+        if "codec" not in held:
+            held["codec"] = Codec(held["ranks"])
+        return held["codec"]
+
     def _encoded(self, texts: pa.Array) -> dict:
-        ids = [self.codec().encode(text.decode(errors="replace")) for text in as_bytes(texts)]
+        ids = self.ids_of(texts)
         starts = offsets(np.array([len(row) for row in ids]))
         return {"token_ids": pa.ListArray.from_arrays(starts, np.concatenate(ids))}
 
     def _decoded(self, lists: pa.Array) -> dict:
-        codec, rows = self.codec(), lists.to_numpy(zero_copy_only=False)
+        codec, rows = self._codec(), lists.to_numpy(zero_copy_only=False)
         return {"decoded": [None if ids is None else codec.decode(ids.tolist()) for ids in rows]}

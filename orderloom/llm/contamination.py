@@ -18,7 +18,7 @@ from orderloom.storage.staging import keep
 # Folds A-Z, and turns every other ASCII character that is no letter or digit into a space.
 _NORMAL_FORM = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256)).lower()
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_FINDINGS = f"n_words bigint, n_hit bigint, spans {_SPANS}, item_ids array<string>, clean_text string"
+_FINDINGS = f"n_words long, n_hit long, spans {_SPANS}, item_ids array<string>, clean_text string"
 
 
 def find_contamination(

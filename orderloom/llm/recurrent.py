@@ -131,7 +131,8 @@ def train(
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
         size = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for weights, slope, mean, square in zip(network, gradients(network, *draw()), means, squares):
+        slopes = gradients(network, *draw())
+        for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             weights -= size * mean / (np.sqrt(square) + 1e-8)

@@ -59,7 +59,7 @@ def sketch(sets: list[np.ndarray], registers: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Comparison:
-    """For pairs of sets: in how many registers either is higher, and the left share of the sizes."""
+    """Per pair of sets, how the left registers compare, and the left `share` of the two sizes."""
 
     higher: np.ndarray
     lower: np.ndarray

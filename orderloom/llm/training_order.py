@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.bpe import Tokenizer
 from orderloom.llm.feistel import Permutation
 from orderloom.llm.frames import PIECE_BYTES, row_identity, settings, steps, total_before
-from orderloom.llm.words import as_bytes, offsets, pieces
+from orderloom.llm.words import offsets, pieces
 from orderloom.session import small_table
 from orderloom.storage.folders import Folder
 
@@ -147,14 +147,15 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, dtype: str) -> DataFram
     """The packed `ids` of each document, their `length`, and their `start` in a sorted `part`."""
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, end, reached = tokenizer.codec(), np.array(tokenizer.first_free_id, dtype), 0
+        end, reached = np.array(tokenizer.first_free_id, dtype), 0
         for texts in (batch["text"] for batch in batches):
             for piece in pieces(texts, PIECE_BYTES):
-                ids = [codec.encode(text.decode(errors="replace")) for text in as_bytes(texts[piece])]
+                ids = tokenizer.ids_of(texts[piece])
                 starts = reached + offsets(np.array([len(own) + 1 for own in ids]))
                 reached = starts[-1]
                 packed = [own.astype(dtype).tobytes() + end.tobytes() for own in ids]
-                yield pa.record_batch({"start": starts[:-1], "length": np.diff(starts), "ids": packed})
+                columns = {"start": starts[:-1], "length": np.diff(starts), "ids": packed}
+                yield pa.record_batch(columns)
 
     in_order = docs.select(row_identity(), "text").orderBy("identity").select("text")
     encoded = in_order.mapInArrow(encode_all, "start bigint, length bigint, ids binary")

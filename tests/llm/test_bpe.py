@@ -10,7 +10,8 @@ from orderloom.llm.bpe import SPLIT_PATTERN, Codec, Tokenizer
 from tests.llm.made_up import assert_passes_through, docs_frame, odd_rows
 
 FRAGMENTS = [
-    *" \t\n\r\x0b\x1c\x1f\x85\xa0᠎ ​ 　﻿",
+    *" \t\n\r\x0b\x1c\x1f\x85\xa0",
+    *map(chr, [0x180E, 0x2003, 0x200B, 0x2028, 0x3000, 0xFEFF]),
     *"'s 't 'll 'S ' s a the ing ción ß 1 23 ² ½ . ... !! é é 中文 🎺 \x00".split(" "),
     "<|endoftext|>",
 ]
@@ -73,7 +74,8 @@ def test_odd_rows_make_the_round_trip(spark, ranks):
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark, byte_tokenizer):
-    rows = spark.createDataFrame([([104, 105],), (None,), ([999],), ([104, None],)], "token_ids array<int>")
+    lists = [[104, 105], None, [999], [104, None]]
+    rows = spark.createDataFrame(list(zip(lists)), "token_ids array<int>")
     decoded = byte_tokenizer.decode(rows.coalesce(1)).collect()
     assert [row.decoded for row in decoded] == [b"hi", None, None, None]
 

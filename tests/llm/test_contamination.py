@@ -37,7 +37,8 @@ def test_the_automaton_misses_no_window_and_invents_none(items, parts, window):
     items = [(str(number), words) for number, words in enumerate(items)]
     words = [word for part in parts for word in [*part, b"unknown"]]
     spans, found = build(items, window).search(words)
-    assert ({n for span in spans for n in range(*span)}, found) == plain_search(words, items, window)
+    hit = {n for span in spans for n in range(*span)}
+    assert (hit, found) == plain_search(words, items, window)
 
 
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 200])

@@ -50,7 +50,8 @@ LEARNED = [text for doc_id, text in ROWS if doc_id is not None and doc_id % 5 !=
 
 @pytest.fixture(scope="module", params=[{}, {"block_bytes": 2000, "fan": 6}])
 def scored(request, spark):
-    return score_by_interpolation(docs_frame(spark, ROWS), F.pmod("doc_id", 5) != 1, **request.param)
+    learn_from = F.pmod("doc_id", 5) != 1
+    return score_by_interpolation(docs_frame(spark, ROWS), learn_from, **request.param)
 
 
 def test_every_row_is_scored_from_the_counts_of_all_training_rows(scored):

@@ -90,13 +90,14 @@ def test_large_groups_and_shared_passages_need_few_comparisons(spark, monkeypatc
 
     def counting(seats, *others):
         sides = counted(seats, "meeting", "is_host")
-        pairs.extend(count * sides[meeting, False] for (meeting, hosts), count in sides.items() if hosts)
+        pairs.extend(n * sides[meeting, False] for (meeting, hosts), n in sides.items() if hosts)
         return confirm(seats, *others)
 
     monkeypatch.setattr(near_duplicates, "confirmed_links", counting)
     copies = [edited(prose("original", 200), n, 2) for n in range(1000)]
     sharing = [prose("passage", 100) + prose(n, 20, 10**9) for n in range(1000)]
-    result = find_near_duplicates(docs_frame(spark, numbered(copies + sharing)), Similarity(crowd=20))
+    docs = docs_frame(spark, numbered(copies + sharing))
+    result = find_near_duplicates(docs, Similarity(crowd=20))
 
     assert sorted(counted(result, "component_id").values()) == [1] * 1000 + [1000]
     assert sum(pairs) < 15 * 2000

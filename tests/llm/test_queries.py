@@ -1,4 +1,4 @@
-"""The corpus queries on the sample tables, against SQL, the tokenizer library or held-out labels."""
+"""The corpus queries on the samples, against SQL, the tokenizer library or held-out labels."""
 
 import hashlib
 import zlib
@@ -29,7 +29,7 @@ def rows_of(spark, folder, docs):
         rows = query(spark, str(folder)).collect()
         assert sorted(row.doc_id for row in rows) == sorted(docs)
         if folds:
-            assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % folds == 1) for r in rows)
+            assert all(r.held_out == (zlib.crc32(b"%d" % r.doc_id) % folds == 1) for r in rows)
         return rows
 
     return run
@@ -96,7 +96,8 @@ def test_shards_are_contiguous_and_within_one_document_of_equal(rows_of, docs):
     rows, sizes, slots = sorted(rows_of(queries.balanced_shards)), Counter(), Counter()
     for row in rows:
         data = docs[row.doc_id]["text"].encode()
-        assert (row.size, row.text_crc32, row.slot) == (len(data) + 1, zlib.crc32(data), slots[row.shard])
+        assert (row.size, row.text_crc32) == (len(data) + 1, zlib.crc32(data))
+        assert row.slot == slots[row.shard]
         sizes[row.shard] += row.size
         slots[row.shard] += 1
     assert [row.shard for row in rows] == sorted(slots.elements())

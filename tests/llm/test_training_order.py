@@ -16,7 +16,8 @@ def records(folder, layout):
     """Read as a training job would, without Spark."""
     files = [next((folder / f"shard={n}").glob("part-*")) for n in range(layout.shards)]
     assert len(list(folder.glob("*/part-*"))) == layout.shards
-    assert {file.stat().st_size for file in files[:-1]} <= {layout.sequences_per_shard * layout.stride}
+    full = layout.sequences_per_shard * layout.stride
+    assert all(file.stat().st_size == full for file in files[:-1])
     ids = np.concatenate([np.memmap(file, layout.dtype, "r") for file in files])
     return ids.reshape(-1, layout.sequence_length + 1)[:, :-1]
 
