@@ -71,14 +71,21 @@ def find_contamination(
     )
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, **limits) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, items: DataFrame, *, length_column: str = "n_chars", **limits
+) -> DataFrame:
     """Drop the documents over the coverage limit, and cut the matched spans out of the others.
 
-    The columns stay the same. See `find_contamination` for the limits and for odd rows.
+    The columns stay the same; if `length_column` is among them, a cut text gets its new length
+    there. See `find_contamination` for the limits and for odd rows.
     """
     found = find_contamination(docs.select("text", F.struct("*").alias("row")), items, **limits)
-    cleaned = F.col("row").withField("text", F.col("clean_text")).alias("row")
-    return found.where("NOT contaminated").select(cleaned).select("row.*")
+    cut = F.col("row").withField("text", F.col("clean_text"))
+    if length_column in docs.columns:
+        length = F.length("clean_text").cast(docs.schema[length_column].dataType)
+        cut = cut.withField(length_column, length)
+    row = F.when(F.col("n_hit") > 0, cut).otherwise(F.col("row")).alias("row")
+    return found.where("NOT contaminated").select(row).select("row.*")
 
 
 def _digest() -> Column:

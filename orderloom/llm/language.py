@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.frames import per_text, with_fields
 from orderloom.llm.recurrent import PADDING, Network, label_positions, random_network, train
+from orderloom.llm.sampling import balanced_sample
 from orderloom.llm.words import as_bytes, offsets
 
 UNDETERMINED = "und"
@@ -97,16 +98,13 @@ def _draw_excerpts(labelled: DataFrame, limit: int) -> dict[str, list[bytes]]:
     if not counts:
         return {}
 
-    rows_of = F.create_map(*(F.lit(value) for pair in counts for value in pair))
     last_start = F.greatest(F.octet_length("text") - _EXCERPT_BYTES, F.lit(0))
     start = F.pmod(F.hash("text"), last_start + 1) + 1
-    drawn = named.where(F.col("text").rlike(_LETTER)).select(
-        ((F.xxhash64("text") / 2.0**64 + 0.5) * rows_of[F.col("lang")]).alias("turn"),
-        "lang",
-        F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES).alias("excerpt"),
-    )
+    cut = F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES).alias("excerpt")
+    usable = named.where(F.col("text").rlike(_LETTER)).select("lang", cut)
+    drawn = balanced_sample(usable, F.col("excerpt"), F.col("lang"), dict(counts), limit)
     excerpts: dict[str, list[bytes]] = {}
-    for _, language, excerpt in drawn.orderBy(*drawn.columns).take(limit):
+    for language, excerpt, _ in drawn.collect():
         excerpts.setdefault(language, []).append(bytes(excerpt))
     return excerpts
 

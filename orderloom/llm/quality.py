@@ -6,7 +6,7 @@ The update is that of McMahan et al., "Ad Click Prediction: a View from the Tren
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import PIECE_BYTES, per_text, with_fields
+from orderloom.llm.frames import PIECE_BYTES, per_text, text_or_empty, with_fields
+from orderloom.llm.sampling import balanced_sample
 from orderloom.llm.words import hash_words, owners, pieces, scramble
-from orderloom.session import small_table
 from orderloom.storage.staging import Staging
 
 _INTERCEPT = 0
@@ -112,25 +112,7 @@ def train_quality_model(
     `max_bytes` of text, drawn by a hash of the id. Null ids and labels are left out, and so are ids
     with contradicting labels; a repeated document counts once. Without examples all weights are 0.
     """
-    spark = docs.sparkSession
-    agreed = (
-        labels.where("quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .where("label IN (0, 1)")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-    )
-    drawn = agreed.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
-    with Staging(spark) as staging:
-        labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-        once = labelled.groupBy("draw", "label").agg(F.min("text").alias("text"))
-        sample = staging.write(once, "quality-sample")
-        sizes = sample.select("draw", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-        sizes = sorted(sizes.where(F.col("size") <= max_bytes).collect())
-        fitting = sum(total <= max_bytes for total in accumulate(size for _, size in sizes))
-        chosen = small_table(spark, sizes[:fitting], "draw bigint, size int")
-        table = sample.join(F.broadcast(chosen), "draw", "left_semi").toArrow().sort_by("draw")
-
+    table = _draw_examples(docs, labels, max_examples, max_bytes)
     texts, examples = table["text"].combine_chunks(), []
     for piece in pieces(texts, PIECE_BYTES):
         row, feature, value = features.of(texts[piece])
@@ -162,3 +144,25 @@ def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows for which `score_quality` predicts 1, with their columns unchanged."""
     scored = score_quality(docs.select("text", F.struct("*").alias("row")), model)
     return scored.where("predicted = 1").select("row.*")
+
+
+def _draw_examples(docs: DataFrame, labels: DataFrame, limit: int, max_bytes: int) -> pa.Table:
+    agreed = (
+        labels.where("quality IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.avg("quality").alias("label"))
+        .where("label IN (0, 1)")
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+    )
+    with Staging(docs.sparkSession) as staging:
+        agreed = staging.write(agreed, "labels")
+        drawn = balanced_sample(agreed, F.col("doc_id"), F.lit(0), {0: agreed.count()}, limit)
+        labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+        once = labelled.groupBy("turn", "label").agg(F.min(text_or_empty()).alias("text"))
+        sample = staging.write(once.withColumn("size", F.octet_length("text")), "examples")
+        sample = sample.where(F.col("size") <= max_bytes)
+        last_turn, total = -1.0, 0
+        for turn, size in sorted(sample.select("turn", "size").collect()):
+            if (total := total + size) <= max_bytes:
+                last_turn = turn
+        return sample.where(F.col("turn") <= last_turn).toArrow().sort_by("turn")
