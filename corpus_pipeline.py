@@ -44,13 +44,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut benchmark passages out of the ones that stay."""
-    items = read_table(spark, sf_dir, "benchmark")
-    cleaned = decontaminate(docs.select("text", F.struct("*").alias("row")), items)
-    cut = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.col("text") != F.col("row.text"), cut).otherwise(F.col("row"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
