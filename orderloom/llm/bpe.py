@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -20,21 +19,24 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.frames import per_text, with_fields
-from orderloom.llm.words import as_bytes, offsets
+from orderloom.llm.words import as_bytes, offsets, word_limits
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern that the rank files were trained with; merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The code points with the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No match of the split pattern runs on past the end of such a word, and words are quicker to find.
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]*")
+# The last byte but one of each non-ASCII character with the Unicode property White_Space.
+_IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
 _REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
+_ID = np.dtype(np.intc)
+# The more text is encoded at once, the fewer of its words are distinct.
+ENCODING_BYTES = 2 << 20
 _TOKEN_IDS, _DECODED = "token_ids array<int>", "decoded binary"
 
 
@@ -51,7 +53,7 @@ class _WordMemory(dict):
     def __init__(self, encode):
         self._encode = encode
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         packed = self._encode(word)
         if len(self) >= 2 * _REMEMBERED:
             for _ in range(_REMEMBERED):
@@ -62,11 +64,12 @@ class _WordMemory(dict):
 
 
 class Codec:
-    """Encodes and decodes single texts by one table of ranks."""
+    """Encodes and decodes arrays of texts by one table of ranks."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._bytes = {rank: token for token, rank in ranks.items()}
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._bytes = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._go_together = lru_cache(_REMEMBERED)(self._survive_merging)
         self._words = _WordMemory(self._encode_word)
@@ -79,23 +82,30 @@ class Codec:
             self._automaton.add_word(token, (token, len(token), self._ranks[token], shorter))
         self._automaton.make_automaton()
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._words.__getitem__, _WORD.findall(text))), np.intc)
-
-    def decode(self, ids: Iterable[int]) -> bytes | None:
-        """None if an id is not in the table."""
-        try:
-            return b"".join(map(self._bytes.__getitem__, ids))
-        except KeyError:
-            return None
-
-    def _encode_word(self, word: str) -> bytes:
-        pieces = self._split(word)
-        if len(pieces) != 1:
-            return b"".join(map(self._words.__getitem__, pieces))
-        piece = word.encode().decode("latin-1")
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Each distinct word is looked up once, and Arrow puts the ids back in order."""
+        words, firsts = _words(texts)
+        coded = words.dictionary_encode()
+        distinct = map(self._words.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
+        _, ends, ids = pa.array(list(distinct), pa.large_binary()).take(coded.indices).buffers()
+        starts = np.frombuffer(ends, np.int64)[firsts] // _ID.itemsize
+        return pa.ListArray.from_arrays(starts, np.frombuffer(ids, _ID, starts[-1]))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """Null where a list is null, or holds an id that is not in the table."""
+        ids, lengths = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
+        in_table = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._bytes)))
+        tokens = self._bytes.take(pc.if_else(in_table, ids, None))
+        spelled = pa.ListArray.from_arrays(offsets(lengths), tokens, mask=lists.is_null())
+        return pc.binary_join(spelled, b"")
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if len(pieces := self._split(text)) != 1:
+            return b"".join([self._words[piece.encode()] for piece in pieces])
+        piece = text.encode().decode("latin-1")
         ids = [self._ranks[piece]] if piece in self._ranks else self._backtrack(piece)
-        return array("i", ids).tobytes()
+        return array(_ID.char, ids).tobytes()
 
     def _backtrack(self, piece: str) -> list[int]:
         """Cover a piece from its end.
@@ -133,6 +143,39 @@ class Codec:
         return parts == [left, right]
 
 
+class CompiledCodec(Codec):
+    """The same ids, but short words go to tiktoken, whose compiled merges are quicker for them."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        super().__init__(ranks)
+        self._merge = tiktoken.Encoding(
+            "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if len(word) > _LONGEST_REMEMBERED:
+            return super()._encode_word(word)
+        return array(_ID.char, self._merge(word.decode(errors="replace"))).tobytes()
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever white space begins, and the number of the first word of each.
+
+    No match of the split pattern runs across such a place.
+    """
+    encoded = as_bytes(texts)
+    data = b"".join(encoded)
+    text_starts = offsets(np.array([len(text) for text in encoded], np.int64))
+    _, ends = word_limits(data)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[ends] = ~np.isin(np.frombuffer(data, np.uint8)[ends - 2], _IN_WIDE_SPACE)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, text_starts)
+
+
 class Tokenizer:
     """A vocabulary, sent to the executors once. Neither direction shuffles.
 
@@ -140,10 +183,11 @@ class Tokenizer:
     Other columns pass through, unless one has the name of the added column, which replaces it.
     """
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]):
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], kind: type[Codec] = Codec):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.first_free_id = max(ranks.values()) + 1
+        self._kind = kind
         self._shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -151,7 +195,7 @@ class Tokenizer:
 
         The spelling of a special token is ordinary text, and broken UTF-8 is read as U+FFFD.
         """
-        return with_fields(docs, per_text(self._encoded, _TOKEN_IDS)("text"))
+        return with_fields(docs, per_text(self._encoded, _TOKEN_IDS, ENCODING_BYTES)("text"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add `decoded`, the bytes of `token_ids`; null for null, or for a null or unknown id."""
@@ -164,24 +208,18 @@ class Tokenizer:
             encoded = self._encoded(texts)
             return encoded | self._decoded(encoded["token_ids"])
 
-        return with_fields(docs, per_text(both, f"{_TOKEN_IDS}, {_DECODED}")("text"))
-
-    def ids_of(self, texts: pa.Array) -> list[np.ndarray]:
-        """What `encode` gives these texts, for use inside a task."""
-        return [self._codec().encode(text.decode(errors="replace")) for text in as_bytes(texts)]
+        fields = f"{_TOKEN_IDS}, {_DECODED}"
+        return with_fields(docs, per_text(both, fields, ENCODING_BYTES)("text"))
 
-    def _codec(self) -> Codec:
+    def codec(self) -> Codec:
         """A worker keeps a broadcast between tasks, and with it the codec and what that recalls."""
         held = self._shared.value
         if "codec" not in held:
-            held["codec"] = Codec(held["ranks"])
+            held["codec"] = self._kind(held["ranks"])
         return held["codec"]
 
     def _encoded(self, texts: pa.Array) -> dict:
-        ids = self.ids_of(texts)
-        starts = offsets(np.array([len(row) for row in ids]))
-        return {"token_ids": pa.ListArray.from_arrays(starts, np.concatenate(ids))}
+        return {"token_ids": self.codec().encode(texts)}
 
     def _decoded(self, lists: pa.Array) -> dict:
-        codec, rows = self._codec(), lists.to_numpy(zero_copy_only=False)
-        return {"decoded": [None if ids is None else codec.decode(ids.tolist()) for ids in rows]}
+        return {"decoded": self.codec().decode(lists)}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.bpe import Tokenizer, read_ranks
+from orderloom.llm.bpe import CompiledCodec, Tokenizer, read_ranks
 from orderloom.llm.contamination import find_contamination
 from orderloom.llm.exact_duplicates import DuplicateIndex
 from orderloom.llm.frames import text_or_empty
@@ -64,7 +64,8 @@ def training_sequences(
     """Write all tokens in training order, and return each slot as it reads back from the files."""
     target = target or new_location(spark, "training-order")
     docs = read_table(spark, data_dir, "documents")
-    layout = write_training_order(docs, Tokenizer(spark, read_ranks()), target, key)
+    tokenizer = Tokenizer(spark, read_ranks(), CompiledCodec)
+    layout = write_training_order(docs, tokenizer, target, key)
     from_here_on = layout.tokens - F.col("sequence") * layout.sequence_length
     return read_training_order(spark, target).select(
         "slot",

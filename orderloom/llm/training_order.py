@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.bpe import Tokenizer
+from orderloom.llm.bpe import ENCODING_BYTES, Tokenizer
 from orderloom.llm.feistel import Permutation
-from orderloom.llm.frames import PIECE_BYTES, row_identity, settings, steps, total_before
-from orderloom.llm.words import offsets, pieces
+from orderloom.llm.frames import row_identity, settings, steps, total_before
+from orderloom.llm.words import pieces
 from orderloom.session import small_table
 from orderloom.storage.folders import Folder
 
 _LAYOUT_FILE = "_layout.json"
+_STRETCH = 8192
 _SEQUENCES = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, ids binary"
 
 
@@ -118,44 +119,60 @@ def read_training_order(spark: SparkSession, location: str, from_slot: int = 0)
     layout = read_layout(spark, location)
     if not layout.sequences:
         return small_table(spark, [], _SEQUENCES)
-    per_shard, stride = layout.sequences_per_shard, layout.stride
+    per_shard = layout.sequences_per_shard
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
+                yield _records(layout, shard, content.as_buffer())
+
     files = spark.read.format("binaryFile").load(location)
-    record = f"substring(content, start, {stride - layout.id_bytes})"
-    records = files.where(F.col("shard") >= from_slot // per_shard).selectExpr(
-        "bigint(shard)",
-        f"posexplode(transform(sequence(1, length(content), {stride}), start -> {record}))",
-    )
-    slotted = records.withColumn("slot", F.col("shard") * per_shard + F.col("pos"))
-    return slotted.where(F.col("slot") >= from_slot).select(
-        "slot",
-        "shard",
-        (F.col("pos").cast("bigint") * stride).alias("byte_offset"),
-        _applied(layout.permutation.backward, "slot").alias("sequence"),
-        F.col("col").alias("ids"),
+    needed = files.where(F.col("shard") >= from_slot // per_shard).select("shard", "content")
+    return needed.mapInArrow(split, _SEQUENCES).where(F.col("slot") >= from_slot)
+
+
+def _records(layout: Layout, shard: int, content: pa.Buffer) -> pa.RecordBatch:
+    records = np.frombuffer(content, layout.dtype).reshape(-1, layout.sequence_length + 1)
+    places = np.arange(len(records))
+    slots = shard * layout.sequences_per_shard + places
+    return pa.record_batch(
+        {
+            "slot": slots,
+            "shard": np.full(len(records), shard),
+            "byte_offset": places * layout.stride,
+            "sequence": layout.permutation.backward(slots),
+            "ids": [record.tobytes() for record in records[:, :-1]],
+        }
     )
 
 
-def _applied(permute: Callable[[np.ndarray], np.ndarray], numbers: str) -> Column:
-    def over_batch(values: pa.Array) -> pa.Array:
-        return pa.array(permute(values.to_numpy()))
+def _slot(layout: Layout) -> Column:
+    def permute(sequences: pa.Array) -> pa.Array:
+        return pa.array(layout.permutation.forward(sequences.to_numpy()))
 
     # Otherwise the optimiser copies the call into each filter on its result.
-    return F.arrow_udf(over_batch, "bigint").asNondeterministic()(numbers)
+    return F.arrow_udf(permute, "bigint").asNondeterministic()("sequence")
 
 
 def _token_stream(docs: DataFrame, tokenizer: Tokenizer, dtype: str) -> DataFrame:
-    """The packed `ids` of each document, their `length`, and their `start` in a sorted `part`."""
+    """Stretches of packed `ids`, each with its `length` and its `start` in a sorted `part`."""
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end, reached = np.array(tokenizer.first_free_id, dtype), 0
+        reached = 0
         for texts in (batch["text"] for batch in batches):
-            for piece in pieces(texts, PIECE_BYTES):
-                ids = tokenizer.ids_of(texts[piece])
-                starts = reached + offsets(np.array([len(own) + 1 for own in ids]))
-                reached = starts[-1]
-                packed = [own.astype(dtype).tobytes() + end.tobytes() for own in ids]
-                columns = {"start": starts[:-1], "length": np.diff(starts), "ids": packed}
-                yield pa.record_batch(columns)
+            for piece in pieces(texts, ENCODING_BYTES):
+                lists = tokenizer.codec().encode(texts[piece])
+                ids, ends = lists.values.to_numpy().astype(dtype), lists.offsets.to_numpy()[1:]
+                ids = np.insert(ids, ends, tokenizer.first_free_id)
+                starts = np.arange(0, len(ids), _STRETCH)
+                yield pa.record_batch(
+                    {
+                        "start": reached + starts,
+                        "length": np.diff(starts, append=len(ids)),
+                        "ids": [ids[start : start + _STRETCH].tobytes() for start in starts],
+                    }
+                )
+                reached += len(ids)
 
     in_order = docs.select(row_identity(), "text").orderBy("identity").select("text")
     encoded = in_order.mapInArrow(encode_all, "start bigint, length bigint, ids binary")
@@ -163,7 +180,7 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, dtype: str) -> DataFram
 
 
 def _write_shards(stream: DataFrame, layout: Layout, shards: range, target: str) -> None:
-    """Send each piece of a document straight to its shard, where the sequences are put together."""
+    """Send each piece of the stream straight to its shard, where the sequences are put together."""
     length, width = layout.sequence_length, layout.id_bytes
     first, last = f"greatest(n * {length} - start, 0)", f"(n + 1) * {length} - start"
     piece = f"substring(ids, int({first} * {width} + 1), int(({last} - {first}) * {width}))"
@@ -172,7 +189,7 @@ def _write_shards(stream: DataFrame, layout: Layout, shards: range, target: str)
         "start", f"inline(transform({spanned}, n -> struct(n AS sequence, {piece} AS piece)))"
     )
     dealt = (
-        cut.withColumn("slot", _applied(layout.permutation.forward, "sequence"))
+        cut.withColumn("slot", _slot(layout))
         .withColumn("range", F.expr(f"int(slot DIV {layout.sequences_per_shard} - {shards.start})"))
         .where(F.col("range").between(0, len(shards) - 1))
         .repartitionById(len(shards), "range")

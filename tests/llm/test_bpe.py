@@ -1,36 +1,42 @@
 """Backtracking gives the ids that running the merges gives, and decoding gives the text back."""
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderloom.llm import bpe
-from orderloom.llm.bpe import SPLIT_PATTERN, Codec, Tokenizer
+from orderloom.llm.bpe import SPLIT_PATTERN, Codec, CompiledCodec, Tokenizer
 from tests.llm.made_up import assert_passes_through, docs_frame, odd_rows
 
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\x1f\x85\xa0",
-    *map(chr, [0x180E, 0x2003, 0x200B, 0x2028, 0x3000, 0xFEFF]),
+    *map(chr, [0x1680, 0x180E, 0x2003, 0x200B, 0x2028, 0x205F, 0x3000, 0xFEFF]),
     *"'s 't 'll 'S ' s a the ing ción ß 1 23 ² ½ . ... !! é é 中文 🎺 \x00".split(" "),
     "<|endoftext|>",
 ]
+TEXT = st.one_of(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join),
+    st.text(st.characters(exclude_categories=["Cn", "Cs"])),
+)
 
 
-@pytest.fixture(scope="module")
-def codec(ranks):
-    return Codec(ranks)
+@pytest.fixture(scope="module", params=[Codec, CompiledCodec])
+def codec(request, ranks):
+    return request.param(ranks)
 
 
-@settings(max_examples=1000, deadline=None)
-@given(
-    st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
-    | st.text(st.characters(exclude_categories=["Cn", "Cs"]))
-)
-def test_ids_equal_those_of_the_library(codec, library_encoding, text):
-    ids = codec.encode(text).tolist()
-    assert ids == library_encoding.encode_ordinary(text)
-    assert codec.decode(ids) == text.encode()
+def encoded(codec, *texts):
+    return codec.encode(pa.array(texts, pa.string()))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(TEXT, min_size=2, max_size=4))
+def test_ids_equal_those_of_the_library(codec, library_encoding, texts):
+    ids = encoded(codec, *texts)
+    assert ids.to_pylist() == list(map(library_encoding.encode_ordinary, texts))
+    assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
 @settings(max_examples=150, deadline=None)
@@ -43,14 +49,13 @@ def test_any_table_of_ranks_is_reproduced(tokens, texts):
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     library = tiktoken.Encoding("own", pat_str="[ab]+", mergeable_ranks=ranks, special_tokens={})
-    codec = Codec(ranks)
-    assert [codec.encode(text).tolist() for text in texts] == list(map(library.encode, texts))
+    assert encoded(Codec(ranks), *texts).to_pylist() == list(map(library.encode, texts))
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "\n ", "=", "0", "中", "ció"])
 def test_long_runs_take_linearly_many_steps(ranks, library_encoding, unit):
     codec, text = Codec(ranks), unit * 5001
-    assert codec.encode(text).tolist() == library_encoding.encode_ordinary(text)
+    assert encoded(codec, text).to_pylist() == [library_encoding.encode_ordinary(text)]
     asked = codec._go_together.cache_info()
     assert asked.hits + asked.misses < 20 * len(text.encode())
 
@@ -58,7 +63,7 @@ def test_long_runs_take_linearly_many_steps(ranks, library_encoding, unit):
 def test_a_full_memory_changes_no_id(ranks, library_encoding, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED", 3)
     codec, text = Codec(ranks), SPLIT_PATTERN + " one, two. three four five six one, seven" * 2
-    assert codec.encode(text).tolist() == library_encoding.encode_ordinary(text)
+    assert encoded(codec, text).to_pylist() == [library_encoding.encode_ordinary(text)]
     assert len(codec._words) <= 6
 
 
