@@ -25,13 +25,13 @@ _SCORING_BATCH = 2048
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class Identifier:
     languages: list[str]
     network: Network
     window: int
 
 
-def train_language_model(
+def train_identifier(
     labelled: DataFrame,
     *,
     max_examples: int = 8192,
@@ -39,7 +39,7 @@ def train_language_model(
     window: int = 64,
     steps: int = 300,
     seed: int = 0,
-) -> LanguageModel:
+) -> Identifier:
     """Learn `lang` from `text`, on a sample of at most `max_examples` rows.
 
     Each language gets an equal share of the sample as far as it has rows, and each row gives one
@@ -64,10 +64,10 @@ def train_language_model(
 
     if languages:
         train(network, draw_batch, steps, rate=0.03)
-    return LanguageModel(languages, network, window)
+    return Identifier(languages, network, window)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(docs: DataFrame, model: Identifier) -> DataFrame:
     """Add `lang_pred`, and as `score` its probability averaged over every byte of `text`.
 
     A text of any length is cut into windows like those of training, which are labelled side by

@@ -14,7 +14,7 @@ from orderloom.llm.contamination import find_contamination
 from orderloom.llm.exact_duplicates import DuplicateIndex
 from orderloom.llm.frames import text_or_empty
 from orderloom.llm.interpolation import score_by_interpolation
-from orderloom.llm.language import identify_language, train_language_model
+from orderloom.llm.language import identify_language, train_identifier
 from orderloom.llm.near_duplicates import find_near_duplicates
 from orderloom.llm.quality import score_quality, train_quality_model
 from orderloom.llm.repeats import remove_repeats
@@ -88,7 +88,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the `lang` of two thirds of them."""
     docs = read_documents(spark, data_dir)
-    model = train_language_model(docs.where(~held_out(3)))
+    model = train_identifier(docs.where(~held_out(3)))
     return identify_language(docs, model).select("doc_id", held_out(3), "lang_pred", "score")
 
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from orderloom.llm.language import identify_language, train_language_model
+from orderloom.llm.language import identify_language, train_identifier
 from orderloom.llm.recurrent import PADDING, Network, gradients, label_positions, random_network
 from tests.llm.made_up import assert_passes_through, counted, docs_frame, odd_rows
 
@@ -24,7 +24,7 @@ def model(spark):
     sizes = {"up": 600, "down": 20, "other": 20}
     rows = [(text_in(name, n), name) for name, size in sizes.items() for n in range(size)]
     rows += [(None, "silent"), ("123 ...", "silent"), ("abc", None)]
-    return train_language_model(spark.createDataFrame(rows, LABELLED), max_examples=30, steps=80)
+    return train_identifier(spark.createDataFrame(rows, LABELLED), max_examples=30, steps=80)
 
 
 @pytest.fixture
@@ -85,7 +85,7 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 
 
 def test_without_examples_everything_is_undetermined(spark):
-    untrained = train_language_model(spark.createDataFrame([], LABELLED))
+    untrained = train_identifier(spark.createDataFrame([], LABELLED))
     result = identify_language(docs_frame(spark, [(1, "abc")]), untrained)
     assert counted(result, "lang_pred", "score") == {("und", 0): 1}
     assert identify_language(docs_frame(spark, []), untrained).collect() == []
