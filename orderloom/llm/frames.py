@@ -73,25 +73,32 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return extended.drop(*replaced).select("*", f"{name}.*").drop(name)
 
 
-def per_text(compute: Callable[..., Mapping], ddl: str) -> Callable[..., Column]:
+def per_text(
+    compute: Callable[..., Mapping], ddl: str, piece_bytes: int = PIECE_BYTES
+) -> Callable[..., Column]:
     """A column function that gives each text a struct of the fields in `ddl`.
 
     `compute` gets Arrow arrays, the texts first, and returns the values of each field by its name.
-    It sees about PIECE_BYTES of whole texts at a time, however large Spark's batches are.
+    It sees about `piece_bytes` of whole texts at a time, however large Spark's batches are.
     """
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
 
-    def over_batch(*columns: pa.Array) -> pa.Array:
-        results = [pa.array([], pa.struct(fields))]
-        for piece in pieces(columns[0], PIECE_BYTES):
-            values = compute(*(column[piece] for column in columns))
-            arrays = [pa.array(values[field.name], field.type) for field in fields]
-            results.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(results)
+    def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # A lone column comes without its tuple.
+            columns = batch if isinstance(batch, tuple) else [batch]
+            for piece in pieces(columns[0], piece_bytes):
+                values = compute(*(column[piece] for column in columns))
+                arrays = [_as_array(values[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Otherwise the optimiser copies the call into each filter on a field, and runs it twice.
-    return F.arrow_udf(over_batch, schema).asNondeterministic()
+    return F.arrow_udf(over_batches, schema).asNondeterministic()
+
+
+def _as_array(values: Iterable, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
 @contextmanager
