@@ -36,8 +36,9 @@ def text_or_empty() -> Column:
 
 def row_identity() -> Column:
     """Tells rows apart even if ids repeat or are null. It sorts by id, with null ids last."""
-    text_hash = F.xxhash64("text", F.isnull("text")).alias("text_hash")
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", text_hash).alias("identity")
+    parts = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text", F.isnull("text")))
+    # Nullable like a copy read from Parquet. A join would otherwise cast it, and shuffle again.
+    return parts.cast("struct<unnamed boolean, doc_id bigint, text_hash bigint>").alias("identity")
 
 
 def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from orderloom.llm.frames import PIECE_BYTES
 from orderloom.llm.setsketch import REGISTER, Comparison, shingle_sets
 from orderloom.llm.words import offsets, pieces, positions
 from orderloom.operators.lookup import lookup
-from orderloom.operators.sizes import shuffle_partitions
+from orderloom.session import small_table
 from orderloom.storage.staging import Staging
 
 # A true link is dismissed on its estimate less than once in ten million times.
@@ -23,6 +23,7 @@ _SIGMAS = 5.5
 _PAIRS_AT_ONCE = 1 << 13
 # What a set weighs in a strip besides its shingles, which bounds the number of small sets there.
 _SEAT_WEIGHT = 500
+_LINK = "high bigint, low bigint"
 
 
 @dataclass(frozen=True)
@@ -60,28 +61,31 @@ def confirmed_links(
     `registers` and `text` of each node. A side that is too large for a task is cut into strips, and
     each strip meets each of the other side. Only links leave a task, fewer than it has sets.
     """
-    weight = F.col("size") + _SEAT_WEIGHT
     seats = staging.write(seats, "seats")
-    strips = [
-        F.ceil(F.sum(F.when(side, weight)) / similarity.strip_shingles).alias(name)
-        for name, side in [("hosts", F.col("is_host")), ("guests", ~F.col("is_host"))]
-    ]
-    large = staging.write(seats.groupBy("meeting").agg(*strips).where("hosts * guests > 1"), "large")
-    tiled = (
-        lookup(seats, large, ["meeting"])
-        .fillna(1, ["hosts", "guests"])
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(node), if(is_host, hosts, guests)) AS own",
-            "explode(sequence(0, if(is_host, guests, hosts) - 1)) AS other",
-        )
-        .selectExpr(
-            "xxhash64(meeting, if(is_host, array(own, other), array(other, own))) AS tile",
-            *["is_host", "node", "size", "component"],
-        )
+    weight = F.col("size") + _SEAT_WEIGHT
+    hosts, guests = (
+        F.sum(F.when(F.col("is_host") == side, weight)) / similarity.strip_shingles
+        for side in (True, False)
+    )
+    meetings = seats.groupBy("meeting").agg(
+        F.ceil(hosts).alias("hosts"),
+        F.ceil(guests).alias("guests"),
+        (hosts * F.ceil(guests) + guests * F.ceil(hosts)).alias("load"),
     )
-    total = tiled.agg(F.sum(weight)).first()[0] or 0
-    bundles = max(math.ceil(total / similarity.strip_shingles), shuffle_partitions(seats))
+    load, most_tiles = meetings.selectExpr("sum(load)", "max(hosts * guests)").first()
+    if not load:
+        return small_table(seats.sparkSession, [], _LINK)
+    if most_tiles > 1:
+        seats = lookup(seats, meetings, ["meeting"], "inner")
+    else:
+        seats = seats.selectExpr("*", "1 AS hosts", "1 AS guests")
+    tiled = seats.selectExpr(
+        "*",
+        "pmod(xxhash64(node), if(is_host, hosts, guests)) AS own",
+        "explode(sequence(0, if(is_host, guests, hosts) - 1)) AS other",
+    ).selectExpr("*", "xxhash64(meeting, if(is_host, array(own, other), array(other, own))) tile")
+
+    bundles = max(math.ceil(load), seats.sparkSession.sparkContext.defaultParallelism)
     # Gathered first, so that a set travels to a bundle once and its text is joined once.
     placed = tiled.groupBy(
         F.pmod("tile", F.lit(bundles)).alias("bundle"), "node", "size", "component"
@@ -90,7 +94,7 @@ def confirmed_links(
         F.collect_set(F.when(~F.col("is_host"), F.col("tile"))).alias("guest_at"),
     )
     loaded = placed.join(sets.select("node", "registers", "text"), "node").groupBy("bundle")
-    links = loaded.applyInArrow(lambda rows: _links_in(rows, similarity), "one bigint, other bigint")
+    links = loaded.applyInArrow(lambda rows: _links_in(rows, similarity), _LINK)
     return staging.write(links, "links")
 
 
@@ -143,4 +147,4 @@ def _links_in(rows: pa.Table, similarity: Similarity) -> pa.Table:
                 merged_into[max(one, other)] = min(one, other)
 
     ends = np.array([(component[row], root(row)) for row in range(len(rows))])
-    return pa.table(list(np.unique(ends[ends[:, 0] != ends[:, 1]], axis=0).T), ["one", "other"])
+    return pa.table(list(np.unique(ends[ends[:, 0] != ends[:, 1]], axis=0).T), ["high", "low"])

@@ -84,20 +84,38 @@ def _components(
 ) -> DataFrame:
     """The `component` of each `node` that is linked to a lower one."""
     members = _shared_buckets(nodes, similarity, staging)
-    sharing = staging.write(nodes.join(members, "node", "left_semi"), "sharing")
+    sharing = nodes.join(members, "node", "left_semi")
     texts = first_per_key(docs.select(row_identity(), "text"), ["identity"], ["identity"])
-    sets = staging.write(sharing.join(texts, "identity").select("node", "registers", "text"), "sets")
+    sets = sharing.join(texts, "identity").select("node", "registers", "text")
+    sets = staging.write(sets, "sets")
 
     first_links = confirmed_links(_around_centres(members), sets, similarity, staging)
-    components = connected_components(first_links, staging)
+    components = _connected(first_links, staging)
 
     unsettled = _mixed_buckets(_with_component(members, components), staging)
+    unsettled = staging.write(unsettled, "mixed")
     if not unsettled.where(F.col("members") > similarity.crowd).isEmpty():
         unsettled = _mixed_buckets(_thinned(unsettled, sets, similarity, staging), staging)
     more_links = confirmed_links(_across_components(unsettled), sets, similarity, staging)
     if more_links.isEmpty():
         return components
-    return connected_components(components.union(more_links), staging)
+    merges = connected_components(more_links, staging)
+    return _followed(components, merges).union(merges)
+
+
+def _connected(links: DataFrame, staging: Staging) -> DataFrame:
+    """Most groups are stars, which one step settles. Only the links between stars are iterated."""
+    stars = links.groupBy("high").agg(F.min("low")).toDF("node", "component")
+    stars = staging.write(stars, "stars")
+    for end in links.columns:
+        moved = links.join(stars.toDF(end, "centre"), end, "left")
+        links = moved.withColumn(end, F.coalesce("centre", end)).drop("centre")
+    return _followed(stars, connected_components(links, staging))
+
+
+def _followed(components: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = components.join(merges.toDF("component", "into"), "component", "left")
+    return merged.select("node", F.coalesce("into", "component").alias("component"))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -112,7 +130,7 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity, staging: Staging)
     banded = bands.selectExpr(
         "node", "size", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) bucket"
     )
-    shared = staging.write(banded.groupBy("bucket").count().where("count > 1"), "buckets")
+    shared = banded.groupBy("bucket").count().where("count > 1")
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("company")
     members = lookup(banded, shared, ["bucket"], "inner").select(*banded.columns, company)
     return staging.write(members, "members")
@@ -136,7 +154,7 @@ def _mixed_buckets(members: DataFrame, staging: Staging) -> DataFrame:
         F.min("size").alias("smallest"),
         (F.min("component") < F.max("component")).alias("is_mixed"),
     )
-    return staging.write(lookup(members, buckets.where("is_mixed"), ["bucket"], "inner"), "mixed")
+    return lookup(members, buckets.where("is_mixed"), ["bucket"], "inner")
 
 
 def _thinned(
@@ -157,7 +175,7 @@ def _thinned(
         "node", "component", "explode(own) AS shingle"
     )
     spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS travels"))
-    travelling = staging.write(spread.where("travels").select("shingle"), "travelling")
+    travelling = spread.where("travels").select("shingle")
     at_most = lookup(shingles, travelling, ["shingle"], "inner").groupBy("node").count()
 
     percent, common, size = similarity.percent, F.col("count"), F.col("size")
@@ -173,6 +191,7 @@ def _across_components(members: DataFrame) -> DataFrame:
     They meet that component once for all the buckets that it leads.
     """
     outside = F.col("component") != F.col("leading")
-    with_leading = members.select(F.col("leading").alias("meeting"), outside.alias("is_host"), *_SEAT)
+    meeting = F.col("leading").alias("meeting")
+    with_leading = members.select(meeting, outside.alias("is_host"), *_SEAT)
     both_sides = members.where(outside).select("bucket", F.explode(F.lit([True, False])), *_SEAT)
     return with_leading.distinct().union(both_sides)
