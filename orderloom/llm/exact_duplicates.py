@@ -8,6 +8,7 @@ not kept in the state. Where a digest is hit again, the bytes are fetched and co
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,14 @@ from orderloom.llm.frames import (
 )
 from orderloom.operators.lookup import lookup
 from orderloom.storage.folders import Folder
-from orderloom.storage.staging import keep, shared_folder, write_and_read
+from orderloom.storage.staging import Staging, keep, shared_folder, write_and_read
 
 _DOCUMENT = "doc_id bigint, text string"
 _HOLDER = "struct<doc_id: bigint, locator: struct<file: string, position: bigint>>"
 _ENTRY = f"digest binary, copies bigint, holder {_HOLDER}"
+# Spark's bitmaps have 4 KB, so a wave broadcasts about 32 MB.
+_BITMAP_BITS = 32768
+_BITMAPS_PER_WAVE = 4096
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,7 +74,7 @@ class DuplicateIndex:
         if files_per_step:
             reader = reader.option("maxFilesPerTrigger", files_per_step)
         entries = (
-            self._located(reader.parquet(self._source))
+            self._digested(reader.parquet(self._source).select("*", _locator()))
             .groupBy("digest")
             .agg(F.count("*").alias("copies"), F.max(F.struct("doc_id", "locator")).alias("holder"))
         )
@@ -90,7 +94,7 @@ class DuplicateIndex:
     def entries(self, min_copies: int = 1) -> DataFrame:
         """The state as of the last update: `digest`, its number of `copies` and their `holder`."""
         if not self._folder.has("entries"):
-            return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_ENTRY}>>")))
+            return self._spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{_ENTRY}>>))")
         changes = self._spark.read.schema(_ENTRY).parquet(f"{self._folder.uri}/entries")
         newest = F.max(F.struct("copies", "holder")).alias("newest")
         counted = changes.where(F.col("copies") >= min_copies)
@@ -104,11 +108,12 @@ class DuplicateIndex:
         Other columns are not read, and an empty source gives no rows.
         """
         self.update()
-        rows = self._located(self._spark.read.schema(_DOCUMENT).parquet(self._source))
+        docs = self._spark.read.schema(_DOCUMENT).parquet(self._source).select("*", _locator())
         with steps(self._spark) as staging:
             repeated = staging.write(self.entries(min_copies=2), "repeated")
-            hits = staging.write(lookup(rows, repeated, ["digest"], "inner"), "hits")
-            held = hits.where("locator = holder.locator").selectExpr("digest", "content AS held")
+            places = lookup(self._digested(docs).drop("content"), repeated, ["digest"], "inner")
+            hits = self._fetched(docs, places, staging)
+            held = hits.where("holds").selectExpr("digest", "content AS held")
             # Rows equal to their holder drop their bytes here. Only a collision carries them on.
             checked = lookup(hits, held, ["digest"]).selectExpr(
                 "doc_id",
@@ -132,11 +137,42 @@ class DuplicateIndex:
             "locator",
         )
 
-    def _located(self, docs: DataFrame) -> DataFrame:
+    def _digested(self, docs: DataFrame, *also: Column) -> DataFrame:
         content = ascii_lower(text_or_empty()).alias("content")
-        rows = docs.select("doc_id", _locator(), content)
+        rows = docs.select("doc_id", "locator", content, *also)
         return rows.withColumn("digest", self._digest(F.col("content")))
 
+    def _fetched(self, docs: DataFrame, places: DataFrame, staging: Staging) -> DataFrame:
+        """The rows at these locators, and whether each `holds` its digest.
+
+        Locators go to the scan as bitmaps, so no other text is shuffled. If they are too many for
+        one broadcast the files are taken in waves, each of which opens only its own.
+        """
+        stretch, bit = f"position DIV {_BITMAP_BITS}", f"position % {_BITMAP_BITS}"
+        bitmaps = (
+            places.selectExpr("locator.*", "locator = holder.locator AS holds")
+            .groupBy("file", F.expr(stretch).alias("stretch"))
+            .agg(
+                F.expr(f"bitmap_construct_agg({bit}) AS wanted"),
+                F.expr(f"bitmap_construct_agg({bit}) FILTER (WHERE holds) AS holders"),
+            )
+        )
+        bitmaps = staging.write(bitmaps, "bitmaps")
+
+        def is_set(bitmap: str) -> Column:
+            byte = f"int(conv(hex(substring({bitmap}, int({bit} DIV 8) + 1, 1)), 16, 10))"
+            return F.expr(f"getbit({byte}, int(position % 8)) = 1")
+
+        rows = docs.select("*", "locator.*")
+        waves, fetched = bitmaps.count() // _BITMAPS_PER_WAVE + 1, []
+        for wave in range(waves):
+            in_wave = F.pmod(F.xxhash64("file"), F.lit(waves)) == wave
+            scanned = rows.where(in_wave).withColumn("stretch", F.expr(stretch))
+            marked = scanned.join(F.broadcast(bitmaps.where(in_wave)), ["file", "stretch"])
+            own = self._digested(marked.where(is_set("wanted")), is_set("holders").alias("holds"))
+            fetched.append(staging.write(own, "hits"))
+        return reduce(DataFrame.union, fetched)
+
 
 def _locator() -> Column:
     return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS position) AS locator")
