@@ -82,7 +82,8 @@ def _version_before(warehouse: Warehouse, receipts: set[str]) -> Snapshot:
     version = warehouse.snapshot()
     while receipts & version.notes.keys():
         later, version = version, warehouse.snapshot(version.version - 1)
-        is_load = any("batch" in note for note in later.notes.keys() ^ version.notes.keys())
+        noted = later.notes.keys() ^ version.notes.keys()
+        is_load = any(note.startswith(("batch ", RETRACTED)) for note in noted)
         has_written = any(later.parts[t.name] != version.parts[t.name] for t in STAR_TABLES)
         if has_written and not is_load and content(later) != content(version):
             raise ValueError(f"This would also undo version {later.version}, which was not a load")
