@@ -9,11 +9,12 @@ as Latin-1 characters, because the automaton takes text.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from array import array
 from collections.abc import Mapping
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -56,8 +57,10 @@ class _WordMemory(dict):
     def __missing__(self, word: bytes) -> bytes:
         packed = self._encode(word)
         if len(self) >= 2 * _REMEMBERED:
-            for _ in range(_REMEMBERED):
-                self.popitem()
+            # Removing entries one by one would leave their room taken, and the table would double.
+            words, ids = list(islice(self, _REMEMBERED)), list(islice(self.values(), _REMEMBERED))
+            self.clear()
+            self.update(zip(words, ids))
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = packed
         return packed
@@ -215,6 +218,8 @@ class Tokenizer:
         """A worker keeps a broadcast between tasks, and with it the codec and what that recalls."""
         held = self._shared.value
         if "codec" not in held:
+            # The codec of an earlier job refers to itself, so only a collection frees its memory.
+            gc.collect()
             held["codec"] = self._kind(held["ranks"])
         return held["codec"]
 
