@@ -13,7 +13,6 @@ however common a key. With the default fan, 2 GB take one level and 500 TB three
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -22,13 +21,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from orderloom.llm.frames import rows_of
 from orderloom.llm.words import offsets
 from orderloom.storage.staging import Staging
 
 FAN = 512
-REQUEST = "block bigint, keys binary, values binary"
-_MESSAGE = f"part bigint, {REQUEST}"
+REQUEST = "part bigint, block bigint, keys binary, values binary"
 _ANSWER = "part bigint, block bigint, values binary, occupied bigint"
 
 
@@ -81,13 +78,6 @@ class Groups(NamedTuple):
         return np.diff(self.starts, append=len(self.order))
 
 
-def request(block: int, keys: np.ndarray, values: np.ndarray) -> dict:
-    """A row of REQUEST, from the `keys` of a `Groups` and a column of values for each."""
-    gaps = keys.copy()
-    gaps[0, 1:] -= keys[0, :-1]
-    return {"block": block, "keys": pack(gaps), "values": pack(values)}
-
-
 def totals_in(answers: pa.Table, height: int = 1) -> np.ndarray:
     """The answers to one block, as a column of `height` totals for each key of its request."""
     parts = map(unpack, answers.sort_by("part")["values"].to_pylist())
@@ -101,55 +91,63 @@ class Reduced(NamedTuple):
     occupied: int
 
 
-def all_reduce(
-    requests: DataFrame, blocks: int, combine: np.ufunc, staging: Staging, fan: int = FAN
-) -> Reduced:
-    """Combine the values of equal keys over the requests of the blocks 0 to `blocks` - 1."""
-    levels = next(level for level in count(1) if fan**level >= blocks)
-    ways = min(fan, math.floor(blocks ** (1 / levels)) + 1)
-
-    def merge(messages: pa.Table) -> pa.Table:
-        groups, values, _ = _opened(messages)
-        team = messages["team"][0].as_py()
-        return pa.Table.from_pylist([request(team, groups.keys, groups.reduce(values, combine))])
-
-    def answer(messages: pa.Table) -> pa.Table:
-        groups, values, limits = _opened(messages)
-        return _answers(messages, groups, limits, groups.reduce(values, combine))
-
-    sent = []
-    for level in range(1, levels):
-        messages = _split(requests, ways**level).selectExpr("*", f"block DIV {ways} AS team")
-        sent.append(staging.write(messages, "requests"))
-        requests = sent[-1].groupBy("part", "team").applyInArrow(merge, REQUEST)
-    met = _split(requests, ways**levels).groupBy("part").applyInArrow(answer, _ANSWER)
-    answers = staging.write(met, "totals")
-    (occupied,) = answers.selectExpr("coalesce(sum(occupied), 0)").first()
-
-    for messages in reversed(sent):
-        totals = answers.selectExpr(f"part DIV {ways} AS whole", "block", "part", "values")
-        both = messages.groupBy("part", "team").cogroup(totals.groupBy("whole", "block"))
-        answers = staging.write(both.applyInArrow(_hand_down, _ANSWER), "totals")
-    return Reduced(answers.drop("occupied"), occupied)
-
-
-def _split(requests: DataFrame, parts: int) -> DataFrame:
-    """Cut each request at the borders of `parts` equal ranges of the key space."""
-
-    def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            keys, values = _keys_in(row["keys"]), unpack(row["values"])
-            part = (keys[0] >> 32) * parts >> 32
-            cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(part)]
-            if len(part):
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"part": int(part[a]), **request(row["block"], keys[:, a:b], values[:, a:b])}
-                        for a, b in pairwise(cuts)
-                    ]
-                )
-
-    return requests.mapInArrow(split_all, _MESSAGE)
+class Exchange(NamedTuple):
+    """Among blocks that are numbered from 0 without gaps."""
+
+    levels: int
+    ways: int
+
+    @classmethod
+    def among(cls, blocks: int, fan: int = FAN) -> Exchange:
+        levels = next(level for level in count(1) if fan**level >= blocks)
+        return cls(levels, min(fan, math.floor(blocks ** (1 / levels)) + 1))
+
+    def request(self, block: int, keys: np.ndarray, values: np.ndarray, level: int = 1) -> pa.Table:
+        """Rows of REQUEST, from the `keys` of a `Groups` and a column of values for each."""
+        values, part = np.atleast_2d(values), (keys[0] >> 32) * self.ways**level >> 32
+        starts = np.flatnonzero(np.diff(part.view(np.int64), prepend=-1))
+        ranges = [slice(*limits) for limits in pairwise([*starts, len(part)])]
+        gaps = keys.copy()
+        gaps[0, 1:] -= keys[0, :-1]
+        gaps[0, starts] = keys[0, starts]
+        return pa.table(
+            {
+                "part": part[starts].view(np.int64),
+                "block": np.full(len(starts), block),
+                "keys": pa.array([pack(gaps[:, own]) for own in ranges], pa.binary()),
+                "values": pa.array([pack(values[:, own]) for own in ranges], pa.binary()),
+            }
+        )
+
+    def reduce(self, requests: DataFrame, combine: np.ufunc, staging: Staging) -> Reduced:
+        """Combine the values of equal keys over the requests of all blocks."""
+
+        def merge(next_level: int, messages: pa.Table) -> pa.Table:
+            groups, values, _ = _opened(messages)
+            team = messages["team"][0].as_py()
+            return self.request(team, groups.keys, groups.reduce(values, combine), next_level)
+
+        def merged(teams: DataFrame, next_level: int) -> DataFrame:
+            grouped = teams.groupBy("part", "team")
+            return grouped.applyInArrow(lambda messages: merge(next_level, messages), REQUEST)
+
+        def answer(messages: pa.Table) -> pa.Table:
+            groups, values, limits = _opened(messages)
+            return _answers(messages, groups, limits, groups.reduce(values, combine))
+
+        sent = []
+        for level in range(1, self.levels):
+            teams = requests.selectExpr("*", f"block DIV {self.ways} AS team")
+            sent.append(staging.write(teams, "requests"))
+            requests = merged(sent[-1], level + 1)
+        answers = staging.write(requests.groupBy("part").applyInArrow(answer, _ANSWER), "totals")
+        (occupied,) = answers.selectExpr("coalesce(sum(occupied), 0)").first()
+
+        for teams in reversed(sent):
+            totals = answers.selectExpr(f"part DIV {self.ways} AS whole", "block", "part", "values")
+            both = teams.groupBy("part", "team").cogroup(totals.groupBy("whole", "block"))
+            answers = staging.write(both.applyInArrow(_hand_down, _ANSWER), "totals")
+        return Reduced(answers.drop("occupied"), occupied)
 
 
 def _keys_in(packed: bytes) -> np.ndarray:
@@ -171,7 +169,9 @@ def _hand_down(messages: pa.Table, answers: pa.Table) -> pa.Table:
     return _answers(messages, groups, limits, totals_in(answers))
 
 
-def _answers(messages: pa.Table, groups: Groups, limits: np.ndarray, totals: np.ndarray) -> pa.Table:
+def _answers(
+    messages: pa.Table, groups: Groups, limits: np.ndarray, totals: np.ndarray
+) -> pa.Table:
     spread = groups.spread(totals)
     occupied = np.zeros(len(messages), np.int64)
     occupied[0] = totals.any(axis=0).sum()

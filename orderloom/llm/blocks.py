@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.all_reduce import REQUEST, pack, unpack
-from orderloom.llm.frames import POSITION_BITS, rows_of, total_before
+from orderloom.llm.frames import POSITION_BITS, total_before
 from orderloom.llm.words import Hashes, hash_words, pieces
 from orderloom.storage.staging import Staging
 
@@ -70,12 +70,13 @@ class Blocks:
         numbered = staged.withColumn("block", total_before(per_task, "task") + F.col("position"))
         return cls(numbered.drop("task", "position"), sum(per_task.values()))
 
-    def requests(self, ask: Callable[[Block], dict]) -> DataFrame:
-        """What each block has to put to `all_reduce`."""
+    def requests(self, ask: Callable[[Block], pa.Table]) -> DataFrame:
+        """What each block puts to an `Exchange`."""
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in rows_of(batches):
-                yield pa.RecordBatch.from_pylist([ask(Block.from_row(row))])
+            for batch in batches:
+                for number in range(len(batch)):
+                    yield from ask(Block.from_row(*batch.slice(number, 1).to_pylist())).to_batches()
 
         return self.rows.mapInArrow(ask_all, REQUEST)
 
@@ -96,7 +97,8 @@ class Blocks:
             by_question = [own.filter(pc.equal(own["question"], n)) for n in questions]
             return use(Block.from_row(*block.to_pylist()), by_question)
 
-        together = self.rows.groupBy("block").cogroup(reduce(DataFrame.union, tagged).groupBy("block"))
+        by_block = reduce(DataFrame.union, tagged).groupBy("block")
+        together = self.rows.groupBy("block").cogroup(by_block)
         return together.applyInArrow(use_one, schema)
 
 

@@ -48,13 +48,6 @@ def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return once.join(chosen, "identity", "left_semi").select("row.*")
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """For rows that are large: each becomes Python objects only when its turn comes."""
-    for batch in batches:
-        for number in range(len(batch)):
-            yield from batch.slice(number, 1).to_pylist()
-
-
 def total_before(totals: Mapping[int, int], number: str) -> Column:
     """The sum of the totals of all partitions before the one in the column `number`."""
     starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)

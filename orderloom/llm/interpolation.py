@@ -9,6 +9,7 @@ a deleted part of the training texts, against the counts of the rest.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.all_reduce import FAN, Groups, all_reduce, request, totals_in
+from orderloom.llm.all_reduce import FAN, Exchange, Groups, totals_in
 from orderloom.llm.blocks import BLOCK_BYTES, Block, Blocks
 from orderloom.llm.frames import steps, text_or_empty
 from orderloom.llm.words import Hashes, offsets, scramble
@@ -76,8 +77,9 @@ def score_by_interpolation(
     with steps(docs.sparkSession) as staging:
         blocks = Blocks.stage(marked, staging, lower=True, size=block_bytes)
         retained, trained = _training_sizes(blocks)
+        exchange = Exchange.among(blocks.count, fan)
         counted = [
-            all_reduce(_own_counts(blocks, width), blocks.count, np.add, staging, fan)
+            exchange.reduce(blocks.requests(partial(_own_counts, exchange, width)), np.add, staging)
             for width in range(1, order + 1)
         ]
         answers = [counts.answers for counts in counted]
@@ -151,13 +153,10 @@ def _ngrams(words: Hashes, width: int) -> np.ndarray:
     return grams
 
 
-def _own_counts(blocks: Blocks, width: int) -> DataFrame:
-    def ask(block: Block) -> dict:
-        groups = Groups.of(_ngrams(block.words, width))
-        counts = np.outer([block.kind == _RETAINED, block.kind == _DELETED], groups.sizes())
-        return request(block.number, groups.keys, counts)
-
-    return blocks.requests(ask)
+def _own_counts(exchange: Exchange, width: int, block: Block) -> pa.Table:
+    groups = Groups.of(_ngrams(block.words, width))
+    counts = np.outer([block.kind == _RETAINED, block.kind == _DELETED], groups.sizes())
+    return exchange.request(block.number, groups.keys, counts)
 
 
 def _counts(block: Block, answers: Sequence[pa.Table]) -> np.ndarray:
@@ -173,7 +172,7 @@ def _counts(block: Block, answers: Sequence[pa.Table]) -> np.ndarray:
 def _estimates(words: Hashes, counts: np.ndarray, size: Size) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each token, and its maximum-likelihood estimates by (order, token).
 
-    Every word is followed by a token, so a context is as frequent as the n-gram that it consists of.
+    Every word is followed by a token, so a context is as frequent as its own n-gram.
     """
     longer = [_preceding(shorter, words, size.documents) for shorter in counts[:-1]]
     contexts = np.stack([np.full_like(counts[0], size.tokens), *longer])

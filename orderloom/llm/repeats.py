@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.all_reduce import FAN, REQUEST, Groups, all_reduce, request, totals_in
+from orderloom.llm.all_reduce import FAN, REQUEST, Exchange, Groups, totals_in
 from orderloom.llm.blocks import BLOCK_BYTES, Block, Blocks
 from orderloom.llm.frames import per_text, steps, text_or_empty, unused_name, with_fields
 from orderloom.llm.words import (
@@ -31,7 +31,7 @@ from orderloom.llm.words import (
     word_limits,
 )
 from orderloom.operators.picking import first_per_key
-from orderloom.storage.staging import keep
+from orderloom.storage.staging import Staging, keep
 
 _SPANS = "array<struct<start: bigint, end: bigint, source_id: bigint>>"
 # Flipping it turns signed ids into unsigned numbers of the same order.
@@ -62,41 +62,46 @@ def remove_repeats(
     without an id has no place in the order, so it neither loses words nor is a source. Rows that
     share an id are not earlier than each other, and repeated rows are cut alike. No rows give none.
     """
-    anchor = (window + 1) // 2
     label = F.struct(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("hash")
     )
     named = docs.where("doc_id IS NOT NULL").select(
         label.alias("label"), F.lit(0).alias("kind"), "text"
     )
+    with steps(docs.sparkSession) as staging:
+        blocks = Blocks.stage(named, staging, lower=False, size=block_bytes)
+        found = _find_repeats(blocks, Exchange.among(blocks.count, fan), window, staging)
+        repeats = keep(first_per_key(found, ["label"], ["label"]), "repeats")
+
+    key = unused_name()
+    marked = docs.drop("spans").join(repeats.toDF(key, "spans"), label == F.col(key), "left")
+    marked = marked.drop(key).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    cut = per_text(_cut, "n_words bigint, n_removed bigint, clean_text string")("text", "spans")
+    return with_fields(marked, cut).withColumn("clean_text", F.coalesce("clean_text", "text"))
+
 
-    def probe(block: Block) -> dict:
+def _find_repeats(blocks: Blocks, exchange: Exchange, window: int, staging: Staging) -> DataFrame:
+    """The `label` and `spans` of each text that has any."""
+    anchor = (window + 1) // 2
+
+    def probe(block: Block) -> pa.Table:
         probes = Groups.of(block.words.windows(anchor).values)
-        return request(block.number, probes.keys, probes.sizes())
+        return exchange.request(block.number, probes.keys, probes.sizes())
 
     def extend(block: Block, answers: list[pa.Table]) -> pa.Table:
         found = _extensions(block, answers[0], anchor, window)
         equal = Groups.of(found.fingerprints)
         earliest = equal.reduce(found.doc_id.view(np.uint64) ^ _SIGN_BIT, np.minimum)
-        return pa.Table.from_pylist([request(block.number, equal.keys, earliest)])
+        return exchange.request(block.number, equal.keys, earliest)
 
     def join_up(block: Block, answers: list[pa.Table]) -> pa.Table:
         return _repeats(block, _extensions(block, answers[0], anchor, window), answers[1], window)
 
-    with steps(docs.sparkSession) as staging:
-        blocks = Blocks.stage(named, staging, lower=False, size=block_bytes)
-        hits = all_reduce(blocks.requests(probe), blocks.count, np.add, staging, fan).answers
-        extended = blocks.with_answers([hits], extend, REQUEST)
-        sources = all_reduce(extended, blocks.count, np.minimum, staging, fan).answers
-        schema = f"label struct<doc_id: bigint, hash: bigint>, spans {_SPANS}"
-        repeats = blocks.with_answers([hits, sources], join_up, schema)
-        repeats = keep(first_per_key(repeats, ["label"], ["label"]), "repeats")
-
-    key = unused_name()
-    marked = docs.drop("spans").join(repeats.toDF(key, "spans"), label == F.col(key), "left")
-    marked = marked.drop(key).withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-    cut = per_text(_cut, "n_words bigint, n_removed bigint, clean_text string")("text", "spans")
-    return with_fields(marked, cut).withColumn("clean_text", F.coalesce("clean_text", "text"))
+    hits = exchange.reduce(blocks.requests(probe), np.add, staging).answers
+    extended = blocks.with_answers([hits], extend, REQUEST)
+    sources = exchange.reduce(extended, np.minimum, staging).answers
+    schema = f"label struct<doc_id: bigint, hash: bigint>, spans {_SPANS}"
+    return blocks.with_answers([hits, sources], join_up, schema)
 
 
 def _extensions(block: Block, answers: pa.Table, anchor: int, window: int) -> _Extensions:
@@ -125,8 +130,9 @@ def _repeats(block: Block, found: _Extensions, answers: pa.Table, window: int) -
     text, start, source = found.text[is_repeat], found.start[is_repeat], source[is_repeat]
 
     opens = np.flatnonzero((np.diff(text, prepend=-1) > 0) | (np.diff(start, prepend=0) > window))
+    last = np.maximum.reduceat(start, opens)
     spans = pa.StructArray.from_arrays(
-        [start[opens], np.maximum.reduceat(start, opens) + window, np.minimum.reduceat(source, opens)],
+        [start[opens], last + window, np.minimum.reduceat(source, opens)],
         ["start", "end", "source_id"],
     )
     texts, counts = np.unique(text[opens], return_counts=True)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm.all_reduce import REQUEST, Groups, all_reduce, pack, request, totals_in, unpack
+from orderloom.llm.all_reduce import REQUEST, Exchange, Groups, pack, totals_in, unpack
 from orderloom.llm.words import hash_words, pieces
 from tests.llm.made_up import folded, words_of
 
@@ -50,10 +50,12 @@ def test_totals_come_back_over_several_levels(spark, staging):
     rng = np.random.default_rng(0)
     pool = rng.integers(0, 2**64, 60, np.uint64)
     held = [np.unique([pool[0], *rng.choice(pool, n)]) for n in range(10)] + [pool[:0]]
-    rows = [request(n, keys[None], np.full((1, len(keys)), n)) for n, keys in enumerate(held)]
-    expected = sum((Counter(dict.fromkeys(keys.tolist(), n)) for n, keys in enumerate(held)), Counter())
+    exchange = Exchange.among(len(held), fan=3)
+    sent = [exchange.request(n, keys[None], np.full(len(keys), n)) for n, keys in enumerate(held)]
+    expected = Counter(key for n, keys in enumerate(held) for key in keys.tolist() * n)
 
-    reduced = all_reduce(spark.createDataFrame(rows, REQUEST), len(held), np.add, staging, fan=3)
+    requests = spark.createDataFrame(pa.concat_tables(sent), REQUEST)
+    reduced = exchange.reduce(requests, np.add, staging)
 
     answers = reduced.answers.toArrow()
     assert reduced.occupied == len(expected)
