@@ -96,15 +96,16 @@ class Snapshot:
             conditions = (f"({condition})" for condition in (_visible(part.as_of), *part.only))
             paths[" AND ".join(conditions)].append(part.path)
         schema = f"{table.ddl}, {LOADED_ON} date, {REPLACED_ON} date"
-        file = f"struct(_metadata.file_path AS path, {_FILE_TAG} AS tag) AS {FILE}"
         scans = [
-            self.spark.read.schema(schema).parquet(*folders).where(condition).selectExpr("*", file)
+            self.spark.read.schema(schema).parquet(*folders).where(condition)
             for condition, folders in paths.items()
         ]
-        if not scans:
-            scans = [small_table(self.spark, [], f"{schema}, {FILE} struct<path string, tag long>")]
-        unwanted = [name for name, wanted in [(LOADED_ON, dated), (FILE, located)] if not wanted]
-        return reduce(DataFrame.union, scans).drop(REPLACED_ON, *unwanted)
+        if located:
+            file = f"struct(_metadata.file_path AS path, {_FILE_TAG} AS tag) AS {FILE}"
+            scans = [scan.selectExpr("*", file) for scan in scans]
+            schema += f", {FILE} struct<path string, tag bigint>"
+        rows = reduce(DataFrame.union, scans or [small_table(self.spark, [], schema)])
+        return rows.drop(REPLACED_ON) if dated else rows.drop(LOADED_ON, REPLACED_ON)
 
     def read_with_archive(self, table: Table) -> DataFrame:
         """The rows of a table of the star, and those that were archived from it."""
