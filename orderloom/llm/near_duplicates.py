@@ -8,7 +8,8 @@
    a passage and no more, so it is thinned out by an exact bound on what a node has in common with
    other components. The nodes that remain are compared across components, in strips.
 
-No bucket is capped, and every link is confirmed on the full sets.
+No bucket is capped, and every link is confirmed on the full sets. Only the texts of nodes that
+share a bucket are ever shuffled; they are fetched from the files by their locators.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import per_text, row_identity, rows_among, steps
+from orderloom.llm.frames import per_text, row_identity, steps
 from orderloom.llm.linking import Similarity, confirmed_links
+from orderloom.llm.locators import fetch, in_files, locator, parquet_source, rows_at
 from orderloom.llm.setsketch import REGISTER, sketch
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.lookup import lookup
@@ -42,29 +44,43 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept, and repeated rows get the same result. Other columns are not read. No rows give no rows.
     """
     with steps(docs.sparkSession) as staging:
-        sketched = docs.select(row_identity(), _sketch(similarity).alias("sketch"))
-        sketches = staging.write(sketched.select("identity", "sketch.*"), "sketches")
-        distinct = first_per_key(sketches.where("size > 0"), ["fingerprint"], ["identity"])
-        nodes = staging.write(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-        components = _components(docs, nodes, similarity, staging)
-        placed = _with_component(nodes.select("node", "fingerprint", "identity"), components)
-        placed = staging.write(placed, "placed")
-        firsts = placed.groupBy("component").agg(F.min("identity").alias("first"))
-        first_of_set = lookup(placed, firsts, ["component"]).select("fingerprint", "first")
-        judged = lookup(sketches.drop("registers"), first_of_set, ["fingerprint"]).selectExpr(
-            "identity.doc_id",
-            "size AS n_shingles",
-            "coalesce(first, identity).doc_id AS component_id",
-            "coalesce(first, identity) = identity AS kept",
-            "identity",
-        )
-        return keep(judged, "near-duplicates")
+        if not parquet_source(docs):
+            docs = staging.write(docs.select("doc_id", "text"), "landed")
+        return keep(_verdicts(docs, similarity, staging).drop("locator"), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group that `find_near_duplicates` forms, with its columns unchanged."""
-    return rows_among(docs, find_near_duplicates(docs, similarity).where("kept"))
+    """One row of each group that `find_near_duplicates` forms, with its columns unchanged.
+
+    The rows are picked out of their files, without a shuffle. Any frame but a plain Parquet scan
+    is first landed in the shared folder.
+    """
+    scan = in_files(docs)
+    with steps(docs.sparkSession) as staging:
+        kept = _verdicts(scan, similarity, staging).where("kept")
+        return rows_at(scan, first_per_key(kept, ["identity"], ["locator"]))
+
+
+def _verdicts(scan: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+    docs = scan.select("doc_id", "text", locator(scan))
+    sketched = docs.select(row_identity(), "locator", _sketch(similarity).alias("sketch"))
+    sketches = staging.write(sketched.select("identity", "locator", "sketch.*"), "sketches")
+    distinct = first_per_key(sketches.where("size > 0"), ["fingerprint"], ["identity", "locator"])
+    nodes = staging.write(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
+
+    components = _components(docs, nodes, similarity, staging)
+    placed = _with_component(nodes.select("node", "fingerprint", "identity"), components)
+    placed = staging.write(placed, "placed")
+    firsts = placed.groupBy("component").agg(F.min("identity").alias("first"))
+    first_of_set = lookup(placed, firsts, ["component"]).select("fingerprint", "first")
+    return lookup(sketches.drop("registers"), first_of_set, ["fingerprint"]).selectExpr(
+        "identity.doc_id",
+        "size AS n_shingles",
+        "coalesce(first, identity).doc_id AS component_id",
+        "coalesce(first, identity) = identity AS kept",
+        "identity",
+        "locator",
+    )
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -85,8 +101,9 @@ def _components(
     """The `component` of each `node` that is linked to a lower one."""
     members = _shared_buckets(nodes, similarity, staging)
     sharing = nodes.join(members, "node", "left_semi")
-    texts = first_per_key(docs.select(row_identity(), "text"), ["identity"], ["identity"])
-    sets = sharing.join(texts, "identity").select("node", "registers", "text")
+    texts = fetch(docs.select("locator", "text"), sharing, staging.write)
+    # No broadcast: the planner's estimate of the registers is only half their size.
+    sets = texts.join(nodes.hint("merge"), "locator").select("node", "registers", "text")
     sets = staging.write(sets, "sets")
 
     first_links = confirmed_links(_around_centres(members), sets, similarity, staging)

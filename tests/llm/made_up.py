@@ -15,6 +15,7 @@ DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 CLASHING = """
     row size key part position rank shard slot spans n_words score predicted identity kind label
     block node component digest locator count token_ids decoded lang_pred clean_text start a.b
+    file stretch wanted _metadata
 """.split()
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -81,6 +82,13 @@ def counted(result, *columns):
     return Counter(map(tuple, result.select(*columns).collect()))
 
 
+def reads_in_place(result, file_name):
+    """Whether the rows come straight from that file, neither copied nor shuffled."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    is_read = any(file.endswith(file_name) for file in result.inputFiles())
+    return is_read and not re.search(r"\bExchange", plan)
+
+
 def assert_passes_through(result, added=()):
     """Each input column is there once, and all that were not replaced still hold their values."""
     assert sorted(result.columns) == sorted({*DOCUMENTS.names, *CLASHING, *added})

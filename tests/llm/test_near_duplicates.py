@@ -19,7 +19,9 @@ from tests.llm.made_up import (
     numbered,
     odd_rows,
     prose,
+    reads_in_place,
     words_of,
+    write_rows,
 )
 
 RESULT = ["doc_id", "n_shingles", "component_id", "kept"]
@@ -111,5 +113,22 @@ def test_one_row_of_each_group_stays(spark):
     assert counted(kept, "doc_id") == Counter([(0,), (1,), (3,), (None,)])
 
 
+def test_only_texts_that_share_a_bucket_leave_their_file(spark, tmp_path, monkeypatch):
+    moved, confirm = set(), near_duplicates.confirmed_links
+
+    def watching(seats, sets, *others):
+        moved.update(row.text for row in sets.collect())
+        return confirm(seats, sets, *others)
+
+    monkeypatch.setattr(near_duplicates, "confirmed_links", watching)
+    rows = numbered([*(prose(n, 100) for n in range(50)), edited(prose(0, 100), 1, 1)])
+    write_rows(tmp_path / "in.parquet", rows)
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "in.parquet")))
+
+    assert counted(kept, "doc_id", "text") == Counter(rows[:-1])
+    assert moved == {rows[0][1], rows[-1][1]}
+    assert reads_in_place(kept, "in.parquet")
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_near_duplicates(docs_frame(spark, [])).collect() == []
