@@ -8,29 +8,19 @@ not kept in the state. Where a digest is hit again, the bytes are fetched and co
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import (
-    ascii_lower,
-    row_identity,
-    rows_among,
-    settings,
-    steps,
-    text_or_empty,
-)
+from orderloom.llm.frames import ascii_lower, settings, steps, text_or_empty
+from orderloom.llm.locators import fetch, in_files, locator, parquet_source, rows_at
 from orderloom.operators.lookup import lookup
 from orderloom.storage.folders import Folder
-from orderloom.storage.staging import Staging, keep, shared_folder, write_and_read
+from orderloom.storage.staging import keep, shared_folder
 
 _DOCUMENT = "doc_id bigint, text string"
 _HOLDER = "struct<doc_id: bigint, locator: struct<file: string, position: bigint>>"
 _ENTRY = f"digest binary, copies bigint, holder {_HOLDER}"
-# Spark's bitmaps have 4 KB, so a wave broadcasts about 32 MB.
-_BITMAP_BITS = 32768
-_BITMAPS_PER_WAVE = 4096
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -74,7 +64,7 @@ class DuplicateIndex:
         if files_per_step:
             reader = reader.option("maxFilesPerTrigger", files_per_step)
         entries = (
-            self._digested(reader.parquet(self._source).select("*", _locator()))
+            self._digested(_located(reader.parquet(self._source)))
             .groupBy("digest")
             .agg(F.count("*").alias("copies"), F.max(F.struct("doc_id", "locator")).alias("holder"))
         )
@@ -108,11 +98,13 @@ class DuplicateIndex:
         Other columns are not read, and an empty source gives no rows.
         """
         self.update()
-        docs = self._spark.read.schema(_DOCUMENT).parquet(self._source).select("*", _locator())
+        docs = _located(self._spark.read.schema(_DOCUMENT).parquet(self._source))
         with steps(self._spark) as staging:
             repeated = staging.write(self.entries(min_copies=2), "repeated")
             places = lookup(self._digested(docs).drop("content"), repeated, ["digest"], "inner")
-            hits = self._fetched(docs, places, staging)
+            places = places.selectExpr("locator", "locator = holder.locator AS holds")
+            fetched = fetch(docs, places, staging.write, "holds")
+            hits = staging.write(self._digested(fetched, "holds"), "hits")
             held = hits.where("holds").selectExpr("digest", "content AS held")
             # Rows equal to their holder drop their bytes here. Only a collision carries them on.
             checked = lookup(hits, held, ["digest"]).selectExpr(
@@ -137,60 +129,27 @@ class DuplicateIndex:
             "locator",
         )
 
-    def _digested(self, docs: DataFrame, *also: Column) -> DataFrame:
+    def _digested(self, docs: DataFrame, *also: str) -> DataFrame:
         content = ascii_lower(text_or_empty()).alias("content")
         rows = docs.select("doc_id", "locator", content, *also)
         return rows.withColumn("digest", self._digest(F.col("content")))
 
-    def _fetched(self, docs: DataFrame, places: DataFrame, staging: Staging) -> DataFrame:
-        """The rows at these locators, and whether each `holds` its digest.
 
-        Locators go to the scan as bitmaps, so no other text is shuffled. If they are too many for
-        one broadcast the files are taken in waves, each of which opens only its own.
-        """
-        stretch, bit = f"position DIV {_BITMAP_BITS}", f"position % {_BITMAP_BITS}"
-        bitmaps = (
-            places.selectExpr("locator.*", "locator = holder.locator AS holds")
-            .groupBy("file", F.expr(stretch).alias("stretch"))
-            .agg(
-                F.expr(f"bitmap_construct_agg({bit}) AS wanted"),
-                F.expr(f"bitmap_construct_agg({bit}) FILTER (WHERE holds) AS holders"),
-            )
-        )
-        bitmaps = staging.write(bitmaps, "bitmaps")
-
-        def is_set(bitmap: str) -> Column:
-            byte = f"int(conv(hex(substring({bitmap}, int({bit} DIV 8) + 1, 1)), 16, 10))"
-            return F.expr(f"getbit({byte}, int(position % 8)) = 1")
-
-        rows = docs.select("*", "locator.*")
-        waves, fetched = bitmaps.count() // _BITMAPS_PER_WAVE + 1, []
-        for wave in range(waves):
-            in_wave = F.pmod(F.xxhash64("file"), F.lit(waves)) == wave
-            scanned = rows.where(in_wave).withColumn("stretch", F.expr(stretch))
-            marked = scanned.join(F.broadcast(bitmaps.where(in_wave)), ["file", "stretch"])
-            own = self._digested(marked.where(is_set("wanted")), is_set("holders").alias("holds"))
-            fetched.append(staging.write(own, "hits"))
-        return reduce(DataFrame.union, fetched)
-
-
-def _locator() -> Column:
-    return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS position) AS locator")
+def _located(scan: DataFrame) -> DataFrame:
+    return scan.select("doc_id", "text", locator(scan))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, as `DuplicateIndex.verdicts` picks it; same columns.
 
-    A stream reads files, so ids and texts are first landed in the shared folder.
+    A stream reads files, so any frame but a plain Parquet scan is first landed in the shared
+    folder. The rows that stay are picked out of the files, without a shuffle.
     """
-    spark = docs.sparkSession
+    spark, scan = docs.sparkSession, in_files(docs)
     scratch = Folder(spark, shared_folder(spark))
     try:
-        place = f"{scratch.uri}/{scratch.new_subfolder('staging-duplicates')}"
-        arriving = docs.select(F.col("doc_id").cast("bigint"), "text", row_identity())
-        landed = write_and_read(arriving, f"{place}/landed").select("identity", _locator())
-        kept = DuplicateIndex(spark, f"{place}/landed", f"{place}/index").verdicts().where("kept")
-        staying = keep(landed.join(kept, "locator", "left_semi").select("identity"), "staying")
+        location = f"{scratch.uri}/{scratch.new_subfolder('staging-duplicates')}"
+        verdicts = DuplicateIndex(spark, parquet_source(scan), location).verdicts()
+        return rows_at(scan, verdicts.where("kept"))
     finally:
         scratch.discard_new_subfolders()
-    return rows_among(docs, staying)

@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from orderloom.llm.words import pieces
-from orderloom.operators.picking import first_per_key
 from orderloom.storage.staging import Staging
 
 # Arrays with an element per word or byte of this much text stay in the processor's cache.
@@ -41,13 +40,6 @@ def row_identity() -> Column:
     return parts.cast("struct<unnamed boolean, doc_id bigint, text_hash bigint>").alias("identity")
 
 
-def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of `docs` for each `identity` in `chosen`, with its columns unchanged."""
-    rows = docs.select(row_identity(), F.struct("*").alias("row"))
-    once = first_per_key(rows, ["identity"], ["identity"])
-    return once.join(chosen, "identity", "left_semi").select("row.*")
-
-
 def total_before(totals: Mapping[int, int], number: str) -> Column:
     """The sum of the totals of all partitions before the one in the column `number`."""
     starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from orderloom.llm import exact_duplicates
+from orderloom.llm import locators
 from orderloom.llm.exact_duplicates import DuplicateIndex, drop_exact_duplicates
 from tests.helpers import staged_folders
 from tests.llm.made_up import (
@@ -13,6 +13,7 @@ from tests.llm.made_up import (
     docs_frame,
     folded,
     odd_rows,
+    reads_in_place,
     write_rows,
 )
 
@@ -35,7 +36,7 @@ def plain_verdicts(rows):
 
 
 def test_state_outlives_restarts_and_replays(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exact_duplicates, "_BITMAPS_PER_WAVE", 1)
+    monkeypatch.setattr(locators, "_BITMAPS_PER_WAVE", 1)
 
     def reopened():
         return DuplicateIndex(spark, str(tmp_path / "in"), str(tmp_path / "index"))
@@ -80,6 +81,16 @@ def test_one_row_of_each_text_stays(spark, shared_dir):
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_rows_of_a_parquet_file_are_picked_where_they_lie(spark_at_scale, tmp_path):
+    file = tmp_path / "a folder/in.parquet"
+    write_rows(file, odd_rows())
+    kept = drop_exact_duplicates(spark_at_scale.read.parquet(str(file)))
+
+    staying = Counter((row.doc_id, folded(row.text)) for row in kept.collect())
+    assert staying == Counter((ids[-1], text) for text, ids in plain_groups(odd_rows()).items())
+    assert reads_in_place(kept, file.name)
+
+
 def test_no_rows_and_no_files_give_no_rows(spark, tmp_path):
     (tmp_path / "in").mkdir()
     assert DuplicateIndex(spark, str(tmp_path / "in"), str(tmp_path / "index")).verdicts().isEmpty()
