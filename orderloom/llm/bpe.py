@@ -13,7 +13,6 @@ import gc
 import os
 from array import array
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -33,11 +32,13 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The last byte but one of each non-ASCII character with the Unicode property White_Space.
 _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
-_REMEMBERED = 1 << 19
+# Each core has a worker beside the executor's heap, with about 35 MB for words and 8 MB for pairs.
+_REMEMBERED = 1 << 17
 _LONGEST_REMEMBERED = 64
+_PAIR_SLOTS = 1_048_573
 _ID = np.dtype(np.intc)
 # The more text is encoded at once, the fewer of its words are distinct.
-ENCODING_BYTES = 2 << 20
+_ENCODING_BYTES = 1 << 20
 _TOKEN_IDS, _DECODED = "token_ids array<int>", "decoded binary"
 
 
@@ -51,14 +52,14 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 class _WordMemory(dict):
     """The packed ids of short words. When full it forgets its later, and so rarer, half."""
 
-    def __init__(self, encode):
-        self._encode = encode
+    def __init__(self, encode, half: int):
+        self._encode, self._half = encode, half
 
     def __missing__(self, word: bytes) -> bytes:
         packed = self._encode(word)
-        if len(self) >= 2 * _REMEMBERED:
+        if len(self) >= 2 * self._half:
             # Removing entries one by one would leave their room taken, and the table would double.
-            words, ids = list(islice(self, _REMEMBERED)), list(islice(self.values(), _REMEMBERED))
+            words, ids = list(islice(self, self._half)), list(islice(self.values(), self._half))
             self.clear()
             self.update(zip(words, ids))
         if len(word) <= _LONGEST_REMEMBERED:
@@ -74,8 +75,8 @@ class Codec:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._bytes = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._go_together = lru_cache(_REMEMBERED)(self._survive_merging)
-        self._words = _WordMemory(self._encode_word)
+        self._pairs = array("q", [-1]) * _PAIR_SLOTS
+        self._words = _WordMemory(self._encode_word, _REMEMBERED)
 
         # A match is (token, length, rank, the match of its longest proper suffix).
         self._automaton = ahocorasick.Automaton()
@@ -126,7 +127,7 @@ class Codec:
             if match is None:
                 _, length, _, match = taken.pop()
                 last += length
-            elif taken and not go_together(match[0], taken[-1][0]):
+            elif taken and not go_together(match, taken[-1]):
                 match = match[3]
             else:
                 taken.append(match)
@@ -135,6 +136,14 @@ class Codec:
                     return [rank for _, _, rank, _ in reversed(taken)]
                 match = longest[last]
 
+    def _go_together(self, left: tuple, right: tuple) -> int:
+        """Whether two matches may be neighbours. A slot recalls its last pair and the answer."""
+        pair = left[2] << 31 | right[2]
+        slot = pair % _PAIR_SLOTS
+        if (known := self._pairs[slot]) >> 1 != pair:
+            known = self._pairs[slot] = pair << 1 | self._survive_merging(left[0], right[0])
+        return known & 1
+
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives those two again."""
         parts, ranks = list(left + right), self._ranks
@@ -147,10 +156,11 @@ class Codec:
 
 
 class CompiledCodec(Codec):
-    """The same ids, but short words go to tiktoken, whose compiled merges are quicker for them."""
+    """The same ids sooner, for more memory: tiktoken merges short words, and more are recalled."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         super().__init__(ranks)
+        self._words = _WordMemory(self._encode_word, 4 * _REMEMBERED)
         self._merge = tiktoken.Encoding(
             "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
@@ -198,7 +208,7 @@ class Tokenizer:
 
         The spelling of a special token is ordinary text, and broken UTF-8 is read as U+FFFD.
         """
-        return with_fields(docs, per_text(self._encoded, _TOKEN_IDS, ENCODING_BYTES)("text"))
+        return with_fields(docs, per_text(self._encoded, _TOKEN_IDS, _ENCODING_BYTES)("text"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add `decoded`, the bytes of `token_ids`; null for null, or for a null or unknown id."""
@@ -212,7 +222,7 @@ class Tokenizer:
             return encoded | self._decoded(encoded["token_ids"])
 
         fields = f"{_TOKEN_IDS}, {_DECODED}"
-        return with_fields(docs, per_text(both, fields, ENCODING_BYTES)("text"))
+        return with_fields(docs, per_text(both, fields, _ENCODING_BYTES)("text"))
 
     def codec(self) -> Codec:
         """A worker keeps a broadcast between tasks, and with it the codec and what that recalls."""

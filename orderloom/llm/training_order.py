@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.bpe import ENCODING_BYTES, Tokenizer
+from orderloom.llm.bpe import Tokenizer
 from orderloom.llm.feistel import Permutation
 from orderloom.llm.frames import row_identity, settings, steps, total_before
 from orderloom.llm.words import pieces
@@ -31,6 +31,7 @@ from orderloom.session import small_table
 from orderloom.storage.folders import Folder
 
 _LAYOUT_FILE = "_layout.json"
+_ENCODING_BYTES = 2 << 20
 _STRETCH = 8192
 _SEQUENCES = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, ids binary"
 
@@ -160,7 +161,7 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, dtype: str) -> DataFram
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = 0
         for texts in (batch["text"] for batch in batches):
-            for piece in pieces(texts, ENCODING_BYTES):
+            for piece in pieces(texts, _ENCODING_BYTES):
                 lists = tokenizer.codec().encode(texts[piece])
                 ids, ends = lists.values.to_numpy().astype(dtype), lists.offsets.to_numpy()[1:]
                 ids = np.insert(ids, ends, tokenizer.first_free_id)

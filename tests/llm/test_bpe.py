@@ -1,5 +1,7 @@
 """Backtracking gives the ids that running the merges gives, and decoding gives the text back."""
 
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -55,13 +57,14 @@ def test_any_table_of_ranks_is_reproduced(tokens, texts):
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "\n ", "=", "0", "中", "ció"])
 def test_long_runs_take_linearly_many_steps(ranks, library_encoding, unit):
     codec, text = Codec(ranks), unit * 5001
+    codec._go_together = asked = Mock(wraps=codec._go_together)
     assert encoded(codec, text).to_pylist() == [library_encoding.encode_ordinary(text)]
-    asked = codec._go_together.cache_info()
-    assert asked.hits + asked.misses < 20 * len(text.encode())
+    assert asked.call_count < 20 * len(text.encode())
 
 
 def test_a_full_memory_changes_no_id(ranks, library_encoding, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED", 3)
+    monkeypatch.setattr(bpe, "_PAIR_SLOTS", 3)
     codec, text = Codec(ranks), SPLIT_PATTERN + " one, two. three four five six one, seven" * 2
     assert encoded(codec, text).to_pylist() == [library_encoding.encode_ordinary(text)]
     assert len(codec._words) <= 6
