@@ -24,7 +24,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.llm.frames import per_text, with_fields
+from orderloom.llm.frames import per_text, prefer_small_batches, with_fields
 from orderloom.llm.words import as_bytes, offsets, word_limits
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -194,11 +194,13 @@ class Tokenizer:
 
     Every row is treated by itself, so repeated rows give repeated results and no rows give none.
     Other columns pass through, unless one has the name of the added column, which replaces it.
+    To leave room for the codec, the session gets small Arrow batches unless it has set their size.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], kind: type[Codec] = Codec):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
+        prefer_small_batches(spark)
         self.first_free_id = max(ranks.values()) + 1
         self._kind = kind
         self._shared = spark.sparkContext.broadcast({"ranks": dict(ranks)})

@@ -21,6 +21,7 @@ from orderloom.storage.staging import Staging
 PIECE_BYTES = 1 << 19
 # monotonically_increasing_id holds the partition above these bits and the position within them.
 POSITION_BITS = 33
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -87,6 +88,16 @@ def _as_array(values: Iterable, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python workers 4 MB at a time instead of 64, unless the session names its own size.
+
+    A task holds each batch several times over, outside the heap. The size is read when a frame is
+    finally run, so it has to stay set for the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold for one `with` block."""

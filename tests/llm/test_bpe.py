@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from orderloom.llm import bpe
 from orderloom.llm.bpe import SPLIT_PATTERN, Codec, CompiledCodec, Tokenizer
+from orderloom.llm.frames import BATCH_BYTES_SETTING
 from tests.llm.made_up import assert_passes_through, docs_frame, odd_rows
 
 FRAGMENTS = [
@@ -88,6 +89,15 @@ def test_ids_that_cannot_be_decoded_give_null(spark, byte_tokenizer):
     assert [row.decoded for row in decoded] == [b"hi", None, None, None]
 
 
+@pytest.mark.parametrize(("own", "expected"), [(None, "4m"), ("32m", "32m")])
+def test_batches_are_small_unless_the_session_sizes_them(spark, own, expected):
+    session = spark.newSession()
+    if own:
+        session.conf.set(BATCH_BYTES_SETTING, own)
+    Tokenizer(session, {bytes([byte]): byte for byte in range(256)})
+    assert session.conf.get(BATCH_BYTES_SETTING) == expected
+
+
 def test_no_rows_give_no_rows(spark, byte_tokenizer):
     assert byte_tokenizer.decode(byte_tokenizer.encode(docs_frame(spark, []))).collect() == []
 
