@@ -32,6 +32,7 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The last byte but one of each non-ASCII character with the Unicode property White_Space.
 _IN_WIDE_SPACE = [0x80, 0x81, 0x9A, 0xC2]
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 # Each core has a worker beside the executor's heap, with about 35 MB for words and 8 MB for pairs.
 _REMEMBERED = 1 << 17
 _LONGEST_REMEMBERED = 64
@@ -172,16 +173,20 @@ class CompiledCodec(Codec):
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut wherever white space begins, and the number of the first word of each.
+    """The texts cut into words, and the number of the first word of each.
 
-    No match of the split pattern runs across such a place.
+    A cut lies where white space begins, and between an ASCII letter and an ASCII non-letter, so a
+    word is recalled whatever punctuation follows it. No match of the split pattern crosses a cut.
     """
     encoded = as_bytes(texts)
     data = b"".join(encoded)
     text_starts = offsets(np.array([len(text) for text in encoded], np.int64))
     _, ends = word_limits(data)
+    values = np.frombuffer(data, np.uint8)
+    is_letter = np.frombuffer(data.translate(_IS_LETTER), bool)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[ends] = ~np.isin(np.frombuffer(data, np.uint8)[ends - 2], _IN_WIDE_SPACE)
+    is_cut[ends] = ~np.isin(values[ends - 2], _IN_WIDE_SPACE)
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (values[1:] < 0x80)
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]

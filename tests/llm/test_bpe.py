@@ -63,6 +63,12 @@ def test_long_runs_take_linearly_many_steps(ranks, library_encoding, unit):
     assert asked.call_count < 20 * len(text.encode())
 
 
+def test_a_word_is_recalled_once_whatever_punctuation_follows(ranks, library_encoding):
+    codec, text = Codec(ranks), " oboe, oboe. oboe's oboe2 oboe oboeé"
+    assert encoded(codec, text).to_pylist() == [library_encoding.encode_ordinary(text)]
+    assert {word.decode() for word in codec._words if b"oboe" in word} == {" oboe", " oboeé"}
+
+
 def test_a_full_memory_changes_no_id(ranks, library_encoding, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED", 3)
     monkeypatch.setattr(bpe, "_PAIR_SLOTS", 3)
