@@ -1,16 +1,36 @@
-"""Which order columns determine which others, as the dimensions assume that some do."""
+"""Which order columns determine which others, as the dimensions assume that some do.
+
+Sixteen columns make 120 pairs, too many to shuffle a line's text for each. So each value is first
+traded for a number that no other value of its column has, and pairs travel as packed numbers.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import match_key
 from orderloom.model import ORDER_COLUMNS, ORDER_LINES
+from orderloom.operators import packed
 from orderloom.session import small_table
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import Staging, keep
+
+cloudpickle.register_pickle_by_value(packed)
+
+_MEASURES = ["line_count", "value_count", "conflicting_values", "violations"]
+_BLOCKS = "a int, b int, bucket int, size int, block binary"
+_BYTES_PER_CHUNK = 64 * 2**20
+_CHUNKS_PER_BUCKET = 2
+# Spark reads thousands of rows at a time, so the lists in a row must be short.
+_PIECE_LENGTH = 256
 
 
 def _comparable(name: str, sql_type: str) -> Column:
@@ -20,37 +40,153 @@ def _comparable(name: str, sql_type: str) -> Column:
     return (F.col(name) + 0 if sql_type == "double" else F.col(name)).cast("string")
 
 
-def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
+    """Per chunk of lines and column: the distinct `values`, their `counts`, and the lines' `codes`.
+
+    A code is a position among the values, or -1 for null. A chunk is numbered like its first line,
+    so chunk plus code is a number that no other chunk gives. The three lists come in pieces, each
+    from position `start`.
+    """
+
+    def encoded(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, *columns = pa.Table.from_batches(batches).columns
+        for column, texts in enumerate(columns):
+            coded = texts.combine_chunks().dictionary_encode()
+            codes = coded.indices.fill_null(-1).to_numpy()
+            counts = np.bincount(codes[codes >= 0])
+            cuts = np.arange(0, len(codes) + _PIECE_LENGTH, _PIECE_LENGTH, dtype=np.int32)
+            labels = [np.full(len(cuts) - 1, label) for label in (numbers[0].as_py(), column)]
+            pieces = [
+                pa.ListArray.from_arrays(np.minimum(cuts, len(whole)), whole)
+                for whole in (coded.dictionary, counts, codes)
+            ]
+            names = ["chunk", "column", "start", "values", "counts", "codes"]
+            yield pa.record_batch([*labels, cuts[:-1], *pieces], names=names)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count, size = [], 0, 0
+        for batch in batches:
+            for start in range(0, len(batch), lines_per_chunk):
+                held.append(batch.slice(start, lines_per_chunk))
+                count, size = count + len(held[-1]), size + held[-1].nbytes
+                if count >= lines_per_chunk or size >= _BYTES_PER_CHUNK:
+                    yield from encoded(held)
+                    held, count, size = [], 0, 0
+        if held:
+            yield from encoded(held)
+
+    texts = [_comparable(name, sql_type).alias(name) for name, sql_type in ORDER_COLUMNS.items()]
+    return lines.select(F.monotonically_increasing_id().alias("number"), *texts).mapInArrow(
+        encode,
+        "chunk bigint, column bigint, start int, "
+        "values array<string>, counts array<bigint>, codes array<int>",
+    )
+
+
+def _shared_ids(chunks: DataFrame, common_from: int) -> DataFrame:
+    """The `id` of each value of each chunk, unless that is simply chunk plus code.
+
+    A value takes the number that it has in its first chunk, made negative if the value is common.
+    The window holds one row per chunk at most.
+    """
+    entries = chunks.selectExpr(
+        "chunk", "column", "start", "posexplode(arrays_zip(values, counts)) AS (place, entry)"
+    ).selectExpr("chunk", "column", "start + place AS code", "entry.*")
+    equal, own = Window.partitionBy("values", "column"), F.col("chunk") + F.col("code")
+    first, is_common = F.min(own).over(equal), F.sum("counts").over(equal) >= common_from
+    value_id = F.when(is_common, -1 - first).otherwise(first).alias("id")
+    return entries.select("chunk", "column", "code", value_id).where(F.col("id") != own)
+
+
+def _pair_counts(
+    chunks: DataFrame, ids: DataFrame, order: Sequence[int], buckets: int
+) -> DataFrame:
+    """Blocks of (id in column `a`, id in column `b`, lines), counted within each chunk.
+
+    A pair's bucket follows from its value in the column that comes first in `order`, or from the
+    other value if that one is common, so that no value overfills a bucket.
+    """
+
+    def count(pieces: pa.Table, shared: pa.Table) -> pa.Table:
+        of_column, of_code, to_id = (shared[name].to_numpy() for name in ("column", "code", "id"))
+        values, ranks, records = {}, {}, []
+        in_order = pieces.sort_by([("column", "ascending"), ("start", "ascending")])
+        all_codes = in_order["codes"].combine_chunks().flatten().to_numpy()
+        for column, codes in enumerate(all_codes.reshape(len(order), -1)):
+            is_own = of_column == column
+            value_ids = pieces["chunk"][0].as_py() + np.arange(codes.max() + 1, dtype=np.int64)
+            value_ids[of_code[is_own]] = to_id[is_own]
+            values[column], rank = np.unique(value_ids, return_inverse=True)
+            ranks[column] = np.append(rank, -1)[codes]
+        for a, b in combinations(order, 2):
+            both = ranks[a] << 32 | ranks[b]
+            pairs, counts = np.unique(both[both >= 0], return_counts=True)
+            rows = np.stack([values[a][pairs >> 32], values[b][pairs & 0xFFFFFFFF], counts])
+            by = np.where(rows[0] < 0, rows[1], rows[0])
+            records += packed.blocks(rows, by, buckets, a=a, b=b)
+        return packed.table(records, "a", "b")
+
+    codes = chunks.select("chunk", "column", "start", "codes").groupBy("chunk")
+    return codes.cogroup(ids.toDF(*ids.columns).groupBy("chunk")).applyInArrow(count, _BLOCKS)
+
+
+def _value_counts(pair_counts: DataFrame, buckets: int) -> DataFrame:
+    """Blocks of (id in `a`, its lines, most lines with one id in `b`), in both directions."""
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        counted = pa.table(list(packed.rows_of(blocks)), names=["a", "b", "lines"])
+        pairs = counted.group_by(["a", "b"], use_threads=False).aggregate([("lines", "sum")])
+        records = []
+        for one, other in permutations("ab"):
+            values, rank = np.unique(pairs[one].to_numpy(), return_inverse=True)
+            rows = np.stack([values, np.zeros_like(values), np.zeros_like(values)])
+            np.add.at(rows[1], rank, pairs["lines_sum"].to_numpy())
+            np.maximum.at(rows[2], rank, pairs["lines_sum"].to_numpy())
+            a, b = blocks[one][0].as_py(), blocks[other][0].as_py()
+            records += packed.blocks(rows, values, buckets, a=a, b=b)
+        return packed.table(records, "a", "b")
+
+    return pair_counts.groupBy("a", "b", "bucket").applyInArrow(add_up, _BLOCKS)
+
+
+def _measures(value_counts: DataFrame) -> DataFrame:
+    def measure(blocks: pa.Table) -> pa.Table:
+        counted = pa.table(list(packed.rows_of(blocks)), names=["id", "lines", "agreeing"])
+        by_value = counted.group_by("id", use_threads=False)
+        values = by_value.aggregate([("lines", "sum"), ("agreeing", "max")])
+        lines = values["lines_sum"].to_numpy()
+        excess = lines - values["agreeing_max"].to_numpy()
+        totals = [[lines.sum()], [len(lines)], [np.count_nonzero(excess)], [excess.sum()]]
+        return pa.table([blocks["a"][:1], blocks["b"][:1], *totals], names=["a", "b", *_MEASURES])
+
+    schema = ", ".join(["a int, b int", *(f"{name} bigint" for name in _MEASURES)])
+    per_bucket = value_counts.groupBy("a", "b", "bucket").applyInArrow(measure, schema)
+    return per_bucket.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+
+
+def column_dependencies(
+    spark: SparkSession, data_dir: str, lines_per_chunk: int = 250_000
+) -> DataFrame:
     """For each ordered pair of order columns, how nearly the first determines the second.
 
     Text is compared by its key, and a pair uses the lines that have both values. `violations` is
     the fewest of them to drop so that no determinant value has two dependent ones. The lines are
-    read once, and each combination of values is counted once for both directions; only counts are
-    shuffled, so a common value costs no more than a rare one.
+    read once, and each combination of values is counted once for both directions. Counts are exact;
+    `lines_per_chunk` only decides how much a task holds at a time.
     """
     names = list(ORDER_COLUMNS)
-    values = F.array(*(_comparable(*column) for column in ORDER_COLUMNS.items())).alias("values")
-    pairs = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(names)), 2))
-    measured = (
-        Tables(spark, data_dir)
-        .read(ORDER_LINES)
-        .select(values)
-        .selectExpr("values", f"inline(array({pairs})) AS (a, b)")
-        .selectExpr("a", "b", "values[a] AS of_a", "values[b] AS of_b")
-        .dropna()
-        .groupBy("a", "b", "of_a", "of_b")
-        .count()
-        .selectExpr("stack(2, a, b, of_a, b, a, of_b) AS (a, b, value)", "count")
-        .groupBy("a", "b", "value")
-        .agg(F.sum("count").alias("lines"), F.max("count").alias("agreeing"))
-        .groupBy("a", "b")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.count("*").alias("value_count"),
-            F.expr("count_if(agreeing < lines) AS conflicting_values"),
-            F.expr("sum(lines - agreeing) AS violations"),
-        )
-    )
+    with Staging(spark) as staging:
+        lines = Tables(spark, data_dir).read(ORDER_LINES)
+        chunks = staging.write(_chunks(lines, lines_per_chunk), "chunks")
+        lengths = [F.sum(F.size(name)) for name in ("codes", "counts")]
+        sizes = chunks.groupBy("column").agg(*lengths).collect()
+        line_count = max((count for _, count, _ in sizes), default=1)
+        buckets = math.ceil(line_count / (_CHUNKS_PER_BUCKET * lines_per_chunk))
+        most_varied = [column for column, *_ in sorted(sizes, key=lambda size: -size[2])]
+
+        ids = _shared_ids(chunks, common_from=lines_per_chunk // 2)
+        pair_counts = _pair_counts(chunks, ids, most_varied, buckets)
+        measured = keep(_measures(_value_counts(pair_counts, buckets)), "dependencies")
     named = [(a, b, names[a], names[b]) for a, b in permutations(range(len(names)), 2)]
     return (
         small_table(spark, named, "a int, b int, determinant string, dependent string")

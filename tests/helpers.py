@@ -1,6 +1,7 @@
 """Moving small tables between Python, Parquet, Spark and DuckDB, and comparing results."""
 
 import io
+import uuid
 from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -121,3 +122,24 @@ def most_rows_in_a_step(result):
 
     result.collect()
     return max(counts(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def shuffled_by(spark, work):
+    """What a call returns, and the bytes that all its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return result, sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def broadcasting_up_to(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    return session
