@@ -11,9 +11,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.rules import names_where
+from orderloom.functions.rules import is_complete, names_where
 from orderloom.model import ORDER_COLUMNS, ORDER_LINES, REQUIRED_COLUMNS, Table, pascal_case
 from orderloom.operators.lookup import lookup
+from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.numbering import number_rows
 from orderloom.plans.batches import ARRIVAL_ORDER, in_batches
 from orderloom.quality.checks import NOT_NULL, UNIQUE, report
@@ -43,13 +44,20 @@ QUALITY_REPORTS = Table(
 _SHEET_COLUMNS = {**ORDER_COLUMNS, "problems": "string", "line_id": "string", "load_date": "date"}
 
 
-def lines_with_problems(lines: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The lines of these batches that fail a check, with the failed checks as `problems`."""
+def lines_with_problems(lines: DataFrame, days: Sequence[date], staging: Staging) -> DataFrame:
+    """The lines of these batches that fail a check, with the failed checks as `problems`.
+
+    A few lines are enough to stop a batch. Nearly all others are dropped in the scan, so that only
+    their order numbers are shuffled.
+    """
     lines, number = lines.where(in_batches(days)), ["load_date", "order_number"]
     repeated = lines.select(*number).dropna().groupBy(*number).count().where("count > 1")
+    repeated = staging.write(repeated, "repeated")
+    maybe_repeated = narrowed_to(lines.where(is_complete()), repeated, number)
+    suspects = staging.write(lines.where(~is_complete()).unionByName(maybe_repeated), "suspects")
     failures = {f"{NOT_NULL}:{name}": F.isnull(name) for name in sorted(REQUIRED_COLUMNS)}
     failures[f"{UNIQUE}:order_number"] = F.isnotnull("count")
-    judged = lookup(lines, repeated, number).withColumn("problems", names_where(failures))
+    judged = lookup(suspects, repeated, number).withColumn("problems", names_where(failures))
     return judged.where("problems != ''").drop("count")
 
 
@@ -97,10 +105,12 @@ def return_rejected_lines(
         run.replace(QUALITY_REPORTS, report(tables.read_as_sent(ORDER_LINES), by=["load_date"]))
         run.commit()
     rejected = rejected_days(location.read(QUALITY_REPORTS))
-    faulty = lines_with_problems(tables.read(ORDER_LINES), rejected).select(*_SHEET_COLUMNS)
-    write = partial(write_workbooks, faulty, lines_per_workbook)
+    with Staging(spark) as staging:
+        faulty = lines_with_problems(tables.read(ORDER_LINES), rejected, staging)
+        write = partial(write_workbooks, faulty.select(*_SHEET_COLUMNS), lines_per_workbook)
+        export = publish_export(location, RETURNED_LINES, write)
 
-    files = xlsx_files(spark, publish_export(location, RETURNED_LINES, write)).selectExpr(
+    files = xlsx_files(spark, export).selectExpr(
         "*", "xxhash64(file_name) AS workbook_id", "date(NULL) AS load_date"
     )
     sheets = order_rows(files, either_case(_SHEET_COLUMNS), _SHEET_COLUMNS).where(IS_DATA_ROW)
