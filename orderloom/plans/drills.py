@@ -82,9 +82,15 @@ def ingest_rerun(
 
 
 def _count_differences(before: Snapshot, after: Snapshot, table: Table) -> DataFrame:
-    """Rows are matched by id and compared in all columns. One that vanished counts as changed."""
+    """Rows are matched by id and compared in all columns. One that vanished counts as changed.
+
+    Files never change, so the parts that both versions list hold no difference and are not read.
+    """
+    shared = set(before.parts[table.name]) & set(after.parts[table.name])
     old, new = (
-        version.read(table).select(table.id_column, row_hash(list(table.columns)).alias(name))
+        version.with_parts(table, [p for p in version.parts[table.name] if p not in shared])
+        .read(table)
+        .select(table.id_column, row_hash(list(table.columns)).alias(name))
         for name, version in [("old", before), ("new", after)]
     )
     return old.join(new, table.id_column, "full").selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import is_complete
 from orderloom.model import DELIVERIES, FACTS, ORDER_LINES, PAYMENTS, PRODUCTS, STAR_TABLES
+from orderloom.operators.narrowing import without_resent
 from orderloom.plans.batches import DEFAULT_BATCH_DATE, as_one_batch
 from orderloom.plans.deliveries import key_history, write_deliveries
 from orderloom.plans.facts import new_facts
@@ -17,6 +18,7 @@ from orderloom.plans.payments import write_payments
 from orderloom.plans.products import write_products
 from orderloom.session import concurrently
 from orderloom.sources.tables import Tables
+from orderloom.storage.staging import Staging
 from orderloom.storage.warehouse import Run, Warehouse
 
 
@@ -26,12 +28,14 @@ def write_star(
     *,
     strict: bool = False,
     before_facts: Callable[[], None] | None = None,
+    maybe_resent: bool = False,
 ) -> dict[str, DataFrame]:
     """Write the lines' batches to all four tables, and return the written rows by table name.
 
     Rows that would break a not-null or unique constraint are skipped. `strict` picks the strict
     delivery rule. `before_facts` is called once the dimensions are written, and may raise to stop
-    the run.
+    the run. `maybe_resent` changes no result: at the cost of a scan of the order numbers, it saves
+    most of the fact load if the batch was loaded before.
     """
     deliveries, products, added_payments = concurrently(
         lines.sparkSession,
@@ -43,12 +47,16 @@ def write_star(
         before_facts()
     merged = run.preview()
     known = merged.read_with_archive(FACTS)
-    facts = new_facts(known, lines, merged.read(DELIVERIES), products, merged.read(PAYMENTS))
+    with Staging(lines.sparkSession) as staging:
+        if maybe_resent:
+            lines = without_resent(lines.dropna(subset=FACTS.unique), known, FACTS.unique, staging)
+        facts = new_facts(known, lines, merged.read(DELIVERIES), products, merged.read(PAYMENTS))
+        added_facts = run.append(FACTS, facts)
     return {
         DELIVERIES.name: deliveries,
         PRODUCTS.name: products,
         PAYMENTS.name: added_payments,
-        FACTS.name: run.append(FACTS, facts),
+        FACTS.name: added_facts,
     }
 
 
@@ -56,7 +64,7 @@ def load_star(warehouse: Warehouse, lines: DataFrame) -> dict[str, DataFrame]:
     """Load lines without any gate, as one new version of the warehouse."""
     warehouse.create_tables(STAR_TABLES)
     with warehouse.begin() as run:
-        written = write_star(run, lines)
+        written = write_star(run, lines, maybe_resent=True)
         run.commit()
     return written
 
