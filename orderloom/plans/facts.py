@@ -19,6 +19,7 @@ from orderloom.operators.key_profile import KeyProfile
 from orderloom.operators.lookup import lookup
 from orderloom.operators.narrowing import narrowed_to
 from orderloom.operators.picking import first_per_key, first_unseen
+from orderloom.operators.sizes import fits_hash_join
 from orderloom.plans.batches import ARRIVAL_ORDER
 from orderloom.sources.tables import Tables
 from orderloom.storage.staging import keep
@@ -55,7 +56,8 @@ def find_ids(
     keys, row_id = MATCHED_ON[dimension.name], dimension.id_column
     matching = narrowed_to(with_keys(members, *keys), all_lines, keys)
     ids = matching.groupBy(*keys).agg(F.min(row_id).alias(row_id), *also)
-    return lookup(lines, ids, keys, how, skew_like=all_lines).drop(*keys)
+    found = lookup(lines, ids, keys, how, skew_like=all_lines, by_hash=fits_hash_join(members))
+    return found.drop(*keys)
 
 
 def new_facts(

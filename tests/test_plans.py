@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.keys import DELIVERY_KEYS
-from orderloom.model import ORDER_LINES
+from orderloom.model import ORDER_LINES, PAYMENTS
+from orderloom.operators.key_profile import KeyProfile
 from orderloom.plans.batches import in_batches
 from orderloom.plans.expiry import with_expiry
-from orderloom.plans.facts import new_facts
+from orderloom.plans.facts import find_ids, new_facts
 from orderloom.quality.findings import price_rule_violations
 from orderloom.reports.revenue import revenue_by_delivery
 from orderloom.sources.tables import Tables
-from tests.helpers import as_tuples, final_plan, frame, largest_share
+from tests.helpers import as_tuples, broadcasting_up_to, final_plan, frame, largest_share
 from tests.made_up import JAN, lines_of, order
 
 
@@ -49,6 +50,23 @@ def test_a_small_batch_shuffles_no_stored_table(spark):
     assert as_tuples(facts) == [("new", 7, 7, 7, 200.0, "7", 2, JAN)]
 
 
+@pytest.mark.parametrize(
+    ("member_count", "join"), [(1_000, "ShuffledHashJoin"), (30_000_000, "SortMergeJoin")]
+)
+def test_lines_are_sorted_only_for_a_dimension_too_large_to_hash(spark, member_count, join):
+    session = broadcasting_up_to(spark, "-1")
+    session.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "0")
+    codes = session.range(member_count).where("id < 1000")
+    members = codes.selectExpr("id AS payment_id", "string(id) AS payment_billing_code")
+    lines = session.range(2_000).selectExpr("string(if(id < 1000, id, 0)) AS billing_key")
+
+    profile = KeyProfile(lines, ["billing_key"])
+    found = find_ids(lines, PAYMENTS, members, "inner", all_lines=profile)
+
+    assert re.findall("ShuffledHashJoin|SortMergeJoin", final_plan(found)) == [join]
+    assert as_tuples(found) == [(0,)] * 1_000 + [(n,) for n in range(1_000)]
+
+
 def test_the_choice_of_batches_reaches_the_scan(spark, awkward_dir):
     january = Tables(spark, awkward_dir).read(ORDER_LINES).where(in_batches([JAN]))
     assert re.search(r"PushedFilters: \[.*load_date,2024-01-15", final_plan(january))
